@@ -123,17 +123,13 @@ def verdict_changes(results: DataFrame) -> DataFrame:
 
 def failure_episodes(results: DataFrame) -> DataFrame:
     """Each stretch of consecutive failures of a rule on a record, and the time of the pass that ended it."""
-    seen = materialize(observations(results.where(F.col("validation_timestamp").isNotNull())))
+    seen = observations(results.where(F.col("validation_timestamp").isNotNull()))
     failed, at = F.col("failed"), F.col("observed_at")
-    # An episode's failures and the pass that ends it all follow the same earlier pass.
-    stretches = previous_value(seen, "since", F.when(~failed, at), ["observed_at"], RECORD_CHECK)
-    episodes = stretches.groupBy(*RECORD_CHECK, "since").agg(
-        F.min(F.when(failed, at)).alias("first_failed_at"),
-        F.max(F.when(failed, at)).alias("last_failed_at"),
-        F.count_if(failed).alias("observations"),
-        F.max(F.when(~failed, at)).alias("fixed_at"),
-    )
-    return episodes.where(F.col("observations") > 0).drop("since")
+    # The failures of one episode are those that share the next pass.
+    fixed = previous_value(seen, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, sized_by=results)
+    span = F.min(at).alias("first_failed_at"), F.max(at).alias("last_failed_at"), F.count("*").alias("observations")
+    episodes = fixed.where(failed).groupBy(*RECORD_CHECK, "fixed_at").agg(*span)
+    return episodes.select(*RECORD_CHECK, "first_failed_at", "last_failed_at", "observations", "fixed_at")
 
 
 def rule_cofailures(results: DataFrame) -> DataFrame:

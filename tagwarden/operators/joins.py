@@ -13,10 +13,9 @@ from tagwarden.functions.text import cell
 from tagwarden.session import broadcast_limit, hot_key_rows, shuffle_partitions
 from tagwarden.sources.scratch import materialize
 
-MAX_HOT_KEYS = 10_000
 TILE_SIDE = 1_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 
 def _size_in_bytes(rows: DataFrame) -> Column:
@@ -65,28 +64,36 @@ class Lookup:
         return salted_join(rows, self.entries, on, how)
 
 
-def salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti shuffle join to entries with unique keys, with hot keys split up.
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition for the keys, null included, that hold more rows than one task's fair share; None if none do.
 
-    A sample of the rows finds the hot keys, null included. Rows of such a key are salted by the
-    partition they come from, which also separates exact copies and is the same on a retry; the
-    key's entry is copied to every salt. Only the hashes of at most `MAX_HOT_KEYS` are broadcast.
+    It comes from a sample, and there can be no more such keys than shuffle partitions. A wrong
+    guess costs time but never changes a result.
     """
     spark = rows.sparkSession
-    salts = shuffle_partitions(spark)
+    tasks = shuffle_partitions(spark)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
-    key_hash = F.xxhash64(*(cell(name).try_cast(rows.schema[name].dataType) for name in on))
-    sampled = rows.select(*map(cell, on)).sample(share, seed=0).groupBy(key_hash.alias("_hot")).count()
-    hottest = sampled.where(F.col("count") >= hot_key_rows(spark) * share).orderBy(F.desc("count"))
-    hot_keys = F.broadcast(materialize(hottest.limit(MAX_HOT_KEYS).select("_hot")))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key_hash == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot")
-
-    is_hot = F.col("_hot").isNotNull()
-    spread_rows = salted(rows, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied_entries = salted(entries, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread_rows.join(copied_entries, [*on, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(cell(name).try_cast(rows.schema[name].dataType) for name in key))
+    counts = rows.select(*map(cell, key)).sample(share, seed=0).rollup(key_hash.alias("hash")).agg(F.count("*").alias("rows"))
+    # The rollup's grand total comes first.
+    leading = counts.orderBy(F.desc("rows"), "hash").limit(tasks + 1).collect()
+    hot = [each.hash for each in leading[1:] if each.rows >= max(leading[0].rows / tasks, hot_key_rows(spark) * share)]
+    return key_hash.isin(hot) if hot else None
+
+
+def salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over all tasks.
+
+    Such rows are salted by the partition they come from, which also separates exact copies and is
+    the same on a retry. Only the entries of hot keys are copied to every salt.
+    """
+    is_hot = hot_key_test(rows, on)
+    if is_hot is None:
+        return rows.join(entries, list(on), how)
+    salts = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def bucket_pairs(members: DataFrame, condition: Column, tile_side: int = TILE_SIDE) -> DataFrame:

@@ -1,11 +1,8 @@
 """Order-dependent operators that never put a whole table, or one large group, into a single task.
 
-A plain window sorts each group in one task. Here the sort order is cut into slices at sampled
-boundaries, so a large group is spread over many of them. The window runs inside each slice, and
-what a group carries over a boundary comes from a summary with at most one row per slice.
-
-`order_by` takes names or expressions and sorts ascending with nulls first. Rows that tie in all of
-it share a slice, so end it with a tie-breaker if very many can.
+A plain window sorts each group in one task, which is right for all but the hot groups. Those, and
+tables taken as a whole, are range-sorted into slices instead. The work is done inside each slice,
+and what carries over from earlier slices comes from a summary with one row per slice and hot group.
 """
 
 from __future__ import annotations
@@ -15,21 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagwarden.session import shuffle_partitions
+from tagwarden.operators.joins import hot_key_test
 from tagwarden.sources.scratch import materialize
 from tagwarden.sources.table import COMMIT
 
-MAX_SLICES = 2**16
-
-_SLICES_PER_TASK = 4
-_ROWS_PER_BOUNDARY_CANDIDATE = 256
-_ROW_BITS_OF_INCREASING_ID = 33
+# `monotonically_increasing_id` keeps a row's place within its task in this many low bits.
+_PLACE_BITS = 33
 
 Columns = Sequence[Column | str]
 
 
 def first_rows(rows: DataFrame, partition_by: Columns, order_by: Columns, count: int = 1) -> DataFrame:
-    """The first `count` rows of each group, with their `position` from 1. Any sort direction is allowed.
+    """The first `count` rows of each group, with their `position` from 1.
 
     Spark applies such a limit inside every input partition before the shuffle (up to
     `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot group shrinks before it moves.
@@ -50,81 +44,86 @@ def newest_write_per(*key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: keep_first(rows, key, [F.desc(COMMIT)])
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Columns, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add a column that numbers the rows 1 to n in the given order, per group or over the whole table."""
-    slices = _Slices(rows, order_by, partition_by)
-    numbered = slices.with_carry(F.count("*"), F.sum)
-    number = F.row_number().over(slices.window) + F.zeroifnull("_carry")
-    return numbered.withColumn(name, number).drop(*slices.helpers)
+def number_rows(rows: DataFrame, name: str, order_by: Columns = (), partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a column that numbers the rows 1 to n, per group or over the whole table.
+
+    Without an order the rows are not shuffled at all. Rows that tie in the whole order share a
+    slice, so end it with a tie-breaker if very many can.
+    """
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*partition_by).orderBy(*(order_by or partition_by))
+        return groups.withColumn(name, F.row_number().over(window).cast("long"))
 
+    def in_slices(groups: DataFrame) -> DataFrame:
+        sliced = _sorted_slices(groups, [*partition_by, *order_by])
+        sizes = sliced.groupBy(*partition_by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        offset = F.zeroifnull(F.sum("_rows").over(_earlier(partition_by, "_slice"))) - F.col("_first") + 1
+        return _with_carry(sliced, sizes, partition_by, offset, name, F.col("_place") + F.col("_carry"))
 
-def number_rows_in_any_order(rows: DataFrame, name: str) -> DataFrame:
-    """Add a column that numbers the rows 1 to n without sorting or shuffling them."""
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    placed = stored.withColumn("_task", F.shiftright(name, _ROW_BITS_OF_INCREASING_ID))
-    earlier_tasks = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per task of the write above, whatever the number of rows.
-    offsets = placed.groupBy("_task").count().select("_task", F.sum("count").over(earlier_tasks).alias("_offset"))
-    number = F.col(name) % 2**_ROW_BITS_OF_INCREASING_ID + F.zeroifnull("_offset") + 1
-    return placed.join(F.broadcast(offsets), "_task").withColumn(name, number).drop("_task", "_offset")
+    return _by_group_size(rows, rows, partition_by, in_one_task, in_slices)
 
 
 def previous_value(
-    rows: DataFrame, name: str, value: Column, order_by: Columns, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order_by: Columns,
+    partition_by: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add a column with the nearest non-null `value` among the group's earlier rows.
+
+    If the rows are costly to compute, `sized_by` can name cheaper ones in which to look for hot groups.
+    """
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(partition_by, *order_by)))
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        sliced = _sorted_slices(groups.withColumn(name, value), [*partition_by, *order_by])
+        last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name)
+        nearest = F.last(name, ignorenulls=True)
+        carry = nearest.over(_earlier(partition_by, "_slice"))
+        previous = F.coalesce(nearest.over(_earlier([*partition_by, "_slice"], "_place")), "_carry")
+        return _with_carry(sliced, sliced.groupBy(*partition_by, "_slice").agg(last), partition_by, carry, name, previous)
+
+    return _by_group_size(rows, rows if sized_by is None else sized_by, partition_by, in_one_task, in_slices)
+
+
+def _by_group_size(
+    rows: DataFrame,
+    sized_by: DataFrame,
+    partition_by: Sequence[str],
+    in_one_task: Callable[[DataFrame], DataFrame],
+    in_slices: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add a column with the nearest non-null `value` among the group's earlier rows. The order must be total."""
-    slices = _Slices(rows.withColumn(name, value), order_by, partition_by)
-    last_in_slice = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*slices.order)))
-    carried = slices.with_carry(last_in_slice, lambda summary: F.last(summary, ignorenulls=True))
-    earlier = slices.window.rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.coalesce(F.last(name, ignorenulls=True).over(earlier), "_carry")
-    return carried.withColumn(name, previous).drop(*slices.helpers)
-
-
-class _Slices:
-    """Rows tagged with the slice of the sort order in which they lie."""
-
-    def __init__(self, rows: DataFrame, order_by: Columns, partition_by: Sequence[str]):
-        self.order = [f"_order{index}" for index in range(len(order_by))]
-        self.window: WindowSpec = Window.partitionBy(*partition_by, "_slice").orderBy(*self.order)
-        self.helpers = [*self.order, "_slice", "_carry"]
-        self._partition_by = list(partition_by)
-
-        keys = (F.col(key) if isinstance(key, str) else key for key in order_by)
-        keyed = rows.select("*", *(key.alias(name) for key, name in zip(keys, self.order)))
-        wanted = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        search_steps = (wanted - 1).bit_length()
-        sort_key = F.struct(*partition_by, *self.order)
-        self._boundaries = self._sample_boundaries(keyed.select(sort_key.alias("key")), 2**search_steps - 1)
-
-        # An unrolled binary search counts the boundaries below each row.
-        self._rows = keyed.withColumn("_slice", F.lit(0))
-        for step in (2**power for power in reversed(range(search_steps))):
-            beyond = F.get(self._boundaries, F.col("_slice") + (step - 1)) < sort_key
-            self._rows = self._rows.withColumn("_slice", F.col("_slice") + F.when(beyond, step).otherwise(0))
-
-    @staticmethod
-    def _sample_boundaries(keys: DataFrame, most: int) -> Column:
-        """A sorted array of at most `most` keys, picked by hash so that every evaluation picks the same."""
-        candidates = keys.where(F.xxhash64("key") % _ROWS_PER_BOUNDARY_CANDIDATE == 0)
-        lottery = candidates.groupBy(F.pmod(F.hash("key"), F.lit(most)))
-        picked = lottery.agg(F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("key"))
-        return picked.agg(F.sort_array(F.collect_list("key"))).scalar()
-
-    def with_carry(self, summary: Column, combine: Callable[[Column], Column]) -> DataFrame:
-        """The rows with `_carry`: their group's `summary` in each earlier slice, combined in order.
-
-        Only the group of a slice's upper boundary can continue into the next slice, so there are
-        fewer than `MAX_SLICES` summaries to order and broadcast.
-        """
-        boundary = F.get(self._boundaries, F.col("_slice"))
-        continues = boundary.isNotNull()
-        for name in self._partition_by:
-            continues &= F.col(name).eqNullSafe(boundary[name])
-
-        place = F.struct(*self._partition_by, "_slice")
-        summaries = self._rows.where(continues).groupBy(*self._partition_by, "_slice").agg(summary.alias("_carry"))
-        so_far = Window.partitionBy(*self._partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-        carries = summaries.withColumn("_carry", combine(F.col("_carry")).over(so_far))
-        carries = carries.withColumn("_slice", F.col("_slice") + 1).select(place.alias("_place"), "_carry")
-        return self._rows.join(F.broadcast(carries), place == F.col("_place"), "left").drop("_place")
+    if not partition_by:
+        return in_slices(rows)
+    is_hot = hot_key_test(sized_by, partition_by)
+    if is_hot is None:
+        return in_one_task(rows)
+    return in_one_task(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot)))
+
+
+def _sorted_slices(rows: DataFrame, order_by: Columns) -> DataFrame:
+    """The rows with their `_slice` and an ascending `_place`, stored so that every later scan sees the same."""
+    placed = (rows.orderBy(*order_by) if order_by else rows).withColumn("_place", F.monotonically_increasing_id())
+    return materialize(placed).withColumn("_slice", F.shiftright("_place", _PLACE_BITS))
+
+
+def _earlier(partition_by: Sequence[str], *order_by: Column | str) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_carry(
+    sliced: DataFrame, summary: DataFrame, partition_by: Sequence[str], carry: Column, name: str, result: Column
+) -> DataFrame:
+    """Give each row the `_carry` of its slice and compute the result from it.
+
+    The summary has at most one row per task plus one per hot group, however many rows there are.
+    """
+    piece = F.struct(*partition_by, "_slice")
+    carries = F.broadcast(summary.select(piece.alias("_piece"), carry.alias("_carry")))
+    joined = sliced.join(carries, piece == F.col("_piece"))
+    return joined.withColumn(name, result).drop("_place", "_slice", "_piece", "_carry")

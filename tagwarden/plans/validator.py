@@ -16,7 +16,7 @@ from tagwarden.functions.text import cell, cell_text
 from tagwarden.functions.times import on_utc_clock, utc_now
 from tagwarden.operators import logs
 from tagwarden.operators.bindings import Binding
-from tagwarden.operators.ordering import number_rows_in_any_order
+from tagwarden.operators.ordering import number_rows
 from tagwarden.operators.run_reports import CHECK, is_verdict, rows_of_run
 from tagwarden.operators.validation import (
     TableChecks,
@@ -178,7 +178,7 @@ class Validator:
         """Number a keyless table's rows and store them, so that a record id means one row for good."""
         numbered = self._warehouse.side_table(subject, "numbered")
         if not numbered.has(run_id):
-            rows = number_rows_in_any_order(self._warehouse.current(subject).rows, RECORD_NUMBER)
+            rows = number_rows(self._warehouse.current(subject).rows, RECORD_NUMBER)
             numbered.append(rows.withColumn(NUMBERED_RUN, F.lit(run_id)), run_id)
         return self._numbered_rows(subject, run_id)
 

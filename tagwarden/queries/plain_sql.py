@@ -1,7 +1,8 @@
 """What the jobs compute, stated as plain DuckDB SQL with no regard for scale. The tests compare the two.
 
 Each file in `sql/` is one SELECT over the input tables. It may build on other files, which it names
-in a line `-- uses: first, second` and then reads like tables.
+in a line `-- uses: first, second` and then reads like tables. `<<name>>` stands for the expression
+in `sql/expressions/name.sql`.
 """
 
 from __future__ import annotations
@@ -10,8 +11,6 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_CALL = re.compile(r"\{(\w+)\}")
 
 
 def names() -> set[str]:
@@ -24,8 +23,8 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-        for line in _USES.findall(text):
+        text = _read(_FOLDER / f"{part}.sql")
+        for line in re.findall("^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)
         parts.setdefault(part, text)
@@ -33,3 +32,8 @@ def statement(name: str) -> str:
     add(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _read(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"<<(\w+)>>", lambda found: _read(_FOLDER / "expressions" / f"{found[1]}.sql"), text)

@@ -70,8 +70,8 @@ def assign_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all stored verdicts 1 to n in time order, without sorting them in one task."""
     names = ["validation_timestamp", "validation_id", *CHECK, "record_id"]
     verdicts = read_table(spark, data_dir, "dq_results").select(*names, file_position().alias("copy"))
-    undated_last = F.col("validation_timestamp").isNull()
-    return number_rows(verdicts, "row_num", [undated_last, *names, "copy"]).select("row_num", *names)
+    order = [F.asc_nulls_last(name) for name in verdicts.columns]
+    return number_rows(verdicts, "row_num", order).select("row_num", *names)
 
 
 def inspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,5 +34,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one join key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_KEY, "1000000"))
+    """The fewest rows for which it pays to split one key over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_KEY, "10000"))
