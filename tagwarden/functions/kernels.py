@@ -1,4 +1,4 @@
-"""The only code that runs in Python workers: three small helpers for which Spark has no built-in.
+"""The only code that runs in Python workers: a few small helpers for which Spark has no built-in.
 
 The module travels inside the tasks that use it, so executors need not have the package installed.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CHUNK = 100
+# The number of keys, and of minimum hashes in each.
+_MINHASH_SHAPE = (40, 3)
 
 
 def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -37,6 +39,34 @@ def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(lengths, pa.int64())
 
 
+def readings(texts: pa.Array, classes: pa.Array, kept: pa.Array) -> pa.Array:
+    """Deal the alphabet into `classes`; list what is left of each text under every choice of `kept` of them."""
+    struck_out, lists = {}, []
+    for text, shape in zip(texts.to_pylist(), zip(classes.to_pylist(), kept.to_pylist())):
+        if shape not in struck_out:
+            choices = combinations(range(shape[0]), shape[1])
+            struck_out[shape] = [bytes(code for code in range(256) if code % shape[0] not in each) for each in choices]
+        letters = _low_bytes(text)
+        lists.append([letters.translate(None, others) for others in struck_out[shape]])
+    return pa.array(lists, pa.list_(pa.binary()))
+
+
+def minhash_keys(texts: pa.Array) -> pa.Array:
+    """Keys of which two texts very probably share one if most of their four-character substrings agree."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(*_MINHASH_SHAPE, 1), dtype=np.uint64) | 1
+
+    def keys(text: str) -> list[bytes]:
+        grams = np.ndarray(len(text), "<u4", _low_bytes(text) + bytes(3), strides=1)
+        return [minima.tobytes() for minima in (multipliers * grams).min(axis=2)]
+
+    return pa.array([keys(text) if text else None for text in texts.to_pylist()], pa.list_(pa.binary()))
+
+
+def _low_bytes(text: str) -> bytes:
+    """One byte per character, in any script."""
+    return text.encode("utf-32-le")[::4]
+
+
 def ascii_domains(domains: pa.Array) -> pa.Array:
     """Each domain name in its ASCII (IDNA) form; null if it has none, or if that form does not decode."""
 

@@ -33,15 +33,14 @@ def edit_budget(total_length: Column, threshold: Column | int) -> Column:
     return whole_quotient(total_length.cast("long") * (201 - 2 * threshold), 200)
 
 
-def code_points(text: Column) -> Column:
-    """The text as an array of code points."""
-    return F.transform(F.array_remove(F.split(text, ""), ""), lambda character: F.ascii(character))
+def parity_bits(text: Column) -> Column:
+    """A 64-bit fingerprint of the text in which every edit flips exactly one bit."""
+    one = F.lit(1).cast("long")
 
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(character)))
 
-def parity_bits(codes: Column) -> Column:
-    """A 64-bit fingerprint of `code_points` in which every edit flips exactly one bit."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(codes, one, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code)))
+    return F.aggregate(F.array_remove(F.split(text, ""), ""), one, flip)
 
 
 def fewest_edits(length_a: Column, parity_a: Column, length_b: Column, parity_b: Column) -> Column:

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, safe even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def cell(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def cell_text(name: str) -> Column:
     """A column as text: integers in plain decimal, dates as yyyy-MM-dd."""
-    return cell(name).cast("string")
+    return F.expr(f"CAST({quoted(name)} AS STRING)")
+
+
+def is_among(name: str, items: Iterable[str]) -> Column:
+    """Whether a column's text equals one of the items.
+
+    `isin` would make several calls to the JVM per item. Here the list goes over in one, with the
+    items in hexadecimal so that no character in them needs escaping.
+    """
+    literals = ", ".join(f"CAST(X'{item.encode().hex()}' AS STRING)" for item in items)
+    return F.expr(f"CAST({quoted(name)} AS STRING) IN ({literals})")
 
 
 def is_filled(text: Column) -> Column:

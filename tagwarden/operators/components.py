@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop().entries
     while merges:
         components = _renamed(merges.pop().entries, "component", Lookup.of(components))
-    return components
+    return components.select("node", "component")
 
 
 def _renamed(rows: DataFrame, name: str, merged: Lookup) -> DataFrame:

@@ -71,6 +71,9 @@ def fuzzy_duplicate_pairs(rows: DataFrame, key: str, text: Column, block_by: Seq
     block = F.struct(*map(cell, block_by)).alias("block")
     complete = rows.dropna(subset=list(block_by)).where(text.isNotNull())
     members = complete.select(cell(key).alias("member"), block, F.lower(text).alias("text"))
+    members = members.withColumn("block_hash", F.xxhash64("block"))
+    shared_blocks = Lookup.of(members.groupBy("block_hash").count().where(F.col("count") > 1).drop("count"))
+    members = materialize(shared_blocks.attach(members, ["block_hash"], "left_semi").drop("block_hash"))
 
     links = similar_pairs(members, threshold, ["block"])
     ends = (members.toDF(f"member_{end}", "block", f"text_{end}") for end in "ab")

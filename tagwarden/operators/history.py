@@ -11,7 +11,7 @@ from tagwarden.functions.times import time_literal
 from tagwarden.operators.joins import Lookup
 from tagwarden.operators.ordering import first_rows, keep_first, previous_value
 from tagwarden.operators.rules import ACTIVE
-from tagwarden.operators.run_reports import CHECK, is_failure, is_verdict
+from tagwarden.operators.run_reports import CHECK, is_decided, is_failure, is_verdict
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.scratch import materialize
 
@@ -21,13 +21,6 @@ RECORD_CHECK = (*CHECK, "record_id")
 _SKETCH_BITS = 14
 
 
-def observations(results: DataFrame) -> DataFrame:
-    """One row per record, rule and time (`observed_at`) with a verdict; `failed` if any row then is false."""
-    decided = results.where(is_verdict() & F.col("is_valid").isNotNull())
-    moments = decided.groupBy(*RECORD_CHECK, F.col("validation_timestamp").alias("observed_at"))
-    return moments.agg(F.bool_or(~F.col("is_valid")).alias("failed"))
-
-
 def newest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each record's newest verdict per rule. In a tie the greater run wins, then false, then true."""
     order = [F.desc_nulls_last("validation_timestamp"), F.desc("validation_id"), F.asc_nulls_last("is_valid")]
@@ -54,7 +47,7 @@ def failure_rate_anomalies(results: DataFrame, min_z_score: float = 3.0, min_rat
 
     A day is an anomaly if the excess is both unlikely (`min_z_score`) and large (`min_ratio`).
     """
-    decided = results.where(F.col("is_valid").isNotNull())
+    decided = results.where(is_decided())
     days = _per_day(decided, F.count("*").alias("checks"), F.count_if(~F.col("is_valid")).alias("failures"))
     earlier = Window.partitionBy(*CHECK).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     rate, expected = F.col("failure_rate"), F.col("expected_rate")
@@ -123,8 +116,9 @@ def verdict_changes(results: DataFrame) -> DataFrame:
 
 def failure_episodes(results: DataFrame) -> DataFrame:
     """Each stretch of consecutive failures of a rule on a record, and the time of the pass that ended it."""
-    seen = observations(results.where(F.col("validation_timestamp").isNotNull()))
-    failed, at = F.col("failed"), F.col("observed_at")
+    failed, at = F.col("failed"), F.col("validation_timestamp")
+    moments = results.where(is_decided() & at.isNotNull()).groupBy(*RECORD_CHECK, at)
+    seen = moments.agg(F.bool_or(~F.col("is_valid")).alias("failed"))
     # The failures of one episode are those that share the next pass.
     fixed = previous_value(seen, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, sized_by=results)
     span = F.min(at).alias("first_failed_at"), F.max(at).alias("last_failed_at"), F.count("*").alias("observations")

@@ -106,18 +106,15 @@ def bucket_pairs(members: DataFrame, condition: Column, tile_side: int = TILE_SI
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     shared = Lookup.of(sizes.select("bucket", F.ceil(F.col("count") / tile_side).alias("_slices")))
-    tiles = shared.attach(members, ["bucket"], "inner").select(
-        *members.columns,
-        F.pmod(F.xxhash64("member"), F.col("_slices")).alias("_own"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_other"),
-    )
-
-    def side(suffix: str) -> DataFrame:
-        tile = [F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")]
-        payload = [name for name in tiles.columns if name not in ("bucket", "_other")]
-        return tiles.select("bucket", *tile, *(cell(name).alias(name + suffix) for name in payload))
-
-    same_slice = F.col("_own_a") == F.col("_own_b")
-    once = F.when(same_slice, F.col("member_a") < F.col("member_b")).otherwise(F.col("_own_a") < F.col("_own_b"))
-    pairs = side("_a").join(side("_b").hint("merge"), ["bucket", "_low", "_high"]).where(condition & once)
-    return pairs.drop("bucket", "_low", "_high", "_own_a", "_own_b")
+    sliced = shared.attach(members, ["bucket"], "inner")
+    own = F.pmod(F.xxhash64("member"), F.col("_slices"))
+
+    def side(suffix: str, low: Column, high: Column) -> DataFrame:
+        payload = (cell(name).alias(name + suffix) for name in members.columns if name != "bucket")
+        return sliced.select("bucket", low.alias("_low"), high.alias("_high"), *payload)
+
+    lower = side("_a", own, F.explode(F.sequence(own, F.col("_slices") - 1)))
+    higher = side("_b", F.explode(F.sequence(F.lit(0), own)), own)
+    once = (F.col("_low") < F.col("_high")) | (F.col("member_a") < F.col("member_b"))
+    pairs = lower.join(higher.hint("merge"), ["bucket", "_low", "_high"]).where(condition & once)
+    return pairs.drop("bucket", "_low", "_high")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwarden.functions.similarity import similarity
-from tagwarden.operators.history import RECORD_CHECK, observations
+from tagwarden.operators.history import RECORD_CHECK
 from tagwarden.operators.joins import Lookup
 from tagwarden.operators.ordering import first_rows, keep_first
+from tagwarden.operators.run_reports import is_decided
 
 # How many examples a group's own rate needs before it weighs as much as that of the wider group.
 _PRIOR_WEIGHT = 20
@@ -77,9 +78,11 @@ def predict_repair_acceptance(suggestions: DataFrame, model: DataFrame) -> DataF
 
 def recent_outcomes(results: DataFrame) -> DataFrame:
     """Per record and rule, its last few `outcomes` as text, newest first: F for a failure, P for a pass."""
-    newest = first_rows(observations(results), RECORD_CHECK, [F.desc_nulls_last("observed_at")], _REMEMBERED_OUTCOMES + 1)
-    failed_at = (F.bool_or(F.when(F.col("position") == at + 1, F.col("failed"))) for at in range(_REMEMBERED_OUTCOMES + 1))
-    letters = (F.when(failed, "F").when(~failed, "P") for failed in failed_at)
+    positions = range(1, _REMEMBERED_OUTCOMES + 2)
+    newest_first = [F.desc_nulls_last("validation_timestamp"), "is_valid"]
+    newest = first_rows(results.where(is_decided()), RECORD_CHECK, newest_first, len(positions))
+    passed_at = (F.bool_and(F.when(F.col("position") == position, F.col("is_valid"))) for position in positions)
+    letters = (F.when(passed, "P").when(~passed, "F") for passed in passed_at)
     return newest.groupBy(*RECORD_CHECK).agg(F.concat_ws("", *letters).alias("outcomes"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwarden.functions.numbers import numeral_sort_key
-from tagwarden.functions.similarity import code_points, edit_budget, exact_case_similarity, fewest_edits, parity_bits
+from tagwarden.functions.similarity import edit_budget, exact_case_similarity, fewest_edits, parity_bits
 from tagwarden.operators.bindings import CleaningBinding
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.violations import is_unlisted
@@ -108,7 +108,7 @@ def _score_items(values: DataFrame, lists: Sequence[CleaningBinding], threshold:
     def described(side: DataFrame, name: str, suffix: str) -> DataFrame:
         text = F.col(f"text_{suffix}")
         lowered = side.withColumn(f"text_{suffix}", F.lower(name))
-        return lowered.withColumns({f"length_{suffix}": F.length(text), f"parity_{suffix}": parity_bits(code_points(text))})
+        return lowered.withColumns({f"length_{suffix}": F.length(text), f"parity_{suffix}": parity_bits(text)})
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), F.col("threshold"))
     within_reach = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget

@@ -28,14 +28,14 @@ def first_rows(rows: DataFrame, partition_by: Columns, order_by: Columns, count:
     Spark applies such a limit inside every input partition before the shuffle (up to
     `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot group shrinks before it moves.
     """
-    position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    position = F.row_number().over(_window(partition_by, order_by))
     ranked = rows.withColumn("_position", position).where(F.col("_position") <= count)
     return ranked.withColumn("position", F.col("_position").cast("long")).drop("_position")
 
 
 def keep_first(rows: DataFrame, partition_by: Columns, order_by: Columns) -> DataFrame:
     """The first row of each group, unchanged. It is reduced before the shuffle as in `first_rows`."""
-    position = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    position = F.row_number().over(_window(partition_by, order_by))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Columns = (), partition_by
     """
 
     def in_one_task(groups: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*partition_by).orderBy(*(order_by or partition_by))
+        window = _window(partition_by, order_by or partition_by)
         return groups.withColumn(name, F.row_number().over(window).cast("long"))
 
     def in_slices(groups: DataFrame) -> DataFrame:
@@ -112,8 +112,14 @@ def _sorted_slices(rows: DataFrame, order_by: Columns) -> DataFrame:
     return materialize(placed).withColumn("_slice", F.shiftright("_place", _PLACE_BITS))
 
 
+def _window(partition_by: Columns, order_by: Columns) -> WindowSpec:
+    """Spark sorts fastest by the first eight bytes of the first key, so a compound key is led by its hash."""
+    lead = [F.xxhash64(*partition_by)] if len(partition_by) > 1 else []
+    return Window.partitionBy(*lead, *partition_by).orderBy(*order_by)
+
+
 def _earlier(partition_by: Sequence[str], *order_by: Column | str) -> WindowSpec:
-    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return _window(partition_by, order_by).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _with_carry(

@@ -21,6 +21,15 @@ from tagwarden.operators.rows import fan_out
 from tagwarden.sources.schemas import TEXT, layout
 from tagwarden.sources.scratch import materialize
 
+_CHARACTER_KINDS = {
+    "letters": r"\p{L}",
+    "digits": r"\p{N}",
+    "spaces": r"\p{Z}",
+    "punctuation": r"\p{P}",
+    "symbols": r"\p{S}",
+    "control characters": r"\p{C}",
+}
+
 
 def column_facets(field: StructField) -> dict[str, Column]:
     """The facets by which a column of this type is described, under names like 'EMAIL shape'."""
@@ -30,7 +39,8 @@ def column_facets(field: StructField) -> dict[str, Column]:
         for letters, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), ("[0-9]+", "9")):
             shape = F.regexp_replace(shape, letters, mark)
         length = F.concat(F.lit("under "), F.pow(2, F.ceil(F.log2(F.length(value) + 1))).cast("long"))
-        facets = {"value": value, "shape": shape, "length": length}
+        kinds = F.concat_ws(", ", *(F.when(value.rlike(members), kind) for kind, members in _CHARACTER_KINDS.items()))
+        facets = {"value": value, "shape": shape, "length": length, "characters": kinds}
     elif isinstance(field.dataType, NumericType):
         magnitude = F.signum(value) * F.pow(10, F.floor(F.log10(F.abs(value.cast("double")))))
         facets = {"value": value, "magnitude": magnitude}

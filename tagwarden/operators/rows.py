@@ -77,5 +77,7 @@ def fan_out(
     """
     if not records:
         return rows.select(*keep, *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-    values = (F.lit(value).cast(field.dataType) for record in records for value, field in zip(record, schema, strict=True))
-    return rows.select(*keep, F.stack(F.lit(len(records)), *values).alias(*schema.names))
+    values = [pair for record in records for pair in zip(record, schema, strict=True)]
+    computed = rows.withColumns({f"_item{index}": F.lit(value) for index, (value, _) in enumerate(values)})
+    items = ", ".join(f"CAST(_item{index} AS {field.dataType.simpleString()})" for index, (_, field) in enumerate(values))
+    return computed.select(*keep, F.expr(f"stack({len(records)}, {items})").alias(*schema.names))

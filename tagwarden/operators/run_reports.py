@@ -25,6 +25,11 @@ def is_verdict() -> Column:
     return F.col("error_message").isNull()
 
 
+def is_decided() -> Column:
+    """Whether a result row is a true or false verdict."""
+    return is_verdict() & F.col("is_valid").isNotNull()
+
+
 def is_failure() -> Column:
     """Whether a result row is a false verdict. Never null."""
     return is_verdict() & F.col("is_valid").eqNullSafe(False)

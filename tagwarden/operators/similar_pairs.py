@@ -10,17 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from tagwarden.functions import kernels
 from tagwarden.functions.numbers import whole_quotient
-from tagwarden.functions.similarity import code_points, edit_budget, exact_case_similarity, fewest_edits, parity_bits
+from tagwarden.functions.similarity import edit_budget, exact_case_similarity, fewest_edits, parity_bits
 from tagwarden.operators.joins import bucket_pairs
 from tagwarden.session import shuffle_partitions
-from tagwarden.sources.config_rows import config_frame
-from tagwarden.sources.schemas import INTEGER, layout
 from tagwarden.sources.scratch import materialize
 
 # A pair is looked for at the first level whose edits cover its budget: (edits k, classes kept s).
@@ -28,7 +27,7 @@ _LEVELS = ((1, 3), (2, 3), (3, 3), (4, 3), (5, 2), (7, 2), (10, 2))
 # Larger budgets outgrow the alphabet. Their levels are bands in which the budget grows by this factor.
 _BAND_GROWTH = 1.15
 
-_GRAM_LENGTH, _MINHASH_KEYS, _MINHASHES_PER_KEY = 4, 40, 3
+_KEYS = ArrayType(BinaryType())
 
 
 def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -44,7 +43,8 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
         raise ValueError("The threshold must be from 1 to 100")
     keys = [*block_by, "text"]
     distinct = texts.select(*keys).distinct().repartition(shuffle_partitions(texts.sparkSession), *keys)
-    members = materialize(_bucket_members(distinct, threshold, block_by, exact))
+    keyed = materialize(_with_buckets(distinct, threshold, block_by, exact))
+    members = keyed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)
     plausible = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget
@@ -59,51 +59,32 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
     return scored.where(F.col("score") >= threshold)
 
 
-def _bucket_members(texts: DataFrame, threshold: int, block_by: Sequence[str], exact: bool) -> DataFrame:
-    """One row per text and join key, for every level at which the text can have a partner."""
-    length = F.length("text").cast("long")
-    kept, lost = 2 * threshold - 1, 401 - 2 * threshold
-    partner_lengths = whole_quotient(length * kept + lost - 1, lost), whole_quotient(length * lost, kept)
+def _with_buckets(texts: DataFrame, threshold: int, block_by: Sequence[str], exact: bool) -> DataFrame:
+    """One row per text and level at which it can have a partner, with its join keys hashed into `buckets`."""
+    length, level = F.length("text").cast("long"), F.col("level")
+    low, high = 2 * threshold - 1, 401 - 2 * threshold
+    partner_lengths = whole_quotient(length * low + high - 1, high), whole_quotient(length * high, low)
     levels = F.sequence(*(_level(edit_budget(length + partner, threshold)) for partner in partner_lengths))
 
-    readings = [
-        (level, edits + kept_classes, sum(1 << index for index in choice))
-        for level, (edits, kept_classes) in enumerate(_LEVELS)
-        for choice in combinations(range(edits + kept_classes), kept_classes)
-    ]
-    readings = config_frame(texts.sparkSession, readings, layout(level=INTEGER, classes=INTEGER, choice=INTEGER))
-    reading = F.filter("codes", lambda code: F.getbit("choice", (code % F.col("classes")).cast("int")) == 1)
-    long_text_keys = F.array(F.lit(0)) if exact else _minhash_keys(F.col("codes"))
-    join_keys = F.when(F.col("choice").isNull(), long_text_keys).otherwise(F.array(F.xxhash64("choice", reading)))
+    # Beyond the listed levels no class is kept, which leaves every text the same, empty reading.
+    classes = F.coalesce(F.get(F.lit([edits + kept for edits, kept in _LEVELS]), level), F.lit(1))
+    kept = F.coalesce(F.get(F.lit([kept for _, kept in _LEVELS]), level), F.lit(0))
+    keys = F.arrow_udf(kernels.readings, _KEYS)("text", classes, kept)
+    if not exact:
+        keys = F.coalesce(F.arrow_udf(kernels.minhash_keys, _KEYS)(F.when(kept == 0, F.col("text"))), keys)
 
+    buckets = F.transform("keys", lambda key, index: F.xxhash64("place", index, key))
     return (
-        texts.withColumn("codes", code_points(F.col("text")))
-        .withColumns({"length": length, "parity": parity_bits(F.col("codes"))})
+        texts.withColumns({"length": length, "parity": parity_bits(F.col("text"))})
         .withColumn("level", F.explode(levels))
-        .join(F.broadcast(readings), "level", "left")
-        .withColumn("key", F.explode_outer(join_keys))
-        .withColumn("bucket", F.xxhash64(*block_by, "level", "key"))
-        .select("bucket", F.col("text").alias("member"), "length", "parity", *block_by)
+        .withColumns({"keys": keys, "place": F.xxhash64(*block_by, "level")})
+        .select(buckets.alias("buckets"), F.col("text").alias("member"), "length", "parity", *block_by)
     )
 
 
 def _level(budget: Column) -> Column:
+    """The index of the first level that covers an edit budget."""
     most = _LEVELS[-1][0]
-    level = len(_LEVELS) + F.floor(F.log(budget / most) / math.log(_BAND_GROWTH))
-    for index, (edits, _) in reversed(list(enumerate(_LEVELS))):
-        level = F.when(budget <= edits, index).otherwise(level)
-    return level
-
-
-def _minhash_keys(codes: Column) -> Column:
-    """Join keys of which two texts share one with high probability if most of their short substrings agree."""
-
-    def smallest_hash(key: Column, part: int) -> Column:
-        return F.array_min(
-            F.transform(codes, lambda _, at: F.xxhash64(key, F.lit(part), F.slice(codes, at + 1, _GRAM_LENGTH)))
-        )
-
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(_MINHASH_KEYS)),
-        lambda key: F.xxhash64(*(smallest_hash(key, part) for part in range(_MINHASHES_PER_KEY))),
-    )
+    listed = [sum(edits < needed for edits, _ in _LEVELS) for needed in range(most + 1)]
+    band = len(_LEVELS) + F.floor(F.log(budget / most) / math.log(_BAND_GROWTH))
+    return F.coalesce(F.get(F.lit(listed), budget.cast("int")), band.cast("int"))

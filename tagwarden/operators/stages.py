@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagwarden.functions.text import cell, names_where
@@ -81,24 +81,30 @@ def flatten_metrics(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(lists).drop(METRICS)
 
 
-def stage_counts(tracked: DataFrame, duplicate_key: Sequence[str], survivors: int) -> list[StageCount]:
-    """What each stage found and changed, given the rows before duplicate removal and how many it kept."""
-    places = [
-        (stage, name)
-        for stage in (LIST_STAGE, TRANSFORM_STAGE, PATTERN_STAGE)
-        for name in _tracked_columns(tracked, stage, "found")
-    ]
-    flags = {_tracking(stage, fact, name) for stage, name in places for fact in ("found", "changed")} & set(tracked.columns)
-    totals = tracked.agg(F.count("*").alias("rows"), *(F.count_if(cell(flag)).alias(flag) for flag in sorted(flags)))
-    totals = totals.first().asDict()
-    removed = totals["rows"] - survivors
-    return [
-        *(
+class StageCounter:
+    """Counts what each stage found and changed as the tracked `rows` flow past, saving a scan of their own."""
+
+    def __init__(self, tracked: DataFrame):
+        flags = [name for name in tracked.columns if name.startswith(_TRACKING) and name.split(":")[2] != "input"]
+        self._tracked = tracked
+        self._totals = [F.count("*").alias("rows"), *(F.count_if(cell(flag)).alias(flag) for flag in flags)]
+        self._observed = Observation()
+        self.rows = tracked.observe(self._observed, *self._totals)
+
+    def counts(self, input_rows: int) -> list[StageCount]:
+        """The counts, once `rows` has been computed.
+
+        Tasks that ran again after the loss of an executor are observed twice. That shows in the
+        number of rows seen, and the counts are then taken by a scan after all.
+        """
+        totals = self._observed.get if input_rows else {"rows": 0}
+        if totals["rows"] != input_rows:
+            totals = self._tracked.agg(*self._totals).first().asDict()
+        return [
             StageCount(stage, name, *(totals.get(_tracking(stage, fact, name), 0) for fact in ("found", "changed")))
-            for stage, name in places
-        ),
-        StageCount(DEDUPLICATE_STAGE, ",".join(duplicate_key).upper(), removed, removed),
-    ]
+            for stage in (LIST_STAGE, TRANSFORM_STAGE, PATTERN_STAGE)
+            for name in _tracked_columns(self._tracked, stage, "found")
+        ]
 
 
 def _tracking(stage: str, fact: str, column_name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwarden.functions.checks import email_strict
-from tagwarden.functions.text import cell, cell_text, matches_whole
+from tagwarden.functions.text import cell, cell_text, is_among, matches_whole
 from tagwarden.operators.bindings import CleaningBinding, of_kind
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.rules import LIST, PATTERN
@@ -85,7 +85,7 @@ def find_orphans(rows: DataFrame, name: str, targets: DataFrame, key: str) -> Da
 
 def is_unlisted(binding: CleaningBinding) -> Column:
     """Whether the cell's text equals no allowed value of a list rule exactly; null for a null cell."""
-    return ~binding.text.isin(list(binding.allowed))
+    return ~is_among(binding.field.name, binding.allowed)
 
 
 def fails_pattern(binding: CleaningBinding) -> Column:

@@ -133,9 +133,12 @@ class Cleaner:
                 if stage == stop_after:
                     return subject.rows
 
-            survivors = deduplicate(stages.with_metrics(tracked), duplicate_key, order_by, subject.key)
+            counter, input_rows = stages.StageCounter(tracked), subject.rows.count()
+            survivors = deduplicate(stages.with_metrics(counter.rows), duplicate_key, order_by, subject.key)
             with working.replacing(survivors, job_id) as cleaned:
-                self._report_stages(log, subject, stages.stage_counts(tracked, duplicate_key, cleaned.count()))
+                removed = input_rows - cleaned.count()
+                removals = stages.StageCount(stages.DEDUPLICATE_STAGE, ",".join(duplicate_key).upper(), removed, removed)
+                self._report_stages(log, subject, [*counter.counts(input_rows), removals])
                 if log_changes:
                     changes = change_log(subject.rows.drop(stages.METRICS), cleaned, subject.key, duplicate_key, tracked)
                     self._warehouse.side_table(subject, CHANGE_LOG).replace(changes)

@@ -11,7 +11,6 @@ from tagwarden.functions.times import parse_date
 from tagwarden.operators.ordering import Columns, keep_first, newest_write_per, number_rows
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.schemas import DATE, INTEGER, TEXT, layout
-from tagwarden.sources.scratch import materialize
 from tagwarden.sources.warehouse import Warehouse
 
 
@@ -43,22 +42,22 @@ class FeedLoader:
         Identities continue from the greatest so far, in the order of the request key. A request
         with an unreadable date is quarantined with the reason; a later correction can still load it.
         """
-        last_load, last_issued = self.intake.read().agg(F.max("load_number"), F.max(cell(self._identity))).first()
-        if last_load is not None:
+        last_load = self.intake.version
+        if last_load:
             self._publish(last_load)
-        greatest = self.table.read().agg(F.max(cell(self._identity))).first()[0]
-        greatest = max((value for value in (greatest, last_issued) if value is not None), default=0)
+        issued = self.table.read().select(cell(self._identity)).union(self.intake.read().select(cell(self._identity)))
+        greatest = issued.agg(F.zeroifnull(F.max(cell(self._identity)))).first()[0]
 
         requests = keep_first(feed, [self._request_key], order_by).join(self.intake.read(), self._request_key, "left_anti")
         unreadable = names_where({name: cell(name).isNotNull() & parse_date(cell(name)).isNull() for name in self._dates})
         reason = F.when(F.size(unreadable) > 0, F.concat(F.lit("not a yyyy-MM-dd date: "), F.array_join(unreadable, ", ")))
-        requests = materialize(requests.withColumn("reason", reason))
-        self.quarantine.upsert(requests.where(F.col("reason").isNotNull()))
+        readable_first = ["reason", self._request_key]
+        numbered = number_rows(requests.withColumn("reason", reason), self._identity, readable_first)
+        self.quarantine.upsert(numbered.where(F.col("reason").isNotNull()).drop(self._identity))
 
-        load_number = (last_load or 0) + 1
-        numbered = number_rows(requests.where(F.col("reason").isNull()), self._identity, [self._request_key])
+        load_number = last_load + 1
         typed = {name: parse_date(cell(name)) for name in self._dates}
-        new_rows = numbered.withColumns({**typed, self._identity: cell(self._identity) + greatest})
+        new_rows = numbered.where(F.col("reason").isNull()).withColumns({**typed, self._identity: cell(self._identity) + greatest})
         self.intake.append(new_rows.select(self._request_key, *map(cell, self._columns), F.lit(load_number).alias("load_number")))
         self._publish(load_number)
         return self.table.read()

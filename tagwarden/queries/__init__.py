@@ -3,3 +3,36 @@
 Each takes a session and the folder of input tables and returns a DataFrame. Jobs that store
 something do so in a new warehouse under `spark.checkpoint.dir`; the input is never changed.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "validation",
+    "cleaning",
+    "rules",
+    "checks",
+    "tables",
+    "duplicates",
+    "reports",
+    "logs",
+    "retention",
+    "streams",
+    "discovery",
+)
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made jobs by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

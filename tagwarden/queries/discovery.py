@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tagwarden.functions.checks import TEXT_CHECKS
 from tagwarden.functions.times import time_literal
 from tagwarden.operators import learning, outliers, profiling
+from tagwarden.operators.bindings import of_kind
 from tagwarden.operators.history import RECORD_CHECK
-from tagwarden.operators.run_reports import is_verdict, latest_run_id
+from tagwarden.operators.rules import LIST
+from tagwarden.operators.run_reports import is_decided, latest_run_id
 from tagwarden.operators.validation import drop_unreadable
 from tagwarden.operators.violations import breaks_any_rule
 from tagwarden.queries.crm import APP_CUSTOMERS, AS_OF, CRM_CUSTOMER, SIGNUPS, open_crm, read_table
@@ -63,7 +65,7 @@ def predict_record_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("validation_id") == F.lit(latest_run_id(results))
     outcomes = materialize(learning.recent_outcomes(results.where(~held_out)))
     model = Warehouse(spark).table("record_failure_model").replace(learning.fit_record_failures(outcomes))
-    records = results.where(held_out & is_verdict() & F.col("is_valid").isNotNull()).select(*RECORD_CHECK).distinct()
+    records = results.where(held_out & is_decided()).select(*RECORD_CHECK).distinct()
     return learning.predict_record_failures(records, outcomes, model)
 
 
@@ -72,10 +74,13 @@ def detect_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     crm = open_crm(spark, data_dir)
     customers = crm.catalog[CRM_CUSTOMER]
     checks = drop_unreadable(customers.rows, crm.rulebook.table_checks(customers, AS_OF))
-    compliant = customers.rows.where(~breaks_any_rule(checks.working, crm.rulebook.cleaning_bindings(customers)))
+    bindings = crm.rulebook.cleaning_bindings(customers)
+    compliant = materialize(customers.rows.where(~breaks_any_rule(checks.working, bindings)))
 
+    # A value that a list allows is fine however rare it is.
+    listed = [binding.field.name for binding in of_kind(bindings, LIST)]
     facets = outliers.pair_facet("c_salutation", "c_gender")
-    for field in customers.rows.drop(customers.key).schema:
+    for field in compliant.drop(customers.key, *listed).schema:
         facets |= outliers.column_facets(field)
     model = crm.warehouse.side_table(customers, "rare_values").replace(outliers.fit_rare_values(compliant, facets, 0.01))
     return outliers.rank_unusual_rows(compliant, customers.key, facets, model)

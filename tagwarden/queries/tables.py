@@ -69,9 +69,9 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all stored verdicts 1 to n in time order, without sorting them in one task."""
     names = ["validation_timestamp", "validation_id", *CHECK, "record_id"]
-    verdicts = read_table(spark, data_dir, "dq_results").select(*names, file_position().alias("copy"))
-    order = [F.asc_nulls_last(name) for name in verdicts.columns]
-    return number_rows(verdicts, "row_num", order).select("row_num", *names)
+    order = [*map(F.asc_nulls_last, names), file_position()]
+    numbered = number_rows(read_table(spark, data_dir, "dq_results").select(*names), "row_num", order)
+    return numbered.select("row_num", *names)
 
 
 def inspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,13 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Verdicts and logs compress to a few bytes a row. Spark's own floors on the bytes per task would
+# leave millions of such rows to a single core; large inputs are far above either floor.
+_SMALLEST_TASKS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. They run on any other session as well."""
@@ -23,6 +30,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_small_tasks(spark: SparkSession) -> None:
+    """Let well-compressed tables use all cores. Settings that the session has made itself are kept."""
+    for key, value in _SMALLEST_TASKS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

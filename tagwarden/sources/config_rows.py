@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 MAX_CONFIG_ROWS = 100_000
 
@@ -25,7 +25,7 @@ def config_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
     `one_file` keeps a write of these few rows from producing a tiny file per core.
     """
-    nullable = StructType([StructField(field.name, field.dataType) for field in schema])
+    nullable = schema.toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(nullable)), nullable)
     return frame.coalesce(1) if one_file else frame

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tagwarden.functions.text import cell
+from tagwarden.functions.text import quoted
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.files import Folder
 from tagwarden.sources.schemas import TEXT, find_field
@@ -177,11 +177,9 @@ class StoredTable:
         schema = self._schema or self._rows(self._live(history)).drop(COMMIT).schema
         if unknown := [name for name in rows.columns if not find_field(schema, name)]:
             raise ValueError(f"{self.path} has no columns {unknown}")
-
-        def supplied(name: str) -> Column:
-            return cell(name) if find_field(rows.schema, name) else self._defaults.get(name, F.lit(None))
-
-        return rows.select(*(supplied(field.name).cast(field.dataType).alias(field.name) for field in schema))
+        omitted = [field for field in schema if not find_field(rows.schema, field.name)]
+        filled = {field.name: self._defaults.get(field.name, F.lit(None)).cast(field.dataType) for field in omitted}
+        return rows.withColumns(filled).to(schema.toNullable())
 
     def _write(self, rows: DataFrame, history: list[_Commit], supersedes: int, label: str | None) -> _Commit:
         commit = _Commit(self._next_version(history), supersedes, _digest(label), uuid4().hex[:12])
@@ -221,7 +219,7 @@ class UpsertTable(StoredTable):
         """The table's current rows."""
         live = self._live(self._history())
         rows = self._rows(live)
-        return (self._merge(rows) if len(live) > 1 else rows).select(*map(cell, self._schema.names))
+        return (self._merge(rows) if len(live) > 1 else rows).select(*map(quoted, self._schema.names))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge in rows that are already merged among themselves, unless the label was applied before."""

@@ -6,19 +6,23 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from fractions import Fraction
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagwarden import Project
 from tagwarden.queries import plain_sql
 from tagwarden.queries.crm import SCHEMAS
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.schemas import CONTROL_TABLES
+from tagwarden.sources.table import StoredTable
 
 TABLES = {**CONTROL_TABLES, **SCHEMAS}
 
@@ -33,6 +37,30 @@ def write_rows(path: Path, schema: StructType, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def small_project(spark: SparkSession, folder: Path, **tables: tuple[str, Iterable[Sequence]]) -> Project:
+    """A project without rules whose schema SHOP holds these (layout, rows). A column `id` is the key."""
+    keys = {}
+    for name, (ddl, rows) in tables.items():
+        schema = StructType.fromDDL(ddl)
+        write_rows(folder / "data" / f"{name}.parquet", schema, (dict(zip(schema.names, row)) for row in rows))
+        keys[f"shop.{name}"] = "id" if "id" in schema.names else None
+    return Project(spark, str(folder / "data"), keys, str(folder / "warehouse"))
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, method: str, table: str, *, after: bool = False, skip: int = 0) -> None:
+    """Simulate a crash just before, or just after, one call of a stored table's method."""
+    original, calls = getattr(StoredTable, method), count()
+
+    def crashing(self: StoredTable, *args: object) -> object:
+        if not self.path.endswith(table) or next(calls) != skip:
+            return original(self, *args)
+        if after:
+            original(self, *args)
+        raise OSError("simulated crash")
+
+    monkeypatch.setattr(StoredTable, method, crashing)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, with floats cut to twelve digits."""
 
