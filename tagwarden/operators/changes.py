@@ -13,7 +13,9 @@ from tagwarden.operators.rows import fan_out
 from tagwarden.sources.schemas import TEXT, layout
 
 
-def change_log(before: DataFrame, after: DataFrame, key: str, duplicate_key: Sequence[str], groups: DataFrame) -> DataFrame:
+def change_log(
+    before: DataFrame, after: DataFrame, key: str, duplicate_key: Sequence[str], groups: DataFrame
+) -> DataFrame:
     """One row per changed cell of a surviving row, and one per removed row with its `survivor_key`.
 
     `groups` holds every input row's key and its duplicate key as duplicate removal saw it, which

@@ -62,7 +62,9 @@ def merge_lineage(rows: DataFrame, merged: DataFrame, key: str, duplicate_key: s
     return assigned.select(cell(key), F.coalesce("merged_into", cell(key)).alias("merged_into"))
 
 
-def fuzzy_duplicate_pairs(rows: DataFrame, key: str, text: Column, block_by: Sequence[str], threshold: int) -> DataFrame:
+def fuzzy_duplicate_pairs(
+    rows: DataFrame, key: str, text: Column, block_by: Sequence[str], threshold: int
+) -> DataFrame:
     """All pairs (`left_key` < `right_key`, `score`) of rows that agree in `block_by` and have similar text.
 
     Rows with a null in either take no part. Only distinct texts are compared; the rows that carry
@@ -97,7 +99,9 @@ def link_clusters(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFra
     edges = shared.attach(values, ["kind", "value"], "inner").where(F.col("a") != F.col("b"))
 
     components = connected_components(edges)
-    clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = components.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     linked = Lookup.of(clusters).attach(components, ["component"])
     return rows.select(cell(key).alias("node")).join(linked, "node", "left").select(
         F.col("node").alias(key),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField
 
-from tagwarden.functions.text import cell, matches_whole
+from tagwarden.functions.text import cell, cell_text, matches_whole
 from tagwarden.functions.times import parse_date
 from tagwarden.operators.bindings import CleaningBinding
 from tagwarden.operators.joins import Lookup
@@ -61,20 +61,21 @@ class CellEditor:
         """Per row and column, the edit with the latest time (null is oldest), then the greatest id."""
         return keep_first(edits, [cell(self.key), "column_name"], [F.desc_nulls_last("edited_at"), F.desc("edit_id")])
 
-    def apply(self, changes: DataFrame, value: str = "new_value") -> DataFrame:
+    def apply(self, changes: DataFrame, value: str = "new_value", expected: str | None = None) -> DataFrame:
         """The table with the changes written in, by a single join on the key.
 
-        `changes` has at most one row per key and upper-cased `column_name`: winning edits, or staged
-        repairs with `value="bv"`. A value that does not fit its column leaves the cell as it was.
+        `changes` has at most one row per key and upper-cased `column_name`. A cell stays as it was
+        if the `value` does not fit its type, or if its text is not that in the `expected` column.
         """
+        change = F.struct(F.col(value).alias("text"), *([F.col(expected).alias("expected")] if expected else []))
         # A row has at most one change per editable column.
-        by_column = F.map_from_entries(F.collect_list(F.struct("column_name", value)))
-        joined = self.subject.rows.join(changes.groupBy(cell(self.key)).agg(by_column.alias("_new")), self.key, "left")
+        by_column = F.map_from_entries(F.collect_list(F.struct("column_name", change))).alias("_changes")
+        joined = self.subject.rows.join(changes.groupBy(cell(self.key)).agg(by_column), self.key, "left")
 
         def merged(name: str, field: StructField) -> Column:
-            text, old = F.try_element_at("_new", F.lit(name)), cell(field.name)
-            new = F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), old))
-            return F.when(F.map_contains_key("_new", name), new).otherwise(old)
+            own, old = F.try_element_at("_changes", F.lit(name)), cell(field.name)
+            new = F.when(own["text"].isNotNull(), F.coalesce(own["text"].try_cast(field.dataType), old))
+            return F.when(own["expected"] == cell_text(field.name) if expected else own.isNotNull(), new).otherwise(old)
 
         edited = joined.withColumns({field.name: merged(name, field) for name, field in self._fields.items()})
         return edited.select(*map(cell, self.subject.rows.columns))

@@ -117,10 +117,13 @@ def verdict_changes(results: DataFrame) -> DataFrame:
 def failure_episodes(results: DataFrame) -> DataFrame:
     """Each stretch of consecutive failures of a rule on a record, and the time of the pass that ended it."""
     failed, at = F.col("failed"), F.col("validation_timestamp")
-    moments = results.where(is_decided() & at.isNotNull()).groupBy(*RECORD_CHECK, at)
-    seen = moments.agg(F.bool_or(~F.col("is_valid")).alias("failed"))
+
+    def observations(verdicts: DataFrame) -> DataFrame:
+        return verdicts.groupBy(*RECORD_CHECK, at).agg(F.bool_or(~F.col("is_valid")).alias("failed"))
+
     # The failures of one episode are those that share the next pass.
-    fixed = previous_value(seen, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, sized_by=results)
+    dated = results.where(is_decided() & at.isNotNull())
+    fixed = previous_value(dated, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, observations)
     span = F.min(at).alias("first_failed_at"), F.max(at).alias("last_failed_at"), F.count("*").alias("observations")
     episodes = fixed.where(failed).groupBy(*RECORD_CHECK, "fixed_at").agg(*span)
     return episodes.select(*RECORD_CHECK, "first_failed_at", "last_failed_at", "observations", "fixed_at")

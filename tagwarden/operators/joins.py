@@ -74,7 +74,8 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     tasks = shuffle_partitions(spark)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
     key_hash = F.xxhash64(*(cell(name).try_cast(rows.schema[name].dataType) for name in key))
-    counts = rows.select(*map(cell, key)).sample(share, seed=0).rollup(key_hash.alias("hash")).agg(F.count("*").alias("rows"))
+    sampled = rows.select(*map(cell, key)).sample(share, seed=0)
+    counts = sampled.rollup(key_hash.alias("hash")).agg(F.count("*").alias("rows"))
     # The rollup's grand total comes first.
     leading = counts.orderBy(F.desc("rows"), "hash").limit(tasks + 1).collect()
     hot = [each.hash for each in leading[1:] if each.rows >= max(leading[0].rows / tasks, hot_key_rows(spark) * share)]

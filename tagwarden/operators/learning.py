@@ -93,7 +93,8 @@ def fit_record_failures(outcomes: DataFrame) -> DataFrame:
     records that have never been seen.
     """
     pasts = F.array_distinct(F.array(F.substring("outcomes", 2, _REMEMBERED_OUTCOMES), F.lit("")))
-    return fit_rates(outcomes.withColumn("past", F.explode(pasts)), _record_features(), F.col("outcomes").startswith("F"))
+    examples = outcomes.withColumn("past", F.explode(pasts))
+    return fit_rates(examples, _record_features(), F.col("outcomes").startswith("F"))
 
 
 def predict_record_failures(records: DataFrame, outcomes: DataFrame, model: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def _with_score(reviews: DataFrame) -> DataFrame:
 def _suggestion_features() -> list[Column]:
     score = F.col("score")
     same_initial = F.lower(F.left("bad_value", F.lit(1))) == F.lower(F.left("proposed_value", F.lit(1)))
-    return [score >= _USUAL_THRESHOLD, F.floor(score / 10), F.col("rule_code"), F.struct(F.floor(score / 5), same_initial)]
+    fine_detail = F.struct(F.floor(score / 5), same_initial)
+    return [score >= _USUAL_THRESHOLD, F.floor(score / 10), F.col("rule_code"), fine_detail]
 
 
 def _record_features() -> list[Column]:

@@ -79,7 +79,9 @@ def step_latency(
     events = _recent(log, procedure, as_of, hours).where(F.col("step_name").isin(*steps))
     events = previous_value(events, "previous_at", F.col("logged_at"), _EVENT_ORDER, partition_by)
     now, before = (whole_quotient(epoch_micros(F.col(name)), 1000) for name in ("logged_at", "previous_at"))
-    return events.groupBy("step_name").agg(F.count("*").alias("frequency"), F.avg(now - before).alias("avg_duration_ms"))
+    return events.groupBy("step_name").agg(
+        F.count("*").alias("frequency"), F.avg(now - before).alias("avg_duration_ms")
+    )
 
 
 def approx_step_percentiles(log: DataFrame, procedure: str, accuracy: int = 2000) -> DataFrame:

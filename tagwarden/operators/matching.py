@@ -19,6 +19,7 @@ from tagwarden.functions.similarity import edit_budget, exact_case_similarity, f
 from tagwarden.operators.bindings import CleaningBinding
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.violations import is_unlisted
+from tagwarden.session import shuffle_partitions
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 
@@ -27,7 +28,9 @@ _VALUE = ("column_name", "raw_value", "row_count")
 
 def observed_values(rows: DataFrame, lists: Sequence[CleaningBinding], unlisted_only: bool = False) -> DataFrame:
     """Per bound column, each distinct non-null text (`raw_value`) and its `row_count`, from one scan."""
-    records = [(each.column_name, F.when(is_unlisted(each), each.text) if unlisted_only else each.text) for each in lists]
+    records = [
+        (each.column_name, F.when(is_unlisted(each), each.text) if unlisted_only else each.text) for each in lists
+    ]
     cells = fan_out(rows, layout(column_name=TEXT, raw_value=TEXT), records).where(F.col("raw_value").isNotNull())
     return cells.groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
 
@@ -98,17 +101,21 @@ def _score_items(values: DataFrame, lists: Sequence[CleaningBinding], threshold:
 
     A value without such an item keeps one row with a null score. `threshold` overrides the rules' own.
     """
+    spark = values.sparkSession
     listed = [
         (each.column_name, position, item, min(max(each.threshold if threshold is None else threshold, 0), 101))
         for each in lists
         for position, item in enumerate(each.allowed)
     ]
-    items = config_frame(values.sparkSession, listed, layout(listed_for=TEXT, position=INTEGER, item=TEXT, threshold=INTEGER))
-
-    def described(side: DataFrame, name: str, suffix: str) -> DataFrame:
-        text = F.col(f"text_{suffix}")
-        lowered = side.withColumn(f"text_{suffix}", F.lower(name))
-        return lowered.withColumns({f"length_{suffix}": F.length(text), f"parity_{suffix}": parity_bits(text)})
+    items = config_frame(spark, listed, layout(listed_for=TEXT, position=INTEGER, item=TEXT, threshold=INTEGER))
+    # Scoring is heavy for so few bytes; a fixed number of tasks keeps Spark from merging them into one.
+    values = values.repartition(shuffle_partitions(spark), "raw_value")
+
+    def described(side: DataFrame, name: str, end: str) -> DataFrame:
+        text = F.lower(name)
+        return side.withColumns(
+            {f"text_{end}": text, f"length_{end}": F.length(text), f"parity_{end}": parity_bits(text)}
+        )
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), F.col("threshold"))
     within_reach = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget

@@ -57,11 +57,13 @@ def number_rows(rows: DataFrame, name: str, order_by: Columns = (), partition_by
 
     def in_slices(groups: DataFrame) -> DataFrame:
         sliced = _sorted_slices(groups, [*partition_by, *order_by])
-        sizes = sliced.groupBy(*partition_by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        sizes = sliced.groupBy(*partition_by, "_slice").agg(
+            F.count("*").alias("_rows"), F.min("_place").alias("_first")
+        )
         offset = F.zeroifnull(F.sum("_rows").over(_earlier(partition_by, "_slice"))) - F.col("_first") + 1
         return _with_carry(sliced, sizes, partition_by, offset, name, F.col("_place") + F.col("_carry"))
 
-    return _by_group_size(rows, rows, partition_by, in_one_task, in_slices)
+    return _by_group_size(rows, partition_by, in_one_task, in_slices)
 
 
 def previous_value(
@@ -70,37 +72,39 @@ def previous_value(
     value: Column,
     order_by: Columns,
     partition_by: Sequence[str] = (),
-    sized_by: DataFrame | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add a column with the nearest non-null `value` among the group's earlier rows.
 
-    If the rows are costly to compute, `sized_by` can name cheaper ones in which to look for hot groups.
+    `condense` is an aggregation within groups to apply first. Ordinary groups share one shuffle
+    between it and the window; hot groups are condensed before they move.
     """
 
     def in_one_task(groups: DataFrame) -> DataFrame:
-        return groups.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(partition_by, *order_by)))
+        gathered = condense(groups.repartition(*partition_by))
+        return gathered.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(partition_by, *order_by)))
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        sliced = _sorted_slices(groups.withColumn(name, value), [*partition_by, *order_by])
+        sliced = _sorted_slices(condense(groups).withColumn(name, value), [*partition_by, *order_by])
         last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name)
         nearest = F.last(name, ignorenulls=True)
         carry = nearest.over(_earlier(partition_by, "_slice"))
         previous = F.coalesce(nearest.over(_earlier([*partition_by, "_slice"], "_place")), "_carry")
-        return _with_carry(sliced, sliced.groupBy(*partition_by, "_slice").agg(last), partition_by, carry, name, previous)
+        summary = sliced.groupBy(*partition_by, "_slice").agg(last)
+        return _with_carry(sliced, summary, partition_by, carry, name, previous)
 
-    return _by_group_size(rows, rows if sized_by is None else sized_by, partition_by, in_one_task, in_slices)
+    return _by_group_size(rows, partition_by, in_one_task, in_slices)
 
 
 def _by_group_size(
     rows: DataFrame,
-    sized_by: DataFrame,
     partition_by: Sequence[str],
     in_one_task: Callable[[DataFrame], DataFrame],
     in_slices: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     if not partition_by:
         return in_slices(rows)
-    is_hot = hot_key_test(sized_by, partition_by)
+    is_hot = hot_key_test(rows, partition_by)
     if is_hot is None:
         return in_one_task(rows)
     return in_one_task(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot)))

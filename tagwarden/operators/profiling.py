@@ -44,7 +44,9 @@ def column_profile(subjects: Sequence[Subject]) -> DataFrame:
     )
 
 
-def suggest_allowed_values(subjects: Sequence[Subject], common_percent: int = 3, coverage_percent: int = 75) -> DataFrame:
+def suggest_allowed_values(
+    subjects: Sequence[Subject], common_percent: int = 3, coverage_percent: int = 75
+) -> DataFrame:
     """The common values of each text column whose filled cells they cover well enough to form a list."""
     counts = _value_counts(subjects, _text_columns, lambda text: F.when(is_filled(text), text))
     leading = _leading_values(counts, 100 // common_percent)
@@ -75,7 +77,12 @@ def suggest_column_tags(
 ) -> DataFrame:
     """Try each check on each text column, and suggest it where most filled cells pass but no tag asks for it."""
     schema = layout(
-        object_schema=TEXT, table_name=TEXT, column_name=TEXT, function_name=TEXT, filled_cells=INTEGER, passing_cells=INTEGER
+        object_schema=TEXT,
+        table_name=TEXT,
+        column_name=TEXT,
+        function_name=TEXT,
+        filled_cells=INTEGER,
+        passing_cells=INTEGER,
     )
 
     def trials(subject: Subject) -> DataFrame:

@@ -71,7 +71,9 @@ class ListRepair:
         changed = F.when(F.col("changes"), F.col("row_count")).otherwise(0)
         totals = self._map.entries.groupBy("column_name").agg(F.sum("row_count"), F.sum(changed))
         found = {column: counts for column, *counts in collect_config(totals)}
-        return [RepairCount(each.column_name, each.rule_code, *found.get(each.column_name, (0, 0))) for each in self._lists]
+        return [
+            RepairCount(each.column_name, each.rule_code, *found.get(each.column_name, (0, 0))) for each in self._lists
+        ]
 
     def repaired(self) -> DataFrame:
         """The table with every repair made. Nulls, listed values and unmatched values stay as they are."""
@@ -105,7 +107,9 @@ class ListRepair:
 
     def _repair_column(self, rows: DataFrame, binding: CleaningBinding) -> DataFrame:
         wanted = (F.col("column_name") == binding.column_name) & F.col("changes")
-        repairs = self._map.narrow(lambda entries: entries.where(wanted).select("raw_value", "item").toDF("_bad", "_item"))
+        repairs = self._map.narrow(
+            lambda entries: entries.where(wanted).select("raw_value", "item").toDF("_bad", "_item")
+        )
         joined = repairs.attach(rows.withColumn("_bad", binding.text), ["_bad"])
         repaired = F.coalesce(F.col("_item").try_cast(binding.field.dataType), binding.cell)
         return joined.withColumn(binding.field.name, repaired).drop("_bad", "_item")

@@ -76,8 +76,12 @@ def fan_out(
     over a table serves any number of rules or columns.
     """
     if not records:
-        return rows.select(*keep, *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-    values = [pair for record in records for pair in zip(record, schema, strict=True)]
-    computed = rows.withColumns({f"_item{index}": F.lit(value) for index, (value, _) in enumerate(values)})
-    items = ", ".join(f"CAST(_item{index} AS {field.dataType.simpleString()})" for index, (_, field) in enumerate(values))
-    return computed.select(*keep, F.expr(f"stack({len(records)}, {items})").alias(*schema.names))
+        return fan_out(rows.where(F.lit(False)), schema, [[None] * len(schema)], keep)
+    values, items = {}, []
+    for record in records:
+        for value, field in zip(record, schema, strict=True):
+            name = f"_item{len(values)}"
+            values[name] = F.lit(value)
+            items.append(f"CAST({name} AS {field.dataType.simpleString()})")
+    stacked = F.expr(f"stack({len(records)}, {', '.join(items)})").alias(*schema.names)
+    return rows.withColumns(values).select(*keep, stacked)

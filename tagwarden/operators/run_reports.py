@@ -40,9 +40,8 @@ def latest_run_id(results: DataFrame) -> str | None:
 
     Fetching this one value lets later scans skip the files of all other runs.
     """
-    stamps = results.select("validation_id", "validation_timestamp")
-    newest = stamps.orderBy(F.desc_nulls_last("validation_timestamp"), F.desc("validation_id")).first()
-    return newest.validation_id if newest else None
+    newest = results.agg(F.max("validation_timestamp")).scalar()
+    return results.where(F.col("validation_timestamp").eqNullSafe(newest)).agg(F.max("validation_id")).first()[0]
 
 
 def rows_of_run(results: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -96,7 +95,9 @@ def rule_scorecard(results: DataFrame, rules: DataFrame, run_id: str | None = No
     return described.select(*CHECK, "description", *counts.columns[len(CHECK) :]).orderBy(*CHECK, "description")
 
 
-def invalid_records(results: DataFrame, subject: Subject, columns: Sequence[str], run_id: str | None = None) -> DataFrame:
+def invalid_records(
+    results: DataFrame, subject: Subject, columns: Sequence[str], run_id: str | None = None
+) -> DataFrame:
     """One run's false verdicts on a table, beside the values that those rows hold today."""
     failures = rows_of_run(results, run_id).where(is_failure() & (F.col("table_name") == subject.name))
     current = subject.rows.select(cell_text(subject.key).alias("record_id"), *map(cell, columns))

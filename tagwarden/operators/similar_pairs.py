@@ -41,8 +41,7 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
     """
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be from 1 to 100")
-    keys = [*block_by, "text"]
-    distinct = texts.select(*keys).distinct().repartition(shuffle_partitions(texts.sparkSession), *keys)
+    distinct = texts.select(*block_by, "text").distinct().repartition(shuffle_partitions(texts.sparkSession))
     keyed = materialize(_with_buckets(distinct, threshold, block_by, exact))
     members = keyed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 

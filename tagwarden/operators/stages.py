@@ -7,24 +7,29 @@ aggregation yields the whole report.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tagwarden.functions.text import cell, names_where
+from tagwarden.functions.text import cell, names_where, quoted
 from tagwarden.operators.bindings import CleaningBinding, of_kind
 from tagwarden.operators.repair import ListRepair, Pick, transform_columns
 from tagwarden.operators.rules import LIST, PATTERN, TRANSFORM
 from tagwarden.operators.violations import fails_pattern, is_unlisted
 
 LIST_STAGE, TRANSFORM_STAGE, PATTERN_STAGE, DEDUPLICATE_STAGE = "lov", "transform", "pattern", "deduplicate"
+ROW_STAGES = (LIST_STAGE, TRANSFORM_STAGE, PATTERN_STAGE)
 
 # The column in which a cleaned row keeps its `changed_columns` and `failed_columns`.
 METRICS = "clean_metrics"
 
+# A tracking column is named "_tracking:<stage>:<fact>:<COLUMN>". The facts about a cell are its
+# value on entering the stage, whether the stage found fault with it, and whether it changed it.
 _TRACKING = "_tracking"
+_INPUT, _FOUND, _CHANGED = "input", "found", "changed"
 
 
 class StageCount(NamedTuple):
@@ -39,27 +44,26 @@ class StageCount(NamedTuple):
 def list_stage(rows: DataFrame, bindings: Sequence[CleaningBinding], pick: Pick = "best") -> DataFrame:
     """Replace unlisted values by their match."""
     lists = of_kind(bindings, LIST)
-    found = {_tracking(LIST_STAGE, "found", each.column_name): is_unlisted(each) for each in lists}
-    return ListRepair(_note_inputs(rows, LIST_STAGE, lists).withColumns(found), lists, pick).repaired().withColumns(
-        {_tracking(LIST_STAGE, "changed", each.column_name): _changed_since(LIST_STAGE, each.column_name) for each in lists}
-    )
+    rows = _track(rows, LIST_STAGE, lists, {_INPUT: attrgetter("cell"), _FOUND: is_unlisted})
+    rows = ListRepair(rows, lists, pick).repaired()
+    return _track(rows, LIST_STAGE, lists, {_CHANGED: lambda each: _changed_since(LIST_STAGE, each.column_name)})
 
 
 def transform_stage(rows: DataFrame, bindings: Sequence[CleaningBinding]) -> DataFrame:
     """Apply the transformation rules."""
+
+    def changed(binding: CleaningBinding) -> Column:
+        return _changed_since(TRANSFORM_STAGE, binding.column_name)
+
     transforms = of_kind(bindings, TRANSFORM)
-    flags = {
-        _tracking(TRANSFORM_STAGE, fact, each.column_name): _changed_since(TRANSFORM_STAGE, each.column_name)
-        for each in transforms
-        for fact in ("found", "changed")
-    }
-    return transform_columns(_note_inputs(rows, TRANSFORM_STAGE, transforms), transforms).withColumns(flags)
+    rows = _track(rows, TRANSFORM_STAGE, transforms, {_INPUT: attrgetter("cell")})
+    rows = transform_columns(rows, transforms)
+    return _track(rows, TRANSFORM_STAGE, transforms, {_FOUND: changed, _CHANGED: changed})
 
 
 def pattern_stage(rows: DataFrame, bindings: Sequence[CleaningBinding]) -> DataFrame:
     """Note the cells that fail their pattern, changing none."""
-    patterns = of_kind(bindings, PATTERN)
-    return rows.withColumns({_tracking(PATTERN_STAGE, "found", each.column_name): fails_pattern(each) for each in patterns})
+    return _track(rows, PATTERN_STAGE, of_kind(bindings, PATTERN), {_FOUND: fails_pattern})
 
 
 def with_metrics(tracked: DataFrame) -> DataFrame:
@@ -68,9 +72,9 @@ def with_metrics(tracked: DataFrame) -> DataFrame:
     changed = {
         name: _changed_since(stage, name)
         for stage in (TRANSFORM_STAGE, LIST_STAGE)
-        for name in _tracked_columns(tracked, stage, "input")
+        for name in _tracked(tracked, stage, _INPUT)
     }
-    failed = {name: cell(_tracking(PATTERN_STAGE, "found", name)) for name in _tracked_columns(tracked, PATTERN_STAGE, "found")}
+    failed = {name: cell(flag) for name, flag in _tracked(tracked, PATTERN_STAGE, _FOUND).items()}
     metrics = F.struct(names_where(changed).alias("changed_columns"), names_where(failed).alias("failed_columns"))
     return tracked.withColumn(METRICS, metrics).drop(*(name for name in tracked.columns if name.startswith(_TRACKING)))
 
@@ -85,8 +89,13 @@ class StageCounter:
     """Counts what each stage found and changed as the tracked `rows` flow past, saving a scan of their own."""
 
     def __init__(self, tracked: DataFrame):
-        flags = [name for name in tracked.columns if name.startswith(_TRACKING) and name.split(":")[2] != "input"]
-        self._tracked = tracked
+        flags = [
+            flag
+            for stage in ROW_STAGES
+            for fact in (_FOUND, _CHANGED)
+            for flag in _tracked(tracked, stage, fact).values()
+        ]
+        self._unobserved = tracked
         self._totals = [F.count("*").alias("rows"), *(F.count_if(cell(flag)).alias(flag) for flag in flags)]
         self._observed = Observation()
         self.rows = tracked.observe(self._observed, *self._totals)
@@ -99,11 +108,11 @@ class StageCounter:
         """
         totals = self._observed.get if input_rows else {"rows": 0}
         if totals["rows"] != input_rows:
-            totals = self._tracked.agg(*self._totals).first().asDict()
+            totals = self._unobserved.agg(*self._totals).first().asDict()
         return [
-            StageCount(stage, name, *(totals.get(_tracking(stage, fact, name), 0) for fact in ("found", "changed")))
-            for stage in (LIST_STAGE, TRANSFORM_STAGE, PATTERN_STAGE)
-            for name in _tracked_columns(self._tracked, stage, "found")
+            StageCount(stage, name, totals.get(found, 0), totals.get(_tracking(stage, _CHANGED, name), 0))
+            for stage in ROW_STAGES
+            for name, found in _tracked(self.rows, stage, _FOUND).items()
         ]
 
 
@@ -111,14 +120,22 @@ def _tracking(stage: str, fact: str, column_name: str) -> str:
     return f"{_TRACKING}:{stage}:{fact}:{column_name}"
 
 
-def _tracked_columns(rows: DataFrame, stage: str, fact: str) -> list[str]:
+def _tracked(rows: DataFrame, stage: str, fact: str) -> dict[str, str]:
+    """The columns for which a stage has noted a fact, each with the tracking column that holds it."""
     prefix = _tracking(stage, fact, "")
-    return [name.removeprefix(prefix) for name in rows.columns if name.startswith(prefix)]
+    return {name.removeprefix(prefix): name for name in rows.columns if name.startswith(prefix)}
 
 
-def _note_inputs(rows: DataFrame, stage: str, bindings: Sequence[CleaningBinding]) -> DataFrame:
-    return rows.withColumns({_tracking(stage, "input", each.column_name): each.cell for each in bindings})
+def _track(
+    rows: DataFrame,
+    stage: str,
+    bindings: Sequence[CleaningBinding],
+    facts: Mapping[str, Callable[[CleaningBinding], Column]],
+) -> DataFrame:
+    return rows.withColumns(
+        {_tracking(stage, fact, each.column_name): value(each) for each in bindings for fact, value in facts.items()}
+    )
 
 
 def _changed_since(stage: str, column_name: str) -> Column:
-    return ~cell(column_name).eqNullSafe(cell(_tracking(stage, "input", column_name)))
+    return F.expr(f"{quoted(column_name)} IS DISTINCT FROM {quoted(_tracking(stage, _INPUT, column_name))}")

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import errors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, StructType, TimestampNTZType, TimestampType
 
 from tagwarden.functions.checks import Check
 from tagwarden.functions.text import cell, cell_text, names_where
@@ -19,7 +19,7 @@ from tagwarden.operators.bindings import Binding
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.rules import ACTIVE, CONFLICT
 from tagwarden.sources.config_rows import config_frame
-from tagwarden.sources.schemas import FLAG, INTEGER, RESULTS, TEXT, find_field, layout
+from tagwarden.sources.schemas import FLAG, RESULTS, TEXT, find_field, layout
 
 # The record id of the single row that stands for a rule that could not run.
 ERROR_RECORD = "ERROR"
@@ -112,8 +112,9 @@ def run_isolated(
 
 def check_column(rows: DataFrame, key: str, name: str, predicate: Callable[[Column], Column]) -> DataFrame:
     """Apply one check to a whole column: `record_id`, `checked_value` and `is_valid` for every row."""
-    value = cell(name)
-    return rows.select(cell_text(key).alias("record_id"), value.alias("checked_value"), predicate(value).alias("is_valid"))
+    return rows.select(
+        cell_text(key).alias("record_id"), cell(name).alias("checked_value"), predicate(cell(name)).alias("is_valid")
+    )
 
 
 def per_check(
@@ -128,10 +129,9 @@ def per_check(
     return fan_out(rows, StructType([*layout(column_name=TEXT, rule_code=TEXT), *schema]), records, keep)
 
 
-def verdicts(rows: DataFrame, table: str, key: str, checks: Sequence[BoundCheck]) -> DataFrame:
+def verdicts(rows: DataFrame, checks: Sequence[BoundCheck], keep: Sequence[Column | str]) -> DataFrame:
     """One verdict per row and check, passes included."""
-    record = F.lit(table).alias("table_name"), cell_text(key).alias("record_id")
-    return per_check(rows, checks, layout(is_valid=FLAG), lambda check: [check.verdict], keep=record)
+    return per_check(rows, checks, layout(is_valid=FLAG), lambda check: [check.verdict], keep)
 
 
 def lenient_verdicts(rows: DataFrame, checks: Sequence[BoundCheck], keep: Sequence[str]) -> DataFrame:
@@ -190,11 +190,12 @@ def sampled_pass_rates(rows: DataFrame, key: str, checks: Sequence[BoundCheck],
         F.count_if(drawn).alias("sample_rows"),
         *(F.count_if(F.when(drawn, check.verdict)).alias(names[check.binding]) for check in checks),
     )
-    counts = per_check(
-        totals, checks, layout(valid=INTEGER), lambda check: [F.col(names[check.binding])], ["table_rows", "sample_rows"]
-    )
-    valid_share = F.try_divide("valid", "sample_rows").alias("valid_share")
-    return counts.select("column_name", "rule_code", "table_rows", "sample_rows", valid_share)
+
+    def valid_share(check: BoundCheck) -> list[Column]:
+        return [F.try_divide(names[check.binding], "sample_rows")]
+
+    shares = per_check(totals, checks, layout(valid_share=DoubleType()), valid_share, ["table_rows", "sample_rows"])
+    return shares.select("column_name", "rule_code", "table_rows", "sample_rows", "valid_share")
 
 
 def _bind(rows: DataFrame | None, binding: Binding, checks: Mapping[str, Check]) -> BoundCheck | str:

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tagwarden.functions.text import cell
 from tagwarden.operators import logs, stages
 from tagwarden.operators.bindings import RULE_TAG, USABLE, CleaningBinding, of_kind
 from tagwarden.operators.changes import change_log
 from tagwarden.operators.duplicates import deduplicate
+from tagwarden.operators.edits import CellEditor
 from tagwarden.operators.ordering import Columns
 from tagwarden.operators.repair import ListRepair, Pick, transform_columns
 from tagwarden.operators.rules import LIST, TRANSFORM
 from tagwarden.plans.call_log import CallLog
 from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
-from tagwarden.sources.config_rows import config_frame
+from tagwarden.sources.config_rows import collect_config, config_frame
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 from tagwarden.sources.scratch import materialize
+from tagwarden.sources.table import StoredTable
 from tagwarden.sources.warehouse import Warehouse
 
 # The side tables that the jobs write.
@@ -62,16 +63,29 @@ class Cleaner:
         subject = self._catalog[name]
         return self._warehouse.side_table(subject, STAGED_REPAIRS).replace(self.plan_repairs(name).staged(subject.key))
 
+    def apply_staged_repairs(self, name: str, approved: Column | None = None) -> DataFrame:
+        """Write the staged repairs, or those that meet `approved`, back by row key, and return the table.
+
+        A cell that has changed since its repair was staged keeps its newer value.
+        """
+        subject = self._warehouse.current(self._catalog[name])
+        staged = self._warehouse.side_table(subject, STAGED_REPAIRS).read().where(F.col("bv") != F.col("old_value"))
+        staged = staged if approved is None else staged.where(approved)
+        columns = [row.column_name for row in collect_config(staged.select("column_name").distinct())]
+        repaired = CellEditor(subject, columns).apply(staged, value="bv", expected="old_value")
+        return self._working_copy(name).replace(repaired)
+
     def report_lists(self, name: str) -> DataFrame:
         """Replace the table's `LIST_REPORT` with what list repair would find and change."""
         return self._store_list_report(self._catalog[name], self.plan_repairs(name))
 
     def clean_lists(self, name: str) -> DataFrame:
         """Replace unlisted values by their match, store the `LIST_REPORT`, and return the repaired table."""
-        working = self._warehouse.working_copy(self._catalog[name])
+        working = self._working_copy(name)
         with self._call("CLEAN_LISTS", name) as log:
             subject, bindings = self._open(name)
-            _log_passed_over(log, subject, [each for each in bindings if each.tag_name == RULE_TAG and each.kind != LIST])
+            others = [each for each in bindings if each.tag_name == RULE_TAG and each.kind != LIST]
+            _log_passed_over(log, subject, others)
             repair = ListRepair(subject.rows, bindings, self._pick)
             with working.replacing(repair.repaired()) as repaired:
                 self._store_list_report(subject, repair)
@@ -103,16 +117,11 @@ class Cleaner:
         that id it goes on from the last saved stage, or does nothing if it has finished.
         `stop_after` saves a stage and returns, leaving the working table as it was.
         """
-        row_stages = {
-            stages.LIST_STAGE: partial(stages.list_stage, pick=self._pick),
-            stages.TRANSFORM_STAGE: stages.transform_stage,
-            stages.PATTERN_STAGE: stages.pattern_stage,
-        }
         to_save = {*save_after, stop_after} - {None}
-        if to_save - set(row_stages) or (to_save and job_id is None):
-            raise ValueError(f"Saving or stopping needs a job id and stages from {list(row_stages)}")
+        if to_save - set(stages.ROW_STAGES) or (to_save and job_id is None):
+            raise ValueError(f"Saving or stopping needs a job id and stages from {stages.ROW_STAGES}")
         job_id = job_id or _new_job_id()
-        working = self._warehouse.working_copy(self._catalog[name])
+        working = self._working_copy(name)
         if working.has(job_id):
             return working.read()
 
@@ -122,25 +131,19 @@ class Cleaner:
             # Saved stages hold for one version of the working table; after a change the job starts afresh.
             attempt = sha256(f"{job_id} {working.version}".encode()).hexdigest()[:16]
             progress = self._warehouse.side_table(subject, f"job_{attempt}")
-            done = max((count for count, stage in enumerate(row_stages, 1) if progress.has(stage)), default=0)
-
-            tracked = progress.read() if done else subject.rows
-            for stage in list(row_stages)[done:]:
-                tracked = row_stages[stage](tracked, bindings)
-                if stage in to_save:
-                    tracked = progress.replace(tracked, stage)
-                    log.add("STAGE_SAVED", f"Stages up to {stage} are finished and stored")
-                if stage == stop_after:
-                    return subject.rows
+            tracked = self._run_row_stages(log, subject.rows, bindings, progress, to_save, stop_after)
+            if stop_after is not None:
+                return subject.rows
 
             counter, input_rows = stages.StageCounter(tracked), subject.rows.count()
             survivors = deduplicate(stages.with_metrics(counter.rows), duplicate_key, order_by, subject.key)
             with working.replacing(survivors, job_id) as cleaned:
-                removed = input_rows - cleaned.count()
-                removals = stages.StageCount(stages.DEDUPLICATE_STAGE, ",".join(duplicate_key).upper(), removed, removed)
+                removed, key_names = input_rows - cleaned.count(), ",".join(duplicate_key).upper()
+                removals = stages.StageCount(stages.DEDUPLICATE_STAGE, key_names, removed, removed)
                 self._report_stages(log, subject, [*counter.counts(input_rows), removals])
                 if log_changes:
-                    changes = change_log(subject.rows.drop(stages.METRICS), cleaned, subject.key, duplicate_key, tracked)
+                    before = subject.rows.drop(stages.METRICS)
+                    changes = change_log(before, cleaned, subject.key, duplicate_key, groups=tracked)
                     self._warehouse.side_table(subject, CHANGE_LOG).replace(changes)
             log.add(logs.COMPLETE, f"Cleaned {subject.qualified_name}")
         return cleaned
@@ -153,26 +156,58 @@ class Cleaner:
         """
         with self._call("CLEAN_UNTIL_STABLE", name) as log:
             subject, bindings = self._open(name)
-            transforms = of_kind(bindings, TRANSFORM)
-            touched = F.struct(*map(cell, sorted({each.field.name for each in of_kind(bindings, LIST) + transforms})))
-
-            moving, parts, stable = subject.rows, [], False
+            moving, parts, stable = subject.rows.withColumn("rounds_changed", F.lit(0).cast("long")), [], False
             while not stable and len(parts) < max_passes:
-                repaired = ListRepair(moving.withColumn("_before", touched), bindings, self._pick).repaired()
-                cleaned = transform_columns(repaired, transforms).withColumn("_moved", touched != F.col("_before"))
-                counted = Observation()
-                cleaned = materialize(cleaned.drop("_before").observe(counted, F.count_if("_moved").alias("moved")))
-                parts.append(cleaned.where(~F.col("_moved")).drop("_moved"))
-                moving, stable = cleaned.where("_moved").drop("_moved"), counted.get["moved"] == 0
-                log.add("PASS_COMPLETE", f"Pass {len(parts)} is done", record_count=counted.get["moved"])
-
-            counted_parts = (part.withColumn("rounds_changed", F.lit(count).cast("long")) for count, part in enumerate([*parts, moving]))
-            rows = reduce(DataFrame.unionByName, counted_parts)
-            self._warehouse.working_copy(self._catalog[name]).replace(rows.drop("rounds_changed"))
+                resting, moving, moved = self._run_pass(moving, bindings)
+                moving = moving.withColumn("rounds_changed", F.col("rounds_changed") + 1)
+                parts.append(resting)
+                stable = moved == 0
+                log.add("PASS_COMPLETE", f"Pass {len(parts)} changed {moved} rows", record_count=moved)
+
+            rows = reduce(DataFrame.unionByName, parts, moving)
+            self._working_copy(name).replace(rows.drop("rounds_changed"))
             verdict, level = ("stable", logs.INFO) if stable else ("still changing", logs.WARNING)
             log.add(logs.COMPLETE, f"{subject.qualified_name} is {verdict} after {len(parts)} passes", level)
         return Convergence(rows, len(parts), stable)
 
+    def _run_row_stages(
+        self,
+        log: CallLog,
+        rows: DataFrame,
+        bindings: Sequence[CleaningBinding],
+        progress: StoredTable,
+        to_save: Collection[str],
+        stop_after: str | None,
+    ) -> DataFrame:
+        """Take the rows through the stages that `progress` does not hold yet, saving those that are asked for."""
+        run = {
+            stages.LIST_STAGE: partial(stages.list_stage, pick=self._pick),
+            stages.TRANSFORM_STAGE: stages.transform_stage,
+            stages.PATTERN_STAGE: stages.pattern_stage,
+        }
+        first = max((index + 1 for index, stage in enumerate(stages.ROW_STAGES) if progress.has(stage)), default=0)
+        end = None if stop_after is None else stages.ROW_STAGES.index(stop_after) + 1
+        rows = progress.read() if first else rows
+        for stage in stages.ROW_STAGES[first:end]:
+            rows = run[stage](rows, bindings)
+            if stage in to_save:
+                rows = progress.replace(rows, stage)
+                log.add("STAGE_SAVED", f"Stages up to {stage} are finished and stored")
+        return rows
+
+    def _run_pass(self, rows: DataFrame, bindings: Sequence[CleaningBinding]) -> tuple[DataFrame, DataFrame, int]:
+        """Repair and transform once. Returns the rows that stayed the same, those that did not, and their number."""
+        transforms = of_kind(bindings, TRANSFORM)
+        bound_cells = F.struct(*(each.cell for each in of_kind(bindings, LIST) + transforms))
+        repaired = ListRepair(rows.withColumn("_before", bound_cells), bindings, self._pick).repaired()
+        cleaned = transform_columns(repaired, transforms).withColumn("_moved", bound_cells != F.col("_before"))
+        counted = Observation()
+        cleaned = materialize(cleaned.drop("_before").observe(counted, F.count_if("_moved").alias("moved")))
+        return cleaned.where("NOT _moved").drop("_moved"), cleaned.where("_moved").drop("_moved"), counted.get["moved"]
+
+    def _working_copy(self, name: str) -> StoredTable:
+        return self._warehouse.working_copy(self._catalog[name])
+
     def _open(self, name: str) -> tuple[Subject, list[CleaningBinding]]:
         subject = self._warehouse.current(self._catalog[name])
         return subject, self._rulebook.cleaning_bindings(subject)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tagwarden.functions.text import cell
 from tagwarden.operators.edits import CellEditor
 from tagwarden.operators.ordering import newest_write_per
-from tagwarden.operators.validation import BoundCheck, per_check
+from tagwarden.operators.validation import BoundCheck, verdicts
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.schemas import FLAG, TEXT, layout
 from tagwarden.sources.scratch import materialize
@@ -38,13 +38,13 @@ class CellVerdicts:
         self._subject = subject
         self._checks = checks
         self._key = [subject.key, "column_name", "rule_code"]
-        schema = StructType([subject.rows.schema[subject.key], *layout(column_name=TEXT, rule_code=TEXT, is_valid=FLAG)])
+        verdict = layout(column_name=TEXT, rule_code=TEXT, is_valid=FLAG)
+        schema = StructType([subject.rows.schema[subject.key], *verdict])
         self.table = warehouse.upsert_table(f"{subject.qualified_name}.verdicts", schema, newest_write_per(*self._key))
 
     def judge_all(self) -> None:
         """Replace the stored verdicts by those of the whole table."""
-        key = [cell(self._subject.key)]
-        self.table.replace(per_check(self._subject.rows, self._checks, layout(is_valid=FLAG), lambda check: [check.verdict], key))
+        self.table.replace(verdicts(self._subject.rows, self._checks, keep=[cell(self._subject.key)]))
 
     def judge_edits(self, edits: DataFrame, editable: Sequence[str]) -> DataFrame:
         """Upsert the verdicts of the edited cells, and return them as `was_valid` and `is_valid`."""

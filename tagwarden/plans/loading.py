@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,23 +45,34 @@ class FeedLoader:
         last_load = self.intake.version
         if last_load:
             self._publish(last_load)
-        issued = self.table.read().select(cell(self._identity)).union(self.intake.read().select(cell(self._identity)))
-        greatest = issued.agg(F.zeroifnull(F.max(cell(self._identity)))).first()[0]
 
-        requests = keep_first(feed, [self._request_key], order_by).join(self.intake.read(), self._request_key, "left_anti")
-        unreadable = names_where({name: cell(name).isNotNull() & parse_date(cell(name)).isNull() for name in self._dates})
-        reason = F.when(F.size(unreadable) > 0, F.concat(F.lit("not a yyyy-MM-dd date: "), F.array_join(unreadable, ", ")))
-        readable_first = ["reason", self._request_key]
-        numbered = number_rows(requests.withColumn("reason", reason), self._identity, readable_first)
-        self.quarantine.upsert(numbered.where(F.col("reason").isNotNull()).drop(self._identity))
+        requests = keep_first(feed, [self._request_key], order_by)
+        requests = requests.join(self.intake.read(), self._request_key, "left_anti")
+        # Readable requests have a null reason, so they sort first and are numbered without gaps.
+        judged = requests.withColumn("reason", self._unreadable_reason())
+        numbered = number_rows(judged, "_number", ["reason", self._request_key])
+        self.quarantine.upsert(numbered.where(F.col("reason").isNotNull()).drop("_number"))
 
-        load_number = last_load + 1
-        typed = {name: parse_date(cell(name)) for name in self._dates}
-        new_rows = numbered.where(F.col("reason").isNull()).withColumns({**typed, self._identity: cell(self._identity) + greatest})
-        self.intake.append(new_rows.select(self._request_key, *map(cell, self._columns), F.lit(load_number).alias("load_number")))
-        self._publish(load_number)
+        new_values = {
+            self._identity: F.col("_number") + self._greatest_identity(),
+            "load_number": F.lit(last_load + 1),
+            **{name: parse_date(cell(name)) for name in self._dates},
+        }
+        new_rows = numbered.where(F.col("reason").isNull()).withColumns(new_values)
+        self.intake.append(new_rows.select(*map(cell, (self._request_key, *self._columns, "load_number"))))
+        self._publish(last_load + 1)
         return self.table.read()
 
+    def _unreadable_reason(self) -> Column:
+        names = names_where({name: cell(name).isNotNull() & parse_date(cell(name)).isNull() for name in self._dates})
+        return F.when(F.size(names) > 0, F.concat(F.lit("not a yyyy-MM-dd date: "), F.array_join(names, ", ")))
+
+    def _greatest_identity(self) -> int:
+        """The intake counts as well, so that the identity of a row that was deleted since is not issued again."""
+        identity = cell(self._identity)
+        issued = self.table.read().select(identity).union(self.intake.read().select(identity))
+        return issued.agg(F.zeroifnull(F.max(identity))).first()[0]
+
     def _publish(self, load_number: int) -> None:
         rows = self.intake.read().where(F.col("load_number") == load_number)
         self.table.append(rows.select(*map(cell, self._columns)), f"load {load_number}")

@@ -15,7 +15,9 @@ from tagwarden.sources.table import StoredTable
 RESULT_DAYS, LOG_DAYS = 30, 7
 
 
-def purge_expired(table: StoredTable, time_column: str, as_of: datetime, days: int, where: Column | None = None) -> None:
+def purge_expired(
+    table: StoredTable, time_column: str, as_of: datetime, days: int, where: Column | None = None
+) -> None:
     """Delete the rows dated strictly more than so many days before `as_of`. Undated rows stay."""
     expired = cell(time_column) < time_literal(as_of - timedelta(days=days))
     table.delete_where(expired if where is None else expired & where)

@@ -82,10 +82,17 @@ class Rulebook:
         """Let rules name a check of your own. For a SQL function, pass `lambda v: F.call_function("f", v)`."""
         self._own_checks[name.upper()] = Check(predicate, reads)
 
-    def put_validation_rule(self, code: str, function: str, description: str | None = None, active: bool = True) -> None:
+    def put_validation_rule(
+        self, code: str, function: str, description: str | None = None, active: bool = True
+    ) -> None:
         """Make this the only definition of a validation rule."""
         self._put_rule(
-            "dq_rules", rule_code=code, function_name=function, description=description, active=active, created_date=utc_now()
+            "dq_rules",
+            rule_code=code,
+            function_name=function,
+            description=description,
+            active=active,
+            created_date=utc_now(),
         )
 
     def put_cleaning_rule(

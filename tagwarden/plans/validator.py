@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagwarden.functions.text import cell, cell_text
 from tagwarden.functions.times import on_utc_clock, utc_now
@@ -32,12 +36,16 @@ from tagwarden.plans.call_log import CallLog
 from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
 from tagwarden.sources.config_rows import collect_config
+from tagwarden.sources.schemas import INTEGER, TEXT, layout
 from tagwarden.sources.table import StoredTable
 from tagwarden.sources.warehouse import Warehouse
 
 # The columns by which the stored rows of a keyless table are tied to a run and to its record ids.
 NUMBERED_RUN, RECORD_NUMBER = "numbered_for_run", "record_number"
 
+# Small tables cannot fill a cluster, so several are validated side by side.
+_TABLES_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -63,6 +71,18 @@ class RunOutcome:
         )
 
 
+class _TableRun(NamedTuple):
+    """The part of a run that concerns one table."""
+
+    run_id: str
+    as_of: datetime
+    bindings: Sequence[Binding]
+
+    @property
+    def label(self) -> str:
+        return f"{self.run_id} {self.bindings[0].object_schema}.{self.bindings[0].table_name}"
+
+
 class _Stored(NamedTuple):
     """What one binding left in the results table: its verdicts, or the message of its error row."""
 
@@ -106,22 +126,18 @@ class Validator:
         if self.log.has(call_label):
             return _outcome(run_id, target, self._read_back(run_id, table))
 
-        stored: _StoredByCheck = {}
-        tables_written = 0
         with CallLog(self.log, logs.VALIDATION_PROCEDURE, run_id, f"Checking {target}") as log:
-            for name, group in groupby(self._rulebook.bindings(schema, table), lambda each: each.table_name):
-                bindings, label = list(group), f"{run_id} {schema.upper()}.{name}"
-                if self.results.has(label):
-                    stored |= self._read_back(run_id, name)
-                elif tables_written == max_tables:
-                    return _outcome(run_id, target, stored, finished=False)
-                else:
-                    stored |= self._store_verdicts(self._catalog.find(schema, name), bindings, run_id, as_of, label)
-                    tables_written += 1
-                for binding in bindings:
-                    _log_binding(log, binding, stored.get(binding.check))
+            bindings = self._rulebook.bindings(schema, table)
+            tables = [_TableRun(run_id, as_of, list(group)) for _, group in groupby(bindings, attrgetter("table_name"))]
+            pending = [each for each in tables if not self.results.has(each.label)]
+            stored = self._read_back(run_id, table) if len(pending) < len(tables) else {}
+            stored |= self._store_side_by_side(pending[:max_tables])
+            if max_tables is not None and max_tables < len(pending):
+                return _outcome(run_id, target, stored, finished=False)
 
             outcome = _outcome(run_id, target, stored)
+            for binding in bindings:
+                _log_binding(log, binding, stored.get(binding.check))
             _log_outcome(log, outcome)
             log.flush(call_label)
         return outcome
@@ -131,8 +147,12 @@ class Validator:
         subject = self._catalog[name]
         numbered = self._numbered_rows(subject, run_id)
         names = [column for column in numbered.columns if column != RECORD_NUMBER]
-        rows = numbered.select(cell_text(RECORD_NUMBER).alias("record_id"), F.struct(*map(cell, names)).alias("source_row"))
-        cells = (F.when(F.col("column_name") == column.upper(), F.col("source_row")[column].cast("string")) for column in names)
+        source_row = F.struct(*map(cell, names)).alias("source_row")
+        rows = numbered.select(cell_text(RECORD_NUMBER).alias("record_id"), source_row)
+        cells = [
+            F.when(F.col("column_name") == column.upper(), F.col("source_row")[column].cast("string"))
+            for column in names
+        ]
         results = rows_of_run(self.results.read(), run_id).where(F.col("table_name") == subject.name)
         return results.join(rows, "record_id", "left").withColumn("checked_value", F.coalesce(*cells))
 
@@ -146,16 +166,22 @@ class Validator:
 
         def split(checks: TableChecks) -> DataFrame:
             gated, failed = gate_rows(subject.rows, checks.working), F.col("failed_checks") > 0
-            with passed.replacing(gated.where(~failed).select(*map(cell, subject.rows.columns))):
-                quarantine.replace(gated.where(failed).drop("destination"))
-            return gated
+            with passed.replacing(gated.where(~failed).select(*map(cell, subject.rows.columns))) as good:
+                return gate_rows(good, checks.working).unionByName(quarantine.replace(gated.where(failed)))
 
         return run_isolated(subject.rows, self._rulebook.table_checks(subject, as_of or utc_now()), split)[1]
 
-    def _store_verdicts(
-        self, subject: Subject | None, bindings: Sequence[Binding], run_id: str, as_of: datetime, label: str
-    ) -> _StoredByCheck:
+    def _store_side_by_side(self, tables: Sequence[_TableRun]) -> _StoredByCheck:
+        with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+            # Wrapping anew for each table gives every thread its own copy of the caller's job properties.
+            spark = self.results.spark
+            running = [pool.submit(inheritable_thread_target(spark)(self._store_verdicts), each) for each in tables]
+        return {check: stored for table in running for check, stored in table.result().items()}
+
+    def _store_verdicts(self, table: _TableRun) -> _StoredByCheck:
         """Judge one table in one scan, and append its verdicts and error rows together."""
+        run_id, as_of, bindings = table
+        subject = self._catalog.find(bindings[0].object_schema, bindings[0].table_name)
         rows = None
         if subject is not None:
             rows = self._warehouse.current(subject).rows if subject.key else self._number_rows(subject, run_id)
@@ -163,11 +189,12 @@ class Validator:
         def append(checks: TableChecks) -> int:
             results = error_rows(self.results.spark, checks.broken)
             if checks.working:
-                judged = verdicts(rows, subject.name, subject.key or RECORD_NUMBER, checks.working)
+                record_id = cell_text(subject.key or RECORD_NUMBER).alias("record_id")
+                judged = verdicts(rows, checks.working, keep=[record_id]).withColumn("table_name", F.lit(subject.name))
                 results = judged.unionByName(results, allowMissingColumns=True)
             counted = Observation()
             results = stamp_run(results, run_id, as_of).observe(counted, F.count_if(is_verdict()).alias("verdicts"))
-            self.results.append(results, label)
+            self.results.append(results, table.label)
             return counted.get["verdicts"]
 
         checks, total = run_isolated(rows, bind_checks(rows, bindings, self._rulebook.checks(as_of)), append)
@@ -176,14 +203,19 @@ class Validator:
 
     def _number_rows(self, subject: Subject, run_id: str) -> DataFrame:
         """Number a keyless table's rows and store them, so that a record id means one row for good."""
-        numbered = self._warehouse.side_table(subject, "numbered")
+        numbered = self._numbered_table(subject)
         if not numbered.has(run_id):
             rows = number_rows(self._warehouse.current(subject).rows, RECORD_NUMBER)
             numbered.append(rows.withColumn(NUMBERED_RUN, F.lit(run_id)), run_id)
         return self._numbered_rows(subject, run_id)
 
     def _numbered_rows(self, subject: Subject, run_id: str) -> DataFrame:
-        return self._warehouse.side_table(subject, "numbered").read().where(F.col(NUMBERED_RUN) == run_id).drop(NUMBERED_RUN)
+        return self._numbered_table(subject).read().where(F.col(NUMBERED_RUN) == run_id).drop(NUMBERED_RUN)
+
+    def _numbered_table(self, subject: Subject) -> StoredTable:
+        numbering = layout(**{RECORD_NUMBER: INTEGER, NUMBERED_RUN: TEXT})
+        schema = StructType([*self._warehouse.current(subject).rows.schema, *numbering])
+        return self._warehouse.side_table(subject, "numbered", schema)
 
     def _time_of(self, run_id: str | None) -> datetime | None:
         """The as-of time under which a run has already stored rows."""
@@ -214,7 +246,8 @@ def _log_binding(log: CallLog, binding: Binding, stored: _Stored | None) -> None
     if stored.error:
         log.add(logs.RULE_ERROR, stored.error, logs.ERROR, binding.check)
     else:
-        log.add(logs.RULE_COMPLETE, f"{code} checked {stored.verdicts} rows", about=binding.check, record_count=stored.verdicts)
+        message = f"{code} checked {stored.verdicts} rows"
+        log.add(logs.RULE_COMPLETE, message, about=binding.check, record_count=stored.verdicts)
 
 
 def _log_outcome(log: CallLog, outcome: RunOutcome) -> None:

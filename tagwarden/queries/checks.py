@@ -47,7 +47,8 @@ def check_email_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_email_international(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every e-mail address for full syntax, non-ASCII names and domains included, giving the reason."""
-    return check_international_addresses(read_table(spark, data_dir, "crm_customer"), "c_customer_sk", "c_email_address")
+    customers = read_table(spark, data_dir, "crm_customer")
+    return check_international_addresses(customers, "c_customer_sk", "c_email_address")
 
 
 def find_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +95,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
         "app_verdicts": (verdicts.where(F.col("table_name") == "APP_CUSTOMERS"), "record_id", app, "id"),
         "crm_verdicts": (verdicts.where(F.col("table_name") == "CRM_CUSTOMER"), "record_id", crm, "c_customer_sk"),
     }
-    orphans = (violations.find_orphans(*link).select(F.lit(name).alias("reference_name"), "*") for name, link in links.items())
+    orphans = (
+        violations.find_orphans(*link).select(F.lit(name).alias("reference_name"), "*") for name, link in links.items()
+    )
     return reduce(DataFrame.unionByName, orphans)

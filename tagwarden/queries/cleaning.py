@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwarden.operators import matching, repair
-from tagwarden.operators.bindings import NUMBER_VALUES, STRING_VALUES, CleaningBinding, of_kind
+from tagwarden.operators.bindings import NUMBER_VALUES, STRING_VALUES, of_kind
 from tagwarden.operators.rules import LIST, TRANSFORM
 from tagwarden.operators.run_reports import verdict_counts
 from tagwarden.operators.stages import TRANSFORM_STAGE, flatten_metrics
 from tagwarden.operators.violations import count_per_binding, is_unlisted
-from tagwarden.plans.cleaner import CHANGE_LOG, STAGE_REPORT
+from tagwarden.plans.cleaner import CHANGE_LOG, LIST_REPORT, STAGE_REPORT
 from tagwarden.plans.editing import merge_edits
-from tagwarden.queries.crm import AS_OF, BUSINESS_KEY, CRM_CUSTOMER, EDITABLE_COLUMNS, RUN_ID, last_reviewed_first, open_crm
+from tagwarden.queries.crm import (
+    AS_OF,
+    BUSINESS_KEY,
+    CRM_CUSTOMER,
+    EDITABLE_COLUMNS,
+    RUN_ID,
+    last_reviewed_first,
+    open_crm,
+)
 
 
 def match_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +64,18 @@ def clean_lov(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_crm(spark, data_dir).cleaner().clean_lists(CRM_CUSTOMER)
 
 
+def clean_lov_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List repair by the older choice: the least similar text that passes the threshold, and the largest number."""
+    return open_crm(spark, data_dir).cleaner(pick="legacy").clean_lists(CRM_CUSTOMER)
+
+
+def apply_staged_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List repair in two steps, between which a steward can look: stage the repairs, then write them back by key."""
+    cleaner = open_crm(spark, data_dir).cleaner()
+    cleaner.stage_repairs(CRM_CUSTOMER)
+    return cleaner.apply_staged_repairs(CRM_CUSTOMER)
+
+
 def transform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each column that is tagged with a transformation rule, and store the table."""
     crm = open_crm(spark, data_dir)
@@ -83,7 +103,9 @@ def clean_table_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     # The three calls share nothing but the warehouse folder and the job id.
     for stop_after in (TRANSFORM_STAGE, None, None):
         cleaner = open_crm(spark, data_dir, crm.warehouse.path).cleaner()
-        cleaned = cleaner.clean_table(CRM_CUSTOMER, BUSINESS_KEY, last_reviewed_first(), job_id="CLEAN_1", stop_after=stop_after)
+        cleaned = cleaner.clean_table(
+            CRM_CUSTOMER, BUSINESS_KEY, last_reviewed_first(), job_id="CLEAN_1", stop_after=stop_after
+        )
     return flatten_metrics(cleaned)
 
 
@@ -107,8 +129,8 @@ def clean_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     validator.validate("CRM", "CRM_CUSTOMER", run_id=f"{RUN_ID}_before", as_of=AS_OF)
     crm.cleaner().clean_table(CRM_CUSTOMER, BUSINESS_KEY, last_reviewed_first())
     validator.validate("CRM", "CRM_CUSTOMER", run_id=f"{RUN_ID}_after", as_of=AS_OF)
-    counts = verdict_counts(validator.results.read())
-    return counts.select(F.substring_index("validation_id", "_", -1).alias("phase"), "*").drop("validation_id", "table_name")
+    phase = F.substring_index("validation_id", "_", -1).alias("phase")
+    return verdict_counts(validator.results.read()).select(phase, "*").drop("validation_id", "table_name")
 
 
 def apply_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,22 +147,21 @@ def edit_and_reclean(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = crm.catalog[CRM_CUSTOMER]
     lists = of_kind(crm.rulebook.cleaning_bindings(customers), LIST)
     winners = merge_edits(crm.warehouse, customers, crm.folder.read("crm_edits"), EDITABLE_COLUMNS)
-    edited = crm.warehouse.current(customers).rows
     repaired = crm.cleaner().clean_lists(CRM_CUSTOMER)
 
     rule = ["column_name", "rule_code"]
-    moved = (
-        count_per_binding(customers.rows, lists, violations_before=is_unlisted)
-        .join(count_per_binding(edited, lists, violations_after_edits=is_unlisted), rule)
+    return (
+        crm.warehouse.side_table(customers, LIST_REPORT)
+        .read()
+        .join(count_per_binding(customers.rows, lists, violations_before=is_unlisted), rule)
         .join(count_per_binding(repaired, lists, violations_left=is_unlisted), rule)
+        .join(winners.groupBy("column_name").count(), "column_name", "left")
+        .withColumns({"edited_cells": F.zeroifnull("count"), "violations_after_edits": F.col("nb_rows_cleaned")})
+        .select(*rule, "edited_cells", "violations_before", "violations_after_edits", "violations_left")
     )
-    edited_cells = F.zeroifnull("count").alias("edited_cells")
-    return moved.join(winners.groupBy("column_name").count(), "column_name", "left").select(*rule, edited_cells, *moved.columns[2:])
 
 
-def _match_observed(
-    spark: SparkSession, data_dir: str, value_type: str, match: Callable[[DataFrame, Sequence[CleaningBinding]], DataFrame]
-) -> DataFrame:
+def _match_observed(spark: SparkSession, data_dir: str, value_type: str, match: Callable[..., DataFrame]) -> DataFrame:
     """Match every distinct value, listed or not. A value without a match stands for itself."""
     crm = open_crm(spark, data_dir)
     customers = crm.catalog[CRM_CUSTOMER]

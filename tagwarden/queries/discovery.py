@@ -54,7 +54,8 @@ def predict_repair_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from decisions older than two weeks which repairs get accepted, and score all other suggestions."""
     reviews = read_table(spark, data_dir, "repair_reviews")
     settled = F.col("accepted").isNotNull() & (F.col("reviewed_at") < time_literal(AS_OF - timedelta(days=14)))
-    model = Warehouse(spark).table("repair_acceptance_model").replace(learning.fit_repair_acceptance(reviews.where(settled)))
+    fitted = learning.fit_repair_acceptance(reviews.where(settled))
+    model = Warehouse(spark).table("repair_acceptance_model").replace(fitted)
     suggestions = reviews.where(~settled.eqNullSafe(True)).drop("accepted", "reviewed_at")
     return learning.predict_repair_acceptance(suggestions, model).select("review_id", "probability")
 
@@ -82,7 +83,8 @@ def detect_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     facets = outliers.pair_facet("c_salutation", "c_gender")
     for field in compliant.drop(customers.key, *listed).schema:
         facets |= outliers.column_facets(field)
-    model = crm.warehouse.side_table(customers, "rare_values").replace(outliers.fit_rare_values(compliant, facets, 0.01))
+    fitted = outliers.fit_rare_values(compliant, facets, max_share=0.01)
+    model = crm.warehouse.side_table(customers, "rare_values").replace(fitted)
     return outliers.rank_unusual_rows(compliant, customers.key, facets, model)
 
 

@@ -38,7 +38,9 @@ def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = F.col("c_first_name"), F.col("c_last_name")
     name = F.when(is_filled(first) & is_filled(last), F.concat_ws(" ", F.trim(first), F.trim(last)))
     customers = read_table(spark, data_dir, "crm_customer")
-    pairs = duplicates.fuzzy_duplicate_pairs(customers, "c_customer_sk", name, [*BIRTH_DATE, "c_birth_country"], threshold=90)
+    pairs = duplicates.fuzzy_duplicate_pairs(
+        customers, "c_customer_sk", name, [*BIRTH_DATE, "c_birth_country"], threshold=90
+    )
     return pairs.toDF("left_sk", "right_sk", "score")
 
 

@@ -37,7 +37,8 @@ def log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 100 newest events of the validation log and the 20 newest of the cleaning log."""
     validation, cleaning = _both_logs(spark, data_dir)
     newest = logs.log_tail(validation, 100).unionByName(logs.log_tail(cleaning, 20), allowMissingColumns=True)
-    return newest.select("source", "position", F.col("log_seq").alias("seq"), "procedure_name", "step_name", "message", "logged_at")
+    seq = F.col("log_seq").alias("seq")
+    return newest.select("source", "position", seq, "procedure_name", "step_name", "message", "logged_at")
 
 
 def log_window(spark: SparkSession, data_dir: str) -> DataFrame:

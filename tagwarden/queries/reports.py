@@ -21,7 +21,8 @@ def validation_summary(spark: SparkSession, data_dir: str, run_id: str | None =
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each rule of the latest run, with its description and success percentage."""
-    return run_reports.rule_scorecard(read_table(spark, data_dir, "dq_results"), read_table(spark, data_dir, "dq_rules"))
+    results, rules = read_table(spark, data_dir, "dq_results"), read_table(spark, data_dir, "dq_rules")
+    return run_reports.rule_scorecard(results, rules)
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:

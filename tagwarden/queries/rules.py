@@ -17,7 +17,8 @@ def current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve all validation tags to their rules, flagging missing, inactive and ambiguous ones."""
-    return bindings.resolve_bindings(read_table(spark, data_dir, "column_tags"), read_table(spark, data_dir, "dq_rules"))
+    tags, rules = read_table(spark, data_dir, "column_tags"), read_table(spark, data_dir, "dq_rules")
+    return bindings.resolve_bindings(tags, rules)
 
 
 def resolve_cleaning_bindings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,4 +7,5 @@ UNION ALL
 SELECT 'pattern', 'CRM_CUSTOMER', column_name, count(*) FILTER (failed), 0
 FROM cleaning_bindings LEFT JOIN cleaned_cells USING (column_name) WHERE kind = 'PAT' GROUP BY column_name
 UNION ALL
-SELECT 'deduplicate', 'CRM_CUSTOMER', 'C_CUSTOMER_ID', count(*), count(*) FROM cleaned_rows WHERE survivor_sk <> c_customer_sk
+SELECT 'deduplicate', 'CRM_CUSTOMER', 'C_CUSTOMER_ID', count(*), count(*) FROM cleaned_rows
+WHERE survivor_sk <> c_customer_sk

@@ -9,7 +9,8 @@ FROM (
     )
     JOIN resolve_bindings USING (column_name)
     WHERE object_schema = 'CRM' AND table_name = 'CRM_CUSTOMER'
-        AND function_name IN ('CHECK_NOT_BLANK', 'CHECK_EMAIL_FORMAT', 'CHECK_EMAIL_STRICT', 'CHECK_PHONE', 'CHECK_MAX_AGE')
+        AND function_name IN ('CHECK_NOT_BLANK', 'CHECK_EMAIL_FORMAT', 'CHECK_EMAIL_STRICT', 'CHECK_PHONE',
+            'CHECK_MAX_AGE')
 )
 GROUP BY phase, column_name, rule_code
 HAVING NOT bool_or(value IS NOT NULL AND is_valid IS NULL)

@@ -5,10 +5,12 @@ SELECT column_name, tag_name, tag_value AS rule_code, definition AS rule_express
         WHEN (tag_name, rules.kind) IN (('TRANSFORM', 'TRANSFORM'), ('RULE', 'PAT')) THEN definition IS NOT NULL
         WHEN tag_name = 'RULE' AND allowed IS NOT NULL AND rule_operator = 'IN' THEN CASE value_type
             WHEN 'STRING' THEN threshold IS NOT NULL
-            WHEN 'NUMBER' THEN list_bool_and([regexp_full_match(item, ' *[+-]?[0-9]+(\.[0-9]+)? *') FOR item IN allowed])
+            WHEN 'NUMBER' THEN list_bool_and([regexp_full_match(item,
+                ' *[+-]?[0-9]+(\.[0-9]+)? *') FOR item IN allowed])
         END
     END AS usable,
-    CASE WHEN usable THEN 'usable' WHEN rules.status = 'active' THEN 'invalid' ELSE coalesce(rules.status, 'missing') END AS status,
+    CASE WHEN usable THEN 'usable' WHEN rules.status = 'active' THEN 'invalid' ELSE coalesce(rules.status, 'missing')
+        END AS status,
     CASE WHEN usable THEN rules.kind END AS kind
 FROM current_tags
 LEFT JOIN (SELECT column_name, column_type FROM schema_columns WHERE table_name = 'CRM_CUSTOMER') USING (column_name)

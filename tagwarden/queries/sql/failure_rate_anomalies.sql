@@ -5,6 +5,8 @@ SELECT * EXCLUDE (failures), failures / checks AS failure_rate,
 FROM (
     SELECT table_name, column_name, rule_code, validation_timestamp::DATE AS run_date,
         count(*) AS checks, count(*) FILTER (NOT is_valid) AS failures
-    FROM dq_results WHERE is_valid IS NOT NULL AND validation_timestamp IS NOT NULL AND error_message IS NULL GROUP BY ALL
+    FROM dq_results WHERE is_valid IS NOT NULL AND validation_timestamp IS NOT NULL AND error_message IS NULL
+    GROUP BY ALL
 )
-WINDOW earlier AS (PARTITION BY table_name, column_name, rule_code ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY table_name, column_name, rule_code ORDER BY run_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

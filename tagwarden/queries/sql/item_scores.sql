@@ -3,5 +3,6 @@
 SELECT * EXCLUDE (a, b), <<similarity>> AS score
 FROM (
     SELECT *, lower(item) AS a, lower(raw_value) AS b
-    FROM (SELECT * EXCLUDE (allowed), unnest(allowed) AS item, unnest(range(len(allowed))) AS place FROM observed_values WHERE value_type = 'STRING')
+    FROM (SELECT * EXCLUDE (allowed), unnest(allowed) AS item, unnest(range(len(allowed))) AS place
+        FROM observed_values WHERE value_type = 'STRING')
 )

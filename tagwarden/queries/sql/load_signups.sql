@@ -9,5 +9,6 @@ WITH requests AS (
 )
 SELECT * FROM app_customers
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM app_customers) + row_number() OVER (ORDER BY request_id), email, phone, registered, full_name, status
+SELECT (SELECT coalesce(max(id), 0) FROM app_customers) + row_number() OVER (ORDER BY request_id), email, phone,
+    registered, full_name, status
 FROM requests WHERE value IS NULL OR registered IS NOT NULL

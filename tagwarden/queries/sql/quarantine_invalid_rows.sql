@@ -4,6 +4,7 @@ SELECT app_customers.*, coalesce(failed, 0) AS failed_checks, coalesce(undecided
 FROM app_customers
 LEFT JOIN (
     SELECT record_id, count(*) FILTER (NOT is_valid) AS failed, count(*) FILTER (is_valid IS NULL) AS undecided,
-        string_agg(column_name || ':' || rule_code, ',' ORDER BY column_name || ':' || rule_code) FILTER (NOT is_valid) AS listed
+        string_agg(column_name || ':' || rule_code, ',' ORDER BY column_name || ':' || rule_code) FILTER (NOT is_valid)
+            AS listed
     FROM validate_table GROUP BY record_id
 ) ON record_id = id::VARCHAR

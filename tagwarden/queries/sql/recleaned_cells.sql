@@ -10,7 +10,8 @@ WITH candidates AS (
 ), distances AS (
     SELECT *, CASE
         WHEN value_type = 'STRING' THEN 100 - <<similarity>>
-        WHEN regexp_full_match(value, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN abs(value::DECIMAL(37, 12) - item::DECIMAL(37, 12))
+        WHEN regexp_full_match(value, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+            THEN abs(value::DECIMAL(37, 12) - item::DECIMAL(37, 12))
     END AS distance
     FROM candidates
 )

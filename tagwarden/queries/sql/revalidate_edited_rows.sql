@@ -1,5 +1,6 @@
 -- uses: edited_cells, resolve_bindings
-SELECT c_customer_sk, column_name, rule_code, max(verdict) FILTER (NOT edited) AS was_valid, max(verdict) FILTER (edited) AS is_valid
+SELECT c_customer_sk, column_name, rule_code, max(verdict) FILTER (NOT edited) AS was_valid,
+    max(verdict) FILTER (edited) AS is_valid
 FROM (
     SELECT *, <<verdict>> AS verdict
     FROM (

@@ -9,7 +9,16 @@ from tagwarden.operators import rows
 from tagwarden.operators.ordering import number_rows
 from tagwarden.operators.run_reports import CHECK
 from tagwarden.plans.loading import FeedLoader
-from tagwarden.queries.crm import APP_CUSTOMERS, AS_OF, BIRTH_DATE, CRM_CUSTOMER, GENDER_OF_SALUTATION, SIGNUPS, open_crm, read_table
+from tagwarden.queries.crm import (
+    APP_CUSTOMERS,
+    AS_OF,
+    BIRTH_DATE,
+    CRM_CUSTOMER,
+    GENDER_OF_SALUTATION,
+    SIGNUPS,
+    open_crm,
+    read_table,
+)
 from tagwarden.sources.folder import file_position
 
 

@@ -40,7 +40,9 @@ def run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     validator = open_crm(spark, data_dir).validator()
     validator.validate("CRM", run_id=RUN_ID, as_of=AS_OF)
     events = validator.log.read().where(F.col("session_id") == RUN_ID).withColumnRenamed("log_seq", "seq")
-    return events.select("seq", "procedure_name", "session_id", "step_name", "log_level", *CHECK, "record_count", "message")
+    return events.select(
+        "seq", "procedure_name", "session_id", "step_name", "log_level", *CHECK, "record_count", "message"
+    )
 
 
 def validation_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,9 @@ def validation_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     validator = open_crm(spark, data_dir).validator()
     calls = {"DQ_1": "CRM.APP_CUSTOMERS", "DQ_2": "crm.crm_customer", "DQ_3": "CRM", "DQ_4": "CRM.NO_SUCH_TABLE"}
     outcomes = [validator.validate(*target.split("."), run_id=run_id, as_of=AS_OF) for run_id, target in calls.items()]
-    schema = layout(validation_id=TEXT, target=TEXT, records_processed=INTEGER, rules_with_errors=INTEGER, status_text=TEXT)
+    schema = layout(
+        validation_id=TEXT, target=TEXT, records_processed=INTEGER, rules_with_errors=INTEGER, status_text=TEXT
+    )
     return config_frame(spark, ([getattr(outcome, name) for name in schema.names] for outcome in outcomes), schema)
 
 

@@ -20,7 +20,9 @@ def collect_config(rows: DataFrame) -> list[Row]:
     return fetched
 
 
-def config_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType, one_file: bool = False) -> DataFrame:
+def config_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType, one_file: bool = False
+) -> DataFrame:
     """Turn tuples into an in-plan table whose size Spark knows, with no Python worker involved.
 
     `one_file` keeps a write of these few rows from producing a tiny file per core.

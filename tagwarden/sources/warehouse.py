@@ -48,9 +48,9 @@ class Warehouse:
         """An input table with all the changes made to its working copy so far."""
         return subject.holding(self.working_copy(subject).read())
 
-    def side_table(self, subject: Subject, purpose: str) -> StoredTable:
+    def side_table(self, subject: Subject, purpose: str, schema: StructType | None = None) -> StoredTable:
         """A table that belongs to an input table, such as its report or its rejected rows."""
-        return self.table(f"{subject.qualified_name}.{purpose}")
+        return self.table(f"{subject.qualified_name}.{purpose}", schema)
 
     def results(self, origin: DataFrame | None = None) -> StoredTable:
         """The verdicts of all validation runs, optionally on top of an existing history."""

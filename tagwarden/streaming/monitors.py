@@ -15,12 +15,15 @@ from tagwarden.sources.warehouse import Warehouse
 from tagwarden.streaming.sink import StreamJob, start_job
 
 
-def quality_windows(warehouse: Warehouse, results: DataFrame, alert_percent: int = 20, every: str | None = None) -> StreamJob:
+def quality_windows(
+    warehouse: Warehouse, results: DataFrame, alert_percent: int = 20, every: str | None = None
+) -> StreamJob:
     """Keep the checks, failures and errors of each table and hour, with an alert on errors or many failures.
 
     The state is three counters per table and hour; each batch upserts only the hours it touched.
     """
-    hourly = results.groupBy("table_name", F.window("validation_timestamp", "1 hour")["start"].alias("window_start")).agg(
+    hour = F.window("validation_timestamp", "1 hour")["start"].alias("window_start")
+    hourly = results.groupBy("table_name", hour).agg(
         F.count_if(is_verdict()).alias("checks"),
         F.count_if(is_failure()).alias("failed_checks"),
         F.count("error_message").alias("error_records"),

@@ -32,7 +32,11 @@ ODD_VALUES = {
 # Per table: its unique key, the columns that are never null, and the columns that share one hot value.
 _SHAPES = {
     "app_customers": ("id", [], ["email"]),
-    "crm_customer": ("c_customer_sk", [], ["c_customer_id", "c_birth_day", "c_birth_month", "c_birth_year", "c_birth_country"]),
+    "crm_customer": (
+        "c_customer_sk",
+        [],
+        ["c_customer_id", "c_birth_day", "c_birth_month", "c_birth_year", "c_birth_country"],
+    ),
     "signups": (None, ["request_id"], ["request_id"]),
     "crm_edits": (None, ["edit_id"], ["c_customer_sk"]),
     "dq_results": (None, TABLES["dq_results"].names[:5], ["table_name", "column_name", "rule_code", "record_id"]),

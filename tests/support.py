@@ -76,7 +76,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     actual, expected = bag(actual), bag(expected)
     extra, missing = list((actual - expected).elements()), list((expected - actual).elements())
     if extra or missing:
-        raise AssertionError(f"{len(extra)} unexpected rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}")
+        raise AssertionError(
+            f"{len(extra)} unexpected rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        )
 
 
 def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:

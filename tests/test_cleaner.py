@@ -9,14 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwarden.operators import stages
-from tagwarden.operators.edits import CellEditor
 from tagwarden.plans.cleaner import LIST_REPORT, STAGE_REPORT
 from tagwarden.plans.editing import REJECTED_EDITS, merge_edits
-from tests.support import assert_same_rows, fail_once, frame, physical_plan, small_project
+from tagwarden.sources.schemas import CLEANING_RULES, TAGS
+from tests.support import assert_same_rows, fail_once, frame, physical_plan, small_project, write_rows
 
 SALUTATIONS = "('Mr.','Dr.','Miss','Ms.','Sir','Mrs.')"
-_RULES = "rule_code string, value_type string, attribute_type string, rule_operator string, rule_expression string, threshold long, active boolean"
-_TAGS = "tag_seq long, object_schema string, object_name string, column_name string, tag_schema string, tag_name string, tag_value string, tag_level string"
 
 
 @pytest.fixture
@@ -26,10 +24,21 @@ def people(spark, tmp_path):
     def build(ddl, rows, *rules):
         definitions, tags = [], []
         for seq, (column, kind, expression, threshold) in enumerate(rules):
-            value_type, kind = ("NUMBER", "LOV") if kind == "NUMBERS" else ("STRING", kind)
-            definitions.append((f"C{seq}", value_type, kind, "IN", expression, threshold, True))
-            tags.append((seq, "shop", "people", column, "data_quality", "transform" if kind == "TRANSFORM" else "rule", f"C{seq}", "COLUMN"))
-        return small_project(spark, tmp_path, people=(ddl, rows), clean_rules=(_RULES, definitions), column_tags=(_TAGS, tags))
+            definitions.append(
+                {
+                    "rule_code": f"C{seq}",
+                    "value_type": "NUMBER" if kind == "NUMBERS" else "STRING",
+                    "attribute_type": "LOV" if kind == "NUMBERS" else kind,
+                    "rule_operator": "IN",
+                    "rule_expression": expression,
+                    "threshold": threshold,
+                    "active": True,
+                }
+            )
+            name = "transform" if kind == "TRANSFORM" else "rule"
+            tags.append((seq, "shop", "people", column, "data_quality", name, f"C{seq}", "COLUMN"))
+        write_rows(tmp_path / "data" / "clean_rules.parquet", CLEANING_RULES, definitions)
+        return small_project(spark, tmp_path, people=(ddl, rows), column_tags=(TAGS.toDDL(), tags))
 
     return build
 
@@ -41,17 +50,23 @@ def repaired_values(people, data_type, values, rule, pick="best") -> list:
 
 @pytest.mark.parametrize(
     ("pick", "expected"),
-    [("best", ["Miss", "Mrs.", "Mrs.", "Mr.", "Prof", "Mr.", None]), ("legacy", ["Miss", "Mrs.", "Mr.", "Mrs.", "Prof", "Mr.", None])],
+    [
+        ("best", ["Miss", "Mrs.", "Mrs.", "Mr.", "Prof", "Mr.", None]),
+        ("legacy", ["Miss", "Mrs.", "Mr.", "Mrs.", "Prof", "Mr.", None]),
+    ],
 )
 def test_texts_are_repaired_to_an_item_that_reaches_the_threshold(people, pick, expected):
     values = ["Mis", "Mrs", "mrs.", "MR.", "Prof", "Mr.", None]
     assert repaired_values(people, "string", values, ("LOV", SALUTATIONS, 80), pick) == expected
 
 
-@pytest.mark.parametrize(("pick", "expected"), [("best", ["4", "0", "1", "4", "1", "-1.5", "4"]), ("legacy", ["4"] * 7)])
+@pytest.mark.parametrize(
+    ("pick", "expected"), [("best", ["4", "0", "1", "4", "1", "-1.5", "4"]), ("legacy", ["4"] * 7)]
+)
 def test_numbers_are_repaired_exactly_with_ties_to_the_earlier_item(people, pick, expected):
     values = ["3.5", " 0.2", "2.5", "2.5" + "0" * 50 + "1", "+0.50", "-0.76", "9" * 60, "NaN"]
-    assert repaired_values(people, "string", values, ("NUMBERS", "('1','0','4','4.0','-1.5')", None), pick) == [*expected, "NaN"]
+    rule = ("NUMBERS", "('1','0','4','4.0','-1.5')", None)
+    assert repaired_values(people, "string", values, rule, pick) == [*expected, "NaN"]
 
 
 def test_a_repair_must_fit_the_column(people):
@@ -60,46 +75,85 @@ def test_a_repair_must_fit_the_column(people):
 
 def test_list_items_may_hold_commas_brackets_and_quotes(people):
     rule = ("LOV", "( 'Isle (North), The' , 'd''Or', '', " + ", ".join(f"'item {n}'" for n in range(3000)) + ")", 80)
-    assert repaired_values(people, "string", ["isle (north) the", "D'or", ""], rule) == ["Isle (North), The", "d'Or", ""]
+    values = ["isle (north) the", "D'or", ""]
+    assert repaired_values(people, "string", values, rule) == ["Isle (North), The", "d'Or", ""]
 
 
 def test_unrepairable_violations_are_counted_logged_and_left(people):
     months = "(" + ",".join(f"'{month}'" for month in range(1, 13)) + ")"
-    rules = ("title", "LOV", SALUTATIONS, 80), ("gender", "LOV", "('F','M')", 80), ("month", "LOV", months, 100), ("id", "LOV", "()", 80)
-    shop = people("id long, title string, gender string, month long", [(1, "Mis", "ff", 1), (2, "Sir", "M", 20)], *rules)
+    rules = [
+        ("title", "LOV", SALUTATIONS, 80),
+        ("gender", "LOV", "('F','M')", 80),
+        ("month", "LOV", months, 100),
+        ("id", "LOV", "()", 80),
+    ]
+    shop = people(
+        "id long, title string, gender string, month long", [(1, "Mis", "ff", 1), (2, "Sir", "M", 20)], *rules
+    )
     report = shop.warehouse.side_table(shop.catalog["people"], LIST_REPORT)
     for title_counts in ((1, 1), (0, 0)):
         assert_same_rows(shop.cleaner().clean_lists("shop.people"), [(1, "Miss", "ff", 1), (2, "Sir", "M", 20)])
-        assert_same_rows(report.read().drop("table_name", "rule_code"), [("TITLE", *title_counts), ("GENDER", 1, 0), ("MONTH", 1, 0)])
+        assert_same_rows(
+            report.read().drop("table_name", "rule_code"), [("TITLE", *title_counts), ("GENDER", 1, 0), ("MONTH", 1, 0)]
+        )
     logged = shop.warehouse.audit_log().read().groupBy("step_name").count()
     assert_same_rows(logged, [("START", 2), ("RULE_SKIPPED", 2), ("RULE_COMPLETE", 6), ("COMPLETE", 2)])
     assert shop.catalog["people"].rows.first().title == "Mis"
 
 
-def test_staged_repairs_written_back_by_key_equal_direct_repair(people):
+def test_only_approved_staged_repairs_are_written_back_and_newer_values_are_kept(spark, people):
     rules = ("title", "LOV", SALUTATIONS, 80), ("days", "NUMBERS", "('30','0.5')", None)
-    shop = people("id long, title string, days long", [(1, "Mis", 29), (2, "?", 1), (3, None, 30)], *rules)
-    staged, repaired = shop.cleaner().stage_repairs("people"), shop.cleaner().plan_repairs("people").repaired()
-    assert_same_rows(CellEditor(shop.catalog["people"], ["title", "days"]).apply(staged, value="bv"), repaired)
-    assert "Exchange hashpartitioning" not in physical_plan(repaired)
+    layout = "id long, title string, days long"
+    shop = people(layout, [(1, "Mis", 29), (2, "?", 1), (3, "sir", 31), (4, "dr", None)], *rules)
+    shop.cleaner().stage_repairs("people")
+    edited = frame(spark, [(1, "Mis", 29), (2, "?", 1), (3, "Lord", 31), (4, "dr", None)], layout)
+    shop.warehouse.working_copy(shop.catalog["people"]).replace(edited)
+    applied = shop.cleaner().apply_staged_repairs("people", approved=F.col("bv") != "Dr.")
+    assert_same_rows(applied, [(1, "Miss", 30), (2, "?", 1), (3, "Lord", 30), (4, "dr", None)])
+
+
+def test_repair_does_not_shuffle_the_table_or_score_its_rows(people):
+    shop = people("id long, title string", [(1, "Mis")], ("title", "LOV", SALUTATIONS, 80))
+    plan = physical_plan(shop.cleaner().plan_repairs("people").repaired())
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "Python" not in plan
 
 
 def test_malformed_rules_are_invalid(people):
     patterns = ["[a", "a)(b", "\\Qa", None]
-    transforms = ["upper(", "upper(other)", "max(value)", "explode(array(value))", "lag(value) over (order by value)", "array(value)"]
+    transforms = [
+        "upper(",
+        "upper(other)",
+        "max(value)",
+        "explode(array(value))",
+        "lag(value) over (order by value)",
+        "array(value)",
+    ]
     lists = ["('a' 'b')", "('a',)", "'a'", "(a)"]
     rules = [("PAT", each, None) for each in patterns] + [("TRANSFORM", each, None) for each in transforms]
     rules += [("LOV", each, 80) for each in lists] + [("LOV", "('a')", None), ("NUMBERS", "('1','x')", None)]
     ddl = ", ".join(["other string", *(f"c{index} long" for index in range(len(rules)))])
     shop = people(ddl, [], *((f"c{index}", *rule) for index, rule in enumerate(rules)))
-    assert [binding.status for binding in shop.rulebook.cleaning_bindings(shop.catalog["people"])] == ["invalid"] * len(rules)
+    statuses = [binding.status for binding in shop.rulebook.cleaning_bindings(shop.catalog["people"])]
+    assert statuses == ["invalid"] * len(rules)
 
 
 def test_transformations_see_their_own_cell_even_beside_a_column_called_value(people):
-    rules = ("Value", "TRANSFORM", "value * 2", None), ("a b", "TRANSFORM", "coalesce(value, 'value')", None), ("n", "TRANSFORM", "'x'", None)
+    rules = [
+        ("Value", "TRANSFORM", "value * 2", None),
+        ("a b", "TRANSFORM", "coalesce(value, 'value')", None),
+        ("n", "TRANSFORM", "'x'", None),
+    ]
     shop = people("id long, Value long, `a b` string, n long", [(1, 21, None, 5)], *rules)
     cleaned = stages.flatten_metrics(shop.cleaner().clean_table("people", ["id"], ["id"]))
-    assert cleaned.first().asDict() == {"id": 1, "Value": 42, "a b": "value", "n": 5, "changed_columns": "A B,VALUE", "failed_columns": ""}
+    assert cleaned.first().asDict() == {
+        "id": 1,
+        "Value": 42,
+        "a b": "value",
+        "n": 5,
+        "changed_columns": "A B,VALUE",
+        "failed_columns": "",
+    }
 
 
 @pytest.fixture
@@ -114,15 +168,28 @@ def untidy(people):
     return people("id long, title string, code string", rows, *rules)
 
 
-CLEANED = [(1, "Miss", "AB", "CODE,TITLE", ""), (3, "Mis", "C3", "CODE,TITLE", "CODE"), (4, "Dr.", None, "", ""), (5, "Dr.", None, "", "")]
-REPORT = [("lov", "TITLE", 2, 1), ("transform", "TITLE", 1, 1), ("transform", "CODE", 2, 2), ("pattern", "CODE", 1, 0), ("deduplicate", "CODE", 1, 1)]
+CLEANED = [
+    (1, "Miss", "AB", "CODE,TITLE", ""),
+    (3, "Mis", "C3", "CODE,TITLE", "CODE"),
+    (4, "Dr.", None, "", ""),
+    (5, "Dr.", None, "", ""),
+]
+REPORT = [
+    ("lov", "TITLE", 2, 1),
+    ("transform", "TITLE", 1, 1),
+    ("transform", "CODE", 2, 2),
+    ("pattern", "CODE", 1, 0),
+    ("deduplicate", "CODE", 1, 1),
+]
 
 
 def assert_finishes_once(shop) -> None:
     subject = shop.catalog["people"]
     assert_same_rows(shop.warehouse.current(subject).rows, subject.rows)
     for _ in range(2):
-        assert_same_rows(stages.flatten_metrics(shop.cleaner().clean_table("people", ["code"], ["id"], job_id="job")), CLEANED)
+        assert_same_rows(
+            stages.flatten_metrics(shop.cleaner().clean_table("people", ["code"], ["id"], job_id="job")), CLEANED
+        )
         assert shop.warehouse.working_copy(subject).version == 1
     assert_same_rows(shop.warehouse.side_table(subject, STAGE_REPORT).read().drop("table_name"), REPORT)
 
@@ -180,7 +247,12 @@ def test_a_table_without_rules_or_key_is_only_deduplicated(people):
 def test_rejected_edits_get_a_reason_and_hide_no_earlier_edit(spark, people):
     shop = people("id long, name string, month long", [(1, "a", 1), (2, "b", 2)])
     early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
-    edits = [(1, 1, "Month", "07", early), (2, 1, "month", "+8", late), (3, 1, "MONTH", "9", None), (4, 2, "name", None, None)]
+    edits = [
+        (1, 1, "Month", "07", early),
+        (2, 1, "month", "+8", late),
+        (3, 1, "MONTH", "9", None),
+        (4, 2, "name", None, None),
+    ]
     edits += [(5, 3, "name", "x", late), (6, None, "name", "x", late), (7, 1, "id", "5", late), (8, 1, None, "x", late)]
     edits = frame(spark, edits, "edit_id long, id long, column_name string, new_value string, edited_at timestamp_ntz")
     subject = shop.catalog["people"]

@@ -19,7 +19,9 @@ def run(spark, small_tables, tmp_path, capsys):
 
 
 def test_validate_report_and_purge(run):
-    assert run("validate", "crm.crm_customer", "--run-id=nightly", "--as-of=2025-06-01").startswith("Validation completed. ID: nightly")
+    assert run("validate", "crm.crm_customer", "--run-id=nightly", "--as-of=2025-06-01").startswith(
+        "Validation completed. ID: nightly"
+    )
     assert "C_EMAIL_ADDRESS" in run("summary")
     assert "success_percentage" in run("scorecard", "--run-id=nightly")
     assert "RULE_COMPLETE" in run("log")
@@ -30,9 +32,11 @@ def test_validate_report_and_purge(run):
 def test_repair_and_clean(run):
     assert "old_value" in run("repair", "crm_customer", "--dry-run")
     assert "C_SALUTATION" in run("repair", "crm_customer", "--pick=legacy")
-    assert "deduplicate" in run("clean", "crm_customer", "--duplicate-key=c_customer_id", "--keep-latest=c_last_review_date")
+    assert "deduplicate" in run(
+        "clean", "crm_customer", "--duplicate-key=c_customer_id", "--keep-latest=c_last_review_date"
+    )
 
 
 def test_a_ready_made_job_can_write_its_result(spark, run, tmp_path):
-    run("job", "reports.latest_run", f"--output={tmp_path}/latest")
+    run("job", "latest_run", f"--output={tmp_path}/latest")
     assert spark.read.parquet(f"{tmp_path}/latest").count() == 1

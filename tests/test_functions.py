@@ -40,7 +40,18 @@ def test_strict_email_syntax(spark):
     longest = "a" * 64 + "@" + ".".join(["b" * 63, "c" * 63, "d" * 61])
     valid = ["a@b.c", "o'x{y}+z@1.a-b.x9y", longest]
     invalid = [longest + "d", "a" * 65 + "@b.test", "a@" + "b" * 64 + ".test", "a." * 20_000 + "a@b.test"]
-    invalid += ["a..b@c.test", ".a@c.test", "a.@c.test", "a@-c.test", "a@c-.test", "a@test", "a@c.t9", "a@c.test.", "a@c.test\n", "ac.test"]
+    invalid += [
+        "a..b@c.test",
+        ".a@c.test",
+        "a.@c.test",
+        "a@-c.test",
+        "a@c-.test",
+        "a@test",
+        "a@c.t9",
+        "a@c.test.",
+        "a@c.test\n",
+        "ac.test",
+    ]
     assert_maps(spark, checks.email_strict, {None: None, **dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)})
 
 
@@ -81,7 +92,9 @@ def test_mobile_number(spark):
     assert_maps(spark, checks.mobile_number, {None: None, "0612345678": True, **dict.fromkeys(invalid, False)})
 
 
-@pytest.mark.parametrize(("as_of", "oldest"), [(date(2025, 6, 1), date(2024, 6, 1)), (date(2024, 2, 29), date(2023, 2, 28))])
+@pytest.mark.parametrize(
+    ("as_of", "oldest"), [(date(2025, 6, 1), date(2024, 6, 1)), (date(2024, 2, 29), date(2023, 2, 28))]
+)
 def test_max_age_goes_back_one_calendar_year(spark, as_of, oldest):
     expected = {None: None, oldest: True, oldest - timedelta(days=1): False, date(2030, 1, 1): True}
     assert_maps(spark, lambda day: checks.max_age(day, as_of), expected, "date")
@@ -98,7 +111,9 @@ def test_any_alternative_may_match_the_whole_text(spark):
 
 def test_list_items_are_data_and_never_sql(spark):
     items = ["it's", "back\\slash", "') OR ('1' = '1", "", "é😀", "${env:HOME}"]
-    assert_maps(spark, lambda _: is_among("value", items), {None: None, "its": False, " ": False, **dict.fromkeys(items, True)})
+    assert_maps(
+        spark, lambda _: is_among("value", items), {None: None, "its": False, " ": False, **dict.fromkeys(items, True)}
+    )
 
 
 def test_character_shape(spark):
@@ -112,11 +127,14 @@ def test_names_where_sorts_and_skips_null_conditions(spark):
 
 def test_percentages_round_half_up_exactly(spark):
     counts = frame(spark, [(201, 20_000), (2, 3), (1, 32), (0, 0), (10**13, 3 * 10**13)], "part long, total long")
-    assert [row[0] for row in counts.select(percentage(F.col("part"), F.col("total"))).collect()] == [1.01, 66.67, 3.13, None, 33.33]
+    rounded = counts.select(percentage(F.col("part"), F.col("total"))).collect()
+    assert [row[0] for row in rounded] == [1.01, 66.67, 3.13, None, 33.33]
 
 
 def test_whole_quotient_rounds_down(spark):
-    assert_maps(spark, lambda number: whole_quotient(number, 1000), {-1: -1, 999: 0, 2**62 + 1000: 2**62 // 1000 + 1}, "long")
+    assert_maps(
+        spark, lambda number: whole_quotient(number, 1000), {-1: -1, 999: 0, 2**62 + 1000: 2**62 // 1000 + 1}, "long"
+    )
 
 
 def test_times_are_read_on_the_utc_clock(spark):
@@ -130,7 +148,9 @@ def test_numeral_keys_sort_like_the_numbers(spark):
     def digits() -> str:
         return "".join(chance.choices("0019", k=chance.choice([1, 2, 3, 45])))
 
-    numerals = {chance.choice(["", "-", " +"]) + digits() + chance.choice(["", " ", f".{digits()}"]) for _ in range(600)}
+    numerals = {
+        chance.choice(["", "-", " +"]) + digits() + chance.choice(["", " ", f".{digits()}"]) for _ in range(600)
+    }
     values = frame(spark, [(text,) for text in numerals], "value string")
     keys = dict(values.select("value", numeral_sort_key(F.col("value"))).collect())
     assert [Decimal(text) for text in sorted(numerals, key=keys.get)] == sorted(map(Decimal, numerals))
@@ -139,14 +159,25 @@ def test_numeral_keys_sort_like_the_numbers(spark):
 
 
 def test_known_similarities(spark):
-    scores = {("Mis", "Miss"): 86, ("apples", "apple"): 91, ("ff", "F"): 67, ("", ""): 100, ("", "a"): 0, (None, "a"): None}
+    scores = {
+        ("Mis", "Miss"): 86,
+        ("apples", "apple"): 91,
+        ("ff", "F"): 67,
+        ("", ""): 100,
+        ("", "a"): 0,
+        (None, "a"): None,
+    }
     scores |= {("É😀", "é😀"): 100, ("abcdefgh", "aijklmno"): 12, ("abcdefgh", "abcklmno"): 38}
     pairs = frame(spark, scores, "a string, b string").withColumn("score", similarity(F.col("a"), F.col("b")))
     assert {(a, b): score for a, b, score in pairs.collect()} == scores
 
 
 @settings(database=None, deadline=None)
-@given(strategies.lists(strategies.tuples(*[strategies.text("abé😀 ", min_size=1, max_size=150)] * 2), min_size=1, max_size=4))
+@given(
+    strategies.lists(
+        strategies.tuples(*[strategies.text("abé😀 ", min_size=1, max_size=150)] * 2), min_size=1, max_size=4
+    )
+)
 def test_bit_parallel_subsequences_equal_the_textbook_ones(pairs):
     lengths = kernels.common_subsequence_lengths(*map(pa.array, zip(*pairs))).to_pylist()
     for (first, second), common in zip(pairs, lengths, strict=True):

@@ -44,11 +44,10 @@ def test_duplicate_clusters_follow_every_chain(spark, rough_tables):
 def test_spelling_clusters_equal_those_of_all_pairs(spark, medium_tables):
     countries = fetch(medium_tables, "SELECT c_birth_country FROM crm_customer WHERE trim(c_birth_country, ' ') <> ''")
     counts = Counter(country.strip(" ").lower() for (country,) in countries)
-    expected = [
-        (spelling, counts[spelling], min(group, key=lambda each: (-counts[each], each)), len(group), sum(map(counts.get, group)))
-        for group in plain_components(counts, plain_similar_pairs(counts, 90))
-        for spelling in group
-    ]
+    expected = []
+    for group in plain_components(counts, plain_similar_pairs(counts, 90)):
+        standard = min(group, key=lambda each: (-counts[each], each))
+        expected += [(each, counts[each], standard, len(group), sum(map(counts.get, group))) for each in group]
     assert_same_rows(duplicates.spelling_clusters(spark, str(medium_tables)), expected)
 
 
@@ -80,17 +79,23 @@ def test_clean_until_stable_equals_repeating_both_steps_on_the_whole_table(spark
 def test_keyless_rows_keep_one_number_across_rules(spark, rough_tables):
     result = validation.validate_keyless_table(spark, str(rough_tables)).collect()
     verdicts = [row for row in result if row.record_id != "ERROR"]
-    assert [tuple(row) for row in result if row.record_id == "ERROR"] == [("REGISTRATION_DATE", "R002", "ERROR", None, None, False)]
+    errors = [row for row in result if row.record_id == "ERROR"]
+    assert errors == [("REGISTRATION_DATE", "R002", "ERROR", None, None, False)]
 
     records = defaultdict(dict)
     for row in verdicts:
-        assert records[int(row.record_id), row.request_id].setdefault(row.column_name, row.checked_value) == row.checked_value
+        cells = records[int(row.record_id), row.request_id]
+        assert cells.setdefault(row.column_name, row.checked_value) == row.checked_value
     signups = fetch(rough_tables, "SELECT request_id, email, phone, full_name FROM signups")
     assert sorted(number for number, _ in records) == list(range(1, len(signups) + 1))
-    assert_same_rows(((key[1], cells["EMAIL"], cells["PHONE"], cells["FULL_NAME"]) for key, cells in records.items()), signups)
+    assert_same_rows(
+        ((key[1], cells["EMAIL"], cells["PHONE"], cells["FULL_NAME"]) for key, cells in records.items()), signups
+    )
 
     judged = plain_sql.statement("stream_validate_signups")
-    expected = fetch(rough_tables, f"SELECT request_id, column_name, rule_code, is_valid FROM ({judged}) WHERE rule_code <> 'R002'")
+    expected = fetch(
+        rough_tables, f"SELECT request_id, column_name, rule_code, is_valid FROM ({judged}) WHERE rule_code <> 'R002'"
+    )
     assert_same_rows(((row.request_id, row.column_name, row.rule_code, row.is_valid) for row in verdicts), expected)
 
 
@@ -106,7 +111,8 @@ def test_random_ids_are_unique_and_last(spark, rough_tables):
 def test_estimated_record_counts_are_within_five_percent(spark, medium_tables):
     exact = fetch(
         medium_tables,
-        """SELECT table_name, rule_code, count(*), count(DISTINCT record_id), count(DISTINCT record_id) FILTER (NOT is_valid)
+        """SELECT table_name, rule_code, count(*), count(DISTINCT record_id),
+               count(DISTINCT record_id) FILTER (NOT is_valid)
            FROM dq_results WHERE error_message IS NULL GROUP BY ALL""",
     )
     estimates = reports.approx_failing_records(spark, str(medium_tables)).collect()
@@ -187,18 +193,20 @@ def test_acceptance_model_beats_a_fixed_threshold_on_held_out_decisions(spark, m
         for review, bad, proposed, accepted, _ in reviews
         if None not in (bad, proposed, accepted)
     ]
-    share = cache(lambda side: fmean(label for review, close, label in labelled if close == side and review not in predicted))
+    share = cache(
+        lambda side: fmean(label for review, close, label in labelled if close == side and review not in predicted)
+    )
     held_out = [each for each in labelled if each[0] in predicted]
     model_error = fmean((predicted[review] - label) ** 2 for review, _, label in held_out)
     assert model_error < fmean((share(close) - label) ** 2 for _, close, label in held_out)
 
 
 def test_failure_model_beats_simple_guesses_on_the_held_out_run(spark, medium_tables):
+    latest = f"(SELECT validation_id FROM ({plain_sql.statement('latest_run')}))"
     records = fetch(
         medium_tables,
         f"""WITH decided AS (
-                SELECT *, validation_id = (SELECT validation_id FROM ({plain_sql.statement("latest_run")})) AS held_out,
-                    (NOT is_valid)::INT AS failed
+                SELECT *, validation_id = {latest} AS held_out, (NOT is_valid)::INT AS failed
                 FROM dq_results WHERE is_valid IS NOT NULL AND error_message IS NULL
             )
             SELECT table_name, column_name, rule_code, record_id, max(failed) FILTER (held_out) AS outcome,
@@ -206,12 +214,16 @@ def test_failure_model_beats_simple_guesses_on_the_held_out_run(spark, medium_ta
                 first(failed ORDER BY validation_timestamp DESC, failed DESC) FILTER (NOT held_out)
             FROM decided GROUP BY 1, 2, 3, 4 HAVING outcome IS NOT NULL""",
     )
-    predicted = {row[:4]: row.probability for row in discovery.predict_record_failures(spark, str(medium_tables)).collect()}
+    predicted = {
+        row[:4]: row.probability for row in discovery.predict_record_failures(spark, str(medium_tables)).collect()
+    }
     assert sorted(predicted) == sorted(record[:4] for record in records)
 
     model_error = fmean((predicted[record[:4]] - record[4]) ** 2 for record in records)
     assert model_error < fmean((share - outcome) ** 2 for *_, outcome, share, _ in records)
-    assert model_error < fmean(((share if last is None else (share + last) / 2) - outcome) ** 2 for *_, outcome, share, last in records)
+    assert model_error < fmean(
+        ((share if last is None else (share + last) / 2) - outcome) ** 2 for *_, outcome, share, last in records
+    )
 
 
 def test_held_out_labels_do_not_reach_the_predictions(spark, rough_tables, tmp_path):
@@ -237,7 +249,8 @@ def test_planted_oddities_lead_the_unusual_rows_and_rule_breakers_are_left_out(s
         medium_tables,
         f"""SELECT record_id::BIGINT FROM ({plain_sql.statement("validate_schema")})
             WHERE table_name = 'CRM_CUSTOMER' AND NOT is_valid AND error_message IS NULL
-            UNION SELECT c_customer_sk FROM crm_customer WHERE c_gender NOT IN ('F', 'M') OR NOT c_ssn ~ '...-..-....'""",
+            UNION SELECT c_customer_sk FROM crm_customer
+            WHERE c_gender NOT IN ('F', 'M') OR NOT c_ssn ~ '...-..-....'""",
     )
     # Made up for the test: rows that pass every rule but are plainly wrong.
     customers += [

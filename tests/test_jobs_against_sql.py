@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tagwarden.queries import jobs, plain_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import TABLES, assert_matches_sql, settings, write_rows
 
 JOBS = {name: job for name, job in jobs().items() if name in plain_sql.names()}
 
@@ -23,7 +23,13 @@ JOBS_WITH_A_PATH_FOR_HUGE_DATA = [
     "step_latency",
     "verdict_changes",
 ]
-JOBS_THAT_WORK_WITH_TIMES = ["call_outcomes", "purge_expired_log", "quality_trend", "stream_log_sessions", "stream_quality_windows"]
+JOBS_THAT_WORK_WITH_TIMES = [
+    "call_outcomes",
+    "purge_expired_log",
+    "quality_trend",
+    "stream_log_sessions",
+    "stream_quality_windows",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -46,3 +52,23 @@ def test_job_without_broadcasts_and_with_hot_keys_split(spark, rough_tables, nam
 def test_job_ignores_the_session_time_zone(spark, rough_tables, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(JOBS[name](spark, str(rough_tables)), name, rough_tables)
+
+
+@pytest.mark.parametrize(
+    ("emptied", "name"),
+    [
+        ("column_tags", "stream_validate_signups"),
+        ("column_tags", "clean_table_report"),
+        ("column_tags", "run_events"),
+        ("crm_customer", "clean_table_report"),
+        ("crm_customer", "threshold_sweep"),
+        ("app_customers", "load_signups"),
+        ("dq_results", "latest_run"),
+        ("dq_results", "quality_rollup"),
+    ],
+)
+def test_job_with_an_empty_table(spark, small_tables, tmp_path, emptied, name):
+    write_rows(tmp_path / f"{emptied}.parquet", TABLES[emptied], [])
+    for table in set(TABLES) - {emptied}:
+        (tmp_path / f"{table}.parquet").symlink_to(small_tables / f"{table}.parquet")
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)), name, tmp_path)

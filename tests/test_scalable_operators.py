@@ -78,7 +78,8 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     assert 100_000 < lookup.size_bound < 120_000
     with settings(spark, {BROADCAST_LIMIT_KEY: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "Broadcast" not in physical_plan(lookup.attach(skewed, ["key"]))
-        assert "Broadcast" in physical_plan(lookup.narrow(lambda entries: entries.where("key < 10")).attach(skewed, ["key"]))
+        tenth = lookup.narrow(lambda entries: entries.where("key < 10"))
+        assert "Broadcast" in physical_plan(tenth.attach(skewed, ["key"]))
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -95,12 +96,16 @@ def test_a_crowded_bucket_yields_each_pair_once_and_is_spread(spark):
 def test_sliced_operators_equal_plain_windows(skewed, partition_by):
     order = [F.desc("rank"), "id"]
     window = Window.partitionBy(*partition_by).orderBy(*order)
-    assert_same_rows(number_rows(skewed, "number", order, partition_by), skewed.withColumn("number", F.row_number().over(window)))
+    assert_same_rows(
+        number_rows(skewed, "number", order, partition_by), skewed.withColumn("number", F.row_number().over(window))
+    )
 
     # The second value is so rare that it must be carried across whole slices.
     for value in (F.col("id"), F.when(F.col("id") % 999 == 0, F.col("id"))):
         nearest = F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        assert_same_rows(previous_value(skewed, "before", value, order, partition_by), skewed.withColumn("before", nearest))
+        assert_same_rows(
+            previous_value(skewed, "before", value, order, partition_by), skewed.withColumn("before", nearest)
+        )
 
 
 def test_unordered_numbers_have_no_gaps_and_do_not_change(spark):
@@ -143,7 +148,10 @@ def test_no_similar_pair_is_missed_at_any_length_or_in_any_script(spark, thresho
 
 def test_minhash_finds_nearly_all_long_pairs_and_invents_none(spark):
     texts = misspellings(random.Random(0), "abcdefghijklmnopqrstuvwxyz", list(range(110, 170, 4)), 6, 0.09)
-    found = {tuple(row) for row in similar_pairs(frame(spark, [(text,) for text in texts], "text string"), 95, exact=False).collect()}
+    found = {
+        tuple(row)
+        for row in similar_pairs(frame(spark, [(text,) for text in texts], "text string"), 95, exact=False).collect()
+    }
     expected = plain_similar_pairs(texts, 95)
     assert found <= expected
     assert len(found) >= 0.97 * len(expected) > 50
@@ -157,7 +165,8 @@ def test_fuzzy_pairs_cover_equal_and_similar_names_within_a_block(spark):
     expected = [
         (a, b, score)
         for (a, block, first), (b, other_block, second) in combinations(people, 2)
-        if None not in (block, first, second) and block == other_block and (score := plain_similarity(first, second)) >= 90
+        if None not in (block, first, second) and block == other_block
+        if (score := plain_similarity(first, second)) >= 90
     ]
     rows = frame(spark, people, "id long, born long, name string")
     assert_same_rows(fuzzy_duplicate_pairs(rows, "id", F.col("name"), ["born"], 90), expected)

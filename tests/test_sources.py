@@ -47,7 +47,9 @@ def test_a_label_is_applied_once_even_after_a_rewrite(spark, warehouse):
 
 def test_a_failed_write_is_never_seen(spark, warehouse):
     table = warehouse.table("numbers", origin=spark.range(3))
-    failing = spark.range(0, 100, numPartitions=4).select(F.when(F.col("id") == 99, F.raise_error("boom")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(0, 100, numPartitions=4).select(
+        F.when(F.col("id") == 99, F.raise_error("boom")).otherwise(F.col("id")).alias("id")
+    )
     for write in (table.append, table.replace):
         with pytest.raises(Exception, match="boom"):
             write(failing)

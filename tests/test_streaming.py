@@ -50,15 +50,18 @@ def test_a_late_event_joins_two_bursts_of_a_running_stream(spark, tmp_path):
             {"log_seq": seconds, "session_id": "s", "step_name": step, "logged_at": start + timedelta(seconds=seconds)}
             for seconds, step in events
         ]
-        write_rows(tmp_path / "debug_log.parquet" / ".arriving", TABLES["debug_log"], rows)
-        (tmp_path / "debug_log.parquet" / ".arriving").rename(tmp_path / "debug_log.parquet" / f"{events[0][0]}.parquet")
+        hidden = tmp_path / "debug_log.parquet" / ".arriving"
+        write_rows(hidden, TABLES["debug_log"], rows)
+        hidden.rename(hidden.with_name(f"{events[0][0]}.parquet"))
 
     deliver((0, "START"), (600, "COMPLETE"))
     crm = open_crm(spark, str(tmp_path))
     query, table = monitors.log_sessions(crm.warehouse, crm.folder.stream("debug_log"), every="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert_same_rows(table.read().select("events", "last_step", "stalled"), [(1, "START", True), (1, "COMPLETE", False)])
+        assert_same_rows(
+            table.read().select("events", "last_step", "stalled"), [(1, "START", True), (1, "COMPLETE", False)]
+        )
         deliver((300, "RULE_FOUND"))
         query.processAllAvailable()
         assert_same_rows(table.read().select("events", "last_step", "stalled"), [(3, "COMPLETE", False)])

@@ -50,7 +50,11 @@ def test_lookups_reach_the_scan(spark, small_tables):
 
 def test_conditions_spare_nulls_and_refuse_unknown_operators(spark):
     rows = frame(spark, [(1, "ab"), (2, "b"), (3, None)], "id long, text string")
-    conditions = [Condition("like", "text", "like", "a%"), Condition("whole", "text", "REGEXP", "b"), Condition("low", "id", "<", 3)]
+    conditions = [
+        Condition("like", "text", "like", "a%"),
+        Condition("whole", "text", "REGEXP", "b"),
+        Condition("low", "id", "<", 3),
+    ]
     assert_same_rows(find_violations(rows, "id", conditions), [(2, "like", "b"), (1, "whole", "ab"), (3, "low", "3")])
     with pytest.raises(ValueError, match="Unknown operator"):
         Condition("rule", "text", "IS NOT NULL OR", "")
@@ -84,7 +88,10 @@ def test_the_rule_catalog_follows_changes_and_sets_bad_rows_aside(spark, tmp_pat
     shop = small_project(
         spark,
         tmp_path,
-        dq_rules=("rule_code string, function_name string, active boolean", [("R", "a", True), ("R", "b", True), ("R", "c", False)]),
+        dq_rules=(
+            "rule_code string, function_name string, active boolean",
+            [("R", "a", True), ("R", "b", True), ("R", "c", False)],
+        ),
         clean_rules=("rule_code string, active boolean", [(None, True)]),
     )
     for _ in range(2):

@@ -72,7 +72,7 @@ def test_a_run_from_tags_to_reports(shop):
 def test_all_rules_share_one_scan_of_just_their_columns(shop):
     tag(shop, "customers", ("email", "R1"), ("email", "R3"), ("phone", "R4"))
     customers = shop.catalog["customers"]
-    plan = physical_plan(verdicts(customers.rows, customers.name, "id", shop.rulebook.table_checks(customers, AS_OF).working))
+    plan = physical_plan(verdicts(customers.rows, shop.rulebook.table_checks(customers, AS_OF).working, ["id"]))
     assert plan.count("FileScan") == 1
     assert "struct<id:bigint,email:string,phone:string>" in plan
     assert "Exchange" not in plan and "Python" not in plan
@@ -80,8 +80,12 @@ def test_all_rules_share_one_scan_of_just_their_columns(shop):
 
 def test_setting_a_tag_again_replaces_its_rule(shop):
     customers = shop.catalog["customers"]
-    shop.rulebook.set_tags(customers, [Tag("email", "DATA_QUALITY_RULE", "R1"), Tag("email", "DATA_QUALITY_RULE_2", "R3")])
-    shop.rulebook.set_tags(customers, [Tag("EMAIL", "data_quality_rule", "R3"), Tag("email", "DATA-QUALITY-RULE", "R4")])
+    shop.rulebook.set_tags(
+        customers, [Tag("email", "DATA_QUALITY_RULE", "R1"), Tag("email", "DATA_QUALITY_RULE_2", "R3")]
+    )
+    shop.rulebook.set_tags(
+        customers, [Tag("EMAIL", "data_quality_rule", "R3"), Tag("email", "DATA-QUALITY-RULE", "R4")]
+    )
     assert [binding.check for binding in shop.rulebook.bindings("shop")] == [("CUSTOMERS", "EMAIL", "R3")]
 
 
@@ -133,7 +137,9 @@ def test_an_empty_or_untagged_table_has_no_rules(shop):
         assert shop.validator().validate("shop", table).status_text == f"No data quality rules found for: shop.{table}"
 
 
-@pytest.mark.parametrize(("table", "skip", "after"), [("dq_results", 0, True), ("dq_results", 1, False), ("audit_log", 1, False)])
+@pytest.mark.parametrize(
+    ("table", "skip", "after"), [("dq_results", 0, True), ("dq_results", 1, False), ("audit_log", 1, False)]
+)
 def test_a_crashed_run_resumes_with_every_verdict_once(shop, monkeypatch, table, skip, after):
     tag(shop, "customers", ("registered", "R2"))
     tag(shop, "orders", ("placed", "R2"), ("amount", "R3"))
@@ -164,6 +170,8 @@ def test_a_run_stops_where_it_is_told_and_earlier_runs_are_kept(shop):
 def test_every_row_is_either_passed_or_quarantined(shop):
     tag(shop, "customers", ("email", "R1"), ("phone", "R4"), ("gone", "R3"))
     shop.validator().quarantine("customers", AS_OF)
-    passed, quarantine = (shop.warehouse.side_table(shop.catalog["customers"], name).read() for name in ("passed", "quarantine"))
+    passed, quarantine = (
+        shop.warehouse.side_table(shop.catalog["customers"], name).read() for name in ("passed", "quarantine")
+    )
     assert_same_rows(passed, [CUSTOMERS[0], CUSTOMERS[4]])
     assert_same_rows(quarantine.select("id", "reasons"), [(2, "EMAIL:R1,PHONE:R4"), (3, "PHONE:R4"), (4, "EMAIL:R1")])
