@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagwarden.functions.text import cell, cell_text, is_filled
 from tagwarden.operators.components import connected_components
-from tagwarden.operators.joins import Lookup, bucket_pairs
+from tagwarden.operators.joins import TILE_SIDE, Lookup
 from tagwarden.operators.ordering import Columns, keep_first
 from tagwarden.operators.similar_pairs import similar_pairs
 from tagwarden.sources.scratch import materialize
@@ -67,8 +67,8 @@ def fuzzy_duplicate_pairs(
 ) -> DataFrame:
     """All pairs (`left_key` < `right_key`, `score`) of rows that agree in `block_by` and have similar text.
 
-    Rows with a null in either take no part. Only distinct texts are compared; the rows that carry
-    them are paired up afterwards, in tiles, so each row of work yields a row of the result.
+    Rows with a null in either take no part. Only distinct texts are compared, and only in blocks
+    of several rows; the rows that carry the texts are paired up afterwards.
     """
     block = F.struct(*map(cell, block_by)).alias("block")
     complete = rows.dropna(subset=list(block_by)).where(text.isNotNull())
@@ -77,14 +77,27 @@ def fuzzy_duplicate_pairs(
     shared_blocks = Lookup.of(members.groupBy("block_hash").count().where(F.col("count") > 1).drop("count"))
     members = materialize(shared_blocks.attach(members, ["block_hash"], "left_semi").drop("block_hash"))
 
-    links = similar_pairs(members, threshold, ["block"])
-    ends = (members.toDF(f"member_{end}", "block", f"text_{end}") for end in "ab")
-    similar = links.join(next(ends), ["block", "text_a"]).join(next(ends), ["block", "text_b"])
-    equal = bucket_pairs(members.select(F.struct("block", "text").alias("bucket"), "member"), F.lit(True))
+    repeated = Lookup.of(members.groupBy("block", "text").count().where(F.col("count") > 1))
+    equal = repeated.entries.selectExpr("block", "text AS text_a", "text AS text_b", "100 AS score")
+    pairs = similar_pairs(members, threshold, ["block"]).unionByName(equal)
+    for end in "ab":
+        pairs = _with_carriers(pairs, members, repeated, end)
 
-    pairs = similar.select("member_a", "member_b", "score").unionByName(equal.withColumn("score", F.lit(100)))
-    both = "member_a", "member_b"
-    return pairs.select(F.least(*both).alias("left_key"), F.greatest(*both).alias("right_key"), "score")
+    a, b = F.col("member_a"), F.col("member_b")
+    once = pairs.where((F.col("text_a") != F.col("text_b")) | (a < b))
+    return once.select(F.least(a, b).alias("left_key"), F.greatest(a, b).alias("right_key"), "score")
+
+
+def _with_carriers(pairs: DataFrame, members: DataFrame, repeated: Lookup, end: str) -> DataFrame:
+    """Repeat each pair for every member that carries the text at one end. A common text is joined in slices."""
+    slices = F.ceil(F.coalesce("count", F.lit(1)) / TILE_SIDE)
+
+    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
+        return repeated.attach(side, ["block", "text"]).withColumn("slice", slice_number).drop("count")
+
+    in_every_slice = sliced(pairs.withColumn("text", F.col(f"text_{end}")), F.explode(F.sequence(F.lit(0), slices - 1)))
+    carriers = sliced(members, F.pmod(F.xxhash64("member"), slices)).withColumnRenamed("member", f"member_{end}")
+    return in_every_slice.join(carriers.hint("merge"), ["block", "text", "slice"]).drop("text", "slice")
 
 
 def link_clusters(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFrame:

@@ -40,10 +40,14 @@ class CellEditor:
     def split(self, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The winning edit of each cell, and the rejected edits with a `reason`.
 
-        Only the distinct keys are checked against the table, so a much-edited row costs one probe.
+        Only the distinct keys are checked against the table, so a much-edited row costs one probe,
+        and a small batch does not shuffle the table's keys.
         """
-        keys = edits.select(cell(self.key)).distinct()
-        unknown_keys = keys.join(self.subject.rows.select(cell(self.key)), self.key, "left_anti")
+        keys = Lookup.of(edits.select(cell(self.key)).distinct())
+        table_keys = self.subject.rows.select(cell(self.key))
+        if keys.fits_broadcast:
+            table_keys = keys.attach(table_keys, [self.key], "left_semi")
+        unknown_keys = keys.entries.join(table_keys, self.key, "left_anti")
         marked = Lookup.of(unknown_keys.withColumn("_unknown", F.lit(True))).attach(edits, [self.key])
 
         column, new_value = F.upper("column_name"), F.col("new_value")

@@ -11,7 +11,7 @@ from tagwarden.functions.similarity import similarity
 from tagwarden.operators.history import RECORD_CHECK
 from tagwarden.operators.joins import Lookup
 from tagwarden.operators.ordering import first_rows, keep_first
-from tagwarden.operators.run_reports import is_decided
+from tagwarden.operators.run_reports import CHECK, is_decided
 
 # How many examples a group's own rate needs before it weighs as much as that of the wider group.
 _PRIOR_WEIGHT = 20
@@ -39,13 +39,14 @@ def predict_rates(rows: DataFrame, features: Sequence[Column], model: DataFrame)
     that group's own rate, as far as its examples justify. So rare and unseen cases fall back on
     wider groups.
     """
-    counts = Lookup.of(model.select("path", "examples", "positives").toDF("_path", "_examples", "_positives"))
+    groups = model.select(F.xxhash64("path"), "examples", "positives").toDF("_group", "_examples", "_positives")
+    counts = Lookup.of(groups)
     scored = rows.withColumns({"_leaf": _path(features), "probability": F.lit(0.5)})
     prior = _PRIOR_WEIGHT * F.col("probability")
     updated = (F.zeroifnull("_positives") + prior) / (F.zeroifnull("_examples") + _PRIOR_WEIGHT)
     for depth in range(len(features) + 1):
-        scored = counts.attach(scored.withColumn("_path", F.slice("_leaf", 1, depth)), ["_path"])
-        scored = scored.withColumn("probability", updated).drop(*counts.entries.columns)
+        scored = counts.attach(scored.withColumn("_group", F.xxhash64(F.slice("_leaf", 1, depth))), ["_group"])
+        scored = scored.withColumn("probability", updated).drop(*groups.columns)
     return scored.drop("_leaf")
 
 
@@ -105,7 +106,7 @@ def predict_record_failures(records: DataFrame, outcomes: DataFrame, model: Data
 
 
 def _path(features: Sequence[Column]) -> Column:
-    return F.array(*(feature.cast("string") for feature in features))
+    return F.array(*(F.coalesce(feature.cast("string"), F.lit("(null)")) for feature in features))
 
 
 def _with_score(reviews: DataFrame) -> DataFrame:
@@ -120,4 +121,4 @@ def _suggestion_features() -> list[Column]:
 
 
 def _record_features() -> list[Column]:
-    return [F.left("past", F.lit(1)), F.col("past"), F.to_json(F.array("table_name", "column_name", "rule_code"))]
+    return [F.left("past", F.lit(1)), F.col("past"), F.concat_ws(".", *CHECK)]

@@ -19,7 +19,6 @@ from tagwarden.functions.similarity import edit_budget, exact_case_similarity, f
 from tagwarden.operators.bindings import CleaningBinding
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.violations import is_unlisted
-from tagwarden.session import shuffle_partitions
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 
@@ -108,8 +107,6 @@ def _score_items(values: DataFrame, lists: Sequence[CleaningBinding], threshold:
         for position, item in enumerate(each.allowed)
     ]
     items = config_frame(spark, listed, layout(listed_for=TEXT, position=INTEGER, item=TEXT, threshold=INTEGER))
-    # Scoring is heavy for so few bytes; a fixed number of tasks keeps Spark from merging them into one.
-    values = values.repartition(shuffle_partitions(spark), "raw_value")
 
     def described(side: DataFrame, name: str, end: str) -> DataFrame:
         text = F.lower(name)
@@ -122,7 +119,9 @@ def _score_items(values: DataFrame, lists: Sequence[CleaningBinding], threshold:
     candidates = described(values, "raw_value", "a").join(
         described(items, "item", "b"), (F.col("column_name") == F.col("listed_for")) & within_reach, "left"
     )
-    return candidates.withColumn("score", exact_case_similarity(F.col("text_a"), F.col("text_b")))
+    # Spark sizes tasks by the bytes shuffled, so shuffling the candidates makes their size follow the work.
+    spread = candidates.repartition("raw_value")
+    return spread.withColumn("score", exact_case_similarity(F.col("text_a"), F.col("text_b")))
 
 
 def _owned_ranges(binding: CleaningBinding) -> Iterator[tuple]:

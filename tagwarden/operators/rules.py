@@ -73,17 +73,15 @@ def refused_rules(rules: DataFrame, source: str, catalog: DataFrame) -> DataFram
 
 def _collapse(rules: DataFrame, definition: Sequence[str]) -> DataFrame:
     """A code is active if its active rows all hold the same definition. Versions and times never decide."""
-    active_definition = F.when(F.col("active"), F.struct(*definition))
-    codes = (
-        rules.where(F.col("rule_code").isNotNull())
-        .groupBy("rule_code")
-        .agg(
-            F.count("*").alias("source_rows"),
-            F.min(active_definition).alias("lowest"),
-            F.max(active_definition).alias("highest"),
-        )
+    active_definition = F.expr(f"CASE WHEN active THEN struct({', '.join(definition)}) END")
+    codes = rules.where("rule_code IS NOT NULL").groupBy("rule_code")
+    return codes.agg(
+        F.count("*").alias("source_rows"),
+        F.min(active_definition).alias("lowest"),
+        F.max(active_definition).alias("highest"),
+    ).selectExpr(
+        "rule_code",
+        "source_rows",
+        f"CASE lowest = highest WHEN true THEN '{ACTIVE}' WHEN false THEN '{CONFLICT}' ELSE '{INACTIVE}' END AS status",
+        *(f"CASE WHEN lowest = highest THEN lowest.{name} END AS {name}" for name in definition),
     )
-    unanimous = F.col("lowest") == F.col("highest")
-    status = F.when(unanimous, ACTIVE).when(~unanimous, CONFLICT).otherwise(INACTIVE)
-    fields = (F.when(unanimous, F.col("lowest")[name]).alias(name) for name in definition)
-    return codes.select("rule_code", "source_rows", status.alias("status"), *fields)

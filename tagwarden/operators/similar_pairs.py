@@ -19,7 +19,6 @@ from tagwarden.functions import kernels
 from tagwarden.functions.numbers import whole_quotient
 from tagwarden.functions.similarity import edit_budget, exact_case_similarity, fewest_edits, parity_bits
 from tagwarden.operators.joins import bucket_pairs
-from tagwarden.session import shuffle_partitions
 from tagwarden.sources.scratch import materialize
 
 # A pair is looked for at the first level whose edits cover its budget: (edits k, classes kept s).
@@ -41,8 +40,7 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
     """
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be from 1 to 100")
-    distinct = texts.select(*block_by, "text").distinct().repartition(shuffle_partitions(texts.sparkSession))
-    keyed = materialize(_with_buckets(distinct, threshold, block_by, exact))
+    keyed = materialize(_with_buckets(texts.select(*block_by, "text").distinct(), threshold, block_by, exact))
     members = keyed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)

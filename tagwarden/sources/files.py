@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,9 @@ class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,20 +22,27 @@ class Folder:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
+        """The names of the folder's entries, fetched from the JVM in one piece; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder. It appears in one step, and must not exist yet."""
         self._files.create(self._new_path(self._path, name), False).close()
 
-    def new_temporary(self, name: str) -> str:
-        """Create a subfolder that is removed when the application ends, and return its path."""
-        path = self._new_path(self._path, name)
-        if self._files.exists(path):
-            raise FileExistsError(path.toString())
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagwarden.sources.files import Folder
+from tagwarden.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,8 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    temporary_files = Folder(spark, f"file://{tempfile.gettempdir()}")
-    context.setCheckpointDir(temporary_files.new_temporary(f"tagwarden-{uuid4().hex}"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "tagwarden").path)
     return context.getCheckpointDir()
 
 
@@ -27,9 +30,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return a reader of it.
 
     This cuts the lineage, fixes any non-deterministic columns, and lets each later scan read only
-    the columns it needs. The files are removed when the application ends.
+    the columns it needs. The files last until the application, or an enclosing `scratch_scope`, ends.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_temporary(f"scratch-{uuid4().hex}")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "scratch")
+    _made_in_scope.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, so that long-lived applications do not fill up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tagwarden.sources.scratch import scratch_scope
 from tagwarden.sources.table import StoredTable
 
 _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -44,7 +45,8 @@ def start_job(
             # A replayed batch must still be computed, or the stream's state would not advance.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            with scratch_scope():
+                write(batch, label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

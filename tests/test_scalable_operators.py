@@ -158,7 +158,8 @@ def test_minhash_finds_nearly_all_long_pairs_and_invents_none(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_fuzzy_pairs_cover_equal_and_similar_names_within_a_block(spark):
+def test_fuzzy_pairs_cover_equal_and_similar_names_within_a_block(spark, monkeypatch):
+    monkeypatch.setattr("tagwarden.operators.duplicates.TILE_SIDE", 2)
     chance = random.Random(0)
     names = sorted(misspellings(chance, "abcdefgH ", [9, 14, 22], 6, 0.1))
     people = [(key, chance.choice([1, 1, 2, None]), chance.choice([*names, names[0], None])) for key in range(150)]

@@ -10,7 +10,7 @@ from tagwarden import Catalog, Warehouse
 from tagwarden.operators.ordering import newest_write_per
 from tagwarden.sources import config_rows
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
-from tagwarden.sources.scratch import materialize, shared_folder
+from tagwarden.sources.scratch import materialize, scratch_scope, shared_folder
 from tagwarden.sources.table import ConcurrentWriteError, UpsertTable
 from tests.support import assert_same_rows, fail_once, frame
 
@@ -111,6 +111,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_scope():
+        assert materialize(spark.range(5)).count() == 5
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
