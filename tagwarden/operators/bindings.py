@@ -39,10 +39,14 @@ STRING_VALUES, NUMBER_VALUES = "STRING", "NUMBER"
 TAG_PLACE = ("object_schema", "object_name", "column_name", "tag_schema", "tag_name")
 
 
-def current_tags(tags: DataFrame, schema: str | None = None, table: str | None = None) -> DataFrame:
+def current_tags(
+    tags: DataFrame, schema: str | None = None, table: str | None = None, tag_prefix: str = ""
+) -> DataFrame:
     """The tags in force, with names upper-cased: of several assignments to one tag, the last wins."""
     names = (F.upper(name).alias(name) for name in TAG_PLACE)
     assignments = tags.select(*names, "tag_value", "tag_level", "tag_seq")
+    if tag_prefix:
+        assignments = assignments.where(F.col("tag_name").startswith(tag_prefix.upper()))
     for name, wanted in (("object_schema", schema), ("object_name", table)):
         if wanted is not None:
             assignments = assignments.where(F.col(name) == wanted.upper())
@@ -69,7 +73,7 @@ def resolve_bindings(
     tags: DataFrame, rules: DataFrame, schema: str | None = None, table: str | None = None
 ) -> DataFrame:
     """One row per tagged column and validation rule, flagged active, inactive, conflict or missing."""
-    tagged = current_tags(tags, schema, table).where(F.col("tag_name").startswith(VALIDATION_TAG_PREFIX))
+    tagged = current_tags(tags, schema, table, VALIDATION_TAG_PREFIX)
     named = tagged.withColumnsRenamed({"object_name": "table_name", "tag_value": "rule_code"})
     return _with_rules(named, validation_definitions(rules)).select(*Binding._fields).distinct()
 

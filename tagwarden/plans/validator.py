@@ -37,7 +37,7 @@ from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
 from tagwarden.sources.config_rows import collect_config
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
-from tagwarden.sources.table import StoredTable
+from tagwarden.sources.table import ConcurrentWriteError, StoredTable
 from tagwarden.sources.warehouse import Warehouse
 
 # The columns by which the stored rows of a keyless table are tied to a run and to its record ids.
@@ -194,7 +194,8 @@ class Validator:
                 results = judged.unionByName(results, allowMissingColumns=True)
             counted = Observation()
             results = stamp_run(results, run_id, as_of).observe(counted, F.count_if(is_verdict()).alias("verdicts"))
-            self.results.append(results, table.label)
+            if not self.results.append(results, table.label):
+                raise ConcurrentWriteError(f"Another call is working on run {run_id}")
             return counted.get["verdicts"]
 
         checks, total = run_isolated(rows, bind_checks(rows, bindings, self._rulebook.checks(as_of)), append)

@@ -13,7 +13,7 @@ readers that are under way are never disturbed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from hashlib import sha256
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tagwarden.functions.text import quoted
-from tagwarden.sources.config_rows import config_frame
+from tagwarden.sources.config_rows import collect_config, config_frame
 from tagwarden.sources.files import Folder
 from tagwarden.sources.schemas import TEXT, find_field
 
@@ -49,6 +49,11 @@ class _Commit(NamedTuple):
         version, supersedes, label, attempt = marker.split("-")
         return cls(int(version), int(supersedes), label, attempt)
 
+    @property
+    def covers(self) -> int:
+        """The newest version whose rows this write holds."""
+        return self.supersedes - 1 if self.supersedes else self.version
+
     @property
     def marker(self) -> str:
         return f"{self.version:010d}-{self.supersedes}-{self.label}-{self.attempt}"
@@ -58,6 +63,10 @@ def _digest(label: str | None) -> str:
     return "none" if label is None else sha256(label.encode()).hexdigest()[:32]
 
 
+def _applied(digest: str, commits: Iterable[_Commit]) -> bool:
+    return digest != _digest(None) and any(commit.label == digest for commit in commits)
+
+
 class StoredTable:
     """A table in a folder. Appends may run side by side; a rewrite needs the table to itself.
 
@@ -89,17 +98,25 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has ever been committed."""
-        return _digest(label) in {commit.label for commit in self._history()}
+        return _applied(_digest(label), self._history())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
         return self._rows(self._live(self._history())).drop(COMMIT)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows by column name, unless the label was applied before."""
-        if label is None or not self.has(label):
-            history = self._history()
-            self._publish(self._write(self._conform(rows, history), history, 0, label), history)
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add rows by column name. Returns false, without computing them, if the label was applied before."""
+        history = self._history()
+        if _applied(_digest(label), history):
+            return False
+        self._publish(self._write(self._conform(rows, history), history, 0, label), history)
+        return True
+
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but only for a table that has never been written."""
+        if self.version:
+            raise FileExistsError(f"{self.path} exists already")
+        return self.replace(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored. They may derive from it."""
@@ -122,9 +139,10 @@ class StoredTable:
         """
         history = self._history()
         live = self._live(history)
-        last_hit = self._rows(live).where(condition).agg(F.max(self._position())).first()[0]
-        if last_hit is not None:
-            touched = [commit for commit in live if commit.supersedes or commit.version <= last_hit]
+        hits = collect_config(self._rows(live).where(condition).select(COMMIT).distinct())
+        if hits:
+            last_hit = max(_Commit.parse(marker).covers for (marker,) in hits)
+            touched = [commit for commit in live if commit.covers <= last_hit]
             kept = self._rows(touched).where(~condition.eqNullSafe(True)).drop(COMMIT)
             self._publish(self._write(kept, history, last_hit + 1, None), history)
 
@@ -147,12 +165,6 @@ class StoredTable:
         first = rewrite[0].supersedes if rewrite else 0
         return rewrite + [commit for commit in history if not commit.supersedes and commit.version >= first]
 
-    @staticmethod
-    def _position() -> Column:
-        """The version of a row's append, or the last version that its rewrite stands in for."""
-        version, supersedes = (F.split(COMMIT, "-")[index].cast("long") for index in (0, 1))
-        return F.when(supersedes > 0, supersedes - 1).otherwise(version)
-
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/data/{COMMIT}={commit.marker}"
 
@@ -191,7 +203,7 @@ class StoredTable:
         others = set(self._history()) - set(history)
         if any(commit.supersedes or other.supersedes for other in others):
             raise ConcurrentWriteError(f"{self.path} changed during this write; run it again")
-        if commit.label == _digest(None) or all(other.label != commit.label for other in others):
+        if not _applied(commit.label, others):
             self._markers.touch(commit.marker)
 
 

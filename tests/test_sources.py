@@ -60,7 +60,9 @@ def test_a_failed_write_is_never_seen(spark, warehouse):
 
 def test_readers_keep_their_version_and_a_rewrite_may_change_the_layout(spark, warehouse):
     table = warehouse.table("numbers")
-    before = table.replace(spark.range(2))
+    before = table.create(spark.range(2))
+    with pytest.raises(FileExistsError):
+        table.create(spark.range(9))
     table.replace(before.withColumn("double", F.col("id") * 2))
     assert_same_rows(before, [(0,), (1,)])
     assert_same_rows(warehouse.table("numbers").read(), [(0, 0), (1, 2)])
