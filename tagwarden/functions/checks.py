@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tagwarden.functions.text import is_filled, matches_whole
@@ -24,6 +25,9 @@ MAILBOX_CHARACTERS = r"A-Za-z0-9!#$%&'*+\-/=?^_`{|}~"
 _LABEL = r"[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
 HOST_NAME = rf"{_LABEL}(?:\.{_LABEL})++(?<=[A-Za-z])"
 
+Reads = Literal["text", "date", "stored"]
+_SQL_TYPES = {"text": "STRING", "date": "DATE"}
+
 
 def email_format(text: Column) -> Column:
     """Whether the text has the usual shape of an address. Doubled dots and stray hyphens pass."""
@@ -52,7 +56,21 @@ class Check:
     """A predicate, and the form in which it wants its cells: as text, as dates or as they are stored."""
 
     predicate: Callable[[Column], Column]
-    reads: Literal["text", "date", "stored"] = "text"
+    reads: Reads = "text"
+
+
+def sql_check(spark: SparkSession, expression: str, reads: Reads = "text") -> Check:
+    """A check written as a SQL condition over `value`, which is the cell as text or as a date."""
+    if reads not in _SQL_TYPES:
+        raise ValueError(f"A check in SQL reads one of {list(_SQL_TYPES)}, not {reads!r}")
+    definition = f"(value {_SQL_TYPES[reads]}) RETURN {expression}"
+    function = f"tagwarden_check_{sha256(definition.encode()).hexdigest()[:16]}"
+
+    def predicate(value: Column) -> Column:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}{definition}")
+        return F.call_function(function, value)
+
+    return Check(predicate, reads)
 
 
 TEXT_CHECKS = {

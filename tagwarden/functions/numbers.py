@@ -28,9 +28,9 @@ def numeral_sort_key(text: Column) -> Column:
     The key is a sign, the length of the integer part, and the significant digits. Negative
     numbers have their digits complemented, so that a larger magnitude sorts lower.
     """
-    integer = F.ltrim(F.regexp_extract(text, "[0-9]+", 0), F.lit("0"))
-    fraction = F.rtrim(F.regexp_extract(text, r"\.([0-9]+)", 1), F.lit("0"))
+    integer = F.regexp_extract(text, r"\A[ +-]*0*([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]*[1-9])", 1)
     magnitude = F.concat(F.lpad(F.length(integer).cast("string"), 10, "0"), integer, fraction)
     below_zero = F.concat(F.lit("<"), F.translate(magnitude, "0123456789", "9876543210"), F.lit("~"))
-    key = F.when(text.rlike("-[0.]*[1-9]"), below_zero).otherwise(F.concat(F.lit(">"), magnitude))
+    key = F.when(text.rlike(r"\A *-[0.]*[1-9]"), below_zero).otherwise(F.concat(F.lit(">"), magnitude))
     return F.when(matches_whole(text, NUMERAL), key)

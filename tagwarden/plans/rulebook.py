@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagwarden.functions.checks import Check, builtin_checks
+from tagwarden.functions.checks import Check, Reads, builtin_checks, sql_check
 from tagwarden.functions.times import utc_now
 from tagwarden.operators.bindings import (
     QUALITY_TAG_SCHEMA,
@@ -24,7 +24,7 @@ from tagwarden.operators.ordering import newest_write_per
 from tagwarden.operators.rules import RULE_CATALOG, TRANSFORM, refused_rules, rule_catalog
 from tagwarden.operators.validation import TableChecks, bind_checks
 from tagwarden.sources.catalog import Subject
-from tagwarden.sources.config_rows import config_frame
+from tagwarden.sources.config_rows import collect_config, config_frame
 from tagwarden.sources.folder import DataFolder
 from tagwarden.sources.schemas import CONTROL_TABLES, TAGS
 from tagwarden.sources.table import StoredTable
@@ -61,8 +61,10 @@ class Rulebook:
         return self._table("clean_rules").read()
 
     def checks(self, as_of: datetime) -> dict[str, Check]:
-        """The built-in and registered checks, by upper-cased function name."""
-        return {**builtin_checks(as_of.date()), **self._own_checks}
+        """The built-in, stored and registered checks, by upper-cased function name."""
+        definitions = collect_config(self._table("dq_functions").read())
+        stored = {name.upper(): sql_check(self._folder.spark, sql, reads) for name, sql, reads in definitions}
+        return {**builtin_checks(as_of.date()), **stored, **self._own_checks}
 
     def bindings(self, schema: str, table: str | None = None) -> list[Binding]:
         """The validation bindings of a schema or of one of its tables."""
@@ -76,17 +78,20 @@ class Rulebook:
         """A table's cleaning bindings, usable or not."""
         return load_cleaning_bindings(self.tags, self.cleaning_rules, subject)
 
-    def register_check(
-        self, name: str, predicate: Callable[[Column], Column], reads: Literal["text", "date", "stored"] = "text"
-    ) -> None:
-        """Let rules name a check of your own. For a SQL function, pass `lambda v: F.call_function("f", v)`."""
+    def register_check(self, name: str, predicate: Callable[[Column], Column], reads: Reads = "text") -> None:
+        """Let rules name a check written in Python. It is known to this object only; see also `put_check`."""
         self._own_checks[name.upper()] = Check(predicate, reads)
 
+    def put_check(self, name: str, expression: str, reads: Reads = "text") -> None:
+        """Store a check written as a SQL condition over `value`, for all later runs. Malformed SQL is refused."""
+        sql_check(self._folder.spark, expression, reads).predicate(F.lit(None))
+        self._put("dq_functions", function_name=name.upper(), expression=expression, reads=reads)
+
     def put_validation_rule(
         self, code: str, function: str, description: str | None = None, active: bool = True
     ) -> None:
         """Make this the only definition of a validation rule."""
-        self._put_rule(
+        self._put(
             "dq_rules",
             rule_code=code,
             function_name=function,
@@ -110,7 +115,7 @@ class Rulebook:
         if not isinstance(expression, str):
             expression = "(" + ", ".join("'" + item.replace("'", "''") + "'" for item in expression) + ")"
         now = utc_now()
-        self._put_rule(
+        self._put(
             "clean_rules",
             rule_code=code,
             description=description,
@@ -150,9 +155,11 @@ class Rulebook:
         origin = self._folder.read(name) if self._folder.holds(name) else None
         return self._warehouse.table(name, CONTROL_TABLES[name], origin=origin)
 
-    def _put_rule(self, table_name: str, **fields: object) -> None:
+    def _put(self, table_name: str, **fields: object) -> None:
+        """Store one row in place of all that share its first field."""
         table = self._table(table_name)
         schema = StructType([CONTROL_TABLES[table_name][name] for name in fields])
-        rule = config_frame(table.spark, [tuple(fields.values())], schema)
-        others = table.read().where(~F.col("rule_code").eqNullSafe(fields["rule_code"]))
-        table.replace(others.unionByName(rule, allowMissingColumns=True))
+        row = config_frame(table.spark, [tuple(fields.values())], schema)
+        key = schema.names[0]
+        others = table.read().where(~F.col(key).eqNullSafe(fields[key]))
+        table.replace(others.unionByName(row, allowMissingColumns=True))

@@ -30,6 +30,8 @@ def find_field(schema: StructType, name: str) -> StructField | None:
 
 VALIDATION_RULES = layout(rule_code=TEXT, function_name=TEXT, description=TEXT, active=FLAG, created_date=TIME)
 
+SQL_CHECKS = layout(function_name=TEXT, expression=TEXT, reads=TEXT)
+
 CLEANING_RULES = layout(
     rule_code=TEXT,
     rule_name=TEXT,
@@ -93,6 +95,7 @@ REPAIR_REVIEWS = layout(
 
 CONTROL_TABLES = {
     "dq_rules": VALIDATION_RULES,
+    "dq_functions": SQL_CHECKS,
     "clean_rules": CLEANING_RULES,
     "column_tags": TAGS,
     "dq_results": RESULTS,

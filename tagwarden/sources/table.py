@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tagwarden.functions.text import quoted
+from tagwarden.session import max_pending_upserts
 from tagwarden.sources.config_rows import collect_config, config_frame
 from tagwarden.sources.files import Folder
 from tagwarden.sources.schemas import TEXT, find_field
@@ -212,20 +213,12 @@ class UpsertTable(StoredTable):
 
     `merge` turns rows from several writes into the table's current rows, for instance by keeping
     the newest per key. Batches are merged with the rest when the table is read, and folded in for
-    good once more than `max_pending` have piled up.
+    good once more than `max_pending_upserts` have piled up.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        max_pending: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
         self._merge = merge
-        self._max_pending = max_pending
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -236,5 +229,5 @@ class UpsertTable(StoredTable):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge in rows that are already merged among themselves, unless the label was applied before."""
         self.append(rows, label)
-        if len(self._live(self._history())) > self._max_pending:
+        if len(self._live(self._history())) > max_pending_upserts(self.spark):
             self.replace(self.read())

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tagwarden import Catalog, Warehouse
 from tagwarden.operators.ordering import newest_write_per
+from tagwarden.session import PENDING_UPSERTS_KEY
 from tagwarden.sources import config_rows
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 from tagwarden.sources.scratch import materialize, scratch_scope, shared_folder
 from tagwarden.sources.table import ConcurrentWriteError, UpsertTable
-from tests.support import assert_same_rows, fail_once, frame
+from tests.support import assert_same_rows, fail_once, frame, settings
 
 NOTES = layout(id=INTEGER, note=TEXT)
 
@@ -99,10 +100,11 @@ def test_a_stopped_delete_loses_nothing_and_null_conditions_keep_their_rows(spar
 
 
 def test_upserts_keep_the_last_write_of_each_key_and_are_folded_in(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), NOTES, newest_write_per("id"), max_pending=2)
+    table = UpsertTable(spark, str(tmp_path), NOTES, newest_write_per("id"))
     expected = {}
     for batch in ([(1, "a"), (2, "b")], [(2, None)], [(1, "c"), (3, "d")], [(3, "a")]):
-        table.upsert(frame(spark, batch, NOTES))
+        with settings(spark, {PENDING_UPSERTS_KEY: 2}):
+            table.upsert(frame(spark, batch, NOTES))
         expected.update(batch)
         assert_same_rows(table.read(), expected.items())
     assert len(table.superseded_folders()) == 3

@@ -3,9 +3,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tagwarden import Tag
+from tagwarden import Project, Tag
 from tagwarden.operators import logs
 from tagwarden.operators.run_reports import invalid_records, rule_scorecard, validation_summary
 from tagwarden.operators.validation import verdicts
@@ -111,6 +112,20 @@ def test_rules_that_cannot_run_leave_one_error_row_and_no_verdicts(spark, shop):
     assert steps(validator).count("RULE_NOT_FOUND") == 1
 
 
+def test_a_check_stored_as_sql_serves_later_applications(spark, shop):
+    shop.rulebook.put_check("in_december", "month(value) = 1", reads="date")
+    shop.rulebook.put_check("In_December", "month(value) = 12", reads="date")
+    with pytest.raises(AnalysisException):
+        shop.rulebook.put_check("in_december", "month(other) = 12")
+    shop.rulebook.put_validation_rule("R5", "IN_DECEMBER")
+    tag(shop, "customers", ("registered", "R5"))
+
+    validator = Project(spark, shop.folder.path, {"shop.customers": "id"}, shop.warehouse.path).validator()
+    validator.validate("shop")
+    assert_same_rows(validator.results.read().where("is_valid").select("record_id"), [("3",)])
+    assert validator.quarantine("customers").where("destination = 'passed'").count() == 1
+
+
 def test_error_rows_are_invalid_on_the_scorecard_but_not_in_the_summary(shop):
     tag(shop, "orders", ("placed", "R2"))
     validator = shop.validator()
