@@ -30,10 +30,10 @@ class CellEditor:
 
     def __init__(self, subject: Subject, editable: Sequence[str]):
         self.subject = subject
-        self.key = subject.key
+        self.key = subject.required_key
         self._fields = {name.upper(): find_field(subject.rows.schema, name) for name in editable}
-        if subject.key is None or subject.key.upper() in self._fields:
-            raise ValueError(f"Editing {subject.name} needs a key that is not itself editable")
+        if self.key.upper() in self._fields:
+            raise ValueError(f"The key of {subject.name} cannot be edited")
         if unknown := [name for name, field in self._fields.items() if field is None]:
             raise ValueError(f"{subject.name} has no columns {unknown}")
 

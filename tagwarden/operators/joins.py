@@ -117,5 +117,6 @@ def bucket_pairs(members: DataFrame, condition: Column, tile_side: int = TILE_SI
     lower = side("_a", own, F.explode(F.sequence(own, F.col("_slices") - 1)))
     higher = side("_b", F.explode(F.sequence(F.lit(0), own)), own)
     once = (F.col("_low") < F.col("_high")) | (F.col("member_a") < F.col("member_b"))
+    # The hint rules out a broadcast, which would bring the tiles back together.
     pairs = lower.join(higher.hint("merge"), ["bucket", "_low", "_high"]).where(condition & once)
     return pairs.drop("bucket", "_low", "_high")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,8 +42,8 @@ class ListRepair:
     """The repairs that a table's list rules call for.
 
     Creating it matches each distinct unlisted value once and stores the outcome. The methods then
-    join that map back by value, so the table needs no key, and is shuffled only for a column whose
-    own repairs are too large to broadcast.
+    join that map back by value, so the table needs no key. If a column's repairs are too many to
+    broadcast, its violating rows are shuffled; the other rows never are.
     """
 
     def __init__(self, rows: DataFrame, bindings: Sequence[CleaningBinding], pick: Pick = "best"):
@@ -77,11 +78,14 @@ class ListRepair:
 
     def repaired(self) -> DataFrame:
         """The table with every repair made. Nulls, listed values and unmatched values stay as they are."""
+        active = [each for each, count in zip(self._lists, self.counts) if count.nb_rows_changed]
+        repairs = [_ColumnRepairs.of(self._map, binding) for binding in active]
         rows = self._rows
-        for binding, count in zip(self._lists, self.counts):
-            if count.nb_rows_changed:
-                rows = self._repair_column(rows, binding)
-        return rows
+        if large := [each for each in repairs if not each.items.fits_broadcast]:
+            # Only the rows that may need one of these repairs go through the shuffles.
+            suspect = reduce(or_, (is_unlisted(each.binding) for each in large)).eqNullSafe(True)
+            rows = rows.where(~suspect).unionByName(_apply(large, rows.where(suspect)))
+        return _apply([each for each in repairs if each.items.fits_broadcast], rows)
 
     def staged(self, key: str) -> DataFrame:
         """A dry run: one row per violating cell with its `old_value` and the proposed `bv`."""
@@ -105,14 +109,26 @@ class ListRepair:
             F.col("item").alias("repaired_to"),
         )
 
-    def _repair_column(self, rows: DataFrame, binding: CleaningBinding) -> DataFrame:
+
+class _ColumnRepairs(NamedTuple):
+    """One column's part of the repair map: from `_bad` text to the `_item` that replaces it."""
+
+    binding: CleaningBinding
+    items: Lookup
+
+    @classmethod
+    def of(cls, repair_map: Lookup, binding: CleaningBinding) -> _ColumnRepairs:
         wanted = (F.col("column_name") == binding.column_name) & F.col("changes")
-        repairs = self._map.narrow(
-            lambda entries: entries.where(wanted).select("raw_value", "item").toDF("_bad", "_item")
-        )
-        joined = repairs.attach(rows.withColumn("_bad", binding.text), ["_bad"])
+        pair = "raw_value AS _bad", "item AS _item"
+        return cls(binding, repair_map.narrow(lambda entries: entries.where(wanted).selectExpr(*pair)))
+
+
+def _apply(repairs: Sequence[_ColumnRepairs], rows: DataFrame) -> DataFrame:
+    for binding, items in repairs:
+        joined = items.attach(rows.withColumn("_bad", binding.text), ["_bad"])
         repaired = F.coalesce(F.col("_item").try_cast(binding.field.dataType), binding.cell)
-        return joined.withColumn(binding.field.name, repaired).drop("_bad", "_item")
+        rows = joined.withColumn(binding.field.name, repaired).drop("_bad", "_item")
+    return rows
 
 
 def transform_columns(rows: DataFrame, transforms: Sequence[CleaningBinding]) -> DataFrame:

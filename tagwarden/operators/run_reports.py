@@ -100,7 +100,7 @@ def invalid_records(
 ) -> DataFrame:
     """One run's false verdicts on a table, beside the values that those rows hold today."""
     failures = rows_of_run(results, run_id).where(is_failure() & (F.col("table_name") == subject.name))
-    current = subject.rows.select(cell_text(subject.key).alias("record_id"), *map(cell, columns))
+    current = subject.rows.select(cell_text(subject.required_key).alias("record_id"), *map(cell, columns))
     joined = salted_join(failures.select(*CHECK, "record_id"), current, ["record_id"], "inner")
     return joined.select(*CHECK, "record_id", *map(cell, columns))
 

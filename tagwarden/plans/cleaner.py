@@ -61,7 +61,8 @@ class Cleaner:
     def stage_repairs(self, name: str) -> DataFrame:
         """Replace the table's `STAGED_REPAIRS` with every violating cell and its proposed value."""
         subject = self._catalog[name]
-        return self._warehouse.side_table(subject, STAGED_REPAIRS).replace(self.plan_repairs(name).staged(subject.key))
+        staged = self.plan_repairs(name).staged(subject.required_key)
+        return self._warehouse.side_table(subject, STAGED_REPAIRS).replace(staged)
 
     def apply_staged_repairs(self, name: str, approved: Column | None = None) -> DataFrame:
         """Write the staged repairs, or those that meet `approved`, back by row key, and return the table.
@@ -143,7 +144,7 @@ class Cleaner:
                 self._report_stages(log, subject, [*counter.counts(input_rows), removals])
                 if log_changes:
                     before = subject.rows.drop(stages.METRICS)
-                    changes = change_log(before, cleaned, subject.key, duplicate_key, groups=tracked)
+                    changes = change_log(before, cleaned, subject.required_key, duplicate_key, groups=tracked)
                     self._warehouse.side_table(subject, CHANGE_LOG).replace(changes)
             log.add(logs.COMPLETE, f"Cleaned {subject.qualified_name}")
         return cleaned

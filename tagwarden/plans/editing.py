@@ -37,7 +37,7 @@ class CellVerdicts:
     def __init__(self, warehouse: Warehouse, subject: Subject, checks: Sequence[BoundCheck]):
         self._subject = subject
         self._checks = checks
-        self._key = [subject.key, "column_name", "rule_code"]
+        self._key = [subject.required_key, "column_name", "rule_code"]
         verdict = layout(column_name=TEXT, rule_code=TEXT, is_valid=FLAG)
         schema = StructType([subject.rows.schema[subject.key], *verdict])
         self.table = warehouse.upsert_table(f"{subject.qualified_name}.verdicts", schema, newest_write_per(*self._key))

@@ -23,6 +23,13 @@ class Subject:
     def qualified_name(self) -> str:
         return f"{self.schema}.{self.name}"
 
+    @property
+    def required_key(self) -> str:
+        """The key, for work that cannot do without one."""
+        if self.key is None:
+            raise ValueError(f"{self.qualified_name} has no key; `assign_uuid` or `number_rows` can give it one")
+        return self.key
+
     def holding(self, rows: DataFrame) -> Subject:
         """The same table with other contents."""
         return replace(self, rows=rows)

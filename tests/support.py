@@ -24,7 +24,8 @@ from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.schemas import CONTROL_TABLES
 from tagwarden.sources.table import StoredTable
 
-TABLES = {**CONTROL_TABLES, **SCHEMAS}
+# The tables of the customer database, which stores no checks of its own.
+TABLES = {name: schema for name, schema in {**CONTROL_TABLES, **SCHEMAS}.items() if name != "dq_functions"}
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
