@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations, islice
 
 import numpy as np
@@ -16,27 +17,40 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CHUNK = 100
+# The number of characters that a bound must be able to save for it to be worth computing.
+_WORTH_A_BOUND = 48
 # The number of keys, and of minimum hashes in each.
 _MINHASH_SHAPE = (40, 3)
 
 
-def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The length of each pair's longest common subsequence, by the bit-parallel method (Hyyrö 2004)."""
-    lengths, indexed, places = [], None, {}
-    for first, second in zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False)):
-        if first is None or second is None:
-            lengths.append(None)
-            continue
-        if first != indexed:
-            indexed, places = first, {}
-            for position, character in enumerate(first):
-                places[character] = places.get(character, 0) | 1 << position
+def common_subsequence_lengths(left: pa.Array, right: pa.Array, least_share: float = 0) -> pa.Array:
+    """The length of each pair's longest common subsequence, by the bit-parallel method (Hyyrö 2004).
+
+    A long pair may give null instead, once it is certain to fall short of `least_share` of its mean
+    length: taking n characters off the end of both texts loses at most n common ones.
+    """
+
+    @lru_cache(maxsize=1)
+    def places_in(text: str) -> dict[str, int]:
+        places: dict[str, int] = {}
+        for position, character in enumerate(text):
+            places[character] = places.get(character, 0) | 1 << position
+        return places
+
+    def common(first: str, second: str) -> int:
+        places = places_in(first)
         unmatched = everywhere = (1 << len(first)) - 1
         for character in second:
             hits = unmatched & places.get(character, 0)
             unmatched = (unmatched + hits) | (unmatched - hits)
-        lengths.append(len(first) - (unmatched & everywhere).bit_count())
-    return pa.array(lengths, pa.int64())
+        return len(first) - (unmatched & everywhere).bit_count()
+
+    def falls_short(first: str, second: str) -> bool:
+        rest, needed = min(len(first), len(second)) * 3 // 4, least_share * (len(first) + len(second)) / 2
+        return _WORTH_A_BOUND < rest < needed and common(first[:-rest], second[:-rest]) + rest < needed
+
+    pairs = zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False))
+    return pa.array([None if None in pair or falls_short(*pair) else common(*pair) for pair in pairs], pa.int64())
 
 
 def readings(texts: pa.Array, classes: pa.Array, kept: pa.Array) -> pa.Array:

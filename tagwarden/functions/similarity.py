@@ -7,6 +7,7 @@ one text into the other; those are the "edits" below.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -20,10 +21,14 @@ def similarity(left: Column, right: Column) -> Column:
     return exact_case_similarity(F.lower(left), F.lower(right))
 
 
-def exact_case_similarity(left: Column, right: Column) -> Column:
-    """The score of two texts as they stand, for callers that have lower-cased them already."""
+def exact_case_similarity(left: Column, right: Column, threshold: int = 0) -> Column:
+    """The score of two texts that the caller has lower-cased. A score below the threshold may come out as null."""
+
+    def common_length(first: pa.Array, second: pa.Array) -> pa.Array:
+        return kernels.common_subsequence_lengths(first, second, least_share=(threshold - 1) / 100)
+
     # Marked non-deterministic so that a filter on the score does not get its own copy of the call.
-    common = F.arrow_udf(kernels.common_subsequence_lengths, LongType()).asNondeterministic()
+    common = F.arrow_udf(common_length, LongType()).asNondeterministic()
     ratio = F.try_divide(common(left, right) * 200, F.length(left).cast("long") + F.length(right))
     return F.when((left == "") & (right == ""), 100).otherwise(F.rint(ratio)).cast("long")
 

@@ -45,6 +45,7 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)
     plausible = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget
+    plausible &= F.col("level_a") == _level(budget)
     for name in block_by:
         plausible &= F.col(f"{name}_a").eqNullSafe(F.col(f"{name}_b"))
     candidates = bucket_pairs(members, plausible).select(
@@ -52,8 +53,8 @@ def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()
         F.least("member_a", "member_b").alias("text_a"),
         F.greatest("member_a", "member_b").alias("text_b"),
     )
-    scored = candidates.distinct().withColumn("score", exact_case_similarity(F.col("text_a"), F.col("text_b")))
-    return scored.where(F.col("score") >= threshold)
+    score = exact_case_similarity(F.col("text_a"), F.col("text_b"), threshold)
+    return candidates.distinct().withColumn("score", score).where(F.col("score") >= threshold)
 
 
 def _with_buckets(texts: DataFrame, threshold: int, block_by: Sequence[str], exact: bool) -> DataFrame:
@@ -75,7 +76,7 @@ def _with_buckets(texts: DataFrame, threshold: int, block_by: Sequence[str], exa
         texts.withColumns({"length": length, "parity": parity_bits(F.col("text"))})
         .withColumn("level", F.explode(levels))
         .withColumns({"keys": keys, "place": F.xxhash64(*block_by, "level")})
-        .select(buckets.alias("buckets"), F.col("text").alias("member"), "length", "parity", *block_by)
+        .select(buckets.alias("buckets"), F.col("text").alias("member"), "level", "length", "parity", *block_by)
     )
 
 

@@ -184,6 +184,17 @@ def test_bit_parallel_subsequences_equal_the_textbook_ones(pairs):
         assert round(Fraction(200 * common, len(first + second))) == plain_similarity(first, second)
 
 
+def test_only_pairs_that_cannot_reach_the_share_are_cut_short():
+    pairs = [
+        ("x" * odd + "a" * (200 - odd), "y" * other + "a" * (200 - odd)) for odd in range(40) for other in range(40)
+    ]
+    exact = kernels.common_subsequence_lengths(*map(pa.array, zip(*pairs))).to_pylist()
+    bounded = kernels.common_subsequence_lengths(*map(pa.array, zip(*pairs)), least_share=0.9).to_pylist()
+    assert None in bounded
+    for (first, second), common, given_back in zip(pairs, exact, bounded, strict=True):
+        assert given_back == common or (given_back is None and 2 * common < 0.9 * len(first + second))
+
+
 def test_cheap_tests_never_rule_out_a_pair_at_its_own_score(spark):
     chance = random.Random(0)
     pairs = [["".join(chance.choices("ab!é😀", k=chance.randrange(12))) for _ in "ab"] for _ in range(1000)]
