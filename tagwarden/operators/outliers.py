@@ -8,7 +8,7 @@ names are; a name with a digit in it is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,9 +55,16 @@ def pair_facet(first: str, second: str) -> dict[str, Column]:
     return {f"{first.upper()} with {second.upper()}": F.concat(cell_text(first), F.lit(" / "), cell_text(second))}
 
 
-def fit_rare_values(rows: DataFrame, facets: Mapping[str, Column], max_share: float) -> DataFrame:
+def describe_rows(rows: DataFrame, key: str, facets: Mapping[str, Column]) -> DataFrame:
+    """The key with each non-null `facet` and `value`. The facets are computed once, for fitting and ranking alike."""
+    stored = materialize(rows.withColumns(dict(facets)).select(cell(key), *map(cell, facets)))
+    records = [(name, cell(name)) for name in facets]
+    return fan_out(stored, layout(facet=TEXT, value=TEXT), records, [cell(key)]).where(F.col("value").isNotNull())
+
+
+def fit_rare_values(described: DataFrame, max_share: float) -> DataFrame:
     """The facet values that are unusual, with their `share`: that of all rows with a value at most as frequent."""
-    counts = materialize(_facet_values(rows, facets).groupBy("facet", "value").count())
+    counts = materialize(described.groupBy("facet", "value").count())
     # n rows have fewer than sqrt(2n) different frequencies, which bounds the windows over them.
     frequencies = counts.groupBy("facet", "count").agg(F.sum("count").alias("rows"))
     facet = Window.partitionBy("facet")
@@ -66,13 +73,13 @@ def fit_rare_values(rows: DataFrame, facets: Mapping[str, Column], max_share: fl
     return Lookup.of(rare).attach(counts, ["facet", "count"], "inner").select("facet", "value", "share")
 
 
-def rank_unusual_rows(rows: DataFrame, key: str, facets: Mapping[str, Column], rare_values: DataFrame) -> DataFrame:
+def rank_unusual_rows(described: DataFrame, key: str, rare_values: DataFrame) -> DataFrame:
     """Rank the rows that hold any unusual value, most surprising first.
 
     `score` adds up each affected column's greatest surprise, in bits; `lead` names the most
     surprising facet, and `findings` lists them all with their values.
     """
-    found = Lookup.of(rare_values).attach(_facet_values(rows, facets, [cell(key)]), ["facet", "value"], "inner")
+    found = Lookup.of(rare_values).attach(described, ["facet", "value"], "inner")
     source = F.regexp_replace("facet", " [a-z]+$", "").alias("source")
     strongest = found.groupBy(cell(key), source).agg(F.min(F.struct("share", "facet", "value")).alias("finding"))
     # A row has at most one finding per column.
@@ -87,7 +94,3 @@ def rank_unusual_rows(rows: DataFrame, key: str, facets: Mapping[str, Column], r
     )
     ranked = number_rows(materialize(scored), "position", [-F.col("score"), cell(key)])
     return ranked.select("position", cell(key), "score", "lead", "findings")
-
-
-def _facet_values(rows: DataFrame, facets: Mapping[str, Column], keep: Sequence[Column] = ()) -> DataFrame:
-    return fan_out(rows, layout(facet=TEXT, value=TEXT), list(facets.items()), keep).where(F.col("value").isNotNull())

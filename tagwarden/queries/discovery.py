@@ -76,16 +76,17 @@ def detect_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = crm.catalog[CRM_CUSTOMER]
     checks = drop_unreadable(customers.rows, crm.rulebook.table_checks(customers, AS_OF))
     bindings = crm.rulebook.cleaning_bindings(customers)
-    compliant = materialize(customers.rows.where(~breaks_any_rule(checks.working, bindings)))
+    compliant = customers.rows.where(~breaks_any_rule(checks.working, bindings))
 
     # A value that a list allows is fine however rare it is.
     listed = [binding.field.name for binding in of_kind(bindings, LIST)]
     facets = outliers.pair_facet("c_salutation", "c_gender")
     for field in compliant.drop(customers.key, *listed).schema:
         facets |= outliers.column_facets(field)
-    fitted = outliers.fit_rare_values(compliant, facets, max_share=0.01)
+    described = outliers.describe_rows(compliant, customers.key, facets)
+    fitted = outliers.fit_rare_values(described, max_share=0.01)
     model = crm.warehouse.side_table(customers, "rare_values").replace(fitted)
-    return outliers.rank_unusual_rows(compliant, customers.key, facets, model)
+    return outliers.rank_unusual_rows(described, customers.key, model)
 
 
 def _subjects(spark: SparkSession, data_dir: str, *names: str) -> list[Subject]:
