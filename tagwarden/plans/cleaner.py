@@ -18,7 +18,8 @@ from tagwarden.operators.duplicates import deduplicate
 from tagwarden.operators.edits import CellEditor
 from tagwarden.operators.ordering import Columns
 from tagwarden.operators.repair import ListRepair, Pick, transform_columns
-from tagwarden.operators.rules import LIST, TRANSFORM
+from tagwarden.operators.rules import LIST, PATTERN, TRANSFORM
+from tagwarden.operators.violations import check_patterns
 from tagwarden.plans.call_log import CallLog
 from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
@@ -96,6 +97,28 @@ class Cleaner:
             log.add(logs.COMPLETE, f"Repaired {subject.qualified_name}")
         return repaired
 
+    def transform(self, name: str) -> DataFrame:
+        """Apply the table's transformation rules, and return the stored table."""
+        with self._call("TRANSFORM_TABLE", name) as log:
+            subject, bindings = self._open(name)
+            stored = self._working_copy(name).replace(transform_columns(subject.rows, of_kind(bindings, TRANSFORM)))
+            log.add(logs.COMPLETE, f"Transformed {subject.qualified_name}")
+        return stored
+
+    def check_patterns(self, name: str) -> DataFrame:
+        """Count the cells that each of the table's pattern rules checks and refuses, changing nothing."""
+        subject, bindings = self._open(name)
+        counts = check_patterns(subject.rows, of_kind(bindings, PATTERN))
+        return counts.select(F.lit(subject.name).alias("table_name"), "*")
+
+    def deduplicate(self, name: str, duplicate_key: Sequence[str], order_by: Columns) -> DataFrame:
+        """Keep the first row by `order_by` of those that share `duplicate_key`, and return the stored table."""
+        with self._call("DEDUPLICATE_TABLE", name) as log:
+            subject = self._warehouse.current(self._catalog[name])
+            stored = self._working_copy(name).replace(deduplicate(subject.rows, duplicate_key, order_by, subject.key))
+            log.add(logs.COMPLETE, f"Removed the duplicates of {subject.qualified_name}")
+        return stored
+
     def clean_table(
         self,
         name: str,

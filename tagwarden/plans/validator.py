@@ -59,10 +59,12 @@ class RunOutcome:
 
     @property
     def found_rules(self) -> bool:
+        """Whether the call stored anything. An empty table counts as having no rules."""
         return self.records_processed > 0 or self.rules_with_errors > 0
 
     @property
     def status_text(self) -> str:
+        """The outcome in one line. The wording is fixed, so that callers can match on it."""
         if self.finished and not self.found_rules:
             return f"No data quality rules found for: {self.target}"
         return (

@@ -11,8 +11,6 @@ from tagwarden.functions.checks import email_format, email_strict, max_age, mobi
 from tagwarden.functions.text import is_filled
 from tagwarden.operators import violations
 from tagwarden.operators.addresses import check_international_addresses
-from tagwarden.operators.bindings import of_kind
-from tagwarden.operators.rules import PATTERN
 from tagwarden.operators.run_reports import is_verdict
 from tagwarden.operators.validation import check_column
 from tagwarden.operators.violations import Condition
@@ -65,10 +63,7 @@ def find_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that fail each pattern rule tagged on the customer table."""
-    crm = open_crm(spark, data_dir)
-    customers = crm.catalog[CRM_CUSTOMER]
-    counts = violations.check_patterns(customers.rows, of_kind(crm.rulebook.cleaning_bindings(customers), PATTERN))
-    return counts.select(F.lit(customers.name).alias("table_name"), "*")
+    return open_crm(spark, data_dir).cleaner().check_patterns(CRM_CUSTOMER)
 
 
 def check_coherence(spark: SparkSession, data_dir: str) -> DataFrame:

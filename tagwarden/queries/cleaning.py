@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwarden.operators import matching, repair
+from tagwarden.operators import matching
 from tagwarden.operators.bindings import NUMBER_VALUES, STRING_VALUES, of_kind
-from tagwarden.operators.rules import LIST, TRANSFORM
+from tagwarden.operators.rules import LIST
 from tagwarden.operators.run_reports import verdict_counts
 from tagwarden.operators.stages import TRANSFORM_STAGE, flatten_metrics
 from tagwarden.operators.violations import count_per_binding, is_unlisted
@@ -78,10 +78,7 @@ def apply_staged_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each column that is tagged with a transformation rule, and store the table."""
-    crm = open_crm(spark, data_dir)
-    customers = crm.catalog[CRM_CUSTOMER]
-    transforms = of_kind(crm.rulebook.cleaning_bindings(customers), TRANSFORM)
-    return crm.warehouse.working_copy(customers).replace(repair.transform_columns(customers.rows, transforms))
+    return open_crm(spark, data_dir).cleaner().transform(CRM_CUSTOMER)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

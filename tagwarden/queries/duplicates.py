@@ -14,10 +14,7 @@ from tagwarden.queries.crm import BIRTH_DATE, BUSINESS_KEY, CRM_CUSTOMER, last_r
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most recently reviewed row of each business key, and store the table."""
-    crm = open_crm(spark, data_dir)
-    customers = crm.catalog[CRM_CUSTOMER]
-    survivors = duplicates.deduplicate(customers.rows, BUSINESS_KEY, last_reviewed_first(), customers.key)
-    return crm.warehouse.working_copy(customers).replace(survivors)
+    return open_crm(spark, data_dir).cleaner().deduplicate(CRM_CUSTOMER, BUSINESS_KEY, last_reviewed_first())
 
 
 def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
