@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tagwarden.functions.text import cell
 from tagwarden.session import broadcast_limit, hot_key_rows, shuffle_partitions
@@ -16,6 +16,8 @@ from tagwarden.sources.scratch import materialize
 TILE_SIDE = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 20
+# Salts reach tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def _size_in_bytes(rows: DataFrame) -> Column:
@@ -85,14 +87,16 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 def salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a hot key are spread over all tasks.
 
-    Such rows are salted by the partition they come from, which also separates exact copies and is
-    the same on a retry. Only the entries of hot keys are copied to every salt.
+    Such rows are salted by their content and, to separate exact copies, by the partition they come
+    from; both are the same on a retry. Only the entries of hot keys are copied to every salt.
     """
     is_hot = hot_key_test(rows, on)
     if is_hot is None:
         return rows.join(entries, list(on), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    content = [cell(field.name) for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(salts))
+    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 

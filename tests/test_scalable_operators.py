@@ -73,6 +73,12 @@ def test_salted_join_spreads_exact_copies(spark):
     assert largest_share(salted_join(copies, spark.range(3).toDF("key"), ["key"])) <= 0.5
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salted_join_spreads_a_hot_key_that_arrives_in_one_partition(spark):
+    rows = spark.range(0, 4000, numPartitions=1).select("id", (F.col("id") * 0).alias("key"))
+    assert largest_share(salted_join(rows, spark.range(3).toDF("key"), ["key"])) <= 0.3
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     lookup = Lookup.of(spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("text")))
     assert 100_000 < lookup.size_bound < 120_000
