@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT_KEY = "spark.tagwarden.broadcastLimitBytes"
@@ -17,27 +20,33 @@ _DEFAULTS = {
     # Jobs of many small steps spend much of their time building and compiling plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Verdicts and logs compress to a few bytes a row. Spark's own floors on the bytes per task would
-# leave millions of such rows to a single core; large inputs are far above either floor.
-_SMALLEST_TASKS = {
+    # Verdicts and logs compress to a few bytes a row. Spark's own floors on the bytes per task would
+    # leave millions of such rows to a single core; large inputs are far above either floor.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. They run on any other session as well."""
-    builder = SparkSession.builder.appName("tagwarden").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("tagwarden").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_small_tasks(spark: SparkSession) -> None:
-    """Let well-compressed tables use all cores. Settings that the session has made itself are kept."""
-    for key, value in _SMALLEST_TASKS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

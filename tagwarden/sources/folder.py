@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagwarden.session import allow_small_tasks
 from tagwarden.sources.files import Folder
 from tagwarden.sources.schemas import CONTROL_TABLES
 
@@ -17,7 +16,6 @@ class DataFolder:
     """Reads input tables, in batch or as streams, and never writes to them."""
 
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType] | None = None):
-        allow_small_tasks(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schemas = {**CONTROL_TABLES, **(schemas or {})}

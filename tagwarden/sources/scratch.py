@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwarden.sources.files import TemporaryFolder
 
+Arguments = ParamSpec("Arguments")
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -50,3 +54,17 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def self_contained(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store its result as one scratch table and remove all others that it made on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        enclosing = _made_in_scope.get([])
+        with scratch_scope():
+            result = materialize(job(*args, **kwargs))
+            enclosing.append(_made_in_scope.get().pop())
+        return result
+
+    return run

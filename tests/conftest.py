@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagwarden import build_session
-from tagwarden.session import BROADCAST_LIMIT_KEY, HOT_KEY_ROWS_KEY
+from tagwarden.session import BROADCAST_LIMIT_KEY, HOT_KEY_ROWS_KEY, settings
 from tests.rough_data import write_rough_copy
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -41,13 +40,20 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_tables(test_data: Path) -> Path:
+    return test_data / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(test_data: Path) -> Path:
+    return test_data / "sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tagwarden.queries import jobs, plain_sql
-from tests.support import TABLES, assert_matches_sql, settings, write_rows
+from tagwarden.session import settings
+from tests.support import TABLES, assert_matches_sql, write_rows
 
 JOBS = {name: job for name, job in jobs().items() if name in plain_sql.names()}
 

@@ -15,7 +15,7 @@ from tagwarden.operators.duplicates import fuzzy_duplicate_pairs
 from tagwarden.operators.joins import Lookup, bucket_pairs, hot_key_test, salted_join
 from tagwarden.operators.ordering import first_rows, number_rows, previous_value
 from tagwarden.operators.similar_pairs import similar_pairs
-from tagwarden.session import BROADCAST_LIMIT_KEY
+from tagwarden.session import BROADCAST_LIMIT_KEY, settings
 from tests.support import (
     assert_same_rows,
     frame,
@@ -23,7 +23,6 @@ from tests.support import (
     plain_components,
     plain_similar_pairs,
     plain_similarity,
-    settings,
 )
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tagwarden import Catalog, Warehouse
 from tagwarden.operators.ordering import newest_write_per
-from tagwarden.session import PENDING_UPSERTS_KEY
+from tagwarden.session import PENDING_UPSERTS_KEY, settings
 from tagwarden.sources import config_rows
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 from tagwarden.sources.scratch import materialize, scratch_scope, shared_folder
 from tagwarden.sources.table import ConcurrentWriteError, UpsertTable
-from tests.support import assert_same_rows, fail_once, frame, settings
+from tests.support import assert_same_rows, fail_once, frame
 
 NOTES = layout(id=INTEGER, note=TEXT)
 
