@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tagwarden.functions.text import cell
 from tagwarden.sources.scratch import materialize
 
+SLICE, PLACE = "_slice", "_place"
+
 # `monotonically_increasing_id` keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
 
@@ -44,6 +46,13 @@ def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(draw / 2.0**63 <= share).orderBy(draw).limit(most)
 
 
+def stored_in_slices(rows: DataFrame) -> DataFrame:
+    """Store the rows with the task that held them (`SLICE`) and their order in it (`PLACE`), which fixes both."""
+    return materialize(rows.withColumn(PLACE, F.monotonically_increasing_id())).withColumn(
+        SLICE, F.shiftright(PLACE, _PLACE_BITS)
+    )
+
+
 def running_totals(
     rows: DataFrame, amounts: Mapping[str, Column], order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -53,13 +62,12 @@ def running_totals(
     within each slice, and only the group with which a slice begins has something to carry into it. The
     carries are therefore one row per task at most. Rows that tie keep the order in which they were stored.
     """
-    placed = rows.orderBy(*group_by, *order_by).withColumns({**amounts, "_place": F.monotonically_increasing_id()})
-    sliced = materialize(placed).withColumn("_slice", F.shiftright("_place", _PLACE_BITS))
-    piece = F.struct(*group_by, "_slice")
+    sliced = stored_in_slices(rows.orderBy(*group_by, *order_by).withColumns(dict(amounts)))
+    piece = F.struct(*group_by, SLICE)
 
-    earlier_slices = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(*group_by, "_slice")
+        sliced.groupBy(*group_by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             piece.alias("_piece"),
@@ -69,7 +77,7 @@ def running_totals(
         .where(F.col("_earlier") > 0)
     )
 
-    earlier = Window.partitionBy("_slice", *group_by).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(SLICE, *group_by).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
     totals = {name: F.zeroifnull(F.sum(name).over(earlier)) + F.zeroifnull(F.col("_carry")[name]) for name in amounts}
     joined = sliced.join(F.broadcast(carries), piece == F.col("_piece"), "left")
-    return joined.withColumns(totals).drop("_place", "_slice", "_piece", "_carry", "_earlier")
+    return joined.withColumns(totals).drop(PLACE, SLICE, "_piece", "_carry", "_earlier")

@@ -11,17 +11,16 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagwarden.functions.text import cell
-from tagwarden.llm.frames import running_totals, unwrapped, whole_row
+from tagwarden.llm.frames import PLACE, SLICE, stored_in_slices, unwrapped, whole_row
 from tagwarden.operators.joins import Lookup
 from tagwarden.sources.config_rows import config_frame
-from tagwarden.sources.scratch import materialize, self_contained
 
-_SLOTS = "length long, first_rank long, last_rank long, repeats long, first_sequence long, first_offset long"
+_SLOTS = "slot_length long, first_rank long, last_rank long, repeats long, first_sequence long, first_offset long"
 
 
 class Pattern(NamedTuple):
@@ -59,24 +58,37 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(patterns, reverse=True)
 
 
-def pack(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "start"), length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Add `sequence_id` (from 0) and `offset` (gapless from 0) to pieces of 1 to `capacity` tokens.
 
-    Pieces of one length fill their places in the order of a hash of the `identity` columns, so reruns
-    agree. Repeated rows get a place each. A piece whose length is null or out of range gets null for
-    both. Other columns are stored once and take no part in the ranking; those named like the added
-    ones are replaced. An empty table gives an empty result.
+    The pieces are stored once, each task's sorted by length. A piece's rank is its place among its task's
+    pieces of that length, plus their number in earlier tasks; so ranking shuffles only counts, however
+    common a length is. Repeated rows get a place each. A piece whose length is null or out of range gets
+    null for both. Other columns are kept, except those named like the added ones. An empty table gives
+    an empty result.
     """
-    draw = F.xxhash64(*map(cell, identity)).alias("draw")
-    piece = F.monotonically_increasing_id().alias("piece")
-    stored = materialize(pieces.select(piece, cell(length).cast("long").alias("length"), draw, whole_row(pieces)))
-    places = _places(stored.drop("row").where(F.col("length").between(1, capacity)), capacity)
-    placed = Lookup.of(places).attach(stored, ["piece"])
-    return unwrapped(placed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
+    wrapped = pieces.select(cell(length).cast("long").alias("length"), whole_row(pieces))
+    stored = stored_in_slices(wrapped.sortWithinPartitions("length"))
+    runs = stored.where(F.col("length").between(1, capacity)).groupBy("length", SLICE)
+    earlier = Window.partitionBy("length").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("count").over(earlier)) - F.col("first")
+    counted = runs.agg(F.count("*").alias("count"), F.min(PLACE).alias("first"))
+    shifts = Lookup.of(counted.select("length", SLICE, "count", shift.alias("shift")))
+
+    histogram = dict(shifts.entries.groupBy("length").sum("count").collect())
+    # At most 2 * capacity patterns, each with at most sqrt(2 * capacity) different lengths.
+    slots = config_frame(pieces.sparkSession, _slots(plan_patterns(histogram, capacity)), StructType.fromDDL(_SLOTS))
+    rank = F.col(PLACE) + F.col("shift")
+    fills = (F.col("length") == F.col("slot_length")) & rank.between(F.col("first_rank"), F.col("last_rank"))
+    matched = shifts.attach(stored, ["length", SLICE]).join(F.broadcast(slots), fills, "left")
+    place = rank - F.col("first_rank")
+    sequence = F.col("first_sequence") + F.call_function("div", place, F.col("repeats"))
+    offset = F.col("first_offset") + place % F.col("repeats") * F.col("length")
+    return unwrapped(matched, {"sequence_id": sequence, "offset": offset})
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0, key: str = "doc_id") -> DataFrame:
-    """One row per sequence of packed `tokens.token_pieces`: its `tokens`, its padded `ids`, and its `pieces` in order."""
+    """One row per sequence of packed `tokens.token_pieces`: its `tokens`, padded `ids` and `pieces` in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", cell(key), "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), parts.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
@@ -88,21 +100,6 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0, key: s
     )
 
 
-@self_contained
-def _places(pieces: DataFrame, capacity: int) -> DataFrame:
-    histogram = dict(pieces.groupBy("length").count().collect())
-    # At most 2 * capacity patterns, each with at most sqrt(2 * capacity) different lengths.
-    slots = config_frame(pieces.sparkSession, _slots(plan_patterns(histogram, capacity)), StructType.fromDDL(_SLOTS))
-    ranked = running_totals(pieces, {"rank": F.lit(1)}, ["draw", "piece"], ["length"])
-    matched = ranked.join(F.broadcast(slots), "length").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-    place = F.col("rank") - F.col("first_rank")
-    return matched.select(
-        "piece",
-        (F.col("first_sequence") + F.call_function("div", place, F.col("repeats"))).alias("sequence_id"),
-        (F.col("first_offset") + place % F.col("repeats") * F.col("length")).alias("offset"),
-    )
-
-
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """For every run of every pattern, the ranks that fill it and where they go."""
     ranks: Counter[int] = Counter()
