@@ -10,6 +10,8 @@ from tagwarden.operators.joins import Lookup
 from tagwarden.sources.schemas import INTEGER, layout
 from tagwarden.sources.scratch import materialize
 
+_BYTES_PER_TASK = 16 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges (`a`, `b`), its `component`: one node that stands for all it can reach.
@@ -22,18 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     schema = layout(node=edges.schema["a"].dataType, leader=edges.schema["a"].dataType, rank=INTEGER)
     merges: list[Lookup] = []
-    while True:
+    left = Lookup.of(edges.select("a", "b"))
+    while not (merges and left.is_empty):
         ranks = (F.xxhash64(end, F.lit(len(merges))).alias(f"{end}_rank") for end in ("a", "b"))
-        ranked = edges.select("a", "b").distinct().select("a", "b", *ranks)
+        # The more edges a task sees, the more it can merge, so tasks get fewer as the graph shrinks.
+        ranked = left.entries.distinct().coalesce(left.size_bound // _BYTES_PER_TASK + 1).select("a", "b", *ranks)
         stars = materialize(ranked.mapInArrow(kernels.local_leaders, schema))
         merged = Lookup.of(stars.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
         merges.append(merged)
 
         spokes = stars.select(F.col("node").alias("a"), F.col("leader").alias("b"))
         left = Lookup.of(_renamed(_renamed(spokes, "a", merged), "b", merged).where(F.col("a") != F.col("b")))
-        if left.is_empty:
-            break
-        edges = left.entries
 
     components = merges.pop().entries
     while merges:
