@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwarden.operators.components import connected_components
-from tagwarden.operators.joins import salted_join
+from tagwarden.operators.joins import Lookup, salted_join
 from tagwarden.sources.scratch import materialize, self_contained
 
 
@@ -19,7 +19,7 @@ def exact_copies(fingerprints: DataFrame) -> DataFrame:
     stored = materialize(fingerprints.select("id", "fingerprint"))
     known = stored.where(F.col("fingerprint").isNotNull())
     groups = known.groupBy("fingerprint").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    matched = salted_join(known, groups.where(F.col("copies") > 1), ["fingerprint"])
+    matched = Lookup.of(groups.where(F.col("copies") > 1)).attach(known, ["fingerprint"])
     everything = matched.unionByName(stored.where(F.col("fingerprint").isNull()), allowMissingColumns=True)
     return everything.select(
         "id", F.coalesce("original", "id").alias("original"), F.coalesce("copies", F.lit(1)).alias("copies")
@@ -30,5 +30,7 @@ def with_classes(copies: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `exact_copies` the smallest id that each row reaches through links (`a`, `b`) between originals."""
     components = materialize(connected_components(links))
     smallest = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    classes = salted_join(components, smallest, ["component"], "inner").select(F.col("node").alias("original"), "class_id")
+    classes = salted_join(components, smallest, ["component"], "inner").select(
+        F.col("node").alias("original"), "class_id"
+    )
     return salted_join(copies, classes, ["original"]).withColumn("class_id", F.coalesce("class_id", "original"))
