@@ -61,7 +61,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the sets of each `a` and `b`. `leaders` gives the smallest member of every node's set, as does the result."""
+    """Merge the sets of each `a` and `b`. `leaders` and the result give the smallest member of each node's set."""
     leaders = leaders.copy()
     while ((a := leaders[a]) != (b := leaders[b])).any():
         np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
@@ -73,7 +73,9 @@ def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The raw bytes of each run of the values. Spark moves these much faster than lists."""
     offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return pa.BinaryArray.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    )
 
 
 def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:

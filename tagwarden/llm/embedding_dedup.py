@@ -112,7 +112,9 @@ def _restored(shard: pa.Table, directions: np.ndarray, settings: GraphSettings)
     neighbours, sizes = flattened(shard["neighbours"])
     lists, levels = neighbours.reshape(-1, 2 * settings.links), sizes // (2 * settings.links)
     lowest = bounds_of(levels)[:-1]
-    return Graph(directions.astype(np.float32), [lists[lowest[levels > level] + level] for level in range(levels.max())])
+    return Graph(
+        directions.astype(np.float32), [lists[lowest[levels > level] + level] for level in range(levels.max())]
+    )
 
 
 def audited_beam(graph: Graph, queries: np.ndarray, settings: GraphSettings) -> int | None:
@@ -175,7 +177,9 @@ def _link_shards(tile: pa.Table, width: int, settings: GraphSettings) -> pa.Tabl
             np.add.at(partners, b[new], copies[a[new]])
             leaders = unite(leaders, a[new], b[new])
     linked = np.flatnonzero(partners)
-    return pa.table({"id": tile["id"].take(linked), "leader": tile["id"].take(leaders[linked]), "partners": partners[linked]})
+    return pa.table(
+        {"id": tile["id"].take(linked), "leader": tile["id"].take(leaders[linked]), "partners": partners[linked]}
+    )
 
 
 def _verified(directions: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -47,20 +47,20 @@ class Graph:
     def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, node) found with a cosine of `least` or more.
 
-        From the matches in the beams the search spreads along the graph for as long as it meets new
-        matches, so the width of the beam does not limit their number.
+        From the beams the search spreads along the graph, so their width does not limit the number of
+        matches. It goes on through nodes up to twice the angle away, since those may lie between matches.
         """
-        found = self.nearest(queries, beam)
-        matching = self._cosines(queries, found) >= least
-        askers = np.flatnonzero(matching.any(axis=1))
-        frontier, seen = np.unique(found[matching]), np.arange(len(self.vectors) + 1) == len(self.vectors)
+        found, nearby = self.nearest(queries, beam), np.cos(min(2 * np.arccos(least), np.pi))
+        promising = self._cosines(queries, found) >= nearby
+        askers = np.flatnonzero(promising.any(axis=1))
+        frontier, seen = np.unique(found[promising]), np.arange(len(self.vectors) + 1) == len(self.vectors)
         pairs = [(askers[:0], frontier[:0])]
         while len(frontier):
             seen[frontier] = True
-            matches = queries[askers] @ self.vectors[frontier].T >= least
-            rows, columns = matches.nonzero()
+            cosines = queries[askers] @ self.vectors[frontier].T
+            rows, columns = (cosines >= least).nonzero()
             pairs.append((askers[rows], frontier[columns]))
-            beyond = np.unique(self.layers[0][frontier[matches.any(axis=0)]])
+            beyond = np.unique(self.layers[0][frontier[(cosines >= nearby).any(axis=0)]])
             frontier = beyond[~seen[beyond]]
         return tuple(map(np.concatenate, zip(*pairs)))
 
@@ -115,7 +115,9 @@ class Graph:
         crowded = np.flatnonzero(lists[:, degree] != NO_NODE)
         for start in range(0, len(crowded), BATCH):
             rows = crowded[start : start + BATCH]
-            layer[nodes[rows]] = self._diverse(nodes[rows], self._ranked(nodes[rows], lists[rows])[:, : 2 * degree], degree)
+            layer[nodes[rows]] = self._diverse(
+                nodes[rows], self._ranked(nodes[rows], lists[rows])[:, : 2 * degree], degree
+            )
 
     def _ranked(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return np.take_along_axis(candidates, np.argsort(-self._cosines(self.vectors[nodes], candidates), axis=1), 1)

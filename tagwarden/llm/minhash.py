@@ -177,7 +177,9 @@ def _verified_links(sketches: DataFrame, settings: MinHashSettings) -> DataFrame
     """
     cost = F.greatest(F.octet_length("hashes") * 1.5 / settings.tile_bytes, F.lit(1 / _TEXTS_PER_TILE))
     entries = sketches.select("id", "rarity", F.least(cost, F.lit(1)).alias("cost"), F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min(F.struct("rarity", "id"))["id"].alias("anchor"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min(F.struct("rarity", "id"))["id"].alias("anchor"), F.count("*").alias("n")
+    )
     anchored = salted_join(entries, buckets.where(F.col("n") > 1), ["bucket"], "inner")
     members = materialize(_sliced(materialize(anchored.select("anchor", "id", "cost").distinct())))
 
@@ -215,8 +217,12 @@ def _roles(asks: bool, answers: bool) -> dict[str, Column]:
 
 def _sliced(members: DataFrame) -> DataFrame:
     """Deal each anchor's members into `slices` whose `cost` adds up to about 1."""
-    counts = members.groupBy("anchor").agg(F.ceil(F.sum(F.col("cost").cast("decimal(10, 9)"))).cast("long").alias("slices"))
-    return salted_join(members, counts, ["anchor"], "inner").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
+    counts = members.groupBy("anchor").agg(
+        F.ceil(F.sum(F.col("cost").cast("decimal(10, 9)"))).cast("long").alias("slices")
+    )
+    return salted_join(members, counts, ["anchor"], "inner").withColumn(
+        "slice", F.pmod(F.xxhash64("id"), F.col("slices"))
+    )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -42,7 +42,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "sourc
     return ranked.select("source", F.lit(list(cycle))[F.col("rank") % len(cycle)].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def plan_mix(
+    docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
     """Per row: its key, `source`, `size` in words, `source_size`, its source's `target`, and the words `taken`.
 
     Sources share the mix by weight. What a source cannot supply within `max_epochs` goes to the others,
@@ -80,7 +82,9 @@ def mix_documents(
 
 def _identity(mixture: Mixture, key: str, text: str, source: str) -> list[Column]:
     """Two hashes that order a source's rows at random and find them again."""
-    return [F.xxhash64(F.lit(mixture.seed), cell(key), cell(source)).alias("draw"), F.xxhash64(cell(text)).alias("content")]
+    return [
+        F.xxhash64(F.lit(mixture.seed), cell(key), cell(source)).alias("draw"), F.xxhash64(cell(text)).alias("content")
+    ]
 
 
 def _group(source: Column) -> Column:
@@ -91,7 +95,9 @@ def _group(source: Column) -> Column:
 @self_contained
 def _plan(docs: DataFrame, mixture: Mixture, key: str, text: str, source: str) -> DataFrame:
     identity = _identity(mixture, key, text, source)
-    sized = materialize(docs.select(cell(key).alias("id"), _group(cell(source)), word_count(cell(text)).alias("size"), *identity))
+    sized = materialize(
+        docs.select(cell(key).alias("id"), _group(cell(source)), word_count(cell(text)).alias("size"), *identity)
+    )
     targets = Lookup.of(_targets(sized.groupBy("group").agg(F.sum("size").alias("source_size")), mixture))
     ordered = running_totals(sized, {"before": F.col("size")}, ["draw", "content"], ["group"])
 

@@ -45,7 +45,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     old, new = F.col("row")[text], F.col("surrogates")
     gaps = F.split(old, _mention_pattern(pii_names.persons_in(old)))
     rewritten = F.array_join(F.zip_with(gaps, new, lambda gap, each: F.concat_ws("", gap, each["value"])), "")
-    return unwrapped(joined, {text: F.when(new.isNull(), old).otherwise(rewritten), "surrogates": F.coalesce(new, F.array())})
+    return unwrapped(
+        joined, {text: F.when(new.isNull(), old).otherwise(rewritten), "surrogates": F.coalesce(new, F.array())}
+    )
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     unless it is taken, and an entity keeps the earliest value that it won. Names of all roles compete
     for the same values.
     """
-    table = materialize(entities.select("kind", "entity").distinct().withColumn("surrogate", F.lit(None).cast("string")))
+    table = materialize(
+        entities.select("kind", "entity").distinct().withColumn("surrogate", F.lit(None).cast("string"))
+    )
     digest = _hmac(secret, F.concat_ws("\n", "kind", "entity", "attempt"))
     proposal = _by_kind(lambda kind: kind.propose(F.col("entity"), F.col("digest"), F.col("attempt")))
     overflow = F.left(F.regexp_replace("digest", "[a-f]", ""), F.col("attempt") - _SAME_LENGTH_ATTEMPTS + 1)

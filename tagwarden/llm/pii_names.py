@@ -74,7 +74,8 @@ def given_names(gender: str) -> list[str]:
 def persons_in(text: Column) -> Column:
     """The places, one per line, where a text names a person: after a title, or with a known given name."""
     known = "|".join(given_names("female") + given_names("male"))
-    pattern = rf"(?<!\p{{L}})(?=\p{{L}}++\.? \p{{Lu}})(?:(?:(?:{_TITLE}) )++{_NAME}(?: {_NAME})?|(?:(?:{known}) ){{1,3}}{_NAME})"
+    titled, full = f"(?:(?:{_TITLE}) )++{_NAME}(?: {_NAME})?", f"(?:(?:{known}) ){{1,3}}{_NAME}"
+    pattern = rf"(?<!\p{{L}})(?=\p{{L}}++\.? \p{{Lu}})(?:{titled}|{full})"
     return F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)), "\n")
 
 
@@ -107,7 +108,9 @@ def made_up_name(role: str, name: Column, digest: Column, attempt: Column) -> Co
         invented = F.concat(F.array_join(syllables, ""), F.lit(script.endings[role]))
         return F.when(attempt < _LISTED_ATTEMPTS, pick(getattr(script, role).lower().split())).otherwise(invented)
 
-    options = [F.when(name.rlike(rf"\A\p{{Is{script}}}"), written_in(SCRIPTS[script])) for script in ("Cyrillic", "Greek")]
+    options = [
+        F.when(name.rlike(rf"\A\p{{Is{script}}}"), written_in(SCRIPTS[script])) for script in ("Cyrillic", "Greek")
+    ]
     return F.coalesce(*options, written_in(SCRIPTS["Latin"]))
 
 

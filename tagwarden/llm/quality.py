@@ -29,7 +29,10 @@ from tagwarden.sources.scratch import materialize
 # Bytes are counted in these classes, and in one more for all others.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\t\n\r", *string.punctuation)
 _CLASS_OF_BYTE = np.array(
-    [next((place for place, held in enumerate(_BYTE_CLASSES) if chr(code) in held), len(_BYTE_CLASSES)) for code in range(256)]
+    [
+        next((place for place, held in enumerate(_BYTE_CLASSES) if chr(code) in held), len(_BYTE_CLASSES))
+        for code in range(256)
+    ]
 )
 _REPEATED_RUNS = (1, 2, 5)
 _FEATURES = len(_BYTE_CLASSES) + 1 + len(_REPEATED_RUNS) + 3
@@ -88,7 +91,9 @@ def preferences_from_grades(
     dealt = graded.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(min(draws, most)))))
     luck = F.xxhash64("id", "draw")
     entry = F.struct("grade", luck.alias("luck"), "id")
-    ends = dealt.groupBy("draw", F.pmod(luck, F.lit(heats))).agg(F.max(entry).alias("best"), F.min(entry).alias("worst"))
+    ends = dealt.groupBy("draw", F.pmod(luck, F.lit(heats))).agg(
+        F.max(entry).alias("best"), F.min(entry).alias("worst")
+    )
     decided = ends.where(F.col("best.grade") > F.col("worst.grade"))
     return decided.select(F.col("best.id").alias("winner"), F.col("worst.id").alias("loser"))
 

@@ -81,7 +81,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, grades = folder.read("documents"), folder.read("labels").where(~_is_held_out())
     ranker = quality.train_ranker(docs, quality.preferences_from_grades(grades))
     scored = quality.score_quality(docs, ranker, grades.withColumn("good", F.col("quality") > 0), pass_score=0.7)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", F.col("passed").cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", F.col("passed").cast("int").alias("predicted")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     docs = folder.read("documents")
     flagged = toxicity.flag_toxic(docs, standard_chain(docs, folder.read("labels")))
-    return flagged.select("doc_id", "toxic", "score", *(F.col("probabilities")[name].alias(name) for name in toxicity.SEED_WORDS))
+    return flagged.select(
+        "doc_id", "toxic", "score", *(F.col("probabilities")[name].alias(name) for name in toxicity.SEED_WORDS)
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

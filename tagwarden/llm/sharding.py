@@ -79,11 +79,15 @@ def assign_shards(
 
 def shard_bounds(layout: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Per shard, its `rows` and the `min` and `max` of each dimension: what a reader needs in order to skip it."""
-    bounds = (F.struct(F.min(cell(name)).alias("min"), F.max(cell(name)).alias("max")).alias(name) for name in dimensions)
+    bounds = (
+        F.struct(F.min(cell(name)).alias("min"), F.max(cell(name)).alias("max")).alias(name) for name in dimensions
+    )
     return layout.groupBy("shard").agg(F.count("*").alias("rows"), *bounds)
 
 
-def write_shards(docs: DataFrame, layout: DataFrame, path: str, key: str = "doc_id", rows_per_file: int = 100_000) -> None:
+def write_shards(
+    docs: DataFrame, layout: DataFrame, path: str, key: str = "doc_id", rows_per_file: int = 100_000
+) -> None:
     """Write the documents in curve order to a new folder, with a subfolder per shard.
 
     Every file is one run of the curve, so Parquet's own statistics let a filter skip most of them.
@@ -113,7 +117,9 @@ def _cells(stored: DataFrame, dimensions: int, count: int, bits: int) -> list[Co
     table_of = dict(tables.collect())
 
     def look_up(axis: int) -> Column:
-        table = F.from_json(F.lit(table_of.get(axis, "[]")), "array<struct<cell long, value struct<number double, text string>>>")
+        table = F.from_json(
+            F.lit(table_of.get(axis, "[]")), "array<struct<cell long, value struct<number double, text string>>>"
+        )
         place = F.aggregate(
             F.lit([1 << bit for bit in reversed(range(bits))]),
             F.lit(0),

@@ -70,7 +70,9 @@ def map_weighted_shingles(
         vocabulary, owners, terms, repeats = _term_frequencies(shard["text"], shingle_words)
         holders = from_blobs(answers.sort_by("range")["holders"], np.float32)[0][terms].astype(np.float64)
         weights = (1 + np.log(repeats)) * (1 + np.log((1 + corpus.texts) / (1 + holders)))
-        return describe(WeightedShingles(shard["id"], owners, vocabulary[terms], weights.astype(np.float32), holders > 1))
+        return describe(
+            WeightedShingles(shard["id"], owners, vocabulary[terms], weights.astype(np.float32), holders > 1)
+        )
 
     dealt = texts.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "text")
     by_shard = task_per_group(dealt, "shard", shards)

@@ -58,7 +58,9 @@ class ByteLevelEncoder(Encoder):
         spelling = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False).items()
-        ranks = {token.translate(spelling).encode("latin-1"): rank for token, rank in vocabulary if token not in self._added}
+        ranks = {
+            token.translate(spelling).encode("latin-1"): rank for token, rank in vocabulary if token not in self._added
+        }
         self._merger = tiktoken.Encoding("bulk", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
 
@@ -135,7 +137,9 @@ def token_pieces(
                 pieces = (counts - 1) // piece_tokens + 1
                 owners, starts = owners_of(pieces), places_in_runs(pieces) * piece_tokens
                 lengths = np.minimum(counts[owners] - starts, piece_tokens)
-                columns = [batch[0].take(done + owners), starts, lengths, counts[owners], as_blobs(ids, bounds_of(lengths))]
+                columns = [
+                    batch[0].take(done + owners), starts, lengths, counts[owners], as_blobs(ids, bounds_of(lengths))
+                ]
                 yield pa.record_batch(columns, schema.names)
                 done += len(texts)
 

@@ -94,16 +94,22 @@ def top_k_products(
         )
 
     start = {"slab": F.lit(0).cast("long"), "floor": F.lit(_NO_SCORE)}
-    found = materialize(search(asked.withColumns(start), items.where(F.col("slab") == 0).withColumn("block", every_block)))
+    found = materialize(
+        search(asked.withColumns(start), items.where(F.col("slab") == 0).withColumn("block", every_block))
+    )
     if slabs > 1:
-        floors = found.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
         floor = F.coalesce("floor", F.lit(_NO_SCORE))
         needed = F.zeroifnull(F.try_divide(floor, F.col("norm") * (1 + _SLACK)))
         asked = materialize(asked.join(floors, "id", "left").withColumns({"floor": floor, "needed": needed}))
         can_improve = F.col("longest") >= F.col("needed")
         offers = items.where(F.col("slab") > 0).groupBy("slab").agg(F.max("norm").alias("longest"))
         demands = asked.groupBy("block").agg(F.min("needed").alias("needed"))
-        tiles = materialize(offers.withColumn("block", every_block).join(demands, "block").where(can_improve).drop("needed"))
+        tiles = materialize(
+            offers.withColumn("block", every_block).join(demands, "block").where(can_improve).drop("needed")
+        )
         found = found.unionByName(search(asked.join(tiles, "block").where(can_improve), items.join(tiles, "slab")))
     best = first_rows(found, ["query_id"], [F.desc("score"), "match_id"], k)
     return best.select("query_id", F.col("position").cast("int").alias("rank"), "match_id", "score")
@@ -111,11 +117,15 @@ def top_k_products(
 
 def _searchable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     keyed = vector_per_key(rows, key, vector)
-    typed = keyed.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"), norm(F.col("vector")).alias("norm"))
+    typed = keyed.select(
+        F.col("id").cast("long"), F.col("vector").cast("array<long>"), norm(F.col("vector")).alias("norm")
+    )
     return typed.where(is_finite(F.col("vector")) & (F.col("norm") < _LONGEST))
 
 
-def _search_tile(block: pa.Table, slab: pa.Table, k: int, width: int, skip_own: bool, settings: SearchSettings) -> pa.Table:
+def _search_tile(
+    block: pa.Table, slab: pa.Table, k: int, width: int, skip_own: bool, settings: SearchSettings
+) -> pa.Table:
     slab = slab.sort_by("place")
     queries, items = as_matrix(block["vector"], width), as_matrix(slab["match"], width)
     query_ids, item_ids = block["id"].to_numpy(), slab["match_id"].to_numpy()
@@ -157,7 +167,9 @@ def unpruned(
     reach = query_norms * (1 + _SLACK)
     start = 0
     while start < len(items) and (live := reach * norms[start] >= floors).any():
-        similar = np.count_nonzero(norms[start : start + settings.bucket_rows] >= _SHORTEST_SHARE_IN_BUCKET * norms[start])
+        similar = np.count_nonzero(
+            norms[start : start + settings.bucket_rows] >= _SHORTEST_SHARE_IN_BUCKET * norms[start]
+        )
         bucket = np.arange(start, start + similar)
         start += similar
 
@@ -171,7 +183,9 @@ def unpruned(
             chosen, coordinates = np.flatnonzero(by_coordinates), (items[bucket] / norms[bucket, None]).T.copy()
             for rows in np.split(chosen, range(_QUERIES_PER_SCAN, len(chosen), _QUERIES_PER_SCAN)):
                 cosines = floors[rows] / (reach[rows] * norms[bucket[0]])
-                inside = _within_intervals(queries[rows] / query_norms[rows, None], cosines, coordinates, settings.focus)
+                inside = _within_intervals(
+                    queries[rows] / query_norms[rows, None], cosines, coordinates, settings.focus
+                )
                 if inside.any():
                     yield rows[inside.any(axis=1)], bucket[inside.any(axis=0)]
 

@@ -107,7 +107,9 @@ def labelled_sample(
 
     Where labels of one key disagree, the highest counts.
     """
-    given = labels.groupBy(cell(key).alias("id")).agg(F.struct(*(F.max(cell(name)).alias(name) for name in categories)).alias("labels"))
+    given = labels.groupBy(cell(key).alias("id")).agg(
+        F.struct(*(F.max(cell(name)).alias(name) for name in categories)).alias("labels")
+    )
     texts = docs.select(cell(key).alias("id"), cell(text).alias("text"))
     usable = given.where(F.coalesce(*(F.col("labels")[name] for name in categories)).isNotNull())
     chosen = hash_sample(materialize(usable.join(texts.select("id"), "id", "left_semi")), "id", max_examples)
@@ -234,7 +236,9 @@ def _margins(features: _Sparse, inputs: np.ndarray, weights: np.ndarray) -> np.n
     return from_terms + (inputs * weights[-inputs.shape[1] :]).sum(axis=1)
 
 
-def _fit(features: _Sparse, inputs: np.ndarray, labels: np.ndarray, used: np.ndarray, terms: int, ridge: float) -> np.ndarray:
+def _fit(
+    features: _Sparse, inputs: np.ndarray, labels: np.ndarray, used: np.ndarray, terms: int, ridge: float
+) -> np.ndarray:
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         slopes = np.zeros(len(inputs))
         loss, slopes[used] = logistic_loss(_margins(features, inputs, weights)[used], labels[used])

@@ -61,7 +61,11 @@ class UrlModel:
 
 
 def train_url_model(
-    examples: DataFrame, gram_sizes: Sequence[int] = (3, 4, 5), buckets: int = 1 << 14, ridge: float = 0.05, steps: int = 20
+    examples: DataFrame,
+    gram_sizes: Sequence[int] = (3, 4, 5),
+    buckets: int = 1 << 14,
+    ridge: float = 0.05,
+    steps: int = 20,
 ) -> UrlModel:
     """Fit the model to all rows of a table with a `url` and a boolean `blocked`; a null label is skipped.
 
@@ -122,14 +126,18 @@ def _features(host: Column, path: Column, gram_sizes: Sequence[int], buckets: in
     def grams(field: str, text: Column) -> Column:
         def of_size(characters: Column, size: int) -> Column:
             def at(_: Column, place: Column) -> Column:
-                bucket = F.pmod(F.xxhash64(F.lit(field), F.slice(characters, place + 1, size)), F.lit(buckets))
+                # `slice` would copy the whole array for every n-gram.
+                gram = (F.get(characters, place + step) for step in range(size))
+                bucket = F.pmod(F.xxhash64(F.lit(field), *gram), F.lit(buckets))
                 return feature(bucket, F.pow(F.size(characters) * len(gram_sizes), -0.5))
 
             return F.transform(characters, at)
 
         # Which digits a number has says nothing about the page.
         framed = F.concat(F.lit("^"), F.regexp_replace(F.lower(text), "[0-9]+", "0"), F.lit("$"))
-        return let(F.split(framed, ""), lambda characters: F.concat(*(of_size(characters, size) for size in gram_sizes)))
+        return let(
+            F.split(framed, ""), lambda characters: F.concat(*(of_size(characters, size) for size in gram_sizes))
+        )
 
     return F.concat(grams("host", host), grams("path", path), F.array(feature(F.lit(buckets), F.lit(1.0))))
 

@@ -59,7 +59,9 @@ class Words:
         if len(long):
             parts = (self.lengths[long] - 1) // 8
             word, skipped = np.repeat(long, parts), 8 * places_in_runs(parts) + 8
-            rest = self._eights[self._starts[word] + skipped] & _FIRST_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
+            rest = self._eights[self._starts[word] + skipped] & _FIRST_BYTES[
+                np.minimum(self.lengths[word] - skipped, 8)
+            ]
             hashes[long] += np.add.reduceat(scramble(rest + skipped.astype(np.uint64) * GOLDEN), bounds_of(parts)[:-1])
         return scramble(hashes)
 
