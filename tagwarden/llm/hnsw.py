@@ -60,10 +60,16 @@ class Graph:
             cosines = queries[askers] @ self.vectors[frontier].T
             rows, columns = (cosines >= least).nonzero()
             pairs.append((askers[rows], frontier[columns]))
-            beyond = np.unique(self.layers[0][frontier[(cosines >= nearby).any(axis=0)]])
+            beyond = self._adjacent(frontier[(cosines >= nearby).any(axis=0)])
             frontier = beyond[~seen[beyond]]
         return tuple(map(np.concatenate, zip(*pairs)))
 
+    def _adjacent(self, nodes: np.ndarray) -> np.ndarray:
+        """Links count in both directions, because on the rim of a crowd a node may have lost all that lead to it."""
+        marked = np.zeros(len(self.vectors) + 1, bool)
+        marked[nodes] = True
+        return np.union1d(self.layers[0][nodes], np.flatnonzero(marked[self.layers[0]].any(axis=1)))
+
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         cosines = np.einsum("qnd,qd->qn", self.vectors.take(nodes, axis=0), queries)
         cosines[nodes == NO_NODE] = -np.inf
