@@ -145,7 +145,11 @@ def _features(host: Column, path: Column, gram_sizes: Sequence[int], buckets: in
 def _margin(features: Column, weights: Sequence[float]) -> Column:
     # As one text, the weights reach the JVM in one call and are folded into a constant array there.
     table = F.split(F.lit(" ".join(f"{weight:.7g}" for weight in weights)), " ").cast("array<double>")
-    return F.aggregate(features, F.lit(0.0), lambda total, each: total + table[each["bucket"]] * each["value"])
+
+    def weighted_sum(weight: Column) -> Column:
+        return F.aggregate(features, F.lit(0.0), lambda total, each: total + weight[each["bucket"]] * each["value"])
+
+    return let(table, weighted_sum)
 
 
 def _sigmoid(margin: Column) -> Column:
