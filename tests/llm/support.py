@@ -31,4 +31,6 @@ def documents(spark: SparkSession, texts: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
-    return rows.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING_NAMES, *more) if name not in rows.columns))
+    return rows.select(
+        "*", *(F.lit("mine").alias(name) for name in (*CLASHING_NAMES, *more) if name not in rows.columns)
+    )

@@ -64,7 +64,9 @@ def test_the_standard_chain_finds_held_out_toxic_documents(spark, test_data):
 
 def test_the_job_scores_every_document(spark, small_tables):
     rows = queries.toxicity_scores(spark, str(small_tables)).collect()
-    assert len({row.doc_id for row in rows}) == len(rows) == DataFolder(spark, str(small_tables)).read("documents").count()
+    assert len(
+        {row.doc_id for row in rows}
+    ) == len(rows) == DataFolder(spark, str(small_tables)).read("documents").count()
     assert {row.toxic for row in rows} == {True, False}
 
 
