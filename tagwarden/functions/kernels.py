@@ -6,12 +6,13 @@ The module travels inside the tasks that use it, so executors need not have the
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,8 +20,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_PER_CHUNK = 100
 # The number of characters that a bound must be able to save for it to be worth computing.
 _WORTH_A_BOUND = 48
-# The number of keys, and of minimum hashes in each.
-_MINHASH_SHAPE = (40, 3)
+# One bit of each 64-bit word is left free for the carry.
+_WORD_BITS = 63
+_FULL_WORD = np.uint64(2**_WORD_BITS - 1)
+_MASKS_AT_ONCE = 1 << 20
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# IDNA 2008: letters that case folding must leave distinct, the kinds of character that a label may hold,
+# and the directions that may occur in a label written from right to left.
+_UNFOLDED = {"ß": "ß", "ẞ": "ß", "ς": "ς"}
+_LABEL_CATEGORIES = {"Ll", "Lm", "Lo", "Mc", "Mn", "Nd"}
+_RIGHT_TO_LEFT_LABEL = {"AL", "AN", "EN", "ES", "NSM", "R"}
 
 
 def common_subsequence_lengths(left: pa.Array, right: pa.Array, least_share: float = 0) -> pa.Array:
@@ -29,71 +39,125 @@ def common_subsequence_lengths(left: pa.Array, right: pa.Array, least_share: flo
     A long pair may give null instead, once it is certain to fall short of `least_share` of its mean
     length: taking n characters off the end of both texts loses at most n common ones.
     """
-
-    @lru_cache(maxsize=1)
-    def places_in(text: str) -> dict[str, int]:
-        places: dict[str, int] = {}
-        for position, character in enumerate(text):
-            places[character] = places.get(character, 0) | 1 << position
-        return places
-
-    def common(first: str, second: str) -> int:
-        places = places_in(first)
-        unmatched = everywhere = (1 << len(first)) - 1
-        for character in second:
-            hits = unmatched & places.get(character, 0)
-            unmatched = (unmatched + hits) | (unmatched - hits)
-        return len(first) - (unmatched & everywhere).bit_count()
-
-    def falls_short(first: str, second: str) -> bool:
-        rest, needed = min(len(first), len(second)) * 3 // 4, least_share * (len(first) + len(second)) / 2
-        return _WORTH_A_BOUND < rest < needed and common(first[:-rest], second[:-rest]) + rest < needed
-
-    pairs = zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False))
-    return pa.array([None if None in pair or falls_short(*pair) else common(*pair) for pair in pairs], pa.int64())
+    points, lengths = _code_points(pa.concat_arrays([left, right]))
+    letters = np.cumsum(np.bincount(points) > 0)[points]
+    starts, lengths = (np.cumsum(lengths) - lengths).reshape(2, -1), lengths.reshape(2, -1)
+    wanted = pc.and_(left.is_valid(), right.is_valid()).to_numpy(zero_copy_only=False)
+
+    rest, needed = lengths.min(axis=0) * 3 // 4, least_share * lengths.mean(axis=0)
+    bounded = wanted & (_WORTH_A_BOUND < rest) & (rest < needed)
+    wanted &= ~bounded | (_common_lengths(letters, starts, (lengths - rest) * bounded) + rest >= needed)
+    return pa.array(_common_lengths(letters, starts, lengths * wanted), mask=~wanted)
+
+
+def _common_lengths(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Work through the pairs, longest first, in groups whose tables of masks are of bounded size."""
+    words, alphabet = -(-lengths[0] // _WORD_BITS), letters.max(initial=0) + 1
+    pairs = np.flatnonzero(lengths.all(axis=0))
+    pairs = pairs[np.argsort(-(words + lengths[1])[pairs])]
+    common = np.zeros(len(words), np.int64)
+    for group in np.split(pairs, np.flatnonzero(np.diff(np.cumsum(words[pairs]) * alphabet // _MASKS_AT_ONCE)) + 1):
+        if len(group):
+            common[group] = _advance_together(letters, alphabet, starts[:, group], lengths[:, group], words[group])
+    return common
+
+
+def _advance_together(
+    letters: np.ndarray, alphabet: int, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray
+) -> np.ndarray:
+    """Every word of every first text is a lane, and all lanes read one letter of their second text per step.
+
+    A lane runs one step behind the one before it, so that its carry is ready. Letter 0 matches nothing.
+    """
+    first_lane, steps = np.cumsum(words) - words, lengths[1] + words - 1
+    pair, place = _runs(lengths[0])
+    masks = np.zeros(words.sum() * alphabet, np.uint64)
+    cells = (first_lane[pair] + place // _WORD_BITS) * alphabet + letters[starts[0][pair] + place]
+    np.add.at(masks, cells, (1 << place % _WORD_BITS).view(np.uint64))
+
+    # Each second text gets blanks on both sides for the lanes that start late or finish early.
+    begins = np.cumsum(steps + words) - steps
+    pair, place = _runs(lengths[1])
+    tape = np.zeros((steps + words).sum(), np.int64)
+    tape[begins[pair] + place] = letters[starts[1][pair] + place]
+
+    pair, place = _runs(words)
+    heads, tables, inherits = begins[pair] - place, np.arange(len(pair)) * alphabet, (place > 0).astype(np.uint64)
+    unmatched, carries = np.full(len(pair), _FULL_WORD), np.zeros(len(pair) + 1, np.uint64)
+    for step, busy in enumerate(np.searchsorted(-steps[pair], -np.arange(steps[0]))):
+        state = unmatched[:busy]
+        hits = state & masks.take(tables[:busy] + tape[step:].take(heads[:busy]))
+        total = state + hits + (carries[:busy] & inherits[:busy])
+        carries[1 : busy + 1] = total >> _WORD_BITS
+        unmatched[:busy] = total & _FULL_WORD | state ^ hits
+    return words * _WORD_BITS - np.add.reduceat(np.bitwise_count(unmatched).astype(np.int64), first_lane)
 
 
 def readings(texts: pa.Array, classes: pa.Array, kept: pa.Array) -> pa.Array:
-    """Deal the alphabet into `classes`; list what is left of each text under every choice of `kept` of them."""
-    struck_out, lists = {}, []
-    for text, shape in zip(texts.to_pylist(), zip(classes.to_pylist(), kept.to_pylist())):
-        if shape not in struck_out:
-            choices = combinations(range(shape[0]), shape[1])
-            struck_out[shape] = [bytes(code for code in range(256) if code % shape[0] not in each) for each in choices]
-        letters = _low_bytes(text)
-        lists.append([letters.translate(None, others) for others in struck_out[shape]])
-    return pa.array(lists, pa.list_(pa.binary()))
-
-
-def minhash_keys(texts: pa.Array) -> pa.Array:
-    """Keys of which two texts very probably share one if most of their four-character substrings agree."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(*_MINHASH_SHAPE, 1), dtype=np.uint64) | 1
-
-    def keys(text: str) -> list[bytes]:
-        grams = np.ndarray(len(text), "<u4", _low_bytes(text) + bytes(3), strides=1)
-        return [minima.tobytes() for minima in (multipliers * grams).min(axis=2)]
+    """Deal the alphabet into `classes`; hash what is left of each text under every choice of `kept` of them."""
+    shapes, shape_of = np.unique(np.column_stack([classes, kept]), axis=0, return_inverse=True)
+    lists = []
+    for number, (class_count, kept_count) in enumerate(shapes):
+        points, lengths = _code_points(texts.filter(shape_of == number))
+        bounds, class_of, columns = np.append(0, np.cumsum(lengths)), points % class_count, []
+        for choice in combinations(range(class_count), kept_count):
+            left = np.flatnonzero(np.isin(np.arange(class_count), choice)[class_of])
+            ends = np.searchsorted(left, bounds)
+            placed = (_runs(np.diff(ends))[1] + 1 << 21 | points[left]).view(np.uint64) * _ODD_MULTIPLIER
+            columns.append(np.diff(np.append(np.uint64(0), np.cumsum((placed ^ placed >> 29) * placed))[ends]))
+        hashes = pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel().view(np.int64), len(columns))
+        lists.append(hashes.cast(pa.list_(pa.int64())))
+    return pa.concat_arrays(lists).take(np.argsort(np.argsort(shape_of, kind="stable")))
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts end to end, and their number per text. Null counts as empty."""
+    texts = texts.fill_null("").cast(pa.string())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+    return np.frombuffer(joined.encode("utf-32-le"), "<i4"), pc.utf8_length(texts).to_numpy().astype(np.int64)
+
+
+def _runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of consecutive runs of these sizes: the number of its run, and its place in it."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
 
-    return pa.array([keys(text) if text else None for text in texts.to_pylist()], pa.list_(pa.binary()))
 
+def ascii_domains(domains: pa.Array) -> pa.Array:
+    """Each domain name in its ASCII form by IDNA 2008, after folding case and width; null if it has none."""
 
-def _low_bytes(text: str) -> bytes:
-    """One byte per character, in any script."""
-    return text.encode("utf-32-le")[::4]
+    def encode(domain: str) -> str | None:
+        folded = "".join(_UNFOLDED.get(each) or each.casefold() for each in unicodedata.normalize("NFKC", domain))
+        labels = [_ascii_label(each) for each in unicodedata.normalize("NFC", folded).replace("。", ".").split(".")]
+        return None if None in labels else ".".join(labels)
 
+    distinct = domains.dictionary_encode()
+    return pa.array(map(encode, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
 
-def ascii_domains(domains: pa.Array) -> pa.Array:
-    """Each domain name in its ASCII (IDNA) form; null if it has none, or if that form does not decode."""
 
-    def encode(domain: str) -> str | None:
+def _ascii_label(label: str) -> str | None:
+    if label.startswith("xn--"):
         try:
-            encoded = domain.encode("idna")
-            encoded.decode("idna")
+            decoded = label[4:].encode("ascii").decode("punycode")
         except UnicodeError:
             return None
-        return encoded.decode("ascii")
-
-    distinct = domains.dictionary_encode()
-    return pa.array(map(encode, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+        return label if not decoded.isascii() and _ascii_label(decoded) == label else None
+    if label.isascii():
+        return label
+    categories = [unicodedata.category(each) for each in label.replace("-", "")]
+    allowed = _LABEL_CATEGORIES.issuperset(categories) and not categories[0].startswith("M")
+    if not (allowed and unicodedata.is_normalized("NFKC", label) and _reads_one_way(label)):
+        return None
+    return "xn--" + label.encode("punycode").decode("ascii")
+
+
+def _reads_one_way(label: str) -> bool:
+    """The rule for right-to-left scripts (RFC 5893)."""
+    directions = [unicodedata.bidirectional(each) for each in label]
+    if {"AL", "AN", "R"}.isdisjoint(directions):
+        return True
+    mixes_digits = {"AN", "EN"}.issubset(directions)
+    return directions[0] in ("AL", "R") and _RIGHT_TO_LEFT_LABEL.issuperset(directions) and not mixes_digits
 
 
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,12 @@ def edit_budget(total_length: Column, threshold: Column | int) -> Column:
     return whole_quotient(total_length.cast("long") * (201 - 2 * threshold), 200)
 
 
+def partner_lengths(length: Column, threshold: Column | int) -> tuple[Column, Column]:
+    """The least and the greatest length of a text that can reach a positive threshold with one of this length."""
+    length, low, high = length.cast("long"), 2 * threshold - 1, 401 - 2 * threshold
+    return whole_quotient(length * low + high - 1, high), whole_quotient(length * high, low)
+
+
 def parity_bits(text: Column) -> Column:
     """A 64-bit fingerprint of the text in which every edit flips exactly one bit."""
     one = F.lit(1).cast("long")

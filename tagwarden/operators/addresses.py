@@ -1,4 +1,4 @@
-"""Mail-grade validation of e-mail addresses, including internationalised ones (RFC 6531, IDNA)."""
+"""Mail-grade validation of e-mail addresses, including internationalised ones (RFC 6531, IDNA 2008)."""
 
 from __future__ import annotations
 
@@ -36,8 +36,8 @@ def check_international_addresses(rows: DataFrame, key: str, name: str, refuse_s
     parts = (
         rows.select(cell_text(key).alias("record_id"), cell(name).alias("checked_value"))
         .withColumn("mailbox", F.substring_index(address, "@", 1))
-        .withColumn("domain", F.lower(F.substring_index(address, "@", -1)))
-        .withColumn("ascii_domain", F.when(international, converted).otherwise(domain))
+        .withColumn("domain", F.substring_index(address, "@", -1))
+        .withColumn("ascii_domain", F.when(international, converted).otherwise(F.lower(domain)))
     )
 
     special_use = F.substring_index(ascii_domain, ".", -1).isin(*SPECIAL_USE_DOMAINS)

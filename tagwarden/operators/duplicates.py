@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tagwarden.functions.text import cell, cell_text, is_filled
 from tagwarden.operators.components import connected_components
-from tagwarden.operators.joins import TILE_SIDE, Lookup
+from tagwarden.operators.joins import TILE_SIDE, Lookup, salted_join
 from tagwarden.operators.ordering import Columns, keep_first
 from tagwarden.operators.similar_pairs import similar_pairs
-from tagwarden.sources.scratch import materialize
+from tagwarden.sources.scratch import materialize, self_contained
 
 
 def deduplicate(rows: DataFrame, duplicate_key: Sequence[str], order_by: Columns, key: str | None = None) -> DataFrame:
@@ -70,13 +70,7 @@ def fuzzy_duplicate_pairs(
     Rows with a null in either take no part. Only distinct texts are compared, and only in blocks
     of several rows; the rows that carry the texts are paired up afterwards.
     """
-    block = F.struct(*map(cell, block_by)).alias("block")
-    complete = rows.dropna(subset=list(block_by)).where(text.isNotNull())
-    members = complete.select(cell(key).alias("member"), block, F.lower(text).alias("text"))
-    members = members.withColumn("block_hash", F.xxhash64("block"))
-    shared_blocks = Lookup.of(members.groupBy("block_hash").count().where(F.col("count") > 1).drop("count"))
-    members = materialize(shared_blocks.attach(members, ["block_hash"], "left_semi").drop("block_hash"))
-
+    members = _block_members(rows, key, text, block_by)
     repeated = Lookup.of(members.groupBy("block", "text").count().where(F.col("count") > 1))
     equal = repeated.entries.selectExpr("block", "text AS text_a", "text AS text_b", "100 AS score")
     pairs = similar_pairs(members, threshold, ["block"]).unionByName(equal)
@@ -88,6 +82,34 @@ def fuzzy_duplicate_pairs(
     return once.select(F.least(a, b).alias("left_key"), F.greatest(a, b).alias("right_key"), "score")
 
 
+@self_contained
+def fuzzy_duplicate_groups(
+    rows: DataFrame, key: str, text: Column, block_by: Sequence[str], threshold: int
+) -> DataFrame:
+    """Unite the rows that chains of `fuzzy_duplicate_pairs` connect, without listing those pairs.
+
+    Returns the key, `cluster_id` (the smallest key of the group) and `cluster_size`. Rows with equal block
+    and text are tied to the first of them, so a person entered n times costs n links and not n squared.
+    """
+    members = _block_members(rows, key, text, block_by)
+    firsts = materialize(members.groupBy("block", "text").agg(F.min("member").alias("first")))
+    similar = similar_pairs(firsts, threshold, ["block"])
+    for end in "ab":
+        similar = similar.join(firsts.toDF("block", f"text_{end}", end), ["block", f"text_{end}"])
+    equal = salted_join(members, firsts, ["block", "text"], "inner").selectExpr("member AS a", "first AS b")
+    return _clusters(rows, key, equal.where(F.col("a") != F.col("b")).unionByName(similar.select("a", "b")))
+
+
+def _block_members(rows: DataFrame, key: str, text: Column, block_by: Sequence[str]) -> DataFrame:
+    """The `member`, `block` and lower-cased `text` of the complete rows that share their block with another."""
+    block = F.struct(*map(cell, block_by)).alias("block")
+    complete = rows.dropna(subset=list(block_by)).where(text.isNotNull())
+    members = complete.select(cell(key).alias("member"), block, F.lower(text).alias("text"))
+    members = members.withColumn("block_hash", F.xxhash64("block"))
+    shared_blocks = Lookup.of(members.groupBy("block_hash").count().where(F.col("count") > 1).drop("count"))
+    return materialize(shared_blocks.attach(members, ["block_hash"], "left_semi").drop("block_hash"))
+
+
 def _with_carriers(pairs: DataFrame, members: DataFrame, repeated: Lookup, end: str) -> DataFrame:
     """Repeat each pair for every member that carries the text at one end. A common text is joined in slices."""
     slices = F.ceil(F.coalesce("count", F.lit(1)) / TILE_SIDE)
@@ -100,6 +122,7 @@ def _with_carriers(pairs: DataFrame, members: DataFrame, repeated: Lookup, end:
     return in_every_slice.join(carriers.hint("merge"), ["block", "text", "slice"]).drop("text", "slice")
 
 
+@self_contained
 def link_clusters(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFrame:
     """Group rows that share the value of any link expression, through chains of any length.
 
@@ -110,7 +133,10 @@ def link_clusters(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFra
     anchors = values.groupBy("kind", "value").agg(F.min("a").alias("b"), F.count("*").alias("rows"))
     shared = Lookup.of(anchors.where(F.col("rows") > 1).drop("rows"))
     edges = shared.attach(values, ["kind", "value"], "inner").where(F.col("a") != F.col("b"))
+    return _clusters(rows, key, edges)
+
 
+def _clusters(rows: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     components = connected_components(edges)
     clusters = components.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
@@ -123,6 +149,7 @@ def link_clusters(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFra
     )
 
 
+@self_contained
 def spelling_clusters(rows: DataFrame, name: str, threshold: int) -> DataFrame:
     """Group a column's spellings by chains of similar ones, and name each group's commonest as its standard."""
     spelling = F.lower(F.trim(cell(name))).alias("spelling")

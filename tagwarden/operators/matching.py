@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwarden.functions.numbers import numeral_sort_key
-from tagwarden.functions.similarity import edit_budget, exact_case_similarity, fewest_edits, parity_bits
+from tagwarden.functions.similarity import (
+    edit_budget,
+    exact_case_similarity,
+    fewest_edits,
+    parity_bits,
+    partner_lengths,
+)
 from tagwarden.operators.bindings import CleaningBinding
 from tagwarden.operators.rows import fan_out
 from tagwarden.operators.violations import is_unlisted
@@ -23,6 +29,7 @@ from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
 
 _VALUE = ("column_name", "raw_value", "row_count")
+_LONGEST_TEXT = 2**31
 
 
 def observed_values(rows: DataFrame, lists: Sequence[CleaningBinding], unlisted_only: bool = False) -> DataFrame:
@@ -116,14 +123,21 @@ def _score_items(values: DataFrame, lists: Sequence[CleaningBinding], threshold:
 
     budget = edit_budget(F.col("length_a") + F.col("length_b"), F.col("threshold"))
     within_reach = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget
-    candidates = described(values, "raw_value", "a").join(
-        described(items, "item", "b"), (F.col("column_name") == F.col("listed_for")) & within_reach, "left"
-    )
+    # An item is offered only to values of about its length. At a threshold of 0, any length will do.
+    shortest, longest = partner_lengths(F.col("length_b"), F.nullif("threshold", F.lit(0)))
+    bands = F.sequence(_length_band(F.zeroifnull(shortest)), _length_band(F.coalesce(longest, F.lit(_LONGEST_TEXT))))
+    offers = described(items, "item", "b").withColumn("band", F.explode(bands))
+    same_key = (F.col("column_name") == F.col("listed_for")) & (_length_band(F.col("length_a")) == F.col("band"))
+    candidates = described(values, "raw_value", "a").join(offers, same_key & within_reach, "left")
     # Spark sizes tasks by the bytes shuffled, so shuffling the candidates makes their size follow the work.
     spread = candidates.repartition("raw_value")
     return spread.withColumn("score", exact_case_similarity(F.col("text_a"), F.col("text_b")))
 
 
+def _length_band(length: Column) -> Column:
+    return F.floor(4 * F.log2(length + 1))
+
+
 def _owned_ranges(binding: CleaningBinding) -> Iterator[tuple]:
     """Per distinct number of a list: its first position, its spelling, the largest item, and its range."""
     items = binding.allowed

@@ -7,7 +7,7 @@ and what carries over from earlier slices comes from a summary with one row per
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Columns = (), partition_by
             F.count("*").alias("_rows"), F.min("_place").alias("_first")
         )
         offset = F.zeroifnull(F.sum("_rows").over(_earlier(partition_by, "_slice"))) - F.col("_first") + 1
-        return _with_carry(sliced, sizes, partition_by, offset, name, F.col("_place") + F.col("_carry"))
+        return _with_carry(sliced, sizes, partition_by, offset, {name: F.col("_place") + F.col("_carry")})
 
     return _by_group_size(rows, partition_by, in_one_task, in_slices)
 
@@ -73,25 +73,32 @@ def previous_value(
     order_by: Columns,
     partition_by: Sequence[str] = (),
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add a column with the nearest non-null `value` among the group's earlier rows.
 
     `condense` is an aggregation within groups to apply first. Ordinary groups share one shuffle
-    between it and the window; hot groups are condensed before they move.
+    between it and the window; hot groups are condensed before they move. `sums` names further
+    columns, each with the total of an amount over the same earlier rows.
     """
+    sums = sums or {}
 
     def in_one_task(groups: DataFrame) -> DataFrame:
+        earlier = _earlier(partition_by, *order_by)
+        totals = {each: F.zeroifnull(F.sum(amount).over(earlier)) for each, amount in sums.items()}
         gathered = condense(groups.repartition(*partition_by))
-        return gathered.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(partition_by, *order_by)))
+        return gathered.withColumns({name: F.last(value, ignorenulls=True).over(earlier), **totals})
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        sliced = _sorted_slices(condense(groups).withColumn(name, value), [*partition_by, *order_by])
+        sliced = _sorted_slices(condense(groups).withColumns({name: value, **sums}), [*partition_by, *order_by])
         last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name)
-        nearest = F.last(name, ignorenulls=True)
-        carry = nearest.over(_earlier(partition_by, "_slice"))
-        previous = F.coalesce(nearest.over(_earlier([*partition_by, "_slice"], "_place")), "_carry")
-        summary = sliced.groupBy(*partition_by, "_slice").agg(last)
-        return _with_carry(sliced, summary, partition_by, carry, name, previous)
+        summary = sliced.groupBy(*partition_by, "_slice").agg(last, *(F.sum(each).alias(each) for each in sums))
+        so_far = {name: F.last(name, ignorenulls=True), **{each: F.sum(each) for each in sums}}
+        carry = F.struct(*(so_far[each].over(_earlier(partition_by, "_slice")).alias(each) for each in so_far))
+        own = {each: so_far[each].over(_earlier([*partition_by, "_slice"], "_place")) for each in so_far}
+        totals = {each: F.zeroifnull(own[each]) + F.zeroifnull(F.col("_carry")[each]) for each in sums}
+        previous = F.coalesce(own[name], F.col("_carry")[name])
+        return _with_carry(sliced, summary, partition_by, carry, {name: previous, **totals})
 
     return _by_group_size(rows, partition_by, in_one_task, in_slices)
 
@@ -127,13 +134,13 @@ def _earlier(partition_by: Sequence[str], *order_by: Column | str) -> WindowSpec
 
 
 def _with_carry(
-    sliced: DataFrame, summary: DataFrame, partition_by: Sequence[str], carry: Column, name: str, result: Column
+    sliced: DataFrame, summary: DataFrame, partition_by: Sequence[str], carry: Column, results: Mapping[str, Column]
 ) -> DataFrame:
-    """Give each row the `_carry` of its slice and compute the result from it.
+    """Give each row the `_carry` of its slice and compute the results from it.
 
     The summary has at most one row per task plus one per hot group, however many rows there are.
     """
     piece = F.struct(*partition_by, "_slice")
     carries = F.broadcast(summary.select(piece.alias("_piece"), carry.alias("_carry")))
     joined = sliced.join(carries, piece == F.col("_piece"))
-    return joined.withColumn(name, result).drop("_place", "_slice", "_piece", "_carry")
+    return joined.withColumns(dict(results)).drop("_place", "_slice", "_piece", "_carry")

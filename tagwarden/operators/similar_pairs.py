@@ -1,9 +1,11 @@
-"""Finding all pairs of similar texts without comparing every text with every other.
-
-Deal the alphabet into k + s classes. Two texts that are k edits apart differ in at most k classes,
-so for some choice of s classes they read exactly the same once all other characters are struck
-out. Each such reading is a join key. A reading draws on the entire text, so a long shared part,
-such as a mail domain, does not crowd the texts into one bucket; and no pair is ever missed.
+"""Finding all pairs of similar texts without comparing every text with every other. No pair is ever missed.
+
+Cut a text into more parts than it can have edits, and some parts must come through unharmed. Those are
+the join keys. While the edits are few, the parts are classes of the alphabet: with k + s classes, two texts
+that are k edits apart read exactly the same in some s of them. A reading draws on the entire text, so a
+long shared stretch, such as a mail domain, does not crowd the texts into one bucket. More edits than that
+outgrow the alphabet, and the parts are then consecutive segments, of which all but k occur in the partner
+at about the same place.
 """
 
 from __future__ import annotations
@@ -11,78 +13,125 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType
 
 from tagwarden.functions import kernels
 from tagwarden.functions.numbers import whole_quotient
-from tagwarden.functions.similarity import edit_budget, exact_case_similarity, fewest_edits, parity_bits
-from tagwarden.operators.joins import bucket_pairs
+from tagwarden.functions.similarity import (
+    edit_budget,
+    exact_case_similarity,
+    fewest_edits,
+    parity_bits,
+    partner_lengths,
+)
+from tagwarden.operators.joins import bucket_pairs, salted_join
+from tagwarden.sources.schemas import INTEGER
 from tagwarden.sources.scratch import materialize
 
 # A pair is looked for at the first level whose edits cover its budget: (edits k, classes kept s).
 _LEVELS = ((1, 3), (2, 3), (3, 3), (4, 3), (5, 2), (7, 2), (10, 2))
-# Larger budgets outgrow the alphabet. Their levels are bands in which the budget grows by this factor.
-_BAND_GROWTH = 1.15
-
-_KEYS = ArrayType(BinaryType())
+_MOST_LEVEL_EDITS = _LEVELS[-1][0]
 
 
-def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()) -> DataFrame:
     """Pairs of different `text` values that agree in `block_by` and score at least the threshold.
 
-    Returns the block columns, `text_a` < `text_b`, and `score`. Texts are compared as they stand,
-    so lower-case them first. Texts long enough to allow more than ten edits are compared, in
-    tiles, with those of their block that have about the same length. With `exact=False` they meet
-    only if MinHash keys agree, which at a threshold of 95 misses a few in a hundred of the least
-    similar pairs.
+    Returns the block columns, `text_a` < `text_b`, and `score`. Texts are compared whole and as they
+    stand, so lower-case them first.
     """
+    score = exact_case_similarity(F.col("text_a"), F.col("text_b"), threshold)
+    return candidate_pairs(texts, threshold, block_by).withColumn("score", score).where(F.col("score") >= threshold)
+
+
+def candidate_pairs(texts: DataFrame, threshold: int, block_by: Sequence[str] = ()) -> DataFrame:
+    """The pairs that `similar_pairs` has to score, each once."""
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be from 1 to 100")
-    keyed = materialize(_with_buckets(texts.select(*block_by, "text").distinct(), threshold, block_by, exact))
-    members = keyed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    text, measured = F.col("text"), Observation()
+    facts = {"length": F.length(text).cast("long"), "parity": parity_bits(text), "id": F.monotonically_increasing_id()}
+    distinct = texts.where(text.isNotNull()).select(*block_by, text).distinct().withColumns(facts)
+    allows_many_edits = edit_budget(F.col("length") + partner_lengths(F.col("length"), threshold)[1], threshold)
+    is_long = allows_many_edits > _MOST_LEVEL_EDITS
+    described = materialize(distinct.observe(measured, F.count_if(is_long).alias("long")))
+
+    pairs = _sharing_a_reading(described, threshold, block_by)
+    if measured.get["long"]:
+        pairs = pairs.unionByName(_sharing_segments(described.where(is_long), threshold, block_by))
+    return pairs.distinct()
+
+
+def _sharing_a_reading(texts: DataFrame, threshold: int, block_by: Sequence[str]) -> DataFrame:
+    """The candidates among pairs whose budget one of the levels covers."""
+    length, level = F.col("length"), F.col("level")
+    lowest, highest = (_level(edit_budget(length + other, threshold)) for other in partner_lengths(length, threshold))
+    classes, kept = (F.lit(list(counts))[level] for counts in zip(*((k + s, s) for k, s in _LEVELS)))
+    levelled = texts.withColumn("level", F.explode(F.sequence(lowest, F.coalesce(highest, F.lit(len(_LEVELS) - 1)))))
+    keyed = materialize(
+        levelled.withColumn("keys", F.arrow_udf(kernels.readings, ArrayType(INTEGER))("text", classes, kept))
+    )
+    members = keyed.select("*", F.posexplode("keys").alias("choice", "key")).select(
+        F.xxhash64(*block_by, "level", "choice", "key").alias("bucket"),
+        F.col("id").alias("member"),
+        *("text", "level", "length", "parity", *block_by),
+    )
+    budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)
+    return _in_order(
+        bucket_pairs(members, _plausible(budget, block_by) & (F.col("level_a") == _level(budget))), block_by
+    )
+
 
+def _sharing_segments(texts: DataFrame, threshold: int, block_by: Sequence[str]) -> DataFrame:
+    """The candidates among all other pairs: the longer text `a` is cut up, and `b` offers all its substrings."""
+    # The longest segments of which any such text has more than it can have edits.
+    size = max(1, 100 * (_MOST_LEVEL_EDITS + 1) // ((201 - 2 * threshold) * (_MOST_LEVEL_EDITS + 2)))
+    # Partners lie in the same band of lengths or in neighbouring ones.
+    band = F.floor(F.log("length") / math.log((402 - 2 * threshold) / (2 * threshold - 1)))
+    letters = F.col("letters")
+    substrings = F.transform(letters, lambda _, place: F.xxhash64(*(F.get(letters, place + at) for at in range(size))))
+    spelt = texts.select(
+        "id", "length", F.xxhash64(*block_by, F.lit(0)).alias("scope"), F.split("text", "").alias("letters")
+    )
+    parts = spelt.select("id", "length", "scope", F.posexplode(substrings).alias("place", "part"))
+
+    def side(end: str, wanted: Column, bands: Column) -> DataFrame:
+        places = F.count("*").alias("count"), F.min("place").alias("first"), F.max("place").alias("last")
+        once_each = parts.where(wanted).groupBy("id", "length", "scope", "part").agg(*places)
+        described = (F.col(name).alias(f"{name}_{end}") for name in ("id", "length", "count", "first", "last"))
+        return once_each.withColumn("band", bands).select(F.xxhash64("scope", "band", "part").alias("key"), *described)
+
+    whole = F.col("place") + size <= F.col("length")
+    segments = side("a", whole & (F.col("place") % size == 0), F.explode(F.array(band, band - 1)))
     budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)
+    gap = F.col("length_a") - F.col("length_b")
+    near = (F.col("first_a") - budget <= F.col("last_b")) & (F.col("first_b") - budget <= F.col("last_a"))
+    in_scope = (budget > _MOST_LEVEL_EDITS) & (gap.between(1, budget) | (gap == 0) & (F.col("id_a") < F.col("id_b")))
+    shared = salted_join(materialize(side("b", whole, band)), segments, ["key"], "inner").where(in_scope & near)
+
+    needed = (whole_quotient(F.col("length_a"), size) - budget).alias("needed")
+    counted = shared.groupBy("id_a", "id_b", needed).agg(F.sum(F.least("count_a", "count_b")).alias("intact"))
+    pairs = counted.where(F.col("intact") >= F.col("needed"))
+    for end in "ab":
+        pairs = pairs.join(texts.toDF(*(f"{name}_{end}" for name in texts.columns)), f"id_{end}")
+    return _in_order(pairs.where(_plausible(budget, block_by)), block_by)
+
+
+def _plausible(budget: Column, block_by: Sequence[str]) -> Column:
     plausible = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget
-    plausible &= F.col("level_a") == _level(budget)
     for name in block_by:
         plausible &= F.col(f"{name}_a").eqNullSafe(F.col(f"{name}_b"))
-    candidates = bucket_pairs(members, plausible).select(
-        *(F.col(f"{name}_a").alias(name) for name in block_by),
-        F.least("member_a", "member_b").alias("text_a"),
-        F.greatest("member_a", "member_b").alias("text_b"),
-    )
-    score = exact_case_similarity(F.col("text_a"), F.col("text_b"), threshold)
-    return candidates.distinct().withColumn("score", score).where(F.col("score") >= threshold)
-
-
-def _with_buckets(texts: DataFrame, threshold: int, block_by: Sequence[str], exact: bool) -> DataFrame:
-    """One row per text and level at which it can have a partner, with its join keys hashed into `buckets`."""
-    length, level = F.length("text").cast("long"), F.col("level")
-    low, high = 2 * threshold - 1, 401 - 2 * threshold
-    partner_lengths = whole_quotient(length * low + high - 1, high), whole_quotient(length * high, low)
-    levels = F.sequence(*(_level(edit_budget(length + partner, threshold)) for partner in partner_lengths))
-
-    # Beyond the listed levels no class is kept, which leaves every text the same, empty reading.
-    classes = F.coalesce(F.get(F.lit([edits + kept for edits, kept in _LEVELS]), level), F.lit(1))
-    kept = F.coalesce(F.get(F.lit([kept for _, kept in _LEVELS]), level), F.lit(0))
-    keys = F.arrow_udf(kernels.readings, _KEYS)("text", classes, kept)
-    if not exact:
-        keys = F.coalesce(F.arrow_udf(kernels.minhash_keys, _KEYS)(F.when(kept == 0, F.col("text"))), keys)
-
-    buckets = F.transform("keys", lambda key, index: F.xxhash64("place", index, key))
-    return (
-        texts.withColumns({"length": length, "parity": parity_bits(F.col("text"))})
-        .withColumn("level", F.explode(levels))
-        .withColumns({"keys": keys, "place": F.xxhash64(*block_by, "level")})
-        .select(buckets.alias("buckets"), F.col("text").alias("member"), "level", "length", "parity", *block_by)
+    return plausible
+
+
+def _in_order(pairs: DataFrame, block_by: Sequence[str]) -> DataFrame:
+    blocks = (F.col(f"{name}_a").alias(name) for name in block_by)
+    return pairs.select(
+        *blocks, F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b")
     )
 
 
 def _level(budget: Column) -> Column:
-    """The index of the first level that covers an edit budget."""
-    most = _LEVELS[-1][0]
-    listed = [sum(edits < needed for edits, _ in _LEVELS) for needed in range(most + 1)]
-    band = len(_LEVELS) + F.floor(F.log(budget / most) / math.log(_BAND_GROWTH))
-    return F.coalesce(F.get(F.lit(listed), budget.cast("int")), band.cast("int"))
+    """The index of the first level that covers an edit budget; null if none does."""
+    listed = [sum(edits < needed for edits, _ in _LEVELS) for needed in range(_MOST_LEVEL_EDITS + 1)]
+    return F.get(F.lit(listed), F.least(budget, F.lit(len(listed))).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwarden.functions.checks import email_format, mobile_number
@@ -11,6 +11,8 @@ from tagwarden.operators import duplicates
 from tagwarden.operators.similar_pairs import similar_pairs
 from tagwarden.queries.crm import BIRTH_DATE, BUSINESS_KEY, CRM_CUSTOMER, last_reviewed_first, open_crm, read_table
 
+_BIRTH = (*BIRTH_DATE, "c_birth_country")
+
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most recently reviewed row of each business key, and store the table."""
@@ -32,20 +34,23 @@ def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of customers born on the same day in the same country whose names are nearly the same."""
-    first, last = F.col("c_first_name"), F.col("c_last_name")
-    name = F.when(is_filled(first) & is_filled(last), F.concat_ws(" ", F.trim(first), F.trim(last)))
     customers = read_table(spark, data_dir, "crm_customer")
-    pairs = duplicates.fuzzy_duplicate_pairs(
-        customers, "c_customer_sk", name, [*BIRTH_DATE, "c_birth_country"], threshold=90
-    )
+    pairs = duplicates.fuzzy_duplicate_pairs(customers, "c_customer_sk", _full_name(), _BIRTH, threshold=90)
     return pairs.toDF("left_sk", "right_sk", "score")
 
 
+def fuzzy_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every customer the id and size of the group that holds all entries of that person under similar names."""
+    customers = read_table(spark, data_dir, "crm_customer")
+    groups = duplicates.fuzzy_duplicate_groups(customers, "c_customer_sk", _full_name(), _BIRTH, threshold=90)
+    return groups.toDF("c_customer_sk", "group_id", "group_size")
+
+
 def approx_similar_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly identical e-mail addresses across all customers. Only very long ones can be missed."""
+    """Find nearly identical e-mail addresses across all customers. The search is exact at every length."""
     customers = read_table(spark, data_dir, "app_customers")
     addresses = customers.where(email_format(F.col("email"))).select(F.lower("email").alias("text"))
-    return similar_pairs(addresses, threshold=95, exact=False).toDF("email_a", "email_b", "score")
+    return similar_pairs(addresses, threshold=95).toDF("email_a", "email_b", "score")
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +63,8 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings of the birth country without any list, and propose each group's standard form."""
     return duplicates.spelling_clusters(read_table(spark, data_dir, "crm_customer"), "c_birth_country", threshold=90)
+
+
+def _full_name() -> Column:
+    first, last = F.col("c_first_name"), F.col("c_last_name")
+    return F.when(is_filled(first) & is_filled(last), F.concat_ws(" ", F.trim(first), F.trim(last)))

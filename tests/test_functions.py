@@ -87,6 +87,18 @@ def test_international_email_syntax(spark):
     assert [row.checked_value for row in deliverable.collect()] == ["用户@例子.测试"]
 
 
+def test_domains_keep_the_letters_that_tell_them_apart():
+    forms = {
+        "faß.de": "xn--fa-hia.de",
+        "FASS.de": "fass.de",
+        "βόλος.com": "xn--nxasmm1c.com",
+        "ΒΌΛΟΣ.com": "xn--nxasmq6b.com",
+        "xn--fa-hia.de": "xn--fa-hia.de",
+        "xn--fass-.de": None,
+    }
+    assert dict(zip(forms, kernels.ascii_domains(pa.array(forms)).to_pylist())) == forms
+
+
 def test_mobile_number(spark):
     invalid = ["", "06-123-456", "061234567", "06123456789", "0612345678\n", "06１２３４５６７８", "+31612345678"]
     assert_maps(spark, checks.mobile_number, {None: None, "0612345678": True, **dict.fromkeys(invalid, False)})
@@ -184,6 +196,19 @@ def test_bit_parallel_subsequences_equal_the_textbook_ones(pairs):
         assert round(Fraction(200 * common, len(first + second))) == plain_similarity(first, second)
 
 
+def test_long_and_short_pairs_share_a_batch_in_any_alphabet(monkeypatch):
+    monkeypatch.setattr(kernels, "_MASKS_AT_ONCE", 5_000)
+    chance = random.Random(0)
+    alphabets = ["a", "ab", "".join(map(chr, range(0x4E00, 0x4F00)))]
+    lengths = [0, 1, 62, 63, 64, 126, 127, 500]
+    pairs = [
+        ["".join(chance.choices(each, k=k)) for k in (a, b)] for each in alphabets for a in lengths for b in lengths[1:]
+    ]
+    common = kernels.common_subsequence_lengths(*map(pa.array, zip(*pairs))).to_pylist()
+    scores = [round(Fraction(200 * each, len(a + b))) for (a, b), each in zip(pairs, common)]
+    assert scores == [plain_similarity(*pair) for pair in pairs]
+
+
 def test_only_pairs_that_cannot_reach_the_share_are_cut_short():
     pairs = [
         ("x" * odd + "a" * (200 - odd), "y" * other + "a" * (200 - odd)) for odd in range(40) for other in range(40)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagwarden.operators.components import connected_components
-from tagwarden.operators.duplicates import fuzzy_duplicate_pairs
+from tagwarden.operators.duplicates import fuzzy_duplicate_groups, fuzzy_duplicate_pairs
 from tagwarden.operators.joins import Lookup, bucket_pairs, hot_key_test, salted_join
 from tagwarden.operators.ordering import first_rows, number_rows, previous_value
-from tagwarden.operators.similar_pairs import similar_pairs
+from tagwarden.operators.similar_pairs import candidate_pairs, similar_pairs
 from tagwarden.session import BROADCAST_LIMIT_KEY, settings
 from tests.support import (
     assert_same_rows,
@@ -107,9 +108,11 @@ def test_sliced_operators_equal_plain_windows(skewed, partition_by):
 
     # The second value is so rare that it must be carried across whole slices.
     for value in (F.col("id"), F.when(F.col("id") % 999 == 0, F.col("id"))):
-        nearest = F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        nearest, total = F.last(value, ignorenulls=True).over(earlier), F.zeroifnull(F.sum(value).over(earlier))
         assert_same_rows(
-            previous_value(skewed, "before", value, order, partition_by), skewed.withColumn("before", nearest)
+            previous_value(skewed, "before", value, order, partition_by, sums={"total": value}),
+            skewed.withColumns({"before": nearest, "total": total}),
         )
 
 
@@ -151,19 +154,29 @@ def test_no_similar_pair_is_missed_at_any_length_or_in_any_script(spark, thresho
     assert_same_rows(found, plain_similar_pairs(texts, threshold))
 
 
-def test_minhash_finds_nearly_all_long_pairs_and_invents_none(spark):
-    texts = misspellings(random.Random(0), "abcdefghijklmnopqrstuvwxyz", list(range(110, 170, 4)), 6, 0.09)
-    found = {
-        tuple(row)
-        for row in similar_pairs(frame(spark, [(text,) for text in texts], "text string"), 95, exact=False).collect()
-    }
+def test_long_pairs_are_all_found_even_in_repetitive_text(spark):
+    chance = random.Random(0)
+    texts = misspellings(chance, ascii_lowercase, list(range(110, 170, 4)), 6, 0.09)
+    for _ in range(60):
+        x, y, z = chance.sample(ascii_lowercase, 3)
+        for _ in range(2):
+            address = list(f"{x * 64}@{y * 60}.{z * 40}.com")
+            for place in chance.sample(range(len(address)), 4):
+                address[place] = chance.choice(ascii_lowercase)
+            texts.add("".join(address))
     expected = plain_similar_pairs(texts, 95)
-    assert found <= expected
-    assert len(found) >= 0.97 * len(expected) > 50
+    assert len(expected) > 110
+    assert_same_rows(similar_pairs(frame(spark, [(text,) for text in texts], "text string"), 95), expected)
+
+
+def test_unrelated_long_texts_are_hardly_ever_candidates(spark):
+    chance = random.Random(0)
+    texts = frame(spark, [("".join(chance.choices(ascii_lowercase, k=70)),) for _ in range(20_000)], "text string")
+    assert candidate_pairs(texts, 90).count() < 20
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_fuzzy_pairs_cover_equal_and_similar_names_within_a_block(spark, monkeypatch):
+def test_fuzzy_pairs_and_groups_cover_equal_and_similar_names_within_a_block(spark, monkeypatch):
     monkeypatch.setattr("tagwarden.operators.duplicates.TILE_SIDE", 2)
     chance = random.Random(0)
     names = sorted(misspellings(chance, "abcdefgH ", [9, 14, 22], 6, 0.1))
@@ -176,3 +189,8 @@ def test_fuzzy_pairs_cover_equal_and_similar_names_within_a_block(spark, monkeyp
     ]
     rows = frame(spark, people, "id long, born long, name string")
     assert_same_rows(fuzzy_duplicate_pairs(rows, "id", F.col("name"), ["born"], 90), expected)
+    groups = plain_components(range(len(people)), expected)
+    assert_same_rows(
+        fuzzy_duplicate_groups(rows, "id", F.col("name"), ["born"], 90),
+        [(key, min(group), len(group)) for group in groups for key in group],
+    )
