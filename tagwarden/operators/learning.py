@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from tagwarden.functions.similarity import similarity
 from tagwarden.operators.history import RECORD_CHECK
 from tagwarden.operators.joins import Lookup
-from tagwarden.operators.ordering import first_rows, keep_first
+from tagwarden.operators.ordering import keep_first, previous_value
 from tagwarden.operators.run_reports import CHECK, is_decided
 
 # How many examples a group's own rate needs before it weighs as much as that of the wider group.
 _PRIOR_WEIGHT = 20
-_REMEMBERED_OUTCOMES = 3
 _USUAL_THRESHOLD = 80
+_TIME = "validation_timestamp"
 
 
-def fit_rates(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def fit_rates(examples: DataFrame, features: Sequence[Column], label: Column, copies: str | None = None) -> DataFrame:
     """A model of how often the label is true: counts for every leading part (`path`) of the features.
 
-    List the features from the most telling to the most specific. See `predict_rates`.
+    List the features from the most telling to the most specific. `copies` may name a column that says
+    how many examples each row stands for. See `predict_rates`.
     """
+    weight = F.col(copies) if copies else F.lit(1)
     leaves = examples.groupBy(_path(features).alias("leaf")).agg(
-        F.count("*").alias("examples"), F.count_if(label).alias("positives")
+        F.sum(weight).alias("examples"), F.sum(F.when(label, weight).otherwise(0)).alias("positives")
     )
     prefixes = F.array(*(F.slice("leaf", 1, depth) for depth in range(len(features) + 1)))
     paths = leaves.withColumn("path", F.explode(prefixes)).groupBy("path")
@@ -52,8 +54,8 @@ def predict_rates(rows: DataFrame, features: Sequence[Column], model: DataFrame)
 
 def learn_match_thresholds(reviews: DataFrame) -> DataFrame:
     """Per rule, the highest similarity threshold (0 to 101) that contradicts the fewest decisions."""
-    decided = _with_score(reviews.dropna(subset=["rule_code", "bad_value", "proposed_value", "accepted"]))
-    histogram = decided.groupBy("rule_code", "score", "accepted").count()
+    decided = _scored_decisions(reviews.dropna(subset=["rule_code", "bad_value", "proposed_value"]))
+    histogram = decided.groupBy("rule_code", "score", "accepted").agg(F.sum("count").alias("count"))
     repairs, accepted = F.col("score") >= F.col("threshold"), F.col("accepted")
     outcomes = (
         histogram.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(101)).cast("array<long>")))
@@ -69,7 +71,7 @@ def learn_match_thresholds(reviews: DataFrame) -> DataFrame:
 
 def fit_repair_acceptance(reviews: DataFrame) -> DataFrame:
     """Model the stewards' decisions by how similar the two values are, and under which rule."""
-    return fit_rates(_with_score(reviews.dropna(subset="accepted")), _suggestion_features(), F.col("accepted"))
+    return fit_rates(_scored_decisions(reviews), _suggestion_features(), F.col("accepted"), "count")
 
 
 def predict_repair_acceptance(suggestions: DataFrame, model: DataFrame) -> DataFrame:
@@ -77,31 +79,34 @@ def predict_repair_acceptance(suggestions: DataFrame, model: DataFrame) -> DataF
     return predict_rates(_with_score(suggestions), _suggestion_features(), model).drop("score")
 
 
-def recent_outcomes(results: DataFrame) -> DataFrame:
-    """Per record and rule, its last few `outcomes` as text, newest first: F for a failure, P for a pass."""
-    positions = range(1, _REMEMBERED_OUTCOMES + 2)
-    newest_first = [F.desc_nulls_last("validation_timestamp"), "is_valid"]
-    newest = first_rows(results.where(is_decided()), RECORD_CHECK, newest_first, len(positions))
-    passed_at = (F.bool_and(F.when(F.col("position") == position, F.col("is_valid"))) for position in positions)
-    letters = (F.when(passed, "P").when(~passed, "F") for passed in passed_at)
-    return newest.groupBy(*RECORD_CHECK).agg(F.concat_ws("", *letters).alias("outcomes"))
+def observations(results: DataFrame) -> DataFrame:
+    """One row per record, rule and time of the whole history: whether it `failed`, and what came before.
 
+    That is `failed_last`, and the numbers of earlier observations (`seen`) and `failures`. Repeated and
+    retried verdicts of one time are one observation, which fails if any of them does. Undated ones come first.
+    """
 
-def fit_record_failures(outcomes: DataFrame) -> DataFrame:
-    """Model each record's newest outcome from the ones before it, given `recent_outcomes`.
+    def per_time(verdicts: DataFrame) -> DataFrame:
+        return verdicts.groupBy(*RECORD_CHECK, _TIME).agg(F.bool_or(~F.col("is_valid")).alias("failed"))
 
-    Every record also serves as an example with its past hidden, which gives each rule's rate for
-    records that have never been seen.
-    """
-    pasts = F.array_distinct(F.array(F.substring("outcomes", 2, _REMEMBERED_OUTCOMES), F.lit("")))
-    examples = outcomes.withColumn("past", F.explode(pasts))
-    return fit_rates(examples, _record_features(), F.col("outcomes").startswith("F"))
+    verdicts = results.where(is_decided()).select(*RECORD_CHECK, _TIME, "is_valid")
+    counts = {"seen": F.lit(1), "failures": F.col("failed").cast("int")}
+    return previous_value(verdicts, "failed_last", F.col("failed"), [_TIME], RECORD_CHECK, per_time, counts)
+
+
+def fit_record_failures(observed: DataFrame) -> DataFrame:
+    """Model every one of the `observations` from all that came before it."""
+    return fit_rates(observed, _record_features(), F.col("failed"))
 
 
-def predict_record_failures(records: DataFrame, outcomes: DataFrame, model: DataFrame) -> DataFrame:
+def predict_record_failures(records: DataFrame, observed: DataFrame, model: DataFrame) -> DataFrame:
     """The `probability` that each record fails its rule next. `records` holds each pair once."""
-    past = F.substring(F.coalesce("outcomes", F.lit("")), 1, _REMEMBERED_OUTCOMES)
-    known = records.join(outcomes, list(RECORD_CHECK), "left").withColumn("past", past)
+    pasts = observed.groupBy(*RECORD_CHECK).agg(
+        F.max_by("failed", "seen").alias("failed_last"),
+        F.count("*").alias("seen"),
+        F.count_if("failed").alias("failures"),
+    )
+    known = records.join(pasts, list(RECORD_CHECK), "left").fillna({"seen": 0, "failures": 0})
     return predict_rates(known, _record_features(), model).select(*RECORD_CHECK, "probability")
 
 
@@ -113,6 +118,12 @@ def _with_score(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("score", similarity(F.col("bad_value"), F.col("proposed_value")))
 
 
+def _scored_decisions(reviews: DataFrame) -> DataFrame:
+    """Each distinct decision with its `count`, so that a suggestion is not scored anew for every review of it."""
+    decided = reviews.dropna(subset="accepted")
+    return _with_score(decided.groupBy("rule_code", "bad_value", "proposed_value", "accepted").count())
+
+
 def _suggestion_features() -> list[Column]:
     score = F.col("score")
     same_initial = F.lower(F.left("bad_value", F.lit(1))) == F.lower(F.left("proposed_value", F.lit(1)))
@@ -121,4 +132,6 @@ def _suggestion_features() -> list[Column]:
 
 
 def _record_features() -> list[Column]:
-    return [F.left("past", F.lit(1)), F.col("past"), F.concat_ws(".", *CHECK)]
+    failing_quarters = F.ceil(F.try_divide(4 * F.col("failures"), "seen"))
+    experience = F.floor(F.log2(F.col("seen") + 1))
+    return [F.col("failed_last"), failing_quarters, experience, F.concat_ws(".", *CHECK)]

@@ -64,10 +64,10 @@ def predict_record_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier runs how failures persist, and predict for each record of the latest run whether it fails."""
     results = read_table(spark, data_dir, "dq_results")
     held_out = F.col("validation_id") == F.lit(latest_run_id(results))
-    outcomes = materialize(learning.recent_outcomes(results.where(~held_out)))
-    model = Warehouse(spark).table("record_failure_model").replace(learning.fit_record_failures(outcomes))
+    observed = materialize(learning.observations(results.where(~held_out)))
+    model = Warehouse(spark).table("record_failure_model").replace(learning.fit_record_failures(observed))
     records = results.where(held_out & is_decided()).select(*RECORD_CHECK).distinct()
-    return learning.predict_record_failures(records, outcomes, model)
+    return learning.predict_record_failures(records, observed, model)
 
 
 def detect_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
