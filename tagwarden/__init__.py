@@ -7,6 +7,7 @@ from tagwarden.project import Project
 from tagwarden.session import build_session
 from tagwarden.sources.catalog import Catalog, Subject
 from tagwarden.sources.folder import DataFolder
+from tagwarden.sources.table import StaleCopyError
 from tagwarden.sources.warehouse import Warehouse
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "Project",
     "Rulebook",
     "RunOutcome",
+    "StaleCopyError",
     "Subject",
     "Tag",
     "Validator",

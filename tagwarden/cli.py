@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagwarden.functions.text import cell
 from tagwarden.functions.times import utc_now
 from tagwarden.operators.logs import log_tail
-from tagwarden.operators.run_reports import rule_scorecard, validation_summary
+from tagwarden.operators.run_reports import latest_run_id, rule_scorecard, validation_summary
 from tagwarden.plans import retention
 from tagwarden.plans.cleaner import LIST_REPORT, STAGE_REPORT
 from tagwarden.project import Project
@@ -61,14 +61,24 @@ def _clean(project: Project, options: argparse.Namespace) -> DataFrame:
     return project.warehouse.side_table(subject, STAGE_REPORT).read()
 
 
+def _reset(project: Project, options: argparse.Namespace) -> str:
+    """Give up a table's working copy, so that jobs start from its input again."""
+    subject = project.catalog[options.name]
+    project.warehouse.working_copy(subject).reset()
+    return f"{subject.qualified_name} reads as its input again"
+
+
 def _summary(project: Project, options: argparse.Namespace) -> DataFrame:
     """Count a run's valid, invalid and error rows; by default the latest run's."""
-    return validation_summary(project.warehouse.results().read(), options.run_id)
+    results = project.warehouse.results()
+    return validation_summary(results.read(), options.run_id or latest_run_id(results.newest_rows()))
 
 
 def _scorecard(project: Project, options: argparse.Namespace) -> DataFrame:
     """Show each rule's description and success percentage; by default in the latest run."""
-    return rule_scorecard(project.warehouse.results().read(), project.rulebook.validation_rules, options.run_id)
+    results = project.warehouse.results()
+    run_id = options.run_id or latest_run_id(results.newest_rows())
+    return rule_scorecard(results.read(), project.rulebook.validation_rules, run_id)
 
 
 def _log(project: Project, options: argparse.Namespace) -> DataFrame:
@@ -107,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     repair, clean = command("repair", _repair), command("clean", _clean)
     summary, scorecard = command("summary", _summary), command("scorecard", _scorecard)
     command("log", _log)
+    command("reset", _reset).add_argument("name", metavar="TABLE")
     command("job", _job).add_argument("name", choices=sorted(jobs()), metavar="JOB", help="%(choices)s")
 
     validate.add_argument("target", metavar="SCHEMA[.TABLE]")

@@ -8,6 +8,7 @@ from datetime import date
 from hashlib import sha256
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,15 @@ def sql_check(spark: SparkSession, expression: str, reads: Reads = "text") -> Ch
     return Check(predicate, reads)
 
 
+def catalog_check(spark: SparkSession, name: str) -> Check | None:
+    """A check that hands the cell, as it is stored, to a function in Spark's catalog; None if there is none."""
+    try:
+        exists = spark.catalog.functionExists(name)
+    except AnalysisException:
+        return None
+    return Check(lambda value: F.call_function(name, value), "stored") if exists else None
+
+
 TEXT_CHECKS = {
     "CHECK_NOT_BLANK": Check(is_filled),
     "CHECK_EMAIL_FORMAT": Check(email_format),

@@ -107,15 +107,20 @@ class CleaningBinding:
         return cell_text(self.field.name)
 
 
-def load_cleaning_bindings(tags: DataFrame, rules: DataFrame, subject: Subject) -> list[CleaningBinding]:
-    """A table's cleaning tags, sorted by column and tag, each judged usable or given a reason why not."""
+def tagged_cleaning_rules(tags: DataFrame, rules: DataFrame, subject: Subject) -> list[Row]:
+    """A table's cleaning tags, each with the `status` of its rule and, if that is active, the rule's fields."""
     tagged = current_tags(tags, subject.schema, subject.name).where(
         (F.col("tag_schema") == QUALITY_TAG_SCHEMA)
         & (F.col("tag_level") == "COLUMN")
         & F.col("tag_name").isin(RULE_TAG, TRANSFORM_TAG)
     )
     resolved = _with_rules(tagged.withColumnRenamed("tag_value", "rule_code"), cleaning_definitions(rules))
-    bindings = (_judge(rule, subject.rows) for rule in collect_config(resolved))
+    return collect_config(resolved)
+
+
+def load_cleaning_bindings(tags: DataFrame, rules: DataFrame, subject: Subject) -> list[CleaningBinding]:
+    """A table's cleaning tags, sorted by column and tag, each judged usable or given a reason why not."""
+    bindings = (_judge(rule, subject.rows) for rule in tagged_cleaning_rules(tags, rules, subject))
     return sorted(bindings, key=lambda binding: (binding.column_name, binding.tag_name))
 
 
@@ -147,7 +152,7 @@ def _fits_tag(rule: Row, field: StructField, spark: SparkSession) -> bool:
     if rule.tag_name == TRANSFORM_TAG:
         return rule.attribute_type == TRANSFORM and _is_cell_expression(spark, rule.rule_expression, field.dataType)
     if rule.attribute_type == PATTERN:
-        return _is_regular_expression(spark, rule.rule_expression)
+        return is_regular_expression(spark, rule.rule_expression)
     if rule.attribute_type != LIST or rule.rule_operator != "IN" or not rule.allowed:
         return False
     if rule.value_type == NUMBER_VALUES:
@@ -165,7 +170,7 @@ def _is_cell_expression(spark: SparkSession, expression: str, data_type: DataTyp
     return True
 
 
-def _is_regular_expression(spark: SparkSession, pattern: str) -> bool:
+def is_regular_expression(spark: SparkSession, pattern: str) -> bool:
     """Whether the pattern compiles, by itself and anchored. Spark folds this query without running a job."""
     try:
         spark.sql("SELECT '' RLIKE ?, '' RLIKE ? FROM VALUES (0)", [pattern, whole(pattern)]).first()

@@ -84,6 +84,24 @@ class CellEditor:
         edited = joined.withColumns({field.name: merged(name, field) for name, field in self._fields.items()})
         return edited.select(*map(cell, self.subject.rows.columns))
 
+    def with_cell_text(self, cells: DataFrame, name: str) -> DataFrame:
+        """Add, to rows with a key and an editable `column_name`, the text that this cell holds now."""
+        texts = F.create_map(
+            *(item for column, field in self._fields.items() for item in (F.lit(column), cell_text(field.name)))
+        )
+        table = self.subject.rows.select(cell(self.key), texts.cast("map<string, string>").alias("_texts"))
+        return cells.join(table, self.key, "left").withColumn(
+            name, F.try_element_at("_texts", "column_name")
+        ).drop("_texts")
+
+    def as_stored(self, text: Column) -> Column:
+        """How a text reads once it is stored in the row's `column_name`; null if it does not fit that column."""
+        options = (
+            F.when(F.col("column_name") == name, text.try_cast(field.dataType).cast("string"))
+            for name, field in self._fields.items()
+        )
+        return F.coalesce(*options, F.lit(None).cast("string"))
+
     def with_clean_value(self, winners: DataFrame, bindings: Sequence[CleaningBinding]) -> DataFrame:
         """Add `clean_value`: as text, what list repair would leave in the cell after the edit."""
         relevant = [binding for binding in bindings if binding.column_name in self._fields]

@@ -121,14 +121,16 @@ def rule_durations(log: DataFrame, procedure: str) -> DataFrame:
     """Per rule and target: how often it ran and completed, and the total, longest and exact median duration.
 
     An execution starts at a RULE_FOUND and is completed if the session's next START or rule event is a
-    RULE_COMPLETE. The median is found by rank, so no rule's durations gather in one task.
+    RULE_COMPLETE. The median is found by rank, so no rule's durations gather in one task. In the
+    audit log, where a table's rules run together, each event names its check and is paired by that.
     """
     step, message, rule = F.col("step_name"), F.col("message"), ["rule_code", "target"]
     parts = (F.regexp_extract(message, _RULE_FOUND_MESSAGE, group).alias(name) for group, name in zip((1, 3), rule))
     events = _dated(log, procedure).where(step.isin(START, RULE_FOUND, RULE_COMPLETE, RULE_ERROR))
     opens = F.when((step == RULE_FOUND) & matches_whole(message, _RULE_FOUND_MESSAGE), F.struct(*parts))
     events = events.withColumn("opens", opens)
-    events = previous_value(events, "before", F.struct("opens", "logged_at"), _EVENT_ORDER, ["session_id"])
+    thread = [name for name in ("session_id", "table_name", "column_name", "rule_code") if name in log.columns]
+    events = previous_value(events, "before", F.struct("opens", "logged_at"), _EVENT_ORDER, thread)
 
     # An execution gives a row without a duration when it opens, and one with a duration when it completes.
     completes = step == RULE_COMPLETE
@@ -148,6 +150,33 @@ def rule_durations(log: DataFrame, procedure: str) -> DataFrame:
     return middles.groupBy(*totals.columns).agg(F.avg("duration").alias("median_us"))
 
 
+def run_timings(audit_log: DataFrame, run_id: str) -> DataFrame:
+    """Per check of one run in the audit log: its `outcome`, `record_count`, times and duration, and the run's times."""
+    step, time, check = F.col("step_name"), F.col("logged_at"), ("table_name", "column_name", "rule_code")
+    closing = F.when(step.isin(RULE_COMPLETE, RULE_ERROR), F.col("log_seq"))
+    # One row per check, and one for the events that concern none.
+    checks = (
+        audit_log.where(F.col("session_id") == run_id)
+        .groupBy("session_id", *check)
+        .agg(
+            F.max_by(step, closing).alias("outcome"),
+            F.max_by("record_count", closing).alias("record_count"),
+            F.max(F.when(step == RULE_FOUND, time)).alias("started_at"),
+            F.max_by(time, closing).alias("ended_at"),
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+        )
+    )
+    run = Window.partitionBy("session_id")
+    timed = checks.select(
+        *(*check, "outcome", "record_count", "started_at", "ended_at"),
+        _micros_between(F.col("started_at"), F.col("ended_at")).alias("duration_us"),
+        F.min("first").over(run).alias("run_started_at"),
+        F.max("last").over(run).alias("run_ended_at"),
+    )
+    return timed.where(F.col("outcome").isNotNull())
+
+
 def error_digest(log: DataFrame) -> DataFrame:
     """Warnings and errors grouped by the first line of their message, with every number written as #."""
     template = F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#").alias("template")

@@ -51,10 +51,13 @@ class ListRepair:
             raise ValueError(f"Unknown pick {pick!r}; choose 'best' or 'legacy'")
         self._rows = rows
         self._lists = of_kind(bindings, LIST)
+        unlisted = observed_values(rows, self._lists, unlisted_only=True)
 
         def matched(match: Callable[..., DataFrame], value_type: str) -> DataFrame:
             lists = of_kind(bindings, LIST, value_type)
-            matches = match(observed_values(rows, lists, unlisted_only=True), lists)
+            # Referring to the count keeps this filter above the aggregation, so both value types share one scan.
+            counted_in = F.when(F.col("row_count") > 0, F.col("column_name"))
+            matches = match(unlisted.where(counted_in.isin([each.column_name for each in lists])), lists)
             return matches.select("column_name", "raw_value", "row_count", F.col(f"{pick}_value").alias("item"))
 
         # An item changes a cell only if it fits the column's type and reads differently once stored.
@@ -87,12 +90,13 @@ class ListRepair:
             rows = rows.where(~suspect).unionByName(_apply(large, rows.where(suspect)))
         return _apply([each for each in repairs if each.items.fits_broadcast], rows)
 
-    def staged(self, key: str) -> DataFrame:
-        """A dry run: one row per violating cell with its `old_value` and the proposed `bv`."""
+    def staged(self, key: str, changed_only: bool = False) -> DataFrame:
+        """One row per violating cell, or per cell that repair changes, with its `old_value` and the proposed `bv`."""
         records = [(each.column_name, each.rule_code, F.when(is_unlisted(each), each.text)) for each in self._lists]
         cells = fan_out(self._rows, layout(column_name=TEXT, rule_code=TEXT, raw_value=TEXT), records, [cell(key)])
-        items = self._map.narrow(lambda entries: entries.select("column_name", "raw_value", "item").dropna())
-        proposed = items.attach(cells.where(F.col("raw_value").isNotNull()), ["column_name", "raw_value"])
+        wanted, how = (F.col("changes"), "inner") if changed_only else (F.col("item").isNotNull(), "left")
+        items = self._map.narrow(lambda entries: entries.where(wanted).select("column_name", "raw_value", "item"))
+        proposed = items.attach(cells.where(F.col("raw_value").isNotNull()), ["column_name", "raw_value"], how)
         old_value, bv = F.col("raw_value").alias("old_value"), F.coalesce("item", "raw_value").alias("bv")
         return proposed.select(cell(key), "column_name", "rule_code", old_value, bv)
 

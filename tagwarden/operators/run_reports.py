@@ -38,10 +38,10 @@ def is_failure() -> Column:
 def latest_run_id(results: DataFrame) -> str | None:
     """The run that holds the newest result (ties go to the greatest id); None if there are no results.
 
-    Fetching this one value lets later scans skip the files of all other runs.
+    Fetching this one value lets later scans skip the files of all other runs. For a stored history it
+    is enough to pass its `newest_rows`.
     """
-    newest = results.agg(F.max("validation_timestamp")).scalar()
-    return results.where(F.col("validation_timestamp").eqNullSafe(newest)).agg(F.max("validation_id")).first()[0]
+    return results.agg(F.max(F.struct("validation_timestamp", "validation_id"))["validation_id"]).first()[0]
 
 
 def rows_of_run(results: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -150,3 +150,17 @@ def verdict_counts(results: DataFrame) -> DataFrame:
             F.count_if(F.col("is_valid").isNull()).alias("unknown_records"),
         )
     )
+
+
+def binding_counts(results: DataFrame, run_id: str) -> DataFrame:
+    """Per check of one run: whether it is `broken`, and its true, false and null verdicts."""
+    return (
+        rows_of_run(results, run_id)
+        .groupBy(*CHECK)
+        .agg(
+            F.bool_or(~is_verdict()).alias("broken"),
+            F.count_if("is_valid").alias("valid_records"),
+            F.count_if(is_failure()).alias("invalid_records"),
+            F.count_if(F.col("is_valid").isNull()).alias("unknown_records"),
+        )
+    )

@@ -10,9 +10,9 @@ from typing import TypeVar
 from pyspark import errors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, StructType
 
-from tagwarden.functions.checks import Check
+from tagwarden.functions.checks import Check, catalog_check
 from tagwarden.functions.text import cell, cell_text, names_where
 from tagwarden.functions.times import parse_date, time_literal
 from tagwarden.operators.bindings import Binding
@@ -83,6 +83,15 @@ def drop_unreadable(rows: DataFrame, checks: TableChecks) -> TableChecks:
     return checks.without(cause)
 
 
+def failure_on_values(rows: DataFrame) -> str | None:
+    """Compute the rows and say why that fails, if it is one of their values that makes it fail."""
+    try:
+        rows.write.format("noop").mode("append").save()
+    except _VALUE_ERRORS as error:
+        return _first_line(error)
+    return None
+
+
 def run_isolated(
     rows: DataFrame, checks: TableChecks, action: Callable[[TableChecks], Result]
 ) -> tuple[TableChecks, Result]:
@@ -92,19 +101,11 @@ def run_isolated(
     that fail on the data. A failure that no rule accounts for is raised. The action must leave
     nothing behind when it fails.
     """
-
-    def cause(check: BoundCheck) -> str | None:
-        try:
-            rows.agg(F.max(check.verdict)).first()
-        except _VALUE_ERRORS as error:
-            return _first_line(error)
-        return None
-
     checks = drop_unreadable(rows, checks)
     try:
         return checks, action(checks)
     except Exception:
-        survivors = checks.without(cause)
+        survivors = checks.without(lambda check: failure_on_values(rows.select(check.verdict)))
         if len(survivors.working) == len(checks.working):
             raise
     return survivors, action(survivors)
@@ -206,14 +207,15 @@ def _bind(rows: DataFrame | None, binding: Binding, checks: Mapping[str, Check])
         return f"table {binding.table_name} does not exist"
     if (field := find_field(rows.schema, binding.column_name)) is None:
         return f"column {binding.column_name} does not exist"
-    if (check := checks.get(binding.function_name)) is None:
+    check = checks.get(binding.function_name) or catalog_check(rows.sparkSession, binding.function_name)
+    if check is None:
         return f"function {binding.function_name} is unknown"
 
     text, unreadable = cell_text(field.name), None
     if check.reads != "date":
         value = text if check.reads == "text" else cell(field.name)
-    elif isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType)):
-        value = cell(field.name).cast("date")
+    elif isinstance(field.dataType, DateType):
+        value = cell(field.name)
     else:
         value = parse_date(text)
         unreadable = text.isNotNull() & value.isNull()

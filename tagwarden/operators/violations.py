@@ -44,12 +44,16 @@ _OPERATORS: dict[str, Callable[[Column, Any], Column]] = {
 
 @dataclass(frozen=True)
 class Condition:
-    """A rule of the form `column operator operand`. The operand is data and is never read as SQL."""
+    """A rule of the form `column operator operand`. The operand is data and is never read as SQL.
+
+    With `on_text` the rule sees the cell as text, whatever its type.
+    """
 
     name: str
     column: str
     operator: str
     operand: Any
+    on_text: bool = False
 
     def __post_init__(self) -> None:
         if self.operator.upper() not in _OPERATORS:
@@ -57,7 +61,8 @@ class Condition:
 
     def holds(self) -> Column:
         """Whether a row meets the rule; null for a null cell."""
-        return _OPERATORS[self.operator.upper()](cell(self.column), self.operand)
+        value = cell_text(self.column) if self.on_text else cell(self.column)
+        return _OPERATORS[self.operator.upper()](value, self.operand)
 
 
 def find_violations(rows: DataFrame, key: str, conditions: Sequence[Condition]) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from types import TracebackType
 
+from pyspark.sql import functions as F
+
 from tagwarden.functions.times import utc_now
 from tagwarden.operators.logs import ERROR, FATAL_ERROR, INFO, START
 from tagwarden.sources.config_rows import config_frame
@@ -16,6 +19,7 @@ class CallLog:
 
     START is written on entry, so that even a killed call leaves a trace. The other events keep
     their own times but are written together on exit, followed by FATAL_ERROR if the call raised.
+    A call that resumes a session goes on with its numbering.
     """
 
     def __init__(self, table: StoredTable, procedure: str, session_id: str, start_message: str):
@@ -27,8 +31,12 @@ class CallLog:
         self._logged = 0
 
     def __enter__(self) -> CallLog:
+        opening = f"opening of {self._session_id}"
+        if resumed := self._table.has(opening):
+            earlier = self._table.read().where(F.col("session_id") == self._session_id)
+            self._logged = earlier.agg(F.zeroifnull(F.max("log_seq"))).first()[0]
         self.add(START, self._start_message)
-        self.flush()
+        self.flush(None if resumed else opening)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: TracebackType | None) -> None:
@@ -43,10 +51,11 @@ class CallLog:
         level: str = INFO,
         about: tuple[str | None, str | None, str | None] = (None, None, None),
         record_count: int | None = None,
+        at: datetime | None = None,
     ) -> None:
-        """Note an event, optionally about a (table, column, rule)."""
+        """Note an event that happened `at` some time or just now, optionally about a (table, column, rule)."""
         self._logged += 1
-        event = self._logged, self._procedure, step, message, level, self._session_id, utc_now()
+        event = self._logged, self._procedure, step, message, level, self._session_id, at or utc_now()
         self._pending.append((*event, *about, record_count))
 
     def flush(self, label: str | None = None) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial, reduce
 from hashlib import sha256
 from typing import NamedTuple
@@ -14,29 +15,38 @@ from pyspark.sql import functions as F
 from tagwarden.operators import logs, stages
 from tagwarden.operators.bindings import RULE_TAG, USABLE, CleaningBinding, of_kind
 from tagwarden.operators.changes import change_log
+from tagwarden.operators.conditions import check_tagged_conditions
 from tagwarden.operators.duplicates import deduplicate
 from tagwarden.operators.edits import CellEditor
 from tagwarden.operators.ordering import Columns
 from tagwarden.operators.repair import ListRepair, Pick, transform_columns
+from tagwarden.operators.reviews import APPLIED, TABLE_VERSION, judge_staged_repairs, undoable_repairs
 from tagwarden.operators.rules import LIST, PATTERN, TRANSFORM
+from tagwarden.operators.validation import failure_on_values
 from tagwarden.operators.violations import check_patterns
 from tagwarden.plans.call_log import CallLog
+from tagwarden.plans.editing import APPLIED_EDITS
 from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
 from tagwarden.sources.config_rows import collect_config, config_frame
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
-from tagwarden.sources.scratch import materialize
+from tagwarden.sources.scratch import materialize, scratch_scope
 from tagwarden.sources.table import StoredTable
 from tagwarden.sources.warehouse import Warehouse
 
 # The side tables that the jobs write.
 LIST_REPORT, STAGE_REPORT, CHANGE_LOG, STAGED_REPAIRS = "list_report", "stage_report", "change_log", "staged_repairs"
+REPAIR_LOG, REPAIR_OUTCOMES = "repair_log", "repair_outcomes"
 
 _COUNTS = {"nb_rows_cleaned": INTEGER, "nb_rows_changed": INTEGER}
 _LIST_REPORT = layout(table_name=TEXT, column_name=TEXT, rule_code=TEXT, **_COUNTS)
 _STAGE_REPORT = layout(stage=TEXT, table_name=TEXT, column_name=TEXT, **_COUNTS)
 
 
+class TransformationError(RuntimeError):
+    """A transformation rule failed on some cell. The message names its code and column."""
+
+
 class Convergence(NamedTuple):
     """The end of repeated cleaning: the rows with their `rounds_changed`, and whether they had come to rest."""
 
@@ -59,6 +69,7 @@ class Cleaner:
         subject, bindings = self._open(name)
         return ListRepair(subject.rows, bindings, self._pick)
 
+    @scratch_scope()
     def stage_repairs(self, name: str) -> DataFrame:
         """Replace the table's `STAGED_REPAIRS` with every violating cell and its proposed value."""
         subject = self._catalog[name]
@@ -70,19 +81,47 @@ class Cleaner:
 
         A cell that has changed since its repair was staged keeps its newer value.
         """
-        subject = self._warehouse.current(self._catalog[name])
-        staged = self._warehouse.side_table(subject, STAGED_REPAIRS).read().where(F.col("bv") != F.col("old_value"))
+        staged = self._side_table(name, STAGED_REPAIRS).read().where(F.col("bv") != F.col("old_value"))
         staged = staged if approved is None else staged.where(approved)
-        columns = [row.column_name for row in collect_config(staged.select("column_name").distinct())]
-        repaired = CellEditor(subject, columns).apply(staged, value="bv", expected="old_value")
+        repaired = self._editor(name, staged).apply(staged, value="bv", expected="old_value")
         return self._working_copy(name).replace(repaired)
 
+    def apply_approved_repairs(self, name: str, reviews: DataFrame) -> DataFrame:
+        """Write back the staged repairs that stewards have accepted, and store the `REPAIR_OUTCOMES`.
+
+        Returns every staged repair with its `outcome` and the `final_value` of its cell.
+        """
+        with self._call("APPLY_APPROVED_REPAIRS", name) as log:
+            staged = self._side_table(name, STAGED_REPAIRS).read()
+            editor = self._editor(name, staged)
+            judged = self._side_table(name, REPAIR_OUTCOMES).replace(judge_staged_repairs(editor, staged, reviews))
+            self._working_copy(name).replace(editor.apply(judged.where(F.col("outcome") == APPLIED), value="bv"))
+            log.add(logs.COMPLETE, f"Applied the approved repairs to {editor.subject.qualified_name}")
+        return self._editor(name, staged).with_cell_text(judged, "final_value")
+
+    def undo_repairs(self, name: str, rule_code: str) -> DataFrame:
+        """Give the cells that one rule changed their old values back from the `REPAIR_LOG`, and return the table.
+
+        A cell that was edited or otherwise changed after its repair keeps its newer value.
+        """
+        with self._call("UNDO_REPAIRS", name) as log:
+            repairs, edits = self._side_table(name, REPAIR_LOG).read(), self._side_table(name, APPLIED_EDITS)
+            editor = self._editor(name, repairs.where(F.col("rule_code") == rule_code))
+            undone = undoable_repairs(repairs, edits.read() if edits.version else None, editor.key, rule_code)
+            stored = self._working_copy(name).replace(editor.apply(undone, value="old_value", expected="new_value"))
+            log.add(logs.COMPLETE, f"Took back the repairs of {rule_code} in {editor.subject.qualified_name}")
+        return stored
+
+    @scratch_scope()
     def report_lists(self, name: str) -> DataFrame:
         """Replace the table's `LIST_REPORT` with what list repair would find and change."""
         return self._store_list_report(self._catalog[name], self.plan_repairs(name))
 
-    def clean_lists(self, name: str) -> DataFrame:
-        """Replace unlisted values by their match, store the `LIST_REPORT`, and return the repaired table."""
+    def clean_lists(self, name: str, undoable: bool = False) -> DataFrame:
+        """Replace unlisted values by their match, store the `LIST_REPORT`, and return the repaired table.
+
+        `undoable` adds every changed cell to the `REPAIR_LOG`, which needs the table to have a key.
+        """
         working = self._working_copy(name)
         with self._call("CLEAN_LISTS", name) as log:
             subject, bindings = self._open(name)
@@ -91,6 +130,11 @@ class Cleaner:
             repair = ListRepair(subject.rows, bindings, self._pick)
             with working.replacing(repair.repaired()) as repaired:
                 self._store_list_report(subject, repair)
+                if undoable:
+                    editor = CellEditor(subject, [count.column_name for count in repair.counts])
+                    noted = {"new_value": editor.as_stored(F.col("bv")), TABLE_VERSION: F.lit(working.version)}
+                    changes = repair.staged(editor.key, changed_only=True).withColumns(noted).drop("bv")
+                    self._side_table(name, REPAIR_LOG).append(changes)
             for column, code, found, changed in repair.counts:
                 message = f"{code} found {found} unlisted cells and changed {changed}"
                 log.add(logs.RULE_COMPLETE, message, about=(subject.name, column, code), record_count=changed)
@@ -98,10 +142,14 @@ class Cleaner:
         return repaired
 
     def transform(self, name: str) -> DataFrame:
-        """Apply the table's transformation rules, and return the stored table."""
+        """Apply the table's transformation rules, and return the stored table.
+
+        A rule that fails on a cell is logged and raised as a `TransformationError`, and the table stays as it was.
+        """
         with self._call("TRANSFORM_TABLE", name) as log:
             subject, bindings = self._open(name)
-            stored = self._working_copy(name).replace(transform_columns(subject.rows, of_kind(bindings, TRANSFORM)))
+            with _naming_failed_rules(log, subject, bindings, lambda: subject.rows):
+                stored = self._working_copy(name).replace(transform_columns(subject.rows, of_kind(bindings, TRANSFORM)))
             log.add(logs.COMPLETE, f"Transformed {subject.qualified_name}")
         return stored
 
@@ -111,6 +159,11 @@ class Cleaner:
         counts = check_patterns(subject.rows, of_kind(bindings, PATTERN))
         return counts.select(F.lit(subject.name).alias("table_name"), "*")
 
+    def check_conditions(self, name: str) -> DataFrame:
+        """List the cells that break the table's tagged rules of any operator, changing nothing."""
+        subject = self._warehouse.current(self._catalog[name])
+        return check_tagged_conditions(subject, self._rulebook.tagged_cleaning_rules(subject))
+
     def deduplicate(self, name: str, duplicate_key: Sequence[str], order_by: Columns) -> DataFrame:
         """Keep the first row by `order_by` of those that share `duplicate_key`, and return the stored table."""
         with self._call("DEDUPLICATE_TABLE", name) as log:
@@ -149,8 +202,9 @@ class Cleaner:
         if working.has(job_id):
             return working.read()
 
-        with self._call("CLEAN_TABLE", name, job_id) as log:
+        with self._call("CLEAN_TABLE", name, job_id) as log, ExitStack() as guards:
             subject, bindings = self._open(name)
+            guards.enter_context(self._guarding_transforms(log, subject, bindings))
             _log_passed_over(log, subject, [each for each in bindings if each.status != USABLE])
             # Saved stages hold for one version of the working table; after a change the job starts afresh.
             attempt = sha256(f"{job_id} {working.version}".encode()).hexdigest()[:16]
@@ -178,11 +232,12 @@ class Cleaner:
         Both work cell by cell, so a row that one pass leaves alone is at rest for good. Each pass
         therefore takes only the rows that the one before changed.
         """
-        with self._call("CLEAN_UNTIL_STABLE", name) as log:
+        with self._log("CLEAN_UNTIL_STABLE", name) as log:
             subject, bindings = self._open(name)
             moving, parts, stable = subject.rows.withColumn("rounds_changed", F.lit(0).cast("long")), [], False
             while not stable and len(parts) < max_passes:
-                resting, moving, moved = self._run_pass(moving, bindings)
+                with self._guarding_transforms(log, subject.holding(moving), bindings):
+                    resting, moving, moved = self._run_pass(moving, bindings)
                 moving = moving.withColumn("rounds_changed", F.col("rounds_changed") + 1)
                 parts.append(resting)
                 stable = moved == 0
@@ -236,7 +291,29 @@ class Cleaner:
         subject = self._warehouse.current(self._catalog[name])
         return subject, self._rulebook.cleaning_bindings(subject)
 
-    def _call(self, procedure: str, name: str, job_id: str | None = None) -> CallLog:
+    def _side_table(self, name: str, purpose: str) -> StoredTable:
+        return self._warehouse.side_table(self._catalog[name], purpose)
+
+    def _editor(self, name: str, cells: DataFrame) -> CellEditor:
+        """An editor of the table as it is now, for the columns that the cells name."""
+        columns = [row.column_name for row in collect_config(cells.select("column_name").distinct())]
+        return CellEditor(self._warehouse.current(self._catalog[name]), columns)
+
+    def _guarding_transforms(
+        self, log: CallLog, subject: Subject, bindings: Sequence[CleaningBinding]
+    ) -> AbstractContextManager:
+        """For work in which the transformations follow list repair."""
+        return _naming_failed_rules(
+            log, subject, bindings, lambda: ListRepair(subject.rows, bindings, self._pick).repaired()
+        )
+
+    @contextmanager
+    def _call(self, procedure: str, name: str, job_id: str | None = None) -> Iterator[CallLog]:
+        """A logged call whose results are all stored, so that its scratch tables can go when it ends."""
+        with scratch_scope(), self._log(procedure, name, job_id) as log:
+            yield log
+
+    def _log(self, procedure: str, name: str, job_id: str | None = None) -> CallLog:
         return CallLog(self._warehouse.audit_log(), procedure, job_id or _new_job_id(), f"Cleaning {name}")
 
     def _store_list_report(self, subject: Subject, repair: ListRepair) -> DataFrame:
@@ -253,6 +330,25 @@ class Cleaner:
             log.add("STAGE_COMPLETE", message, about=(subject.name, column, None), record_count=changed)
 
 
+@contextmanager
+def _naming_failed_rules(
+    log: CallLog, subject: Subject, bindings: Sequence[CleaningBinding], input_rows: Callable[[], DataFrame]
+) -> Iterator[None]:
+    """If the block fails, try each transformation alone on its input, and report those that are to blame."""
+    try:
+        yield
+    except Exception as error:
+        transforms, messages = of_kind(bindings, TRANSFORM), []
+        rows = input_rows() if transforms else None
+        for each in transforms:
+            if cause := failure_on_values(transform_columns(rows.select(each.cell), [each])):
+                messages.append(f"Error processing rule {each.rule_code} on {each.column_name}: {cause}")
+                log.add(logs.RULE_ERROR, messages[-1], logs.ERROR, (subject.name, each.column_name, each.rule_code))
+        if messages:
+            raise TransformationError("\n".join(messages)) from error
+        raise
+
+
 def _new_job_id() -> str:
     return f"CLEAN_{uuid4().hex}"
 

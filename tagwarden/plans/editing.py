@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagwarden.functions.text import cell
 from tagwarden.operators.edits import CellEditor
 from tagwarden.operators.ordering import newest_write_per
+from tagwarden.operators.reviews import TABLE_VERSION
 from tagwarden.operators.validation import BoundCheck, verdicts
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.schemas import FLAG, TEXT, layout
-from tagwarden.sources.scratch import materialize
+from tagwarden.sources.scratch import materialize, scratch_scope
 from tagwarden.sources.warehouse import Warehouse
 
-REJECTED_EDITS = "rejected_edits"
+APPLIED_EDITS, REJECTED_EDITS = "applied_edits", "rejected_edits"
 
 
+@scratch_scope()
 def merge_edits(warehouse: Warehouse, subject: Subject, edits: DataFrame, editable: Sequence[str]) -> DataFrame:
     """Write each cell's latest edit into the table's working copy, and return those winning edits.
 
-    The side table `REJECTED_EDITS` is replaced by this batch's rejects. Merging a batch again changes nothing.
+    They are added to the side table `APPLIED_EDITS`, and `REJECTED_EDITS` is replaced by this batch's
+    rejects. Merging a batch again changes no cell.
     """
     editor = CellEditor(warehouse.current(subject), editable)
     winners, rejected = editor.split(edits)
-    with warehouse.working_copy(subject).replacing(editor.apply(winners)):
+    working, applied, batch = warehouse.working_copy(subject), warehouse.side_table(subject, APPLIED_EDITS), uuid4().hex
+    applied.append(winners.withColumns({TABLE_VERSION: F.lit(working.version), "batch": F.lit(batch)}))
+    winners = applied.read().where(F.col("batch") == batch).drop(TABLE_VERSION, "batch")
+    with working.replacing(editor.apply(winners)):
         warehouse.side_table(subject, REJECTED_EDITS).replace(rejected)
     return winners
 
@@ -40,7 +48,8 @@ class CellVerdicts:
         self._key = [subject.required_key, "column_name", "rule_code"]
         verdict = layout(column_name=TEXT, rule_code=TEXT, is_valid=FLAG)
         schema = StructType([subject.rows.schema[subject.key], *verdict])
-        self.table = warehouse.upsert_table(f"{subject.qualified_name}.verdicts", schema, newest_write_per(*self._key))
+        name = f"{subject.qualified_name}.verdicts"
+        self.table = warehouse.upsert_table(name, schema, self._key, newest_write_per(*self._key))
 
     def judge_all(self) -> None:
         """Replace the stored verdicts by those of the whole table."""

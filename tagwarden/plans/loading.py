@@ -11,6 +11,7 @@ from tagwarden.functions.times import parse_date
 from tagwarden.operators.ordering import Columns, keep_first, newest_write_per, number_rows
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.schemas import DATE, INTEGER, TEXT, layout
+from tagwarden.sources.scratch import scratch_scope
 from tagwarden.sources.warehouse import Warehouse
 
 
@@ -33,9 +34,10 @@ class FeedLoader:
         self.table = warehouse.working_copy(target)
         self.intake = warehouse.table(f"{target.qualified_name}.intake", intake)
         self.quarantine = warehouse.upsert_table(
-            f"{target.qualified_name}.quarantined_requests", quarantine, newest_write_per(request_key)
+            f"{target.qualified_name}.quarantined_requests", quarantine, [request_key], newest_write_per(request_key)
         )
 
+    @scratch_scope()
     def load(self, feed: DataFrame, order_by: Columns) -> DataFrame:
         """Load the first row by `order_by` of every new request, and return the whole table.
 

@@ -1,4 +1,4 @@
-"""Retention. A purge replaces the table whole or not at all, so a stopped one can simply be run again."""
+"""Retention. A purge takes effect whole or not at all, so a stopped one can simply be run again."""
 
 from __future__ import annotations
 
@@ -7,27 +7,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagwarden.functions.text import cell
-from tagwarden.functions.times import time_literal
 from tagwarden.operators.logs import VALIDATION_PROCEDURE
-from tagwarden.sources.table import StoredTable
+from tagwarden.sources.table import DatedTable
 
 RESULT_DAYS, LOG_DAYS = 30, 7
 
 
-def purge_expired(
-    table: StoredTable, time_column: str, as_of: datetime, days: int, where: Column | None = None
-) -> None:
+def purge_expired(table: DatedTable, as_of: datetime, days: int, where: Column | None = None) -> None:
     """Delete the rows dated strictly more than so many days before `as_of`. Undated rows stay."""
-    expired = cell(time_column) < time_literal(as_of - timedelta(days=days))
-    table.delete_where(expired if where is None else expired & where)
+    table.expire(as_of - timedelta(days=days), where)
 
 
-def purge_results(results: StoredTable, as_of: datetime, days: int = RESULT_DAYS) -> None:
+def purge_results(results: DatedTable, as_of: datetime, days: int = RESULT_DAYS) -> None:
     """Delete expired verdicts and error rows."""
-    purge_expired(results, "validation_timestamp", as_of, days)
+    purge_expired(results, as_of, days)
 
 
-def purge_log(log: StoredTable, as_of: datetime, days: int = LOG_DAYS, procedure: str = VALIDATION_PROCEDURE) -> None:
+def purge_log(log: DatedTable, as_of: datetime, days: int = LOG_DAYS, procedure: str = VALIDATION_PROCEDURE) -> None:
     """Delete one procedure's expired events, leaving those of all others."""
-    purge_expired(log, "logged_at", as_of, days, F.col("procedure_name") == procedure)
+    purge_expired(log, as_of, days, F.col("procedure_name") == procedure)

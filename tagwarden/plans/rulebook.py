@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from tagwarden.operators.bindings import (
     CleaningBinding,
     load_bindings,
     load_cleaning_bindings,
+    tagged_cleaning_rules,
 )
 from tagwarden.operators.ordering import newest_write_per
 from tagwarden.operators.rules import RULE_CATALOG, TRANSFORM, refused_rules, rule_catalog
@@ -41,7 +42,7 @@ class Tag(NamedTuple):
 
 
 class Rulebook:
-    """Rules and tags start out as the input folder's; changes go to their copies in the warehouse."""
+    """The input folder's rules and tags as they are now, overlaid with the changes kept in the warehouse."""
 
     def __init__(self, folder: DataFolder, warehouse: Warehouse):
         self._folder = folder
@@ -50,19 +51,19 @@ class Rulebook:
 
     @property
     def tags(self) -> DataFrame:
-        return self._table("column_tags").read()
+        return self._tag_table().read()
 
     @property
     def validation_rules(self) -> DataFrame:
-        return self._table("dq_rules").read()
+        return self._definitions("dq_rules")
 
     @property
     def cleaning_rules(self) -> DataFrame:
-        return self._table("clean_rules").read()
+        return self._definitions("clean_rules")
 
     def checks(self, as_of: datetime) -> dict[str, Check]:
         """The built-in, stored and registered checks, by upper-cased function name."""
-        definitions = collect_config(self._table("dq_functions").read())
+        definitions = collect_config(self._definitions("dq_functions"))
         stored = {name.upper(): sql_check(self._folder.spark, sql, reads) for name, sql, reads in definitions}
         return {**builtin_checks(as_of.date()), **stored, **self._own_checks}
 
@@ -78,6 +79,10 @@ class Rulebook:
         """A table's cleaning bindings, usable or not."""
         return load_cleaning_bindings(self.tags, self.cleaning_rules, subject)
 
+    def tagged_cleaning_rules(self, subject: Subject) -> list[Row]:
+        """A table's cleaning tags with their rules as they are stored."""
+        return tagged_cleaning_rules(self.tags, self.cleaning_rules, subject)
+
     def register_check(self, name: str, predicate: Callable[[Column], Column], reads: Reads = "text") -> None:
         """Let rules name a check written in Python. It is known to this object only; see also `put_check`."""
         self._own_checks[name.upper()] = Check(predicate, reads)
@@ -106,12 +111,16 @@ class Rulebook:
         kind: str,
         expression: str | Sequence[str],
         *,
+        operator: str = "IN",
         value_type: str = STRING_VALUES,
         threshold: int | None = None,
         description: str | None = None,
         active: bool = True,
     ) -> None:
-        """Make this the only definition of a cleaning rule. A list rule takes its allowed values as a sequence."""
+        """Make this the only definition of a cleaning rule. A list rule takes its allowed values as a sequence.
+
+        With another `operator`, such as BETWEEN, the rule repairs nothing and serves `Cleaner.check_conditions`.
+        """
         if not isinstance(expression, str):
             expression = "(" + ", ".join("'" + item.replace("'", "''") + "'" for item in expression) + ")"
         now = utc_now()
@@ -121,7 +130,7 @@ class Rulebook:
             description=description,
             value_type=value_type,
             attribute_type=kind,
-            rule_operator=None if kind == TRANSFORM else "IN",
+            rule_operator=None if kind == TRANSFORM else operator,
             rule_expression=expression,
             threshold=threshold,
             creation_date=now,
@@ -136,7 +145,7 @@ class Rulebook:
             (seq, subject.schema, subject.name, tag.column, tag.schema, tag.name, tag.value, "COLUMN")
             for seq, tag in enumerate(tags, last + 1)
         ]
-        self._table("column_tags").append(config_frame(self._folder.spark, rows, TAGS, one_file=True))
+        self._tag_table().append(config_frame(self._folder.spark, rows, TAGS, one_file=True))
 
     def merge_catalog(self) -> DataFrame:
         """Upsert both rule tables into the stored `rule_catalog` and return it. Repeating this changes nothing.
@@ -144,20 +153,32 @@ class Rulebook:
         Rows without a code and contradictory rows are written to `rejected_rules`.
         """
         sources = {"dq_rules": self.validation_rules, "clean_rules": self.cleaning_rules}
-        catalog = self._warehouse.upsert_table("rule_catalog", RULE_CATALOG, newest_write_per("source", "rule_code"))
+        key = ("source", "rule_code")
+        catalog = self._warehouse.upsert_table("rule_catalog", RULE_CATALOG, key, newest_write_per(*key))
         catalog.upsert(rule_catalog(*sources.values()))
         merged = catalog.read()
         refused = [refused_rules(rules, source, merged) for source, rules in sources.items()]
         self._warehouse.table("rejected_rules").replace(refused[0].unionByName(refused[1]))
         return merged
 
-    def _table(self, name: str) -> StoredTable:
-        origin = self._folder.read(name) if self._folder.holds(name) else None
-        return self._warehouse.table(name, CONTROL_TABLES[name], origin=origin)
+    def _input(self, name: str) -> DataFrame | None:
+        return self._folder.read(name) if self._folder.holds(name) else None
+
+    def _tag_table(self) -> StoredTable:
+        return self._warehouse.table("column_tags", TAGS, origin=self._input("column_tags"))
+
+    def _definitions(self, name: str) -> DataFrame:
+        """The stored definitions, and those of the input whose code or name none of them has."""
+        schema, given = CONTROL_TABLES[name], self._input(name)
+        own = self._warehouse.table(name, schema)
+        if given is None or not own.version:
+            return own.read() if given is None else given
+        stored = own.read()
+        return given.join(stored, schema.names[0], "left_anti").unionByName(stored)
 
     def _put(self, table_name: str, **fields: object) -> None:
         """Store one row in place of all that share its first field."""
-        table = self._table(table_name)
+        table = self._warehouse.table(table_name, CONTROL_TABLES[table_name])
         schema = StructType([CONTROL_TABLES[table_name][name] for name in fields])
         row = config_frame(table.spark, [tuple(fields.values())], schema)
         key = schema.names[0]

@@ -37,7 +37,8 @@ from tagwarden.plans.rulebook import Rulebook
 from tagwarden.sources.catalog import Catalog, Subject
 from tagwarden.sources.config_rows import collect_config
 from tagwarden.sources.schemas import INTEGER, TEXT, layout
-from tagwarden.sources.table import ConcurrentWriteError, StoredTable
+from tagwarden.sources.scratch import scratch_scope
+from tagwarden.sources.table import ConcurrentWriteError, DatedTable, StoredTable
 from tagwarden.sources.warehouse import Warehouse
 
 # The columns by which the stored rows of a keyless table are tied to a run and to its record ids.
@@ -82,14 +83,19 @@ class _TableRun(NamedTuple):
 
     @property
     def label(self) -> str:
-        return f"{self.run_id} {self.bindings[0].object_schema}.{self.bindings[0].table_name}"
+        return _table_label(self.run_id, self.bindings[0].object_schema, self.bindings[0].table_name)
 
 
 class _Stored(NamedTuple):
-    """What one binding left in the results table: its verdicts, or the message of its error row."""
+    """What one binding left in the results table: its verdicts, or the message of its error row.
+
+    The times enclose the work on its table. They are unknown for work that an earlier call did.
+    """
 
     verdicts: int
     error: str | None
+    started_at: datetime | None = None
+    ended_at: datetime | None = None
 
 
 _StoredByCheck = dict[tuple[str, str, str], _Stored]
@@ -98,7 +104,7 @@ _StoredByCheck = dict[tuple[str, str, str], _Stored]
 class Validator:
     """Checks tables against the rules tagged on their columns. It never changes a checked table."""
 
-    def __init__(self, catalog: Catalog, rulebook: Rulebook, warehouse: Warehouse, results: StoredTable | None = None):
+    def __init__(self, catalog: Catalog, rulebook: Rulebook, warehouse: Warehouse, results: DatedTable | None = None):
         self.results = results or warehouse.results()
         self.log = warehouse.audit_log()
         self._catalog = catalog
@@ -126,13 +132,13 @@ class Validator:
         run_id = run_id or f"DQ_{as_of.replace(tzinfo=timezone.utc).timestamp():.0f}_{uuid4().hex[:8]}"
         call_label = f"{run_id} {target.upper()}"
         if self.log.has(call_label):
-            return _outcome(run_id, target, self._read_back(run_id, table))
+            return _outcome(run_id, target, self._read_back(run_id, schema, table))
 
         with CallLog(self.log, logs.VALIDATION_PROCEDURE, run_id, f"Checking {target}") as log:
             bindings = self._rulebook.bindings(schema, table)
             tables = [_TableRun(run_id, as_of, list(group)) for _, group in groupby(bindings, attrgetter("table_name"))]
             pending = [each for each in tables if not self.results.has(each.label)]
-            stored = self._read_back(run_id, table) if len(pending) < len(tables) else {}
+            stored = self._read_back(run_id, schema, table) if len(pending) < len(tables) else {}
             stored |= self._store_side_by_side(pending[:max_tables])
             if max_tables is not None and max_tables < len(pending):
                 return _outcome(run_id, target, stored, finished=False)
@@ -183,6 +189,7 @@ class Validator:
     def _store_verdicts(self, table: _TableRun) -> _StoredByCheck:
         """Judge one table in one scan, and append its verdicts and error rows together."""
         run_id, as_of, bindings = table
+        started_at = utc_now()
         subject = self._catalog.find(bindings[0].object_schema, bindings[0].table_name)
         rows = None
         if subject is not None:
@@ -196,14 +203,17 @@ class Validator:
                 results = judged.unionByName(results, allowMissingColumns=True)
             counted = Observation()
             results = stamp_run(results, run_id, as_of).observe(counted, F.count_if(is_verdict()).alias("verdicts"))
-            if not self.results.append(results, table.label):
+            if not self.results.append(results, table.label, DatedTable.day_of(as_of)):
                 raise ConcurrentWriteError(f"Another call is working on run {run_id}")
             return counted.get["verdicts"]
 
         checks, total = run_isolated(rows, bind_checks(rows, bindings, self._rulebook.checks(as_of)), append)
-        working = {check.binding.check: _Stored(total // len(checks.working), None) for check in checks.working}
-        return working | {each.check: _Stored(0, error_message(each, cause)) for each, cause in checks.broken.items()}
+        left = {check.binding.check: (total // len(checks.working), None) for check in checks.working}
+        left |= {each.check: (0, error_message(each, cause)) for each, cause in checks.broken.items()}
+        ended_at = utc_now()
+        return {check: _Stored(*outcome, started_at, ended_at) for check, outcome in left.items()}
 
+    @scratch_scope()
     def _number_rows(self, subject: Subject, run_id: str) -> DataFrame:
         """Number a keyless table's rows and store them, so that a record id means one row for good."""
         numbered = self._numbered_table(subject)
@@ -227,11 +237,18 @@ class Validator:
         row = rows_of_run(self.results.read(), run_id).select("validation_timestamp").first()
         return row.validation_timestamp if row else None
 
-    def _read_back(self, run_id: str, table: str | None) -> _StoredByCheck:
+    def _read_back(self, run_id: str, schema: str, table: str | None) -> _StoredByCheck:
+        """What the run has stored for the target. Results name no schema, but the labels of their writes do."""
         rows = rows_of_run(self.results.read(), run_id)
         rows = rows if table is None else rows.where(F.col("table_name") == table.upper())
         totals = rows.groupBy(*CHECK).agg(F.count_if(is_verdict()), F.max("error_message"))
-        return {tuple(check): _Stored(count, error) for *check, count, error in collect_config(totals)}
+        stored = {tuple(check): _Stored(count, error) for *check, count, error in collect_config(totals)}
+        own = {name for name in {check[0] for check in stored} if self.results.has(_table_label(run_id, schema, name))}
+        return {check: each for check, each in stored.items() if check[0] in own}
+
+
+def _table_label(run_id: str, schema: str, table: str) -> str:
+    return f"{run_id} {schema.upper()}.{table}"
 
 
 def _outcome(run_id: str, target: str, stored: _StoredByCheck, finished: bool = True) -> RunOutcome:
@@ -245,12 +262,12 @@ def _log_binding(log: CallLog, binding: Binding, stored: _Stored | None) -> None
         log.add(logs.RULE_NOT_FOUND, f"{code} was skipped, its status is {binding.status}", logs.WARNING, binding.check)
         return
     function, place = binding.function_name or "AMBIGUOUS", f"{binding.table_name}.{binding.column_name}"
-    log.add(logs.RULE_FOUND, f"{code} uses {function} on {place}", about=binding.check)
+    log.add(logs.RULE_FOUND, f"{code} uses {function} on {place}", about=binding.check, at=stored.started_at)
     if stored.error:
-        log.add(logs.RULE_ERROR, stored.error, logs.ERROR, binding.check)
+        log.add(logs.RULE_ERROR, stored.error, logs.ERROR, binding.check, at=stored.ended_at)
     else:
         message = f"{code} checked {stored.verdicts} rows"
-        log.add(logs.RULE_COMPLETE, message, about=binding.check, record_count=stored.verdicts)
+        log.add(logs.RULE_COMPLETE, message, about=binding.check, record_count=stored.verdicts, at=stored.ended_at)
 
 
 def _log_outcome(log: CallLog, outcome: RunOutcome) -> None:

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagwarden.operators.repair import Pick
-from tagwarden.plans.cleaner import Cleaner
+from tagwarden.operators.run_reports import rows_of_run, verdict_counts
+from tagwarden.plans.cleaner import LIST_REPORT, Cleaner
 from tagwarden.plans.rulebook import Rulebook
 from tagwarden.plans.validator import Validator
 from tagwarden.sources.catalog import Catalog
 from tagwarden.sources.folder import DataFolder
 from tagwarden.sources.warehouse import Warehouse
 
+_CYCLE_COUNTS = (
+    *("validation_id", "stage", "column_name", "rule_code"),
+    *("total_records", "failed_records", "changed_records"),
+)
+
 
 class Project:
     """A folder of input tables under quality control.
 
-    `tables` maps each 'schema.table' to its key column, or to None if it has no key; the table is
-    read from `<table>.parquet` in `data_dir`. `schemas` may declare the layout of any table.
+    Tables are found in `data_dir` as `Catalog.of_folder` describes, and `tables` maps 'schema.table' to
+    the key column of those that have one. `schemas` may declare the layout of any table.
     Everything that jobs write goes to `warehouse_dir`.
     """
 
@@ -28,12 +36,13 @@ class Project:
         self,
         spark: SparkSession,
         data_dir: str,
-        tables: Mapping[str, str | None],
+        tables: Mapping[str, str | None] | None = None,
         warehouse_dir: str | None = None,
         schemas: Mapping[str, StructType] | None = None,
+        shared: bool = False,
     ):
         self.folder = DataFolder(spark, data_dir, schemas)
-        self.catalog = Catalog.of_folder(self.folder, tables)
+        self.catalog = Catalog.of_folder(self.folder, tables or {}, shared)
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.rulebook = Rulebook(self.folder, self.warehouse)
 
@@ -44,3 +53,19 @@ class Project:
     def cleaner(self, pick: Pick = "best") -> Cleaner:
         """A cleaner for the tables' working copies."""
         return Cleaner(self.catalog, self.rulebook, self.warehouse, pick)
+
+    def clean_and_validate(self, name: str, run_id: str, as_of: datetime | None = None) -> DataFrame:
+        """Repair a table's current rows by its lists, validate the result, and count both stages per rule."""
+        subject = self.catalog[name]
+        total = self.cleaner().clean_lists(name).count()
+        self.validator().validate(subject.schema, subject.name, run_id=run_id, as_of=as_of)
+
+        def counts(stage: str, rows: DataFrame, *figures: Column) -> DataFrame:
+            columns = F.lit(run_id), F.lit(stage), "column_name", "rule_code", *(each.cast("long") for each in figures)
+            return rows.select(*columns).toDF(*_CYCLE_COUNTS)
+
+        repairs = self.warehouse.side_table(subject, LIST_REPORT).read()
+        results = rows_of_run(self.warehouse.results().read(), run_id).where(F.col("table_name") == subject.name)
+        return counts("clean", repairs, F.lit(total), F.col("nb_rows_cleaned"), F.col("nb_rows_changed")).unionByName(
+            counts("validate", verdict_counts(results), F.col("total_records"), F.col("invalid_records"), F.lit(0))
+        )

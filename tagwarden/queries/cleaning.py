@@ -76,6 +76,22 @@ def apply_staged_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaner.apply_staged_repairs(CRM_CUSTOMER)
 
 
+def apply_approved_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the list repairs, let edits come in, then write back what stewards approved and is still untouched."""
+    crm = open_crm(spark, data_dir)
+    crm.cleaner().stage_repairs(CRM_CUSTOMER)
+    merge_edits(crm.warehouse, crm.catalog[CRM_CUSTOMER], crm.folder.read("crm_edits"), EDITABLE_COLUMNS)
+    return crm.cleaner().apply_approved_repairs(CRM_CUSTOMER, crm.folder.read("repair_reviews"))
+
+
+def undo_rule_repairs(spark: SparkSession, data_dir: str, rule_code: str = "C006") -> DataFrame:
+    """Repair the lists, let edits come in, then take back one rule's repairs while keeping everything else."""
+    crm = open_crm(spark, data_dir)
+    crm.cleaner().clean_lists(CRM_CUSTOMER, undoable=True)
+    merge_edits(crm.warehouse, crm.catalog[CRM_CUSTOMER], crm.folder.read("crm_edits"), EDITABLE_COLUMNS)
+    return crm.cleaner().undo_repairs(CRM_CUSTOMER, rule_code)
+
+
 def transform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each column that is tagged with a transformation rule, and store the table."""
     return open_crm(spark, data_dir).cleaner().transform(CRM_CUSTOMER)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwarden.plans.loading import FeedLoader
 from tagwarden.project import Project
 from tagwarden.sources.folder import DataFolder
 from tagwarden.sources.schemas import DATE, INTEGER, TEXT, TIME, layout
@@ -67,8 +68,8 @@ SCHEMAS = {
 
 
 def open_crm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Project:
-    """The customer database in `data_dir` as a project."""
-    return Project(spark, data_dir, KEYS, warehouse_dir, SCHEMAS)
+    """The customer database in `data_dir` as a project. Other tables in that folder are not part of it."""
+    return Project(spark, data_dir, KEYS, warehouse_dir, SCHEMAS, shared=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def last_reviewed_first() -> list[Column]:
     """The order in which duplicates of a customer compete to survive."""
     return [F.desc_nulls_last("c_last_review_date"), F.asc("c_customer_sk")]
+
+
+def load_new_customers(crm: Project) -> DataFrame:
+    """Append the latest version of each new signup request to the customers, and return that table."""
+    feed = crm.folder.read("signups")
+    deciding = ("submitted_at", "email", "phone", "registration_date", "full_name", "status")
+    loader = FeedLoader(crm.warehouse, crm.catalog[APP_CUSTOMERS], feed.schema, "request_id")
+    return loader.load(feed, [F.desc_nulls_last(name) for name in deciding])

@@ -7,30 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tagwarden.plans import retention
 from tagwarden.queries.crm import AS_OF, read_table
 from tagwarden.sources.schemas import CONTROL_TABLES
-from tagwarden.sources.table import StoredTable
+from tagwarden.sources.table import DatedTable
 from tagwarden.sources.warehouse import Warehouse
 
 
 def purge_expired_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete results older than 30 days from a copy of the history, and return what is left."""
-    results = _stored_copy(spark, data_dir, "dq_results")
+    results = _stored_copy(spark, data_dir, "dq_results", "validation_timestamp")
     retention.purge_results(results, AS_OF, days=30)
     return results.read()
 
 
 def purge_expired_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete validation events older than seven days from a copy of the log, and return what is left."""
-    log = _stored_copy(spark, data_dir, "debug_log")
+    log = _stored_copy(spark, data_dir, "debug_log", "logged_at")
     retention.purge_log(log, AS_OF, days=7)
     return log.read()
 
 
 def purge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a retention period to any other dated table, here 30 days to a copy of the cleaning log."""
-    log = _stored_copy(spark, data_dir, "process_logging")
-    retention.purge_expired(log, "creation_time", AS_OF, days=30)
+    log = _stored_copy(spark, data_dir, "process_logging", "creation_time")
+    retention.purge_expired(log, AS_OF, days=30)
     return log.read()
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
-    return Warehouse(spark).table(name, CONTROL_TABLES[name], origin=read_table(spark, data_dir, name))
+def _stored_copy(spark: SparkSession, data_dir: str, name: str, time: str) -> DatedTable:
+    return Warehouse(spark).dated_table(name, CONTROL_TABLES[name], time, origin=read_table(spark, data_dir, name))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tagwarden.operators import rows
 from tagwarden.operators.ordering import number_rows
 from tagwarden.operators.run_reports import CHECK
-from tagwarden.plans.loading import FeedLoader
 from tagwarden.queries.crm import (
     APP_CUSTOMERS,
     AS_OF,
@@ -16,10 +15,12 @@ from tagwarden.queries.crm import (
     CRM_CUSTOMER,
     GENDER_OF_SALUTATION,
     SIGNUPS,
+    load_new_customers,
     open_crm,
     read_table,
 )
 from tagwarden.sources.folder import file_position
+from tagwarden.sources.schemas import TEXT
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,11 @@ def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the working table an empty gender column, unless it has one."""
+    """Give the working table an empty gender column, unless it has one. Only its layout is written."""
     crm = open_crm(spark, data_dir)
     working = crm.warehouse.working_copy(crm.catalog[CRM_CUSTOMER])
-    return working.replace(rows.add_column(working.read(), "cust_c_gender", "string"))
+    working.add_column("cust_c_gender", TEXT)
+    return working.read()
 
 
 def derive_mapped_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +61,16 @@ def prepare_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest version of each signup request once into the customers, quarantining unreadable dates."""
+    return load_new_customers(open_crm(spark, data_dir))
+
+
+def load_clean_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intake cycle: clean and validate the customers, take in the signups, and do both again on all rows."""
     crm = open_crm(spark, data_dir)
-    feed = crm.folder.read("signups")
-    deciding = ("submitted_at", "email", "phone", "registration_date", "full_name", "status")
-    loader = FeedLoader(crm.warehouse, crm.catalog[APP_CUSTOMERS], feed.schema, "request_id")
-    return loader.load(feed, [F.desc_nulls_last(name) for name in deciding])
+    before = crm.clean_and_validate(APP_CUSTOMERS, "DQ_1", AS_OF)
+    # The loader shares nothing with the cycles but the warehouse folder.
+    load_new_customers(open_crm(spark, data_dir, crm.warehouse.path))
+    return before.unionByName(crm.clean_and_validate(APP_CUSTOMERS, "DQ_2", AS_OF))
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwarden.functions.checks import TEXT_CHECKS
+from tagwarden.operators.logs import run_timings
 from tagwarden.operators.run_reports import CHECK, compare_with_history, is_verdict, rows_of_run, validation_summary
 from tagwarden.operators.validation import bind_checks, drop_unreadable, sampled_pass_rates
 from tagwarden.plans.editing import CellVerdicts
@@ -45,6 +46,13 @@ def run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the schema, and show from the run's own log when each rule began and how long it took."""
+    validator = open_crm(spark, data_dir).validator()
+    validator.validate("CRM", run_id=RUN_ID, as_of=AS_OF)
+    return run_timings(validator.log.read(), RUN_ID)
+
+
 def validation_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate two tables, the whole schema and an unknown table, and report each call's totals."""
     validator = open_crm(spark, data_dir).validator()

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT_KEY = "spark.tagwarden.broadcastLimitBytes"
 HOT_KEY_ROWS_KEY = "spark.tagwarden.hotKeyRows"
-PENDING_UPSERTS_KEY = "spark.tagwarden.maxPendingUpserts"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -62,8 +61,3 @@ def broadcast_limit(spark: SparkSession) -> int:
 def hot_key_rows(spark: SparkSession) -> int:
     """The fewest rows for which it pays to split one key over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_KEY, "10000"))
-
-
-def max_pending_upserts(spark: SparkSession) -> int:
-    """How many upserted batches may pile up before their table is rewritten with them folded in."""
-    return int(spark.conf.get(PENDING_UPSERTS_KEY, "16"))

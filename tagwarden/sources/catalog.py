@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagwarden.functions.text import quoted
 from tagwarden.sources.folder import DataFolder
 
 
@@ -38,33 +39,59 @@ class Subject:
 class Catalog:
     """Finds tables by name, in any case, and opens them when they are asked for.
 
-    `keys` maps each 'schema.table' to its key column or None; `read` opens a (schema, table).
+    `read` opens a (schema, table) or gives None. `keys` maps 'schema.table' to a key column or None;
+    a table that it does not list is found all the same, and has no key.
     """
 
-    def __init__(self, keys: Mapping[str, str | None], read: Callable[[str, str], DataFrame]):
-        if unqualified := [name for name in keys if "." not in name]:
-            raise ValueError(f"Expected names like 'schema.table', got {unqualified}")
-        self._keys = {tuple(name.upper().split(".", 1)): key for name, key in keys.items()}
+    def __init__(self, keys: Mapping[str, str | None], read: Callable[[str, str], DataFrame | None]):
+        self._keys = {_place(name): key for name, key in keys.items()}
         self._read = read
 
     @classmethod
-    def of_folder(cls, folder: DataFolder, keys: Mapping[str, str | None]) -> Catalog:
-        """Tables that lie in an input folder under their lower-cased names."""
-        return cls(keys, lambda _, table: folder.read(table.lower()))
+    def of_folder(cls, folder: DataFolder, keys: Mapping[str, str | None], shared: bool = False) -> Catalog:
+        """Tables that lie in an input folder as `<schema>/<table>.parquet`, or at its top as `<table>.parquet`.
+
+        A table at the top belongs to the schema under which `keys` lists it. If it is not listed, it
+        belongs to whichever schema is asked for, unless the folder is `shared` with unrelated tables.
+        """
+        declared = set(map(_place, keys))
+
+        def read(schema: str, table: str) -> DataFrame | None:
+            if own := folder.subfolder(schema):
+                return own.find(table)
+            owners = {each for each, name in declared if name == table}
+            if len(owners) > 1 and sum(folder.subfolder(each) is None for each in owners) > 1:
+                raise ValueError(f"{sorted(owners)} all hold a table {table}; give each schema its own subfolder")
+            return folder.find(table) if schema in owners or not (owners or shared) else None
+
+        return cls(keys, read)
 
     @classmethod
     def of_metastore(cls, spark: SparkSession, keys: Mapping[str, str | None]) -> Catalog:
         """Tables of Spark's own catalog, where the schema is the database."""
-        return cls(keys, lambda schema, table: spark.table(f"`{schema}`.`{table}`"))
+
+        def read(schema: str, table: str) -> DataFrame | None:
+            name = f"{quoted(schema)}.{quoted(table)}"
+            return spark.table(name) if spark.catalog.tableExists(name) else None
+
+        return cls(keys, read)
 
     def find(self, schema: str, table: str) -> Subject | None:
         """The table, or None if the schema does not hold it."""
         place = schema.upper(), table.upper()
-        return Subject(*place, self._read(*place), self._keys[place]) if place in self._keys else None
+        rows = self._read(*place)
+        return None if rows is None else Subject(*place, rows, self._keys.get(place))
 
     def __getitem__(self, name: str) -> Subject:
-        """The table called 'schema.table', or just 'table' if only one schema holds that name."""
-        found = [(schema, table) for schema, table in self._keys if name.upper() in (f"{schema}.{table}", table)]
-        if len(found) != 1:
-            raise KeyError(f"{name!r} names {len(found)} tables; known are {sorted(map('.'.join, self._keys))}")
-        return self.find(*found[0])
+        """The table called 'schema.table', or just 'table' if `keys` lists that name for only one schema."""
+        places = [_place(name)] if "." in name else [place for place in self._keys if place[1] == name.upper()]
+        if len(places) != 1 or (subject := self.find(*places[0])) is None:
+            raise KeyError(f"{name!r} names no table, or several; listed are {sorted(map('.'.join, self._keys))}")
+        return subject
+
+
+def _place(name: str) -> tuple[str, str]:
+    schema, dot, table = name.upper().partition(".")
+    if not dot:
+        raise ValueError(f"Expected a name like 'schema.table', got {name!r}")
+    return schema, table

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark never gives two files one name, so such a name alone stands for the content.
+_NAMED_BY_SPARK = re.compile(r"/part-\d+-[0-9a-f-]{36}[^/]*$")
 
 
 class Folder:
@@ -29,9 +35,44 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder. It appears in one step, and must not exist yet."""
-        self._files.create(self._new_path(self._path, name), False).close()
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._entry(name))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> int:
+        """When this path last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def claim(self, name: str, text: str) -> bool:
+        """Store a text under a name, in one step, unless the name is taken. Returns whether the name now has it.
+
+        The text is written into a subfolder of its own, which is then renamed. Unlike a file, a folder
+        never replaces another that has content.
+        """
+        if not self.holds(name):
+            draft = f".draft-{uuid4().hex}"
+            stream = self._files.create(self._entry(f"{draft}/text"))
+            try:
+                stream.write(bytearray(text.encode()))
+            finally:
+                stream.close()
+            self._files.rename(self._entry(draft), self._entry(name))
+        return self.claimed(name) == text
+
+    def claimed(self, name: str) -> str:
+        """The text that `claim` stored under this name."""
+        stream = self._files.open(self._entry(f"{name}/text"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _entry(self, name: str) -> object:
+        return self._new_path(self._path, name)
 
 
 class TemporaryFolder(Folder):
@@ -46,3 +87,14 @@ class TemporaryFolder(Folder):
         """Remove the folder with all that was written to it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def files_fingerprint(rows: DataFrame) -> str:
+    """A digest that changes when a file behind these rows is added, removed or written anew."""
+    digest = sha256()
+    for path in sorted(rows.inputFiles()):
+        digest.update(path.rpartition("/")[2].encode())
+        if not _NAMED_BY_SPARK.search(path):
+            file = Folder(rows.sparkSession, unquote(path))
+            digest.update(f" {file.size()} {file.modified_at()} ".encode())
+    return digest.hexdigest()

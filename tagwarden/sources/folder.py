@@ -24,6 +24,16 @@ class DataFolder:
         """Whether the folder has a table of this name."""
         return Folder(self.spark, f"{self.path}/{name}.parquet").exists()
 
+    def subfolder(self, name: str) -> DataFolder | None:
+        """The folder of tables below this one that has the name, in any case."""
+        entry = self._entry(name)
+        return DataFolder(self.spark, f"{self.path}/{entry}", self.schemas) if entry else None
+
+    def find(self, name: str) -> DataFrame | None:
+        """The table with this name in any case, if the folder has one."""
+        entry = self._entry(f"{name}.parquet")
+        return self.read(entry.removesuffix(".parquet")) if entry else None
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, or with the schema of its files if none is declared."""
         reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
@@ -35,6 +45,11 @@ class DataFolder:
         # The file source accepts a single file only when it is named by a glob.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
+    def _entry(self, name: str) -> str | None:
+        return next(
+            (each for each in sorted(Folder(self.spark, self.path).names()) if each.upper() == name.upper()), None
+        )
+
 
 def file_position() -> Column:
     """A number that tells identical rows of a Parquet scan apart, and is the same when a task is retried."""

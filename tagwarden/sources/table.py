@@ -1,71 +1,44 @@
 """Parquet tables that change whole or not at all.
 
-Parquet cannot be updated in place, and overwriting a folder exposes half-written data. So each
-write goes to a new subfolder and counts only once an empty marker file names it:
-
-    <table>/data/_commit=<marker>/part-*.parquet
-    <table>/commits/<marker>
-
-A write that dies leaves no marker and is never seen. A write may carry a label, such as a run id
-or a batch number; a label is applied once, which makes retries harmless. Nothing is deleted, so
-readers that are under way are never disturbed.
+Parquet cannot be updated in place, and overwriting a folder exposes half-written data. So each write
+goes to a new folder, `<table>/data/_commit=<write>/_part=<day or bucket>`, and counts only once a new
+version of the table names it. A write may carry a label, such as a run id or a batch number; a label is
+applied once, which makes retries harmless. Nothing is deleted, so readers are never disturbed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from hashlib import sha256
-from typing import NamedTuple
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from tagwarden.functions.text import quoted
-from tagwarden.session import max_pending_upserts
-from tagwarden.sources.config_rows import collect_config, config_frame
-from tagwarden.sources.files import Folder
-from tagwarden.sources.schemas import TEXT, find_field
+from tagwarden.functions.text import cell
+from tagwarden.functions.times import on_utc_clock, time_literal
+from tagwarden.session import shuffle_partitions
+from tagwarden.sources.config_rows import config_frame
+from tagwarden.sources.files import Folder, files_fingerprint
+from tagwarden.sources.schemas import TEXT, find_field, layout
+from tagwarden.sources.versions import Segment, Version, Versions
 
 # The column that tells a merge function which write a row came from. It sorts in write order.
 COMMIT = "_commit"
 
+_PART, _UNDIVIDED, _UNDATED, _IN_ORIGIN = "_part", "all", "undated", "origin"
+_FEWEST_TO_FOLD = 4
+
 
 class ConcurrentWriteError(RuntimeError):
     """A table was rewritten while another write to it was under way."""
 
 
-class _Commit(NamedTuple):
-    """One write. It stands in for all versions below `supersedes`; an append has 0 there."""
-
-    version: int
-    supersedes: int
-    label: str
-    attempt: str
-
-    @classmethod
-    def parse(cls, marker: str) -> _Commit:
-        version, supersedes, label, attempt = marker.split("-")
-        return cls(int(version), int(supersedes), label, attempt)
-
-    @property
-    def covers(self) -> int:
-        """The newest version whose rows this write holds."""
-        return self.supersedes - 1 if self.supersedes else self.version
-
-    @property
-    def marker(self) -> str:
-        return f"{self.version:010d}-{self.supersedes}-{self.label}-{self.attempt}"
-
-
-def _digest(label: str | None) -> str:
-    return "none" if label is None else sha256(label.encode()).hexdigest()[:32]
-
-
-def _applied(digest: str, commits: Iterable[_Commit]) -> bool:
-    return digest != _digest(None) and any(commit.label == digest for commit in commits)
+class StaleCopyError(RuntimeError):
+    """The input of a rewritten copy has changed, so the copy no longer covers it."""
 
 
 class StoredTable:
@@ -89,29 +62,35 @@ class StoredTable:
         self._schema = schema
         self._origin = origin
         self._defaults = defaults or {}
-        self._markers = Folder(spark, f"{path}/commits")
-        self._written_schemas: dict[_Commit, StructType] = {}
+        self._versions = Versions(spark, path)
 
     @property
     def version(self) -> int:
         """A number that grows with every committed write."""
-        return self._next_version(self._history()) - 1
+        return self._versions.latest().number
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has ever been committed."""
-        return _applied(_digest(label), self._history())
+        return self._versions.has(label, self._versions.latest())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
-        return self._rows(self._live(self._history())).drop(COMMIT)
+        now = self._versions.latest()
+        return self._rows(now, now.segments).drop(COMMIT, _PART)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add rows by column name. Returns false, without computing them, if the label was applied before."""
-        history = self._history()
-        if _applied(_digest(label), history):
+    def append(self, rows: DataFrame, label: str | None = None, part: str | None = None) -> bool:
+        """Add rows by column name; false if the label was applied before. Naming their one `part` saves a sort."""
+        base = self._versions.latest()
+        if self._versions.has(label, base):
             return False
-        self._publish(self._write(self._conform(rows, history), history, 0, label), history)
-        return True
+        rows = self._conform(rows, base)
+        added = self._write(rows, base, part)
+        while not self._versions.has(label, base):
+            schema = base.schema if self._follows_origin(base) else rows.schema.jsonValue()
+            if self._publish(base, base._replace(segments=base.segments + added, schema=schema, label=label)):
+                return True
+            base = self._versions.latest()
+        return False
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Like `replace`, but only for a table that has never been written."""
@@ -127,107 +106,204 @@ class StoredTable:
     @contextmanager
     def replacing(self, rows: DataFrame, label: str | None = None) -> Iterator[DataFrame]:
         """Write new content and yield it; readers see it only after the block has ended without error."""
-        history = self._history()
-        commit = self._write(rows, history, self._next_version(history), label)
-        yield self._scan([commit]).drop(COMMIT)
-        self._publish(commit, history)
+        base, fingerprint = self._versions.latest(), self._origin_fingerprint()
+        new = Version(0, self._write(rows, base), rows.schema.jsonValue(), fingerprint, label)
+        yield self._scan(new, new.segments).drop(COMMIT, _PART)
+        self._supersede(base, new)
+
+    def reset(self) -> None:
+        """Give up all changes, so that the table reads as its origin again."""
+        self._supersede(self._versions.latest(), Version())
+
+    def add_column(self, name: str, data_type: DataType) -> None:
+        """Add a column of nulls, unless one of that name exists in any case. No row is written."""
+        base = self._versions.latest()
+        if not find_field(schema := self._layout(base), name):
+            wider = StructType([*schema, *layout(**{name: data_type})])
+            self._supersede(base, base._replace(schema=wider.jsonValue(), label=None))
 
     def delete_where(self, condition: Column) -> None:
-        """Remove the rows for which the condition is true; where it is null they stay.
-
-        Writes made after the last one that holds such a row are left as they are, so dropping old
-        rows from a table that is appended to in time order rewrites only its oldest part.
-        """
-        history = self._history()
-        live = self._live(history)
-        hits = collect_config(self._rows(live).where(condition).select(COMMIT).distinct())
-        if hits:
-            last_hit = max(_Commit.parse(marker).covers for (marker,) in hits)
-            touched = [commit for commit in live if commit.covers <= last_hit]
-            kept = self._rows(touched).where(~condition.eqNullSafe(True)).drop(COMMIT)
-            self._publish(self._write(kept, history, last_hit + 1, None), history)
+        """Remove the rows for which the condition is true. Only the parts that hold such rows are rewritten."""
+        base = self._versions.latest()
+        self._delete(base, condition, base.segments)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that new readers no longer use, for the owner to remove once old readers are done."""
-        history = self._history()
-        return [self._folder(commit) for commit in sorted(set(history) - set(self._live(history)))]
+        """Data folders that were replaced or never committed, for the owner to remove while no job is running."""
+        live = set(self._versions.latest().segments)
+        writes = _values_in(Folder(self.spark, f"{self.path}/data"))
+        return [self._folder(each) for write in writes for each in self._segments_of(write) if each not in live]
 
-    def _history(self) -> list[_Commit]:
-        return sorted(_Commit.parse(name) for name in self._markers.names() if name[0].isdigit())
+    def _part(self, base: Version) -> Column | None:
+        """The part to which a row belongs, if the table is divided."""
+        return None
 
-    @staticmethod
-    def _next_version(history: list[_Commit]) -> int:
-        return history[-1].version + 1 if history else 1
+    def _folder(self, segment: Segment) -> str:
+        return f"{self.path}/data/{COMMIT}={segment.write}/{_PART}={segment.part}"
 
-    @staticmethod
-    def _live(history: list[_Commit]) -> list[_Commit]:
-        """The newest rewrite, if there is one, followed by the appends it does not stand in for."""
-        rewrite = [commit for commit in history if commit.supersedes][-1:]
-        first = rewrite[0].supersedes if rewrite else 0
-        return rewrite + [commit for commit in history if not commit.supersedes and commit.version >= first]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/{COMMIT}={commit.marker}"
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.path}/data")
-        if schema := self._schema or self._written_schemas.get(commits[-1]):
-            reader = reader.schema(StructType([*schema, StructField(COMMIT, TEXT)]))
-        return reader.parquet(*map(self._folder, commits))
-
-    def _rows(self, live: list[_Commit]) -> DataFrame:
-        if live and (live[0].supersedes or self._origin is None):
-            return self._scan(live)
-        if self._origin is None and self._schema is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        start = config_frame(self.spark, [], self._schema) if self._origin is None else self._origin
-        start = start.withColumn(COMMIT, F.lit(_Commit(0, 0, "origin", "").marker))
-        return start.unionByName(self._scan(live)) if live else start
+    def _segments_of(self, write: str) -> tuple[Segment, ...]:
+        parts = _values_in(Folder(self.spark, f"{self.path}/data/{COMMIT}={write}"))
+        return tuple(Segment(write, part) for part in parts)
 
-    def _conform(self, rows: DataFrame, history: list[_Commit]) -> DataFrame:
-        if self._schema is None and self._origin is None and not history:
+    def _follows_origin(self, version: Version) -> bool:
+        return self._origin is not None and version.copied_from is None
+
+    def _origin_fingerprint(self) -> str:
+        return "" if self._origin is None else files_fingerprint(self._origin)
+
+    def _layout(self, version: Version) -> StructType:
+        if version.schema is None and self._schema is None and self._origin is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        return StructType.fromJson(version.schema) if version.schema else self._schema or self._origin.schema
+
+    def _scan(self, version: Version, segments: Collection[Segment]) -> DataFrame:
+        schema = StructType([*self._layout(version), *layout(**{COMMIT: TEXT, _PART: TEXT})])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, segments)) if segments else config_frame(self.spark, [], schema)
+
+    def _rows(self, version: Version, segments: Collection[Segment]) -> DataFrame:
+        """The rows of the segments, and those of the origin for as long as the table follows it."""
+        if self._follows_origin(version):
+            start = self._origin.withColumn(_PART, F.lit(_IN_ORIGIN))
+            return start.unionByName(self._scan(version, segments), True) if version.number else start
+        if version.copied_from and self._origin is not None and version.copied_from != self._origin_fingerprint():
+            raise StaleCopyError(f"The input of {self.path} has changed since it was copied; reset or replace the copy")
+        return self._scan(version, segments)
+
+    def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
+        if base.schema is None and self._schema is None and self._origin is None:
             return rows
-        schema = self._schema or self._rows(self._live(history)).drop(COMMIT).schema
+        schema = self._layout(base)
         if unknown := [name for name in rows.columns if not find_field(schema, name)]:
             raise ValueError(f"{self.path} has no columns {unknown}")
         omitted = [field for field in schema if not find_field(rows.schema, field.name)]
         filled = {field.name: self._defaults.get(field.name, F.lit(None)).cast(field.dataType) for field in omitted}
         return rows.withColumns(filled).to(schema.toNullable())
 
-    def _write(self, rows: DataFrame, history: list[_Commit], supersedes: int, label: str | None) -> _Commit:
-        commit = _Commit(self._next_version(history), supersedes, _digest(label), uuid4().hex[:12])
-        rows.write.parquet(self._folder(commit))
-        self._written_schemas = {commit: rows.schema}
-        return commit
-
-    def _publish(self, commit: _Commit, history: list[_Commit]) -> None:
-        others = set(self._history()) - set(history)
-        if any(commit.supersedes or other.supersedes for other in others):
+    def _write(self, rows: DataFrame, base: Version, part: str | None = None) -> tuple[Segment, ...]:
+        write = f"{base.number + 1:010d}-{uuid4().hex[:12]}"
+        if part or (part_of_row := self._part(base)) is None:
+            segment = Segment(write, part or _UNDIVIDED)
+            rows.write.parquet(self._folder(segment))
+            return (segment,)
+        rows.withColumn(_PART, part_of_row).write.partitionBy(_PART).parquet(f"{self.path}/data/{COMMIT}={write}")
+        return self._segments_of(write)
+
+    def _delete(
+        self, base: Version, condition: Column, search: Sequence[Segment], drop: Sequence[Segment] = ()
+    ) -> None:
+        hit = {part for (part,) in self._rows(base, search).where(condition).select(_PART).distinct().collect()}
+        touched = [each for each in search if each.part in hit]
+        if hit or drop:
+            copied_from = self._origin_fingerprint() if _IN_ORIGIN in hit else base.copied_from
+            rows = self._rows(base, touched) if _IN_ORIGIN in hit else self._scan(base, touched)
+            kept = self._write(rows.where(~condition.eqNullSafe(True)).drop(COMMIT, _PART), base) if hit else ()
+            segments = _without(base.segments, {*touched, *drop}) + kept
+            self._supersede(base, Version(0, segments, self._layout(base).jsonValue(), copied_from))
+
+    def _supersede(self, base: Version, new: Version) -> None:
+        if not self._publish(base, new):
             raise ConcurrentWriteError(f"{self.path} changed during this write; run it again")
-        if not _applied(commit.label, others):
-            self._markers.touch(commit.marker)
+
+    def _publish(self, base: Version, new: Version) -> bool:
+        return self._versions.follow(base, new)
+
+
+class DatedTable(StoredTable):
+    """A table divided by the day of a time column, so that retention costs what it removes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str, origin: DataFrame | None = None):
+        super().__init__(spark, path, schema, origin=origin)
+        self._time = time
+
+    @staticmethod
+    def day_of(moment: datetime) -> str:
+        """The part that holds this moment: the number of days since 1970."""
+        return str((on_utc_clock(moment) - datetime(1970, 1, 1)).days)
+
+    def newest_rows(self) -> DataFrame:
+        """Rows among which the newest ones lie: the last stored day, and the origin while the table follows it."""
+        now = self._versions.latest()
+        last = max((each.part for each in now.segments if each.part != _UNDATED), key=int, default=_UNDATED)
+        return self._rows(now, [each for each in now.segments if each.part == last]).drop(COMMIT, _PART)
+
+    def expire(self, cutoff: datetime, where: Column | None = None) -> None:
+        """Remove the rows dated before the cutoff, or those of them that meet `where`. Undated rows stay.
+
+        Later days are not read. Without `where`, neither are earlier ones: only the day of the cutoff is rewritten.
+        """
+        base, last = self._versions.latest(), self.day_of(cutoff)
+        old = [each for each in base.segments if each.part != _UNDATED and int(each.part) <= int(last)]
+        whole = [each for each in old if where is None and each.part != last]
+        expired = cell(self._time) < time_literal(cutoff)
+        self._delete(base, expired if where is None else expired & where, _without(old, set(whole)), whole)
+
+    def _part(self, base: Version) -> Column:
+        return F.coalesce(F.unix_date(cell(self._time).cast("date")).cast("string"), F.lit(_UNDATED))
 
 
 class UpsertTable(StoredTable):
     """A table kept up to date by upserts whose cost depends on the batch, not on the table.
 
-    `merge` turns rows from several writes into the table's current rows, for instance by keeping
-    the newest per key. Batches are merged with the rest when the table is read, and folded in for
-    good once more than `max_pending_upserts` have piled up.
+    `merge` turns rows from several writes into the current rows, for instance by keeping the newest; it
+    may combine only rows that agree in `key`. The table has one bucket of keys per shuffle partition of
+    the session that first wrote it. Buckets with several writes are merged when read. A bucket's latest
+    writes are folded into the one before them once they have grown to its size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
         super().__init__(spark, path, schema)
+        self._key = key
         self._merge = merge
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = self._live(self._history())
-        rows = self._rows(live)
-        return (self._merge(rows) if len(live) > 1 else rows).select(*map(quoted, self._schema.names))
+        now = self._versions.latest()
+        unsettled = [each for writes in _by_part(now.segments) if len(writes) > 1 for each in writes]
+        settled = self._scan(now, _without(now.segments, set(unsettled))).drop(COMMIT, _PART)
+        return settled.unionByName(self._merged(now, unsettled)) if unsettled else settled
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge in rows that are already merged among themselves, unless the label was applied before."""
         self.append(rows, label)
-        if len(self._live(self._history())) > max_pending_upserts(self.spark):
-            self.replace(self.read())
+        base = self._versions.latest()
+        if due := [each for writes in _by_part(base.segments) for each in self._due_for_folding(writes)]:
+            segments = _without(base.segments, set(due)) + self._write(self._merged(base, due), base)
+            self._supersede(base, base._replace(segments=segments, label=None))
+
+    def _merged(self, version: Version, segments: Sequence[Segment]) -> DataFrame:
+        return self._merge(self._scan(version, segments)).select(*map(cell, self._layout(version).names))
+
+    def _due_for_folding(self, writes: Sequence[Segment]) -> Sequence[Segment]:
+        starts = range(len(writes) - _FEWEST_TO_FOLD + 1)
+        sizes = [Folder(self.spark, self._folder(each)).size() for each in writes if starts]
+        return next((writes[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])), ())
+
+    def _part(self, base: Version) -> Column:
+        buckets = int(base.segments[0].part.partition("of")[2]) if base.segments else shuffle_partitions(self.spark)
+        return F.concat(F.pmod(F.hash(*map(cell, self._key)), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
+
+    def _write(self, rows: DataFrame, base: Version, part: str | None = None) -> tuple[Segment, ...]:
+        """Gathering each bucket's rows first keeps every task from writing a file to every bucket."""
+        return super()._write(rows.withColumn(_PART, self._part(base)).hint("rebalance", _PART), base, part)
+
+
+def _values_in(folder: Folder) -> list[str]:
+    return sorted(name.partition("=")[2] for name in folder.names() if "=" in name)
+
+
+def _without(segments: Sequence[Segment], unwanted: set[Segment]) -> tuple[Segment, ...]:
+    return tuple(each for each in segments if each not in unwanted)
+
+
+def _by_part(segments: Sequence[Segment]) -> list[list[Segment]]:
+    parts = defaultdict(list)
+    for each in segments:
+        parts[each.part].append(each)
+    return list(parts.values())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.schemas import AUDIT_LOG, RESULTS
 from tagwarden.sources.scratch import shared_folder
-from tagwarden.sources.table import StoredTable, UpsertTable
+from tagwarden.sources.table import DatedTable, StoredTable, UpsertTable
 
 
 class Warehouse:
@@ -36,12 +36,21 @@ class Warehouse:
         """The table with this name; see `StoredTable` for the options."""
         return StoredTable(self.spark, self._path_of(name), schema, origin=origin, defaults=defaults)
 
-    def upsert_table(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> UpsertTable:
+    def dated_table(self, name: str, schema: StructType, time: str, origin: DataFrame | None = None) -> DatedTable:
+        """The table with this name, divided by the day of its `time` column."""
+        return DatedTable(self.spark, self._path_of(name), schema, time, origin)
+
+    def upsert_table(
+        self, name: str, schema: StructType, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ) -> UpsertTable:
         """The table with this name, kept up to date by upserts."""
-        return UpsertTable(self.spark, self._path_of(name), schema, merge)
+        return UpsertTable(self.spark, self._path_of(name), schema, key, merge)
 
     def working_copy(self, subject: Subject) -> StoredTable:
-        """The copy of an input table that cleaning and edits change. It reads as the input until they do."""
+        """The copy of an input table that cleaning and edits change. It reads as the input until they do.
+
+        If the input changes after that, reading the copy raises `StaleCopyError` until it is reset.
+        """
         return self.table(subject.qualified_name, origin=subject.rows)
 
     def current(self, subject: Subject) -> Subject:
@@ -52,13 +61,13 @@ class Warehouse:
         """A table that belongs to an input table, such as its report or its rejected rows."""
         return self.table(f"{subject.qualified_name}.{purpose}", schema)
 
-    def results(self, origin: DataFrame | None = None) -> StoredTable:
+    def results(self, origin: DataFrame | None = None) -> DatedTable:
         """The verdicts of all validation runs, optionally on top of an existing history."""
-        return self.table("dq_results", RESULTS, origin=origin)
+        return self.dated_table("dq_results", RESULTS, "validation_timestamp", origin)
 
-    def audit_log(self) -> StoredTable:
+    def audit_log(self) -> DatedTable:
         """The events of all validation and cleaning calls."""
-        return self.table("audit_log", AUDIT_LOG)
+        return self.dated_table("audit_log", AUDIT_LOG, "logged_at")
 
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name.lower()}"

@@ -50,7 +50,8 @@ def clean_edits(
 ) -> StreamJob:
     """Keep a table of each edited cell's winning edit and its `clean_value`; rejects go to a side table."""
     schema = StructType([*edits.schema, *layout(clean_value=TEXT)])
-    cells = warehouse.upsert_table(f"{editor.subject.qualified_name}.edited_cells", schema, editor.latest_per_cell)
+    name = f"{editor.subject.qualified_name}.edited_cells"
+    cells = warehouse.upsert_table(name, schema, [editor.key], editor.latest_per_cell)
     rejects = warehouse.side_table(editor.subject, REJECTED_STREAM_EDITS)
 
     def write(batch: DataFrame, label: str) -> None:

@@ -30,14 +30,15 @@ def quality_windows(
     )
     too_many = 100 * F.col("failed_checks") > alert_percent * F.col("checks")
     figures = hourly.withColumn("alert", (F.col("error_records") > 0) | too_many)
-    table = warehouse.upsert_table("quality_windows", figures.schema, newest_write_per("table_name", "window_start"))
+    key = ("table_name", "window_start")
+    table = warehouse.upsert_table("quality_windows", figures.schema, key, newest_write_per(*key))
     return start_job(figures, table, table.upsert, every)
 
 
 def current_verdicts(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> StreamJob:
     """Keep each record's newest verdict per rule. The table is the only state, so nothing is held twice."""
     verdicts = results.where(is_verdict()).select(*RECORD_CHECK, "validation_id", "is_valid", "validation_timestamp")
-    table = warehouse.upsert_table("current_verdicts", verdicts.schema, newest_verdicts)
+    table = warehouse.upsert_table("current_verdicts", verdicts.schema, RECORD_CHECK, newest_verdicts)
     return start_job(verdicts, table, lambda batch, label: table.upsert(newest_verdicts(batch), label), every)
 
 
@@ -46,5 +47,6 @@ def log_sessions(warehouse: Warehouse, log: DataFrame, gap_seconds: int = 300, e
 
     A batch's bursts are merged with the stored ones, so a late event can extend one or join two.
     """
-    table = warehouse.upsert_table("log_sessions", BURSTS, partial(merge_bursts, gap_seconds=gap_seconds))
+    merge = partial(merge_bursts, gap_seconds=gap_seconds)
+    table = warehouse.upsert_table("log_sessions", BURSTS, ["session_id"], merge)
     return start_job(log, table, lambda batch, label: table.upsert(log_bursts(batch, gap_seconds), label), every)

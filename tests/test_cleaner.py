@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagwarden import Tag
 from tagwarden.operators import stages
-from tagwarden.plans.cleaner import LIST_REPORT, STAGE_REPORT
+from tagwarden.plans.cleaner import LIST_REPORT, STAGE_REPORT, TransformationError
 from tagwarden.plans.editing import REJECTED_EDITS, merge_edits
-from tagwarden.sources.schemas import CLEANING_RULES, TAGS
+from tagwarden.sources.schemas import CLEANING_RULES, REPAIR_REVIEWS, TAGS
+from tagwarden.sources.scratch import shared_folder
 from tests.support import assert_same_rows, fail_once, frame, physical_plan, small_project, write_rows
 
 SALUTATIONS = "('Mr.','Dr.','Miss','Ms.','Sir','Mrs.')"
@@ -264,3 +267,86 @@ def test_rejected_edits_get_a_reason_and_hide_no_earlier_edit(spark, people):
         **dict.fromkeys([5, 6], "no row has this key"),
         **dict.fromkeys([7, 8], "the column cannot be edited"),
     }
+
+
+def edit_titles(spark, shop, titles: dict[int, str | None]) -> None:
+    schema = "edit_id long, id long, column_name string, new_value string, edited_at timestamp_ntz"
+    edits = frame(spark, [(key, key, "title", title, None) for key, title in titles.items()], schema)
+    merge_edits(shop.warehouse, shop.catalog["people"], edits, ["title"])
+
+
+def test_only_approved_and_untouched_repairs_are_written_back(spark, people):
+    titles = ["Mis", "Mis", "Mis", "mr.", "dr.", "???", "Sir"]
+    shop = people("id long, title string", list(enumerate(titles)), ("title", "LOV", SALUTATIONS, 80))
+    shop.cleaner().stage_repairs("people")
+    edit_titles(spark, shop, {1: None, 2: "Mis", 6: "Mis"})
+    may = datetime(2025, 5, 1)
+    decisions = [("Mis", "Miss", True, may), ("Mis", "Miss", False, None), ("mr.", "Mr.", True, may)]
+    decisions += [("mr.", "Mr.", False, may), ("dr.", "Dr.", None, may), ("DR.", "Dr.", True, may)]
+    reviews = frame(spark, [(number, "C0", *each) for number, each in enumerate(decisions)], REPAIR_REVIEWS)
+    assert_same_rows(
+        shop.cleaner().apply_approved_repairs("people", reviews).select("id", "outcome", "final_value"),
+        zip(
+            range(6),
+            ["applied", "stale", "applied", "rejected", "pending", "no_match"],
+            ["Miss", None, "Miss", *titles[3:]],
+        ),
+    )
+    once = shop.warehouse.current(shop.catalog["people"]).rows
+    shop.cleaner().apply_approved_repairs("people", reviews)
+    assert_same_rows(shop.warehouse.current(shop.catalog["people"]).rows, once)
+
+
+def test_undoing_a_rule_keeps_other_repairs_and_later_edits(spark, people):
+    rows = [(1, "Mis", "f"), (2, "miss ", "F"), (3, "Mis", None), (4, "Mis", "F"), (5, "Sir", "m")]
+    rules = ("title", "LOV", SALUTATIONS, 80), ("gender", "LOV", "('F','M')", 80)
+    shop = people("id long, title string, gender string", rows, *rules)
+    edit_titles(spark, shop, {5: "sir"})
+    shop.cleaner().clean_lists("people", undoable=True)
+    edit_titles(spark, shop, {3: "Miss", 4: None})
+    expected = [(1, "Mis", "F"), (2, "miss ", "F"), (3, "Miss", None), (4, None, "F"), (5, "sir", "M")]
+    for code in ("C0", "C0", "c1"):
+        assert_same_rows(shop.cleaner().undo_repairs("people", code), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments"), [("transform", ()), ("clean_table", (["id"], ["id"])), ("clean_until_stable", ())]
+)
+def test_a_failing_transformation_is_named_and_changes_nothing(people, job, arguments):
+    rules = ("name", "TRANSFORM", "upper(value)", None), ("age", "TRANSFORM", "cast(value as int) + 1", None)
+    shop = people("id long, name string, age string", [(1, "a", "1"), (2, "b", "x")], *rules)
+    with pytest.raises(TransformationError, match="rule C1 on AGE"):
+        getattr(shop.cleaner(), job)("people", *arguments)
+    errors = shop.warehouse.audit_log().read().where("step_name = 'RULE_ERROR'")
+    assert_same_rows(errors.select("rule_code", "column_name"), [("C1", "AGE")])
+    assert shop.warehouse.working_copy(shop.catalog["people"]).version == 0
+
+
+def test_a_cleaning_job_leaves_no_scratch_tables(spark, people):
+    shop = people("id long, title string", [(1, "Mis")], ("title", "LOV", SALUTATIONS, 80))
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert shop.cleaner().clean_table("people", ["id"], ["id"]).first().title == "Miss"
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_stored_rules_may_use_any_operator_and_unfit_ones_are_set_aside(people):
+    # Per column: its type, a good and a bad cell, and its rule.
+    cases = {
+        "a": ("long", 2, 10, "between", "1 and 2.5"),
+        "b": ("date", date(2025, 6, 1), date(2025, 6, 2), "<=", "'2025-06-01'"),
+        "c": ("string", "It's", "it's", "NOT  IN", "('it''s', ' AND ')"),
+        "d": ("string", "a\n\\b", "ab", "LIKE", "'a_\\%'"),
+        "e": ("long", 8, 7, "IN", "('07', 8)"),
+    }
+    unfit = {"f": ("<", "'soon'"), "g": ("IN", "()"), "h": ("=", "1 OR true"), "i": ("~", "1"), "gone": ("=", "1")}
+    columns = {name: case[:3] for name, case in cases.items()} | dict.fromkeys("fghi", ("long", 1, 1))
+    types, good, bad = zip(*columns.values())
+    ddl = ", ".join(["id long", *map(" ".join, zip(columns, types))])
+    shop = people(ddl, [(1, *good), (2, *bad), (3, *[None] * len(columns))])
+    for name, (*_, operator, operand) in (cases | unfit).items():
+        shop.rulebook.put_cleaning_rule(name, "LOV", operand, operator=operator)
+    shop.rulebook.set_tags(shop.catalog["people"], [Tag(name, "RULE", name) for name in cases | unfit])
+    assert_same_rows(
+        shop.cleaner().check_conditions("people").drop("column_name"),
+        [*((name, "2", str(case[2])) for name, case in cases.items()), *((name, "ERROR", None) for name in unfit)],
+    )

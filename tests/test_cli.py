@@ -35,6 +35,7 @@ def test_repair_and_clean(run):
     assert "deduplicate" in run(
         "clean", "crm_customer", "--duplicate-key=c_customer_id", "--keep-latest=c_last_review_date"
     )
+    assert "reads as its input" in run("reset", "crm_customer")
 
 
 def test_a_ready_made_job_can_write_its_result(spark, run, tmp_path):

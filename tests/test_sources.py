@@ -1,21 +1,26 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagwarden import Catalog, Warehouse
+from tagwarden import Catalog, DataFolder, StaleCopyError, Warehouse
 from tagwarden.operators.ordering import newest_write_per
-from tagwarden.session import PENDING_UPSERTS_KEY, settings
+from tagwarden.session import settings
 from tagwarden.sources import config_rows
-from tagwarden.sources.schemas import INTEGER, TEXT, layout
-from tagwarden.sources.scratch import materialize, scratch_scope, shared_folder
-from tagwarden.sources.table import ConcurrentWriteError, UpsertTable
-from tests.support import assert_same_rows, fail_once, frame
+from tagwarden.sources.files import Folder
+from tagwarden.sources.schemas import INTEGER, TEXT, TIME, layout
+from tagwarden.sources.scratch import materialize, scratch_scope, self_contained, shared_folder
+from tagwarden.sources.table import ConcurrentWriteError, StoredTable
+from tests.support import assert_same_rows, fail_once, frame, write_rows
 
 NOTES = layout(id=INTEGER, note=TEXT)
+EVENTS = layout(id=INTEGER, at=TIME)
 
 
 @pytest.fixture
@@ -57,6 +62,7 @@ def test_a_failed_write_is_never_seen(spark, warehouse):
     with pytest.raises(KeyError), table.replacing(spark.range(9)):
         raise KeyError
     assert ids(table) == [0, 1, 2]
+    assert len(table.superseded_folders()) == 3
 
 
 def test_readers_keep_their_version_and_a_rewrite_may_change_the_layout(spark, warehouse):
@@ -77,15 +83,79 @@ def test_a_rewrite_refuses_to_lose_a_concurrent_append(spark, warehouse):
     assert ids(table) == [0, 5]
 
 
-def test_deleting_old_rows_leaves_later_appends_in_place(spark, warehouse):
-    table = warehouse.table("numbers", origin=spark.range(10))
-    for start in (10, 20, 30):
-        table.append(spark.range(start, start + 10))
+def test_overlapping_appends_all_count_but_a_label_only_once(spark, warehouse, monkeypatch):
+    all_written, write = Barrier(4), StoredTable._write
+
+    def held_back(*arguments):
+        segments = write(*arguments)
+        all_written.wait(60)
+        return segments
+
+    monkeypatch.setattr(StoredTable, "_write", held_back)
+    with ThreadPoolExecutor(4) as pool:
+        stored = pool.map(lambda label: warehouse.table("numbers").append(spark.range(1), label), ["a", "a", "a", "b"])
+    assert sorted(stored) == [False, False, True, True]
+    assert ids(warehouse.table("numbers")) == [0, 0]
 
-    for cutoff, superseded in ((5, 0), (15, 2), (15, 2), (17, 3), (25, 5)):
-        table.delete_where(F.col("id") < cutoff)
-        assert ids(table) == list(range(cutoff, 40))
-        assert len(table.superseded_folders()) == superseded
+
+def test_a_name_goes_to_one_claim_even_if_both_found_it_free(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "holds", lambda *_: False)
+    folder = Folder(spark, str(tmp_path))
+    assert (folder.claim("1", "first"), folder.claim("1", "second"), folder.claimed("1")) == (True, False, "first")
+
+
+def test_expiry_rewrites_only_the_day_of_the_cutoff_however_many_writes_there_are(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(config_rows, "MAX_CONFIG_ROWS", 3)
+    table = warehouse.dated_table("events", EVENTS, "at")
+    for day in range(1, 20):
+        rows = [(10 * day + hour, datetime(2025, 5, day, hour)) for hour in (1, 9)]
+        table.append(frame(spark, rows, EVENTS).coalesce(1), f"day {day}")
+    table.append(frame(spark, [(0, None)], EVENTS))
+    files = set(table.read().inputFiles())
+
+    for _ in range(2):
+        table = warehouse.dated_table("events", EVENTS, "at")
+        table.expire(datetime(2025, 5, 17, 9))
+        assert ids(table) == [0, 179, 181, 189, 191, 199]
+        assert len(files & set(table.read().inputFiles())) == 3 and len(table.superseded_folders()) == 17
+    table.expire(datetime(2025, 6, 1), F.col("id").isin(0, 181))
+    assert ids(table) == [0, 179, 189, 191, 199] and len(table.superseded_folders()) == 18
+    assert len(table.newest_rows().inputFiles()) == 1 and table.has("day 2")
+
+
+def test_an_existing_history_is_divided_into_days_by_its_first_expiry(spark, warehouse):
+    history = frame(spark, [(day, datetime(2025, 5, day)) for day in range(1, 6)], EVENTS)
+    table = warehouse.dated_table("events", EVENTS, "at", history)
+    table.expire(datetime(2025, 5, 2))
+    files = set(table.read().inputFiles())
+    table.expire(datetime(2025, 5, 4))
+    assert ids(table) == [4, 5] and set(table.read().inputFiles()) < files
+
+
+def test_adding_a_column_writes_no_rows(spark, warehouse):
+    table = warehouse.table("numbers", origin=spark.range(1))
+    table.append(spark.range(1, 2))
+    files = table.read().inputFiles()
+    for name in ("note", "NOTE"):
+        table.add_column(name, TEXT)
+    assert (table.version, table.read().inputFiles()) == (2, files)
+    table.append(frame(spark, [(2, "new")], NOTES))
+    assert_same_rows(table.read(), [(0, None), (1, None), (2, "new")])
+
+
+@pytest.mark.parametrize("changed_file", ["a b.parquet", "more.parquet"])
+def test_a_rewritten_copy_refuses_to_hide_a_changed_input(spark, warehouse, tmp_path, changed_file):
+    def copy() -> StoredTable:
+        return warehouse.table("notes", origin=DataFolder(spark, str(tmp_path)).read("notes"))
+
+    write_rows(tmp_path / "notes.parquet" / "a b.parquet", NOTES, [{"id": 1}, {"id": 2}])
+    copy().delete_where(F.col("id") == 2)
+    assert ids(copy()) == [1]
+    write_rows(tmp_path / "notes.parquet" / changed_file, NOTES, [{"id": 1}, {"id": 3}])
+    with pytest.raises(StaleCopyError):
+        copy().read()
+    copy().reset()
+    assert 3 in ids(copy())
 
 
 def test_a_stopped_delete_loses_nothing_and_null_conditions_keep_their_rows(spark, warehouse, monkeypatch):
@@ -99,15 +169,27 @@ def test_a_stopped_delete_loses_nothing_and_null_conditions_keep_their_rows(spar
     assert ids(table) == [2, 3, 3]
 
 
-def test_upserts_keep_the_last_write_of_each_key_and_are_folded_in(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), NOTES, newest_write_per("id"))
-    expected = {}
-    for batch in ([(1, "a"), (2, "b")], [(2, None)], [(1, "c"), (3, "d")], [(3, "a")]):
-        with settings(spark, {PENDING_UPSERTS_KEY: 2}):
-            table.upsert(frame(spark, batch, NOTES))
-        expected.update(batch)
-        assert_same_rows(table.read(), expected.items())
-    assert len(table.superseded_folders()) == 3
+def test_upserts_keep_the_last_write_of_each_key_and_fold_only_the_buckets_they_touch(spark, warehouse):
+    table = warehouse.upsert_table("notes", NOTES, ["id"], newest_write_per("id"))
+    expected = dict.fromkeys(range(100), "first")
+    table.upsert(frame(spark, expected.items(), NOTES))
+    files = set(table.read().inputFiles())
+    for note in ("a", None, "c"):
+        with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+            table.upsert(frame(spark, [(7, note)], NOTES))
+        assert_same_rows(table.read(), (expected | {7: note}).items())
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert len(table.read().inputFiles()) == len(files) == 8
+
+
+def test_small_upserts_are_folded_into_each_other_and_leave_a_large_bucket_alone(spark, warehouse):
+    table = warehouse.upsert_table("notes", NOTES, ["id"], newest_write_per("id"))
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS note"))
+    files = set(table.read().inputFiles())
+    for note in "abcd":
+        table.upsert(frame(spark, [(7, note)], NOTES))
+    assert files < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(files) + 1
+    assert table.read().where("id = 7").collect() == [(7, "d")]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -124,6 +206,22 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_self_contained_job_leaves_only_its_result(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_scope():
+        assert self_contained(lambda rows: materialize(materialize(rows)))(spark.range(4)).count() == 4
+        assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_reading_a_table_changes_no_setting(spark, small_tables):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    DataFolder(session, str(small_tables)).read("dq_rules").count()
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

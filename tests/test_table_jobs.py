@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -13,8 +14,9 @@ from tagwarden.operators.validation import bind_checks
 from tagwarden.operators.violations import Condition, find_orphans, find_violations
 from tagwarden.plans.editing import CellVerdicts, merge_edits
 from tagwarden.plans.loading import FeedLoader
+from tagwarden.queries import plain_sql, tables
 from tagwarden.queries.crm import CRM_CUSTOMER, EDITABLE_COLUMNS, open_crm, read_table
-from tests.support import assert_same_rows, fail_once, frame, physical_plan, small_project
+from tests.support import assert_same_rows, duck, fail_once, frame, physical_plan, plain_similarity, small_project
 
 FEED = "request long, version long, joined string"
 
@@ -119,3 +121,24 @@ def test_updated_verdicts_equal_those_of_the_whole_edited_table(spark, rough_tab
     merge_edits(crm.warehouse, customers, edits, EDITABLE_COLUMNS)
     CellVerdicts(crm.warehouse, crm.warehouse.current(customers), checks).judge_all()
     assert_same_rows(verdicts.table.read(), updated)
+
+
+def test_the_second_intake_cycle_covers_old_and_new_rows_but_repairs_only_the_new(spark, small_tables):
+    connection, statuses = duck(small_tables), ("open", "dormant", "invited", "closed")
+    old = connection.sql("SELECT status, phone FROM app_customers").fetchall()
+    everyone = connection.sql(f"SELECT status, phone FROM ({plain_sql.statement('load_signups')})").fetchall()
+    ((threshold,),) = connection.sql("SELECT threshold FROM clean_rules WHERE rule_code = 'C018'").fetchall()
+
+    def counts(rows) -> tuple[int, int, int]:
+        unlisted = [status for status, _ in rows if status not in (None, *statuses)]
+        repairable = [each for each in unlisted if max(plain_similarity(each, item) for item in statuses) >= threshold]
+        bad_phones = [phone for _, phone in rows if phone is not None and not re.fullmatch("06[0-9]{8}", phone)]
+        return len(unlisted), len(repairable), len(bad_phones)
+
+    (unlisted, repaired, phones), (all_unlisted, all_repaired, all_phones) = counts(old), counts(everyone)
+    assert {
+        ("DQ_1", "clean", "STATUS", len(old), unlisted, repaired),
+        ("DQ_1", "validate", "PHONE", len(old), phones, 0),
+        ("DQ_2", "clean", "STATUS", len(everyone), all_unlisted - repaired, all_repaired - repaired),
+        ("DQ_2", "validate", "PHONE", len(everyone), all_phones, 0),
+    } <= set(map(tuple, tables.load_clean_validate(spark, str(small_tables)).drop("rule_code").collect()))

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tagwarden import Project, Tag
+from tagwarden import Project, StaleCopyError, Tag
 from tagwarden.operators import logs
 from tagwarden.operators.run_reports import invalid_records, rule_scorecard, validation_summary
-from tagwarden.operators.validation import verdicts
-from tests.support import assert_same_rows, fail_once, physical_plan, small_project
+from tagwarden.operators.validation import lenient_verdicts, verdicts
+from tests.support import assert_same_rows, fail_once, frame, physical_plan, small_project
 
 AS_OF = datetime(2025, 6, 1)
 
@@ -171,6 +171,8 @@ def test_a_crashed_run_resumes_with_every_verdict_once(shop, monkeypatch, table,
     stored = validator.results.read().collect()
     assert len(set(stored)) == len(stored) == 8
     assert {row.validation_timestamp for row in stored} == {AS_OF}
+    numbers = sorted(row.log_seq for row in validator.log.read().collect())
+    assert numbers == list(range(1, len(numbers) + 1))
 
 
 def test_a_run_stops_where_it_is_told_and_earlier_runs_are_kept(shop):
@@ -190,3 +192,88 @@ def test_every_row_is_either_passed_or_quarantined(shop):
     )
     assert_same_rows(passed, [CUSTOMERS[0], CUSTOMERS[4]])
     assert_same_rows(quarantine.select("id", "reasons"), [(2, "EMAIL:R1,PHONE:R4"), (3, "PHONE:R4"), (4, "EMAIL:R1")])
+
+
+def test_a_time_is_not_a_date(spark, tmp_path):
+    shop = small_project(spark, tmp_path, visits=("id long, at timestamp_ntz", [(1, AS_OF), (2, None)]))
+    shop.rulebook.put_validation_rule("R2", "CHECK_MAX_AGE")
+    tag(shop, "visits", ("at", "R2"))
+    validator, visits = shop.validator(), shop.catalog["visits"]
+    validator.validate("shop", as_of=AS_OF)
+    assert_same_rows(validator.results.read().select("record_id", "is_valid"), [("ERROR", False)])
+    in_a_feed = lenient_verdicts(visits.rows, shop.rulebook.table_checks(visits, AS_OF).working, ["id"])
+    assert_same_rows(in_a_feed.select("id", "is_valid", "unreadable"), [(1, False, True), (2, None, False)])
+
+
+def test_a_rule_may_name_a_function_of_the_catalog(spark, shop):
+    spark.sql("CREATE OR REPLACE FUNCTION default.is_odd(number BIGINT) RETURN number % 2 = 1")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION is_positive(number INT) RETURN number > 0")
+    for code, function in {"R5": "Default.Is_Odd", "R6": "is_positive", "R7": "no such; function"}.items():
+        shop.rulebook.put_validation_rule(code, function)
+    tag(shop, "orders", ("id", "R5"), ("amount", "R6"), ("id", "R7"))
+    validator = shop.validator()
+    validator.validate("shop")
+    assert_same_rows(
+        validator.results.read().select("rule_code", "record_id", "is_valid"),
+        [("R5", "1", True), ("R5", "2", False), ("R6", "ERROR", False), ("R7", "ERROR", False)],
+    )
+
+
+def test_tables_are_found_without_being_listed_and_schemas_stay_apart(spark, shop):
+    for schema, names in {"North": ["a", ""], "south": ["b", "c", "c"]}.items():
+        frame(spark, zip(names), "name string").write.parquet(f"{shop.folder.path}/{schema}/Staff.parquet")
+    project = Project(spark, shop.folder.path, {"shop.customers": "id"}, shop.warehouse.path)
+    for table, column in (("north.staff", "name"), ("south.staff", "name"), ("shop.orders", "amount")):
+        tag(project, table, (column, "R3"))
+    outcomes = [project.validator().validate(schema) for schema in ("north", "south", "shop")]
+    assert [(each.records_processed, each.rules_with_errors) for each in outcomes] == [(2, 0), (3, 0), (2, 0)]
+    assert project.catalog.find("other", "customers") is project.catalog.find("north", "orders") is None
+    with pytest.raises(ValueError, match="its own subfolder"):
+        Project(spark, shop.folder.path, {"a.customers": "id", "b.customers": "id"}).catalog["a.customers"]
+
+
+def test_totals_count_only_the_target_even_under_a_shared_run_id(spark, shop):
+    project = Project(spark, shop.folder.path, {"front.customers": "id", "back.orders": "id"}, shop.warehouse.path)
+    tag(project, "customers", ("email", "R3"))
+    tag(project, "orders", ("amount", "R3"))
+    totals = [
+        project.validator().validate(schema, run_id="run").records_processed for schema in ("front", "back", "front")
+    ]
+    assert totals == [5, 2, 5]
+
+
+def test_new_input_is_never_passed_over(spark, shop, tmp_path):
+    shop.rulebook.put_validation_rule("R1", "CHECK_EMAIL_STRICT")
+    tag(shop, "orders", ("amount", "R1"), ("amount", "R8"))
+    shop.cleaner().transform("orders")
+    small_project(
+        spark,
+        tmp_path,
+        dq_rules=(
+            "rule_code string, function_name string, active boolean",
+            [(code, "CHECK_PHONE", True) for code in ("R1", "R8")],
+        ),
+        orders=("id long, placed string, amount string", [(key, None, "1") for key in range(4)]),
+    )
+    assert [each.function_name for each in shop.rulebook.bindings("shop")] == ["CHECK_EMAIL_STRICT", "CHECK_PHONE"]
+    with pytest.raises(StaleCopyError):
+        shop.validator().validate("shop")
+    shop.warehouse.working_copy(shop.catalog["orders"]).reset()
+    assert shop.validator().validate("shop").records_processed == 8
+
+
+def test_the_log_shows_how_long_each_rule_really_took(shop):
+    # This check sleeps for a second on one row.
+    pause = "reflect('java.lang.Thread', 'sleep', if(id = 1, 1000L, 0L)) IS NOT NULL"
+    shop.rulebook.register_check("CHECK_PHONE", lambda _: F.expr(pause))
+    tag(shop, "customers", ("email", "R1"), ("phone", "R4"), ("gone", "R3"))
+    validator = shop.validator()
+    validator.validate("shop", run_id="run")
+    durations = logs.rule_durations(validator.log.read(), logs.VALIDATION_PROCEDURE).collect()
+    assert sorted((row.rule_code, row.completed) for row in durations) == [("R1", 1), ("R3", 0), ("R4", 1)]
+    assert all(row.total_us > 1_000_000 for row in durations if row.completed)
+    timings = logs.run_timings(validator.log.read(), "run").collect()
+    assert sorted(row[2:5] for row in timings) == [
+        ("R1", "RULE_COMPLETE", 5), ("R3", "RULE_ERROR", None), ("R4", "RULE_COMPLETE", 5)
+    ]
+    assert all(row.run_started_at <= row.started_at < row.ended_at <= row.run_ended_at for row in timings)
