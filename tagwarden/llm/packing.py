@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tagwarden.functions.text import cell
 from tagwarden.llm.frames import PLACE, SLICE, stored_in_slices, unwrapped, whole_row
+from tagwarden.llm.memory import small_batches
 from tagwarden.operators.joins import Lookup
 from tagwarden.sources.config_rows import config_frame
 
@@ -68,7 +69,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     an empty result.
     """
     wrapped = pieces.select(cell(length).cast("long").alias("length"), whole_row(pieces))
-    stored = stored_in_slices(wrapped.sortWithinPartitions("length"))
+    with small_batches(pieces.sparkSession):
+        stored = stored_in_slices(wrapped.sortWithinPartitions("length"))
     runs = stored.where(F.col("length").between(1, capacity)).groupBy("length", SLICE)
     earlier = Window.partitionBy("length").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("count").over(earlier)) - F.col("first")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tagwarden.llm.arrays import as_blobs, bounds_of, from_blobs, owners_of
 from tagwarden.llm.frames import task_per_group
+from tagwarden.llm.memory import releasing_memory
 from tagwarden.llm.words import Words, chunks
 from tagwarden.session import settings
 from tagwarden.sources.scratch import materialize
@@ -53,6 +54,7 @@ def map_weighted_shingles(
     shards = max(1, math.ceil(corpus.bytes / shard_bytes))
     ranges = math.ceil(shards / _SHARDS_PER_RANGE)
 
+    @releasing_memory
     def count(shard: pa.Table) -> pa.Table:
         vocabulary, _, terms, _ = _term_frequencies(shard["text"], shingle_words)
         numbers, sizes = np.unique((vocabulary >> 32) * np.uint64(ranges) >> 32, return_counts=True)
@@ -66,6 +68,7 @@ def map_weighted_shingles(
             }
         )
 
+    @releasing_memory
     def weigh(shard: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary, owners, terms, repeats = _term_frequencies(shard["text"], shingle_words)
         holders = from_blobs(answers.sort_by("range")["holders"], np.float32)[0][terms].astype(np.float64)
@@ -93,6 +96,7 @@ def _term_frequencies(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.nd
     return vocabulary, entries >> 32, entries & 0xFFFFFFFF, repeats
 
 
+@releasing_memory
 def _add_up(blocks: pa.Table) -> pa.Table:
     hashes, sizes = from_blobs(blocks["hashes"], np.uint64)
     terms = np.unique(hashes, return_inverse=True)[1]

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tagwarden.functions.text import cell
 from tagwarden.llm.arrays import as_blobs, as_lists, bounds_of, flattened, owners_of, places_in_runs
+from tagwarden.llm.memory import releasing_memory
 from tagwarden.llm.words import chunks, utf8_bytes
 
 # How a byte-level tokenizer splits text before it merges bytes.
@@ -25,7 +26,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 _LAST_SPACE_CHARACTER = 0x3000
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _CALL_BYTES = 1 << 17
 _LONGEST_USUAL_WORD = 1_000
 
@@ -127,6 +128,7 @@ def token_pieces(
     kind = ByteLevelEncoder if ByteLevelEncoder.suits(content) else Encoder
     definition = docs.sparkSession.sparkContext.broadcast(content)
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

@@ -21,6 +21,7 @@ from tagwarden.functions.text import cell
 from tagwarden.llm.arrays import GOLDEN, as_lists, as_matrix, bounds_of, flattened, scramble
 from tagwarden.llm.frames import hash_sample, unwrapped, whole_row
 from tagwarden.llm.logistic import fit_weights, logistic_loss, sigmoid
+from tagwarden.llm.memory import releasing_memory, small_batches
 from tagwarden.llm.words import Words, chunks
 from tagwarden.sources.scratch import materialize, scratch_scope
 
@@ -84,6 +85,7 @@ class ClassifierChain:
     def probabilities(self, text: Column) -> Column:
         """A struct with the probability of each category. Null counts as empty."""
 
+        @releasing_memory
         def predict(texts: pa.Array) -> pa.Array:
             features, inputs = self.lexicon.encode(texts), np.full((len(texts), 1), _INTERCEPT_INPUT)
             for weights in self.models.values():
@@ -138,7 +140,7 @@ def train_chain(
     """
     flags = F.array(*(F.max((cell(name).cast("double") > 0).cast("int")) for name in categories))
     distinct = examples.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(flags.alias("flags"))
-    with scratch_scope():
+    with scratch_scope(), small_batches(examples.sparkSession):
         stored = materialize(distinct)
         lexicon = _select_terms(stored, max_terms)
         table = _encoded(stored, lexicon).toArrow().sort_by("draw")
@@ -186,6 +188,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) >> 64 - _TERM_BITS).view(np.int64)
 
 
+@releasing_memory
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
