@@ -38,7 +38,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     is and gets an empty list. Rows need no key, and repeated rows stay repeated. Other columns are kept,
     except one called `surrogates`.
     """
-    content = F.unhex(F.md5(F.coalesce(cell(text), F.lit("")))).alias("content")
+    content = F.unhex(F.sha2(F.coalesce(cell(text), F.lit("")), 256)).alias("content")
     edits = Lookup.of(_edits(docs.select(content, cell(text).alias("text")), secret))
     joined = edits.attach(docs.select(content, whole_row(docs)), ["content"])
 
