@@ -63,23 +63,39 @@ def mix_documents(
 ) -> DataFrame:
     """The documents that `plan_mix` takes, once per `epoch` (from 0), with boundary documents cut after their share.
 
+    Each text is compared with its source's boundary alone, so the texts are not sorted or shuffled.
     Documents without words are left out. Rows that agree in key, source and text share what is taken
     of them evenly, rounded down. An input column called `epoch` is replaced.
     """
-    plan = _plan(docs, mixture, key, text, source)
-    share = F.call_function("div", F.sum("taken"), F.count("*"))
-    shares = plan.groupBy("draw", "content").agg(F.max("size").alias("size"), share.alias("taken"))
-    wrapped = docs.select(*_identity(mixture, key, text, source), whole_row(docs))
-    chosen = Lookup.of(shares.where(F.col("taken") > 0)).attach(wrapped, ["draw", "content"], "inner")
-
-    last_epoch = F.call_function("div", F.col("taken") - 1, F.col("size"))
-    repeated = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
-    left, whole = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row")[text]
-    words = F.regexp_extract_all(whole, F.lit(rf"\G{_SPACE}*+{_WORD}"), 0)
-    kept = F.when(left >= F.col("size"), whole).otherwise(F.array_join(F.slice(words, 1, left.cast("int")), ""))
+    boundaries = Lookup.of(_boundaries(docs, mixture, key, text, source))
+    wrapped = docs.select(_group(cell(source)), *_identity(mixture, key, text, source), whole_row(docs))
+    whole, boundary = F.col("row")[text], F.col("boundary")
+    chosen = boundaries.attach(wrapped.where(whole.rlike(_WORD)), ["group"], "inner")
+
+    place, last_place = F.struct("draw", "content"), F.struct("boundary.draw", "boundary.content")
+    goes_on = ((place < last_place) | (place == last_place) & (boundary["words"] > 0)).eqNullSafe(True)
+    copies = (F.col("epochs") + goes_on.cast("long")).cast("int")
+    repeated = chosen.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
+
+    is_cut = (place == last_place) & (F.col("epoch") == F.col("epochs")) & (boundary["words"] < boundary["size"])
+    words = F.slice(F.regexp_extract_all(whole, F.lit(rf"\G{_SPACE}*+{_WORD}"), 0), 1, boundary["words"].cast("int"))
+    kept = F.when(is_cut, F.array_join(words, "")).otherwise(whole)
     return unwrapped(repeated, {text: kept, "epoch": F.col("epoch")})
 
 
+@self_contained
+def _boundaries(docs: DataFrame, mixture: Mixture, key: str, text: str, source: str) -> DataFrame:
+    """Per source: its whole `epochs`, and the `boundary` document at which a further one ends, with its `words`."""
+    shares = (
+        _plan(docs, mixture, key, text, source)
+        .groupBy("group", "epochs", "draw", "content", "size")
+        .agg(F.sum("in_last_epoch").alias("total"), F.count("*").alias("rows"))
+    )
+    words = F.call_function("div", F.col("total"), F.col("rows")).alias("words")
+    reached = F.when(F.col("total") > 0, F.struct("draw", "content", words, "size"))
+    return shares.groupBy("group", "epochs").agg(F.max(reached).alias("boundary"))
+
+
 def _identity(mixture: Mixture, key: str, text: str, source: str) -> list[Column]:
     """Two hashes that order a source's rows at random and find them again."""
     return [
@@ -103,8 +119,9 @@ def _plan(docs: DataFrame, mixture: Mixture, key: str, text: str, source: str) -
 
     budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     in_last_epoch = F.least(F.greatest(budget % epoch_size - F.col("before"), F.lit(0)), F.col("size"))
-    taken = F.call_function("div", budget, epoch_size) * F.col("size") + in_last_epoch
-    return targets.attach(ordered, ["group"], "inner").withColumn("taken", taken)
+    epochs = F.call_function("div", budget, epoch_size)
+    shares = {"epochs": epochs, "in_last_epoch": in_last_epoch, "taken": epochs * F.col("size") + in_last_epoch}
+    return targets.attach(ordered, ["group"], "inner").withColumns(shares)
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:

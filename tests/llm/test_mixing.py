@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagwarden.llm import queries
 from tagwarden.llm.mixing import Mixture, cyclic_weights, mix_documents, plan_mix
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, duck, frame
+from tests.support import assert_same_rows, duck, frame, physical_plan
 
 WEIGHTS = "source string, weight double"
 
@@ -51,6 +51,14 @@ def test_the_mixed_texts_hold_exactly_the_planned_words(spark, as_if_huge):
     assert words == expected
 
 
+def test_mixing_does_not_shuffle_the_texts(spark):
+    docs = documents(spark, [(key, prose(key, 10)) for key in range(9)])
+    mixed = mix_documents(docs, Mixture(frame(spark, [("web", 1.0)], WEIGHTS), scale=2.5))
+    assert "hashpartitioning" not in physical_plan(mixed) and "rangepartitioning" not in physical_plan(mixed)
+    sizes = Counter((row.epoch, len(row.text.split())) for row in mixed.collect())
+    assert sizes == {(0, 10): 9, (1, 10): 9, (2, 10): 4, (2, 5): 1}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mix_documents(docs, queries.standard_mixture(docs)).collect() == []
