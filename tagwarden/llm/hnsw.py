@@ -110,7 +110,8 @@ class Graph:
                 self._link_back(layer, chosen[rows, columns], joining[rows])
 
     def _link_back(self, layer: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> None:
-        """Give each target a link to its sources. A list that overflows is thinned out."""
+        """Give each target the links to its sources that it lacks. A list that overflows is thinned out."""
+        sources = np.where((layer[targets] == sources[:, None]).any(axis=1), NO_NODE, sources)
         degree, order = layer.shape[1], np.argsort(targets, kind="stable")
         nodes, counts = np.unique(targets, return_counts=True)
         offered = np.full((len(nodes), counts.max()), NO_NODE, np.int32)

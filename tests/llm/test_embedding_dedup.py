@@ -47,6 +47,7 @@ def test_the_audit_widens_the_beam_until_unseen_queries_find_their_partners():
     asked = unit(vectors[:1000] + random.normal(size=(1000, 48)) * 0.03).astype(np.float32)
     graph = Graph.build(vectors, links=8, beam=32)
     assert [len(layer) for layer in graph.layers] == [4000, 500, 62, 7]
+    assert all(len(set(links) - {NO_NODE}) == np.count_nonzero(links != NO_NODE) for links in graph.layers[0])
 
     def recall(beam: int) -> float:
         rows, nodes = graph.within(asked, 0.95, beam)
