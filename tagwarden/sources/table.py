@@ -86,7 +86,7 @@ class StoredTable:
         rows = self._conform(rows, base)
         added = self._write(rows, base, part)
         while not self._versions.has(label, base):
-            schema = base.schema if self._follows_origin(base) else rows.schema.jsonValue()
+            schema = base.schema if base.schema or self._follows_origin(base) else rows.schema.jsonValue()
             if self._publish(base, base._replace(segments=base.segments + added, schema=schema, label=label)):
                 return True
             base = self._versions.latest()

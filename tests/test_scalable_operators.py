@@ -173,6 +173,7 @@ def test_unrelated_long_texts_are_hardly_ever_candidates(spark):
     chance = random.Random(0)
     texts = frame(spark, [("".join(chance.choices(ascii_lowercase, k=70)),) for _ in range(20_000)], "text string")
     assert candidate_pairs(texts, 90).count() < 20
+    assert similar_pairs(texts.limit(0), 90).collect() == []
 
 
 @pytest.mark.usefixtures("as_if_huge")
