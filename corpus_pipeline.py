@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from tagwarden.llm import minhash, mixing, packing, pii, queries, toxicity
 from tagwarden.llm.frames import unwrapped, whole_row
+from tagwarden.llm.memory import default_to_small_batches, small_batches
 from tagwarden.sources.folder import DataFolder
 from tagwarden.sources.scratch import self_contained
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents and drop every document that the classifier chain rejects."""
+    """Learn toxicity from the labelled documents and drop every document that the classifier chain rejects.
+
+    The texts are scored when the result is written. Called outside `run`, this stage therefore leaves a small
+    Arrow batch size on a session that has none: executors hold on to the memory that large batches took.
+    """
+    default_to_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.standard_chain(docs, DataFolder(spark, sf_dir).read("labels")))
 
 
@@ -60,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = after(stages - 1) if stages > 1 else DataFolder(spark, sf_dir).read("documents")
         return STAGES[stages - 1][1](spark, docs, sf_dir)
 
-    return after(len(STAGES))
+    with small_batches(spark):
+        return after(len(STAGES))
 
 
 def _with_new_text(wrapped: DataFrame) -> DataFrame:

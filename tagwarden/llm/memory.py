@@ -12,12 +12,18 @@ from pyspark.sql import SparkSession
 
 from tagwarden.session import settings
 
-_BATCH_BYTES = 4 << 20
+_BATCH_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """For jobs run within the block, hand texts to Python a few megabytes at a time."""
-    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+    return settings(spark, {_BATCH_KEY: _BATCH_BYTES})
+
+
+def default_to_small_batches(spark: SparkSession) -> None:
+    """The same for the rest of the session, for results that are computed later. A size that it has set is kept."""
+    if spark.conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, str(_BATCH_BYTES))
 
 
 def releasing_memory(task: Callable) -> Callable:

@@ -26,7 +26,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 _LAST_SPACE_CHARACTER = 0x3000
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _CALL_BYTES = 1 << 17
 _LONGEST_USUAL_WORD = 1_000
 

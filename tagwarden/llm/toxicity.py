@@ -34,7 +34,7 @@ SEED_WORDS = {
 _STEM_BYTES = (4, 5, 6, 7)
 _TERM_BITS = 40
 _SIEVE_BITS = 20
-_COUNTING_BYTES = 2 << 20
+_COUNTING_BYTES = 1 << 20
 # A term must be this many times as common in toxic text, and that by this many standard errors.
 _LEAST_LIFT, _LEAST_EVIDENCE = 4.0, 4.0
 # Inputs this large leave the intercept, and the weights of earlier categories, little affected by the ridge.
