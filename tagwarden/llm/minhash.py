@@ -55,7 +55,7 @@ class MinHashSettings:
     threshold: float = 0.8
     bands: int = 24
     band_size: int = 5
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     tile_bytes: int = 8 << 20
 
 

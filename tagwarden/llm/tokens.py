@@ -26,7 +26,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 _LAST_SPACE_CHARACTER = 0x3000
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _CALL_BYTES = 1 << 17
 _LONGEST_USUAL_WORD = 1_000
 
@@ -35,15 +35,22 @@ class Encoder:
     """Gives the ids of a `tokenizers` definition, without special tokens around them."""
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+        self._tokenizer: tokenizers.Tokenizer | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number per text. Null counts as empty."""
-        ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        ids = [self._ids(text or "") for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
+    def _ids(self, text: str) -> list[int]:
+        # Loaded only if needed, because a worker never gets all of its memory back.
+        if self._tokenizer is None:
+            self._tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 class ByteLevelEncoder(Encoder):
     """The same ids several times faster, for the plain byte-level BPE that `suits` recognises.
@@ -57,8 +64,9 @@ class ByteLevelEncoder(Encoder):
         # The vocabulary spells printable bytes as themselves and the others as characters from 256 upwards.
         printable = [code for code in range(33, 256) if chr(code).isprintable()]
         spelling = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False).items()
+        parts = json.loads(definition)
+        self._added = [token["content"] for token in parts["added_tokens"]]
+        vocabulary = parts["model"]["vocab"].items()
         ranks = {
             token.translate(spelling).encode("latin-1"): rank for token, rank in vocabulary if token not in self._added
         }
@@ -95,6 +103,10 @@ class ByteLevelEncoder(Encoder):
         ids, counts = flattened(self._encode_words(coded.dictionary).take(coded.indices))
         return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
 
+    def _ids(self, text: str) -> list[int]:
+        is_plain = len(text) <= _LONGEST_USUAL_WORD and not any(token in text for token in self._added)
+        return self._merger.encode_ordinary(text) if is_plain else super()._ids(text)
+
     def _follows_space(self, content: np.ndarray, places: np.ndarray) -> np.ndarray:
         return self._may_be_space[content.take(places - 2, mode="clip"), content.take(places - 1, mode="clip")]
 
