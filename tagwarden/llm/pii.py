@@ -122,7 +122,8 @@ def _mention_pattern(persons: Column) -> Column:
     fixed = "|".join(kind.pattern for kind in KINDS.values() if kind.pattern)
     choices = F.concat_ws("|", F.lit(fixed), pii_names.names_pattern(persons))
     # The look-ahead dismisses an ordinary lower-case word before every kind gets to try it.
-    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?![a-z]*+[,.]?\s[^=:])(?:"), choices, F.lit(")"))
+    # Only cased letters join a mention to a word, since Chinese, Japanese and Thai put no space before it.
+    return F.concat(F.lit(r"(?<![\p{LC}\p{N}])(?![a-z]*+[,.]?\s[^=:])(?:"), choices, F.lit(")"))
 
 
 def _by_kind(expression: Callable[[Kind], Column]) -> Column:

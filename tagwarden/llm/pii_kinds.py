@@ -37,7 +37,10 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _KEY_PREFIX = "AKIA|ASIA|gh[opsru]_|sk-|xox[abprs]-"
 _SECRET_LABEL = "(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']? ?[=:] ?[\"']?"
 _NO_DIGIT = "(?![0-9])"
-_END = r"(?![\p{L}\p{N}])"
+_END = r"(?![\p{LC}\p{N}])"
+# Letters with and without case never mix at either end of an address; that tells it from unspaced text around it.
+_MAILBOX = r"(?:[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+|\p{Lo}[\p{Lo}\p{Lm}\p{M}._%+-]{0,20}+)"
+_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}(?:\p{LC}{2,63}|\p{L}{2,63})"
 _SAME_WIDTH_ATTEMPTS = 8
 
 
@@ -145,16 +148,18 @@ def _ipv4(address: Column, digest: Column, attempt: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), part), ".")
 
 
+def _capitalised(name: Column, body: Column) -> Column:
+    return F.when(body == F.upper(body), F.upper(name)).otherwise(F.initcap(name))
+
+
 def _name(role: str) -> Kind:
     tail = pii_names.GENDER_ENDING if role == "family" else None
-    return Kind(None, F.lower, partial(pii_names.made_up_name, role), lambda name, _: F.initcap(name), tail=tail)
+    return Kind(None, F.lower, partial(pii_names.made_up_name, role), _capitalised, tail=tail)
 
 
 # Where two patterns match at one place, the earlier kind wins. Names have no fixed pattern; see `pii_names`.
 KINDS = {
-    "email": Kind(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}", F.lower, _email, _with_case
-    ),
+    "email": Kind(f"{_MAILBOX}@{_DOMAIN}", F.lower, _email, _with_case),
     "secret": Kind(
         rf"(?:{_KEY_PREFIX})[0-9A-Za-z][0-9A-Za-z-]{{15,}}+"
         rf"|{_SECRET_LABEL}(?=[A-Za-z_+/=-]{{0,255}}+[0-9])[0-9A-Za-z_+/=-]{{8,}}+",

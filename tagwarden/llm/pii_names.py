@@ -62,7 +62,7 @@ _PART = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _NAME = rf"{_PART}(?:-{_PART})?"
 
 # The part of a Russian or Greek family name that changes with its bearer's gender.
-GENDER_ENDING = r"(?<=ов|ев|ин)а\z|(?:ος|ου|ης|η|ας|α)\z"
+GENDER_ENDING = r"(?iu)(?<=ов|ев|ин)а\z|(?:ος|ου|ης|η|ας|α)\z"
 # Proposals up to this one come from the lists, and later ones are made up.
 _LISTED_ATTEMPTS = 3
 
@@ -75,15 +75,15 @@ def persons_in(text: Column) -> Column:
     """The places, one per line, where a text names a person: after a title, or with a known given name."""
     known = "|".join(given_names("female") + given_names("male"))
     titled, full = f"(?:(?:{_TITLE}) )++{_NAME}(?: {_NAME})?", f"(?:(?:{known}) ){{1,3}}{_NAME}"
-    pattern = rf"(?<!\p{{L}})(?=\p{{L}}++\.? \p{{Lu}})(?:{titled}|{full})"
+    pattern = rf"(?<!\p{{LC}})(?=\p{{LC}}++\.? \p{{Lu}})(?:{titled}|{full})"
     return F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)), "\n")
 
 
 def names_pattern(persons: Column) -> Column:
-    """A regular expression for every part of those names, which also finds a surname standing alone; null if none."""
+    """A regular expression for every part of those names, also standing alone or in capitals; null if none."""
     untitled = F.regexp_replace(persons, rf"(?m)^(?:(?:{_TITLE}) )+", "")
-    parts = F.array_distinct(F.regexp_extract_all(untitled, F.lit(r"\p{L}+"), 0))
-    return F.when(persons != "", F.concat(F.lit("(?:"), F.array_join(parts, "|"), F.lit(r")(?!\p{L})")))
+    parts = F.array_join(F.array_distinct(F.regexp_extract_all(untitled, F.lit(r"\p{L}+"), 0)), "|")
+    return F.when(persons != "", F.format_string(r"(?:%s|%s)(?!\p{LC})", parts, F.upper(parts)))
 
 
 def role_of(name: Column, persons: Column) -> Column:
@@ -91,7 +91,8 @@ def role_of(name: Column, persons: Column) -> Column:
 
     def has_gender(gender: str) -> Column:
         titled = F.regexp_extract_all(persons, F.lit(rf"(?m)^(?:{_TITLES[gender]}) (?:(?:{_TITLE}) )*+({_PART}) "), 1)
-        return F.array_contains(_words(given_names(gender)), name) | F.array_contains(titled, name)
+        known = _words([each.upper() for each in given_names(gender)])
+        return F.array_contains(F.concat(known, F.transform(titled, lambda each: F.upper(each))), F.upper(name))
 
     return F.when(has_gender("female"), "female").when(has_gender("male"), "male").otherwise("family")
 
