@@ -2,14 +2,15 @@
 
 Each category has a logistic regression on the words and word stems of the whole text, and also sees the
 probabilities of the categories before it. In training those are out-of-fold predictions, so a later
-model learns to trust an earlier one only as far as that one does on text it has not seen.
+model learns to trust an earlier one only as far as that one does on text it has not seen. Each fold's
+model judges anew which terms are telling, since that choice too would give the held-out labels away.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tagwarden.llm.memory import releasing_memory, small_batches
 from tagwarden.llm.words import Words, chunks
 from tagwarden.sources.scratch import materialize, scratch_scope
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 # Words that tell kinds of toxic text apart, for corpora whose labels say only "toxic" or "not".
 SEED_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
@@ -37,6 +40,8 @@ _SIEVE_BITS = 20
 _COUNTING_BYTES = 1 << 20
 # A term must be this many times as common in toxic text, and that by this many standard errors.
 _LEAST_LIFT, _LEAST_EVIDENCE = 4.0, 4.0
+# A term that every text holds has no variance.
+_LEAST_VARIANCE = 1e-30
 # Inputs this large leave the intercept, and the weights of earlier categories, little affected by the ridge.
 _INTERCEPT_INPUT, _CHAIN_INPUT = 10.0, 2.0
 
@@ -146,16 +151,17 @@ def train_chain(
         table = _encoded(stored, lexicon).toArrow().sort_by("draw")
     columns, sizes = flattened(table["columns"])
     features = _Sparse(np.repeat(np.arange(len(table)), sizes), columns, flattened(table["values"])[0])
-    fold_of = table["draw"].to_numpy() % folds
+    fold_of, all_labels = table["draw"].to_numpy() % folds, as_matrix(table["labels"], len(categories))
 
     models, inputs = {}, np.full((len(table), 1), _INTERCEPT_INPUT)
-    for name, labels in zip(categories, as_matrix(table["labels"], len(categories)).T):
+    for name, labels in zip(categories, all_labels.T):
         models[name] = _fit(features, inputs, labels, labels >= 0, len(lexicon.terms), ridge)
         if len(models) < len(categories):
             unseen = np.zeros(len(table))
             for fold in range(folds):
-                weights = _fit(features, inputs, labels, (labels >= 0) & (fold_of != fold), len(lexicon.terms), ridge)
-                unseen = np.where(fold_of == fold, sigmoid(_margins(features, inputs, weights)), unseen)
+                blind = _reweighted(features, lexicon, (all_labels > 0).any(axis=1), fold_of != fold)
+                weights = _fit(blind, inputs, labels, (labels >= 0) & (fold_of != fold), len(lexicon.terms), ridge)
+                unseen = np.where(fold_of == fold, sigmoid(_margins(blind, inputs, weights)), unseen)
             inputs = np.column_stack([inputs, _CHAIN_INPUT * unseen])
     return ClassifierChain(lexicon, models)
 
@@ -209,16 +215,40 @@ def _select_terms(examples: DataFrame, max_terms: int) -> Lexicon:
     counted = marked.mapInArrow(_count_terms, "term long, holders long, toxic long")
     totals = counted.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
 
-    toxic, clean = F.col("toxic"), F.col("holders") - F.col("toxic")
-    pooled = F.col("holders") / (all_toxic + all_clean)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / all_toxic + 1 / all_clean))
-    evidence = F.try_divide(toxic / all_toxic - clean / all_clean, error)
+    evidence = _evidence(F.col("toxic"), F.col("holders") - F.col("toxic"), all_toxic, all_clean)
+    telling = totals.where(_is_telling(F.col("toxic"), F.col("holders") - F.col("toxic"), all_toxic, all_clean))
+    table = telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow().sort_by("term")
+    terms, holders, toxic = (column.to_numpy() for column in table.columns)
+    return Lexicon(terms, _emphasis(toxic, holders - toxic, all_toxic, all_clean))
+
+
+def _evidence(toxic: Counts, clean: Counts, all_toxic: float, all_clean: float) -> Counts:
+    """By how many standard errors a term is commoner among the toxic texts than among the clean ones."""
+    pooled = (toxic + clean) / (all_toxic + all_clean)
+    variance = pooled * (1 - pooled) * (1 / all_toxic + 1 / all_clean)
+    return (toxic / all_toxic - clean / all_clean) / (variance + _LEAST_VARIANCE) ** 0.5
+
+
+def _is_telling(toxic: Counts, clean: Counts, all_toxic: float, all_clean: float) -> Counts:
+    is_clear = _evidence(toxic, clean, all_toxic, all_clean) >= _LEAST_EVIDENCE
+    return is_clear & (toxic / all_toxic >= _LEAST_LIFT * clean / all_clean)
+
+
+def _emphasis(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean: float) -> np.ndarray:
+    """How strongly each term speaks for toxicity; 0 unless it is telling."""
+    if not (all_toxic and all_clean):
+        return np.zeros(len(toxic))
+    evidence = _evidence(toxic, clean, all_toxic, all_clean) * _is_telling(toxic, clean, all_toxic, all_clean)
     lift = (toxic + 1) / (clean + 1) * (all_clean / all_toxic)
-    telling = totals.where((evidence >= _LEAST_EVIDENCE) & (toxic / all_toxic >= _LEAST_LIFT * clean / all_clean))
-    best = telling.select("term", evidence.alias("evidence"), F.log1p(lift).alias("lift"))
-    table = best.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow().sort_by("term")
-    terms, evidences, lifts = (column.to_numpy() for column in table.columns)
-    return Lexicon(terms, 2 * lifts * evidences / evidences.max(initial=_LEAST_EVIDENCE))
+    return 2 * np.log1p(lift) * evidence / evidence.max(initial=_LEAST_EVIDENCE)
+
+
+def _reweighted(features: _Sparse, lexicon: Lexicon, is_toxic: np.ndarray, used: np.ndarray) -> _Sparse:
+    """The features with the emphasis that the used examples alone give to the lexicon's terms."""
+    classes = used & is_toxic, used & ~is_toxic
+    holders = (np.bincount(features.columns, members[features.rows], len(lexicon.terms)) for members in classes)
+    change = _emphasis(*holders, *map(np.count_nonzero, classes)) / lexicon.emphasis
+    return features._replace(values=features.values * change[features.columns])
 
 
 def _encoded(examples: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagwarden import DataFolder
 from tagwarden.llm import queries, toxicity
@@ -53,6 +54,21 @@ def test_later_models_are_fed_predictions_that_never_saw_the_example(spark, monk
         assert np.allclose(fed[~used, -1], predicted[~used])
 
 
+def test_the_labels_of_a_fold_do_not_reach_its_own_predictions_through_the_lexicon(spark, monkeypatch):
+    fed, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *given: fed.append(given[1][:, -1]) or fit(*given))
+    table = frame(spark, examples(range(300)), EXAMPLES).withColumn("menacing", F.lit(0))
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    held_out = [flag for (flag,) in table.orderBy(F.xxhash64("text")).select(is_held_out).collect()]
+
+    def predictions(rude):
+        train_chain(table.withColumn("rude", rude), CATEGORIES[:2], folds=3)
+        return fed[-1][held_out]
+
+    honest, misled = predictions(F.col("rude")), predictions(F.when(is_held_out, 0).otherwise(F.col("rude")))
+    assert np.ptp(honest) > 1 and np.allclose(honest, misled)
+
+
 def test_the_standard_chain_finds_held_out_toxic_documents(spark, test_data):
     folder = DataFolder(spark, str(test_data / "sf0.1"))
     docs, labels = folder.read("documents"), folder.read("labels")
