@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tagwarden.llm.arrays import as_lists, as_matrix, bounds_of, flattened, unite
 from tagwarden.llm.classes import exact_copies, with_classes
-from tagwarden.llm.frames import task_per_group
+from tagwarden.llm.frames import numbered_groups
 from tagwarden.llm.hnsw import BATCH, Graph
 from tagwarden.llm.vectors import is_finite, vector_per_key
 from tagwarden.operators.joins import salted_join
@@ -82,13 +82,14 @@ def _search_all_shards(vectors: DataFrame, settings: GraphSettings) -> DataFrame
     draw = F.xxhash64("id")
     dealt = vectors.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards)).cast("int")})
     schema = StructType([*dealt.schema.toNullable(), *StructType.fromDDL("neighbours array<int>")])
-    graphs = task_per_group(dealt, "shard", shards).applyInArrow(lambda shard: _indexed(shard, width, settings), schema)
+    by_shard = numbered_groups(dealt, "shard", shards)
+    graphs = by_shard.applyInArrow(lambda shard: _indexed(shard, width, settings), schema)
 
     low, high = F.least("shard", "other"), F.greatest("shard", "other")
     paired = materialize(graphs).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     tiles = paired.withColumn("tile", F.shiftright(high * (high + 1), 1) + low).drop("other")
     result = vectors.select("id", F.col("id").alias("leader"), F.col("copies").alias("partners")).schema
-    by_tile = task_per_group(tiles, "tile", shards * (shards + 1) // 2)
+    by_tile = numbered_groups(tiles, "tile", shards * (shards + 1) // 2)
     return by_tile.applyInArrow(lambda tile: _link_shards(tile, width, settings), result)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tagwarden.functions.text import cell
+from tagwarden.session import shuffle_partitions
 from tagwarden.sources.scratch import materialize
 
 SLICE, PLACE = "_slice", "_place"
@@ -33,9 +34,13 @@ def unwrapped(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def task_per_group(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by an integer column that runs from 0 to `count` - 1. Hashing would load the tasks unevenly."""
-    return rows.repartitionById(count, number).groupBy(number)
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an integer column that runs from 0 to `count` - 1, dealing the groups to the tasks in turn.
+
+    Hashing would load the tasks unevenly. A task works through its groups one by one, so their size bounds
+    its memory, while the session's shuffle partitions bound the tasks and shuffle blocks that Spark tracks.
+    """
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 
 def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:

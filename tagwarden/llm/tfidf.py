@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagwarden.llm.arrays import as_blobs, bounds_of, from_blobs, owners_of
-from tagwarden.llm.frames import task_per_group
+from tagwarden.llm.frames import numbered_groups
 from tagwarden.llm.memory import releasing_memory
 from tagwarden.llm.words import Words, chunks
 from tagwarden.session import settings
@@ -78,10 +78,10 @@ def map_weighted_shingles(
         )
 
     dealt = texts.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "text")
-    by_shard = task_per_group(dealt, "shard", shards)
+    by_shard = numbered_groups(dealt, "shard", shards)
     blocks = by_shard.applyInArrow(count, "shard int, range int, hashes binary, holders binary")
-    answers = task_per_group(blocks, "range", ranges).applyInArrow(_add_up, "shard int, range int, holders binary")
-    described = by_shard.cogroup(task_per_group(answers, "shard", shards)).applyInArrow(weigh, schema)
+    answers = numbered_groups(blocks, "range", ranges).applyInArrow(_add_up, "shard int, range int, holders binary")
+    described = by_shard.cogroup(numbered_groups(answers, "shard", shards)).applyInArrow(weigh, schema)
     # These shuffles are as large as the corpus, and of no use once the result is stored.
     with settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(described)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from tagwarden.llm.frames import hash_sample, running_totals
+from tagwarden.llm.frames import hash_sample, numbered_groups, running_totals
 from tagwarden.llm.logistic import fit_weights, logistic_loss
 from tagwarden.llm.words import Words, chunks
 from tests.support import assert_same_rows, frame
@@ -24,6 +24,12 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, as_if_huge
     assert_same_rows(running_totals(table, {"before": F.col("amount")}, ["number"], ["name"]), expected)
 
 
+def test_many_groups_share_the_tasks_evenly_and_each_arrives_whole_and_alone(spark):
+    rows = spark.range(800).select((F.col("id") % 80).cast("int").alias("number"))
+    sizes = numbered_groups(rows, "number", 80).applyInArrow(lambda group: pa.table({"n": [len(group)]}), "n long")
+    assert_same_rows(sizes.select(F.spark_partition_id(), "n"), [(task, 10) for task in range(8)] * 10)
+
+
 def test_a_hash_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     sample = hash_sample(spark.range(5000), "id", 40).collect()
     assert len(sample) == 40
