@@ -5,6 +5,10 @@ sampling (Ioffe 2010) gives samples on which two texts agree with a probability
 Jaccard similarity. Texts that agree on a whole band of samples are candidates, and a candidate becomes
 a link only if its exact similarity reaches the threshold.
 
+To IDF, the body of an often copied text looks like boilerplate: the more near copies there are, the more
+their few edits outweigh all that they share. So every text is also sampled and verified with equal
+weights, which no number of copies can change. Two texts are linked if either similarity reaches the threshold.
+
 Candidate pairs are never listed. The most typical text of a bucket is its anchor, and all buckets of
 one anchor form a neighbourhood, which is verified in tiles of bounded size.
 """
@@ -46,7 +50,7 @@ _ROUNDING = 1e-7
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """With 24 bands of 5 samples, 7 in 100,000 pairs at a similarity of 0.8 share no band.
+    """With 24 bands of 5 samples per weighting, 7 in 100,000 pairs at a similarity of 0.8 share no band.
 
     `shard_bytes` and `tile_bytes` bound the memory of a task. They do not change which candidates are verified.
     """
@@ -101,7 +105,9 @@ def _classes(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     copies = exact_copies(texts.withColumn("fingerprint", F.unhex(F.sha2("text", 256))))
     later_copies = Lookup.of(copies.where(F.col("id") != F.col("original")).select("id"))
     originals = later_copies.attach(texts.where(F.col("text").isNotNull()), ["id"], "left_anti")
-    fields = StructType.fromDDL("total double, rarity double, hashes binary, weights binary, bands array<long>")
+    fields = StructType.fromDDL(
+        "total double, shingles long, rarity double, hashes binary, weights binary, bands array<long>"
+    )
     sketches = map_weighted_shingles(
         originals,
         lambda shingles: _sketch(shingles, settings),
@@ -143,17 +149,19 @@ class WeightedSampler:
 def _sketch(shingles: WeightedShingles, settings: MinHashSettings) -> pa.Table:
     """Band keys and shared shingles of the texts that can have a partner.
 
-    A text's similarity to any other is at most the share of its weight that occurs elsewhere at all.
+    Under either weighting, a text's similarity to any other is at most the share of its weight that occurs elsewhere.
     """
     ids, owners, hashes, weights, shared = shingles
     sizes = np.bincount(owners, minlength=len(ids))
     totals = np.bincount(owners, weights, len(ids)).astype(np.float64)
     possible = np.bincount(owners, weights * shared, len(ids)) > (settings.threshold - _ROUNDING) * totals
+    possible |= np.bincount(owners, shared, len(ids)) > (settings.threshold - _ROUNDING) * sizes
 
     sampler, bounds = WeightedSampler(settings.bands * settings.band_size), bounds_of(sizes)
     spans = map(slice, bounds[:-1][possible], bounds[1:][possible])
-    samples = np.array([sampler.sample(hashes[span], weights[span]) for span in spans], np.uint64)
-    bands = samples.reshape(-1, settings.bands, settings.band_size).sum(axis=2).view(np.int64)
+    weightings = weights, np.ones_like(weights)
+    samples = np.array([sampler.sample(hashes[span], each[span]) for span in spans for each in weightings], np.uint64)
+    bands = samples.reshape(-1, len(weightings) * settings.bands, settings.band_size).sum(axis=2).view(np.int64)
 
     wanted = shared & possible[owners]
     runs = bounds_of(np.bincount(owners[wanted], minlength=len(ids))[possible])
@@ -161,6 +169,7 @@ def _sketch(shingles: WeightedShingles, settings: MinHashSettings) -> pa.Table:
         {
             "id": ids.filter(possible),
             "total": totals[possible],
+            "shingles": sizes[possible],
             "rarity": totals[possible] / sizes[possible],
             "hashes": as_blobs(hashes[wanted], runs),
             "weights": as_blobs(weights[wanted], runs),
@@ -236,7 +245,10 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     weights = from_blobs(tile["weights"], np.float32)[0].astype(np.float64)
     vocabulary, terms = np.unique(hashes, return_inverse=True)
     bands = flattened(tile["bands"])[0].reshape(len(tile), -1)
-    totals, bounds = tile["total"].to_numpy(), bounds_of(sizes)
+    totals, shingles, bounds = tile["total"].to_numpy(), tile["shingles"].to_numpy(), bounds_of(sizes)
+
+    def reaches_threshold(common: np.ndarray, both: np.ndarray) -> np.ndarray:
+        return common >= (threshold - _ROUNDING) * (both - common)
 
     leaders, waiting, own = np.arange(len(tile)), tile["answers"].to_numpy().copy(), np.zeros(len(vocabulary))
     for text in np.flatnonzero(tile["asks"].to_numpy()):
@@ -247,10 +259,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
             span = slice(bounds[text], bounds[text + 1])
             theirs = np.repeat(bounds[others], sizes[others]) + places_in_runs(sizes[others])
             own[terms[span]] = weights[span]
-            common = np.add.reduceat(np.minimum(own[terms[theirs]], weights[theirs]), bounds_of(sizes[others])[:-1])
+            overlap, starts = np.minimum(own[terms[theirs]], weights[theirs]), bounds_of(sizes[others])[:-1]
             own[terms[span]] = 0
-            similar = others[common >= (threshold - _ROUNDING) * (totals[text] + totals[others] - common)]
-            merged = leaders[np.append(similar, text)]
+            by_weight = reaches_threshold(np.add.reduceat(overlap, starts), totals[text] + totals[others])
+            by_count = reaches_threshold(np.add.reduceat(np.sign(overlap), starts), shingles[text] + shingles[others])
+            merged = leaders[np.append(others[by_weight | by_count], text)]
             leaders[np.isin(leaders, merged)] = merged.min()
     linked = np.flatnonzero(leaders != np.arange(len(tile)))
     return tile.select(["anchor", "id"]).take(linked).append_column("leader", tile["id"].take(leaders[linked]))

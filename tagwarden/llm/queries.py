@@ -39,7 +39,7 @@ SELECT source, source_size, least(2 * source_size, weight * (SELECT max(level) F
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the class of its near copies: five-word shingles, weighted Jaccard of 0.8 or more."""
+    """Give every document the class of its near copies: five-word shingles, TF-IDF or plain Jaccard of 0.8 or more."""
     return minhash.near_duplicate_classes(DataFolder(spark, data_dir).read("documents"))
 
 

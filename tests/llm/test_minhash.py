@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, duck, plain_components
 
 
 def plain_classes(rows):
-    """Classes by the exact weighted Jaccard similarity of all texts that share a shingle."""
+    """Classes by the exact Jaccard similarities, weighted and plain, of all texts that share a shingle."""
     carriers = defaultdict(list)
     for key, text in rows:
         carriers[text].append(key)
@@ -35,7 +35,8 @@ def plain_classes(rows):
     links = [(keys[0], other) for keys in carriers.values() for other in keys]
     for a, b in {pair for texts in holders.values() for pair in combinations(texts, 2)}:
         common = sum(min(weights[a][each], weights[b][each]) for each in weights[a].keys() & weights[b].keys())
-        if common >= 0.8 * (weights[a].total() + weights[b].total() - common):
+        by_count = 5 * len(weights[a].keys() & weights[b].keys()) >= 4 * len(weights[a].keys() | weights[b].keys())
+        if by_count or common >= 0.8 * (weights[a].total() + weights[b].total() - common):
             links.append((carriers[a][0], carriers[b][0]))
     groups = plain_components((key for key, _ in rows), links)
     return [(key, min(group), key == min(group)) for group in groups for key in group]
@@ -68,8 +69,8 @@ def test_the_job_equals_brute_force(spark, medium_tables):
 def test_a_crowded_neighbourhood_loses_no_link_between_its_slices(spark, as_if_huge):
     base = prose(0, 400)
     near = [edited(base, 1, seed) for seed in range(30)]
-    # Each of these is too far from the crowd, but has one close partner.
-    strays = [edited(base, 8, seed) for seed in range(100, 115)]
+    # Each of these has one close partner. Those with 8 edits just reach the crowd; those with 12 are too far from it.
+    strays = [edited(base, 8, seed) for seed in range(100, 115)] + [edited(base, 12, seed) for seed in range(115, 130)]
     texts = [base, *near, *strays, *(edited(text, 1, seed) for seed, text in enumerate(strays, 200))]
     rows = list(enumerate(texts + [prose(seed, 30) for seed in range(1, 300)] + [base] * 150))
     expected = plain_classes(rows)
@@ -78,6 +79,21 @@ def test_a_crowded_neighbourhood_loses_no_link_between_its_slices(spark, as_if_h
     assert_same_rows(near_duplicate_classes(documents(spark, rows), small), expected)
 
 
+def test_near_copies_stay_together_however_many_there_are(spark):
+    base = prose(0, 200)
+    copies = [base, *(edited(base, 4, seed) for seed in range(600))]
+    rows = list(enumerate(copies + [prose(seed, 200) for seed in range(1, 50)]))
+    expected = [(key, 0, key == 0) if key < len(copies) else (key, key, True) for key, _ in rows]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
+def test_boilerplate_neither_links_texts_nor_keeps_copies_apart(spark):
+    footer = prose(0, 60)
+    rows = [(seed, f"{prose(seed, 150)} {footer}") for seed in range(1, 100)] + [(100, prose(1, 150))]
+    expected = [(key, key, True) for key in range(1, 100)] + [(100, 1, False)]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
 def test_odd_rows_have_their_stated_classes(spark):
     long, opening = prose(1, 120_000), prose(2, 3_000)
     texts = [None, None, "", "", "?!", "...", "Two words", "two, WORDS", long, edited(long, 50, 0)]
