@@ -18,6 +18,7 @@ from tagwarden.operators.validation import drop_unreadable
 from tagwarden.operators.violations import breaks_any_rule
 from tagwarden.queries.crm import APP_CUSTOMERS, AS_OF, CRM_CUSTOMER, SIGNUPS, open_crm, read_table
 from tagwarden.queries.rules import resolve_bindings
+from tagwarden.session import bounded_tasks
 from tagwarden.sources.catalog import Subject
 from tagwarden.sources.scratch import materialize
 from tagwarden.sources.warehouse import Warehouse
@@ -64,10 +65,11 @@ def predict_record_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier runs how failures persist, and predict for each record of the latest run whether it fails."""
     results = read_table(spark, data_dir, "dq_results")
     held_out = F.col("validation_id") == F.lit(latest_run_id(results))
-    observed = materialize(learning.observations(results.where(~held_out)))
-    model = Warehouse(spark).table("record_failure_model").replace(learning.fit_record_failures(observed))
-    records = results.where(held_out & is_decided()).select(*RECORD_CHECK).distinct()
-    return learning.predict_record_failures(records, observed, model)
+    with bounded_tasks(spark, results.count()):
+        observed = materialize(learning.observations(results.where(~held_out)))
+        model = Warehouse(spark).table("record_failure_model").replace(learning.fit_record_failures(observed))
+        records = results.where(held_out & is_decided()).select(*RECORD_CHECK).distinct()
+        return materialize(learning.predict_record_failures(records, observed, model))
 
 
 def detect_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
