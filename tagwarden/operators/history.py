@@ -12,6 +12,7 @@ from tagwarden.operators.joins import Lookup
 from tagwarden.operators.ordering import first_rows, keep_first, previous_value
 from tagwarden.operators.rules import ACTIVE
 from tagwarden.operators.run_reports import CHECK, is_decided, is_failure, is_verdict
+from tagwarden.session import bounded_tasks
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.scratch import materialize
 
@@ -121,11 +122,12 @@ def failure_episodes(results: DataFrame) -> DataFrame:
     def observations(verdicts: DataFrame) -> DataFrame:
         return verdicts.groupBy(*RECORD_CHECK, at).agg(F.bool_or(~F.col("is_valid")).alias("failed"))
 
-    # The failures of one episode are those that share the next pass.
     dated = results.where(is_decided() & at.isNotNull())
-    fixed = previous_value(dated, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, observations)
     span = F.min(at).alias("first_failed_at"), F.max(at).alias("last_failed_at"), F.count("*").alias("observations")
-    episodes = fixed.where(failed).groupBy(*RECORD_CHECK, "fixed_at").agg(*span)
+    with bounded_tasks(results.sparkSession, results.count()):
+        # The failures of one episode are those that share the next pass.
+        fixed = previous_value(dated, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, observations)
+        episodes = materialize(fixed.where(failed).groupBy(*RECORD_CHECK, "fixed_at").agg(*span))
     return episodes.select(*RECORD_CHECK, "first_failed_at", "last_failed_at", "observations", "fixed_at")
 
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwarden.operators.ordering import number_rows, previous_value
-from tagwarden.queries import discovery
+from tagwarden.queries import discovery, reports
 from tagwarden.session import ROWS_PER_TASK_KEY, settings, shuffle_partitions
-from tests.support import TABLES, assert_same_rows, write_rows
+from tests.support import TABLES, assert_matches_sql, assert_same_rows, write_rows
 
 RECORDS, RUNS, ROWS_PER_TASK = 2_000, 4, 200
 
@@ -53,3 +53,10 @@ def test_failures_are_predicted_alike_in_tasks_of_bounded_size(spark, history):
     assert shuffle_partitions(spark) == before
     assert most_rows_per(predicted, F.input_file_name()) <= ROWS_PER_TASK
     assert_same_rows(predicted, discovery.predict_record_failures(spark, history))
+
+
+def test_episodes_are_found_in_tasks_of_bounded_size(spark, history):
+    with small_tasks(spark):
+        episodes = reports.failure_episodes(spark, history)
+    assert most_rows_per(episodes, F.input_file_name()) <= ROWS_PER_TASK
+    assert_matches_sql(episodes, "failure_episodes", history)
