@@ -74,12 +74,12 @@ def _sharing_a_reading(texts: DataFrame, threshold: int, block_by: Sequence[str]
     members = keyed.select("*", F.posexplode("keys").alias("choice", "key")).select(
         F.xxhash64(*block_by, "level", "choice", "key").alias("bucket"),
         F.col("id").alias("member"),
-        *("text", "level", "length", "parity", *block_by),
+        *("level", "length", "parity"),
     )
     budget = edit_budget(F.col("length_a") + F.col("length_b"), threshold)
-    return _in_order(
-        bucket_pairs(members, _plausible(budget, block_by) & (F.col("level_a") == _level(budget))), block_by
-    )
+    # A text has dozens of keys, so it stays behind until its partners are known.
+    pairs = bucket_pairs(members, _plausible(budget) & (F.col("level_a") == _level(budget)))
+    return _with_texts(pairs.select("member_a", "member_b").toDF("id_a", "id_b").distinct(), texts, budget, block_by)
 
 
 def _sharing_segments(texts: DataFrame, threshold: int, block_by: Sequence[str]) -> DataFrame:
@@ -111,13 +111,17 @@ def _sharing_segments(texts: DataFrame, threshold: int, block_by: Sequence[str])
 
     needed = (whole_quotient(F.col("length_a"), size) - budget).alias("needed")
     counted = shared.groupBy("id_a", "id_b", needed).agg(F.sum(F.least("count_a", "count_b")).alias("intact"))
-    pairs = counted.where(F.col("intact") >= F.col("needed"))
+    return _with_texts(counted.where(F.col("intact") >= F.col("needed")), texts, budget, block_by)
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, budget: Column, block_by: Sequence[str]) -> DataFrame:
+    """The block and the two texts of each plausible pair (`id_a`, `id_b`)."""
     for end in "ab":
         pairs = pairs.join(texts.toDF(*(f"{name}_{end}" for name in texts.columns)), f"id_{end}")
     return _in_order(pairs.where(_plausible(budget, block_by)), block_by)
 
 
-def _plausible(budget: Column, block_by: Sequence[str]) -> Column:
+def _plausible(budget: Column, block_by: Sequence[str] = ()) -> Column:
     plausible = fewest_edits(*map(F.col, ("length_a", "parity_a", "length_b", "parity_b"))) <= budget
     for name in block_by:
         plausible &= F.col(f"{name}_a").eqNullSafe(F.col(f"{name}_b"))

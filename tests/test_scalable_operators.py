@@ -176,6 +176,26 @@ def test_unrelated_long_texts_are_hardly_ever_candidates(spark):
     assert similar_pairs(texts.limit(0), 90).collect() == []
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_members_that_are_alone_in_their_bucket_never_reach_the_join(spark):
+    members = spark.range(1000).select(F.greatest("id", F.lit(2)).alias("bucket"), F.col("id").alias("member"))
+    pairs = bucket_pairs(members, F.lit(True))
+    assert_same_rows(pairs, [(0, 1), (0, 2), (1, 2)])
+    assert "Range" not in physical_plan(pairs)
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 3
+
+
+def test_texts_do_not_travel_with_their_keys(spark, monkeypatch):
+    def narrow_bucket_pairs(members, condition):
+        assert "string" not in dict(members.dtypes).values()
+        return bucket_pairs(members, condition)
+
+    monkeypatch.setattr("tagwarden.operators.similar_pairs.bucket_pairs", narrow_bucket_pairs)
+    rows = [("x", ascii_lowercase), ("y", ascii_lowercase[1:]), (None, ascii_lowercase), (None, ascii_lowercase[1:])]
+    found = similar_pairs(frame(spark, rows, "block string, text string"), 95, ["block"])
+    assert_same_rows(found, [(None, ascii_lowercase, ascii_lowercase[1:], 98)])
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_fuzzy_pairs_and_groups_cover_equal_and_similar_names_within_a_block(spark, monkeypatch):
     monkeypatch.setattr("tagwarden.operators.duplicates.TILE_SIDE", 2)
