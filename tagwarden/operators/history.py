@@ -87,7 +87,8 @@ def quality_rollup(results: DataFrame) -> DataFrame:
     )
     overall = config_frame(results.sparkSession, [("all", None, None, None, 0, 0, 0, 0)], scoped.schema)
     sums = (F.sum(name).alias(name) for name in ("checks", "failed_checks", "records", "failing_records"))
-    return scoped.unionByName(overall).groupBy("scope", *CHECK).agg(*sums)
+    with bounded_tasks(results.sparkSession, results.count()):
+        return materialize(scoped.unionByName(overall).groupBy("scope", *CHECK).agg(*sums))
 
 
 def verdict_changes(results: DataFrame) -> DataFrame:

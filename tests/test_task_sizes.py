@@ -60,3 +60,10 @@ def test_episodes_are_found_in_tasks_of_bounded_size(spark, history):
         episodes = reports.failure_episodes(spark, history)
     assert most_rows_per(episodes, F.input_file_name()) <= ROWS_PER_TASK
     assert_matches_sql(episodes, "failure_episodes", history)
+
+
+def test_the_rollup_is_spread_over_more_tasks_than_the_session_would_use(spark, rough_tables):
+    with small_tasks(spark):
+        rollup = reports.quality_rollup(spark, str(rough_tables))
+    assert len(rollup.inputFiles()) > shuffle_partitions(spark)
+    assert_matches_sql(rollup, "quality_rollup", rough_tables)
