@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tagwarden.operators.history import RECORD_CHECK, newest_verdicts
 from tagwarden.operators.logs import BURSTS, log_bursts, merge_bursts
-from tagwarden.operators.ordering import newest_write_per
+from tagwarden.operators.ordering import newest_write_per, reduce_groups
 from tagwarden.operators.run_reports import is_failure, is_verdict
+from tagwarden.session import bounded_tasks, small_scans
 from tagwarden.sources.warehouse import Warehouse
 from tagwarden.streaming.sink import StreamJob, start_job
 
@@ -39,7 +40,13 @@ def current_verdicts(warehouse: Warehouse, results: DataFrame, every: str | None
     """Keep each record's newest verdict per rule. The table is the only state, so nothing is held twice."""
     verdicts = results.where(is_verdict()).select(*RECORD_CHECK, "validation_id", "is_valid", "validation_timestamp")
     table = warehouse.upsert_table("current_verdicts", verdicts.schema, RECORD_CHECK, newest_verdicts)
-    return start_job(verdicts, table, lambda batch, label: table.upsert(newest_verdicts(batch), label), every)
+
+    def write(batch: DataFrame, label: str) -> None:
+        with bounded_tasks(batch.sparkSession, batch.count()):
+            table.upsert(reduce_groups(batch, RECORD_CHECK, newest_verdicts), label)
+
+    with small_scans(results.sparkSession):
+        return start_job(verdicts, table, write, every)
 
 
 def log_sessions(warehouse: Warehouse, log: DataFrame, gap_seconds: int = 300, every: str | None = None) -> StreamJob:

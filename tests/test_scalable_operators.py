@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagwarden.operators.components import connected_components
 from tagwarden.operators.duplicates import fuzzy_duplicate_groups, fuzzy_duplicate_pairs
 from tagwarden.operators.joins import Lookup, bucket_pairs, hot_key_test, salted_join
-from tagwarden.operators.ordering import first_rows, number_rows, previous_value
+from tagwarden.operators.ordering import first_rows, keep_first, number_rows, previous_value, reduce_groups
 from tagwarden.operators.similar_pairs import candidate_pairs, similar_pairs
 from tagwarden.session import BROADCAST_LIMIT_KEY, settings
 from tests.support import (
@@ -128,6 +128,14 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in below_shuffle
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_and_ordinary_groups_are_reduced_alike(skewed):
+    def best(rows):
+        return keep_first(rows, ["key"], ["rank", "id"])
+
+    assert_same_rows(reduce_groups(skewed, ["key"], best), best(skewed))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(0)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwarden.operators.ordering import number_rows, previous_value
-from tagwarden.queries import discovery, reports
+from tagwarden.queries import discovery, reports, streams
 from tagwarden.session import ROWS_PER_TASK_KEY, settings, shuffle_partitions
-from tests.support import TABLES, assert_matches_sql, assert_same_rows, write_rows
+from tagwarden.sources.table import UpsertTable
+from tests.support import TABLES, assert_matches_sql, assert_same_rows, physical_plan, write_rows
 
 RECORDS, RUNS, ROWS_PER_TASK = 2_000, 4, 200
 
@@ -67,3 +68,18 @@ def test_the_rollup_is_spread_over_more_tasks_than_the_session_would_use(spark,
         rollup = reports.quality_rollup(spark, str(rough_tables))
     assert len(rollup.inputFiles()) > shuffle_partitions(spark)
     assert_matches_sql(rollup, "quality_rollup", rough_tables)
+
+
+def test_arriving_verdicts_are_sorted_only_once_and_in_tasks_of_bounded_size(spark, history, monkeypatch):
+    upsert, batches = UpsertTable.upsert, []
+
+    def watched(table, rows, label):
+        batches.append((physical_plan(rows), most_rows_per(rows, F.spark_partition_id())))
+        upsert(table, rows, label)
+
+    monkeypatch.setattr(UpsertTable, "upsert", watched)
+    with small_tasks(spark):
+        assert_matches_sql(streams.stream_current_verdicts(spark, history), "stream_current_verdicts", history)
+    [(plan, most_rows)] = batches
+    assert "Sort" not in plan.split("Exchange")[-1]
+    assert most_rows <= ROWS_PER_TASK
