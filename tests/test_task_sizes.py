@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwarden.operators.ordering import number_rows, previous_value
-from tagwarden.queries import discovery, reports, streams
+from tagwarden.queries import discovery, reports, streams, tables
 from tagwarden.session import ROWS_PER_TASK_KEY, settings, shuffle_partitions
 from tagwarden.sources.table import UpsertTable
 from tests.support import TABLES, assert_matches_sql, assert_same_rows, physical_plan, write_rows
@@ -83,3 +83,11 @@ def test_arriving_verdicts_are_sorted_only_once_and_in_tasks_of_bounded_size(spa
     [(plan, most_rows)] = batches
     assert "Sort" not in plan.split("Exchange")[-1]
     assert most_rows <= ROWS_PER_TASK
+
+
+def test_a_whole_table_is_numbered_in_slices_of_bounded_size(spark, history):
+    with small_tasks(spark):
+        numbered = tables.assign_row_number(spark, history)
+    slices = spark.read.parquet(*numbered.inputFiles())
+    assert most_rows_per(slices, F.input_file_name()) <= 2 * ROWS_PER_TASK
+    assert_matches_sql(numbered, "assign_row_number", history)
