Keep the tasks of stream_current_verdicts small while it runs

Symptom: On a large backlog stream_current_verdicts spilled to disk, both in the scan that feeds its shuffle and in the sort that writes its buckets.
Fix: A one-off run now stays inside small_scans until it ends, and that block gives a task 1 MB of files or 8 MB of shuffle data; callers of a periodic job must keep the block open themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1528 -> 1615 s, shuffle 3.48 -> 3.48 GB, spill 1.81 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1208 -> 153 MB; at 6 GB of input CPU 6489 -> 6776 s, shuffle 22.84 -> 22.99 GB, spill 13.93 -> 0.00 GB, read 7.97 -> 8.15 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1208 -> 153 MB; with hot keys, at 1 GB of input CPU 1483 -> 1595 s, shuffle 3.34 -> 3.34 GB, spill 1.96 -> 0.00 GB, read 2.11 -> 2.12 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 906 -> 153 MB.

@@ -91,9 +91,14 @@ def bounded_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager
 
 
 def small_scans(spark: SparkSession) -> AbstractContextManager:
-    """Streams started within the block read a few megabytes per task, since their rows cannot be counted ahead."""
+    """Within the block a stream's tasks read few bytes, from files or shuffles, as its rows cannot be counted ahead.
+
+    Spark divides each batch's files by the settings that the reading session has when that batch begins.
+    So the block must last as long as the stream: starting it within the block is not enough.
+    """
     sizes = {
-        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.files.maxPartitionBytes": "1m",
         "spark.sql.files.openCostInBytes": _DEFAULTS["spark.sql.files.openCostInBytes"],
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     }
     return settings(spark, sizes)

@@ -37,7 +37,11 @@ def quality_windows(
 
 
 def current_verdicts(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> StreamJob:
-    """Keep each record's newest verdict per rule. The table is the only state, so nothing is held twice."""
+    """Keep each record's newest verdict per rule. The table is the only state, so nothing is held twice.
+
+    A task that feeds a wide shuffle holds all it reads, so the stream needs `small_scans` while it runs. Without
+    `every` the call therefore returns only once the job has ended. With it, keep that block open around the job.
+    """
     verdicts = results.where(is_verdict()).select(*RECORD_CHECK, "validation_id", "is_valid", "validation_timestamp")
     table = warehouse.upsert_table("current_verdicts", verdicts.schema, RECORD_CHECK, newest_verdicts)
 
@@ -46,7 +50,10 @@ def current_verdicts(warehouse: Warehouse, results: DataFrame, every: str | None
             table.upsert(reduce_groups(batch, RECORD_CHECK, newest_verdicts), label)
 
     with small_scans(results.sparkSession):
-        return start_job(verdicts, table, write, every)
+        job = start_job(verdicts, table, write, every)
+        if not every:
+            job.query.awaitTermination()
+    return job
 
 
 def log_sessions(warehouse: Warehouse, log: DataFrame, gap_seconds: int = 300, every: str | None = None) -> StreamJob:

@@ -7,10 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tagwarden.operators.ordering import number_rows, previous_value
+from tagwarden.operators.ordering import number_rows, previous_value, reduce_groups
 from tagwarden.queries import discovery, reports, streams, tables
+from tagwarden.queries.crm import open_crm
 from tagwarden.session import ROWS_PER_TASK_KEY, settings, shuffle_partitions
 from tagwarden.sources.table import UpsertTable
+from tagwarden.streaming import monitors
 from tests.support import TABLES, assert_matches_sql, assert_same_rows, physical_plan, write_rows
 
 RECORDS, RUNS, ROWS_PER_TASK = 2_000, 4, 200
@@ -85,6 +87,39 @@ def test_arriving_verdicts_are_sorted_only_once_and_in_tasks_of_bounded_size(spa
     assert most_rows <= ROWS_PER_TASK
 
 
+def test_every_batch_of_verdicts_is_scanned_in_small_tasks(spark, tmp_path, monkeypatch):
+    for part in range(24):
+        verdicts = [
+            {"table_name": "T", "column_name": "C", "rule_code": rule, "record_id": record, "is_valid": valid}
+            | {"validation_id": f"run {part % 5}", "validation_timestamp": datetime(2025, 5, part) if part else None}
+            for rule, record, valid in [("R", "1", part % 2 == 0), ("R", None, None), (None, "", False)] * 2
+        ]
+        write_rows(tmp_path / "dq_results.parquet" / f"{part}.parquet", TABLES["dq_results"], verdicts)
+    largest_tasks = []
+
+    def watched(batch, *args):
+        largest_tasks.append(most_rows_per(batch, F.spark_partition_id()))
+        return reduce_groups(batch, *args)
+
+    monkeypatch.setattr(monitors, "reduce_groups", watched)
+    crm = open_crm(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        before = spark.conf.getAll
+        current = monitors.current_verdicts(crm.warehouse, crm.folder.stream("dq_results", files_per_batch=12)).result()
+        assert spark.conf.getAll == before
+    assert len(largest_tasks) == 2 and max(largest_tasks) <= 4 * len(verdicts)
+    assert_matches_sql(current, "stream_current_verdicts", tmp_path)
+
+
+def test_a_large_bucket_of_verdicts_is_written_by_several_tasks(spark, tmp_path):
+    verdicts = spark.range(200_000, numPartitions=8).select(F.sha2(F.col("id").cast("string"), 256).alias("record_id"))
+    verdicts.write.parquet(str(tmp_path / "dq_results.parquet"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, ROWS_PER_TASK_KEY: 25_000}):
+        current = streams.stream_current_verdicts(spark, str(tmp_path))
+    assert len(current.inputFiles()) > 1
+    assert current.count() == 200_000
+
+
 def test_a_whole_table_is_numbered_in_slices_of_bounded_size(spark, history):
     with small_tasks(spark):
         numbered = tables.assign_row_number(spark, history)
