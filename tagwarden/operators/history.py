@@ -1,7 +1,8 @@
-"""Analyses across all stored runs. Each one aggregates first, so repeats and hot keys shrink before a shuffle."""
+"""Analyses across all stored runs. In each one, hot keys are aggregated before they are shuffled."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tagwarden.functions.times import time_literal
 from tagwarden.operators.joins import Lookup
-from tagwarden.operators.ordering import first_rows, keep_first, previous_value
+from tagwarden.operators.ordering import BLOCK, first_rows, keep_first, previous_value
 from tagwarden.operators.rules import ACTIVE
 from tagwarden.operators.run_reports import CHECK, is_decided, is_failure, is_verdict
-from tagwarden.session import bounded_tasks
+from tagwarden.session import bounded_tasks, hot_key_rows
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.scratch import materialize
 
@@ -118,17 +119,18 @@ def verdict_changes(results: DataFrame) -> DataFrame:
 
 def failure_episodes(results: DataFrame) -> DataFrame:
     """Each stretch of consecutive failures of a rule on a record, and the time of the pass that ended it."""
-    failed, at = F.col("failed"), F.col("validation_timestamp")
+    failed, at, key = F.col("failed"), F.col("validation_timestamp"), (BLOCK, *RECORD_CHECK)
 
     def observations(verdicts: DataFrame) -> DataFrame:
-        return verdicts.groupBy(*RECORD_CHECK, at).agg(F.bool_or(~F.col("is_valid")).alias("failed"))
+        return verdicts.groupBy(*key, at).agg(F.bool_or(~F.col("is_valid")).alias("failed"))
 
-    dated = results.where(is_decided() & at.isNotNull())
+    dated = results.where(is_decided() & at.isNotNull()).select("record_id", *CHECK, at, "is_valid")
     span = F.min(at).alias("first_failed_at"), F.max(at).alias("last_failed_at"), F.count("*").alias("observations")
-    with bounded_tasks(results.sparkSession, results.count()):
+    row_count, block = _count_and_block(results, CHECK)
+    with bounded_tasks(results.sparkSession, row_count):
         # The failures of one episode are those that share the next pass.
-        fixed = previous_value(dated, "fixed_at", F.when(~failed, at), [at.desc()], RECORD_CHECK, observations)
-        episodes = materialize(fixed.where(failed).groupBy(*RECORD_CHECK, "fixed_at").agg(*span))
+        fixed = previous_value(dated, "fixed_at", F.when(~failed, at), [at.desc()], key, observations, block=block)
+        episodes = materialize(fixed.where(failed).groupBy(*key, "fixed_at").agg(*span))
     return episodes.select(*RECORD_CHECK, "first_failed_at", "last_failed_at", "observations", "fixed_at")
 
 
@@ -202,6 +204,20 @@ def sample_invalid_records(results: DataFrame, per_rule: int, seed: int) -> Data
     return drawn.join(sizes, list(CHECK)).select(*CHECK, "failing_records", "record_id")
 
 
+def _count_and_block(results: DataFrame, within: Sequence[str]) -> tuple[int, Column]:
+    """The number of results, and a shuffle key shared by records whose ids differ only in their last characters.
+
+    A run stores its verdicts in the order of the checked table, so adjacent rows tend to be nearly equal. They
+    compress better side by side than scattered by a hash of the whole id. Each character left out makes a block
+    about ten times as large, so the more rows a record has, the fewer are left out.
+    """
+    distinct_records = F.approx_count_distinct(F.xxhash64(*within, "record_id"))
+    row_count, records = results.agg(F.count("*"), distinct_records).first()
+    records_per_block = hot_key_rows(results.sparkSession) * records / max(row_count, 1)
+    left_out = next((characters for characters in (2, 1) if 10**characters <= records_per_block), 0)
+    return row_count, F.xxhash64(*within, F.left("record_id", F.length("record_id") - left_out))
+
+
 def _per_day(results: DataFrame, *counts: Column) -> DataFrame:
     """Count dated verdicts per rule and day, which leaves the windows above one row per day to sort."""
     dated = results.where(is_verdict() & F.col("validation_timestamp").isNotNull())

@@ -97,7 +97,7 @@ def sample_keys(rows: DataFrame, key: Sequence[str]) -> KeySample:
     return KeySample(round(leading[0].rows / share) if leading else 0, key_hash.isin(hot) if hot else None)
 
 
-def gathered(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+def gathered(rows: DataFrame, key: Sequence[Column | str], row_count: int) -> DataFrame:
     """Bring the rows of each key together, in enough tasks for about `row_count` rows."""
     spark = rows.sparkSession
     tasks = tasks_for(spark, row_count)

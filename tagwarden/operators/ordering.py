@@ -20,6 +20,8 @@ from tagwarden.sources.table import COMMIT
 # `monotonically_increasing_id` keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
 
+BLOCK = "_block"
+
 Columns = Sequence[Column | str]
 
 
@@ -84,12 +86,16 @@ def previous_value(
     partition_by: Sequence[str] = (),
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sums: Mapping[str, Column] | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add a column with the nearest non-null `value` among the group's earlier rows.
 
     `condense` is an aggregation within groups to apply first. Ordinary groups share one shuffle
     between it and the window; hot groups are condensed before they move. `sums` names further
     columns, each with the total of an amount over the same earlier rows.
+
+    `block` is an expression over the group's key. Groups that agree in it move together, or count as hot
+    together. The rows get it as the column `BLOCK`, which `partition_by` must name to avoid a second shuffle.
     """
     sums = sums or {}
 
@@ -109,7 +115,7 @@ def previous_value(
         previous = F.coalesce(own[name], F.col("_carry")[name])
         return _with_carry(sliced, summary, partition_by, carry, {name: previous, **totals})
 
-    return _by_group_size(rows, partition_by, in_one_task, in_slices)
+    return _by_group_size(rows, partition_by, in_one_task, in_slices, block)
 
 
 def _by_group_size(
@@ -117,12 +123,21 @@ def _by_group_size(
     partition_by: Sequence[str],
     in_one_task: Callable[[DataFrame], DataFrame],
     in_slices: Callable[[DataFrame], DataFrame],
+    block: Column | None = None,
 ) -> DataFrame:
     """Ordinary groups reach `in_one_task` already gathered, in tasks of bounded size."""
     if not partition_by:
         return in_slices(rows)
-    row_count, is_hot = sample_keys(rows, partition_by)
-    ordinary = in_one_task(gathered(rows if is_hot is None else rows.where(~is_hot), partition_by, row_count))
+    if block is not None:
+        rows = rows.withColumn(BLOCK, block)
+    row_count, is_hot = sample_keys(rows, partition_by if block is None else [BLOCK])
+    not_hot = rows if is_hot is None else rows.where(~is_hot)
+    if block is None:
+        ordinary = in_one_task(gathered(not_hot, partition_by, row_count))
+    else:
+        # Blocks fill tasks less evenly than single groups, so they get twice the tasks.
+        # Deriving the column again afterwards keeps it out of the shuffle.
+        ordinary = in_one_task(gathered(not_hot, [block], 2 * row_count).withColumn(BLOCK, block))
     return ordinary if is_hot is None else ordinary.unionByName(in_slices(rows.where(is_hot)))
 
 
