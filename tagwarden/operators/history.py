@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from tagwarden.functions.times import time_literal
 from tagwarden.operators.joins import Lookup
-from tagwarden.operators.ordering import BLOCK, first_rows, keep_first, previous_value
+from tagwarden.operators.ordering import BLOCK, first_rows, keep_first, previous_value, reduce_groups
 from tagwarden.operators.rules import ACTIVE
 from tagwarden.operators.run_reports import CHECK, is_decided, is_failure, is_verdict
-from tagwarden.session import bounded_tasks, hot_key_rows
+from tagwarden.session import bounded_tasks, hot_key_rows, shuffle_partitions
 from tagwarden.sources.config_rows import config_frame
 from tagwarden.sources.scratch import materialize
 
 RECORD_CHECK = (*CHECK, "record_id")
 
+_RECORD = (BLOCK, "record_id", "table_name")
+
+# Blocks reach tasks by hash, so it takes several per task to load them evenly.
+_BLOCKS_PER_TASK = 10
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -63,32 +68,35 @@ def failure_rate_anomalies(results: DataFrame, min_z_score: float = 3.0, min_rat
 
 
 def quality_rollup(results: DataFrame) -> DataFrame:
-    """Checks and exactly counted records, with their failures, per rule, per column, per table and overall."""
-    per_record = results.where(is_verdict()).groupBy(*RECORD_CHECK)
-    per_record = per_record.agg(F.count("*").alias("checks"), F.count_if(is_failure()).alias("failed_checks"))
-    levels = [["record_id", *CHECK[:depth]] for depth in (3, 2, 1)]
-    in_scope = per_record.groupingSets(levels, *levels[0]).agg(
-        F.sum("checks").alias("checks"),
-        F.sum("failed_checks").alias("failed_checks"),
-        (F.grouping("column_name") + F.grouping("rule_code")).alias("summed_over"),
-    )
+    """Checks and exactly counted records, with their failures, per rule, per column, per table and overall.
 
-    # A record belongs to one table, so the overall figures are the sums of the tables'.
-    summed_over = F.col("summed_over")
-    scopes = F.when(summed_over == 0, F.lit(["rule"])).when(summed_over == 1, F.lit(["column"]))
-    scoped = in_scope.withColumn("scope", F.explode(scopes.otherwise(F.lit(["table", "all"])))).select(
-        "scope",
-        F.when(F.col("scope") != "all", F.col("table_name")).alias("table_name"),
-        "column_name",
-        "rule_code",
-        "checks",
-        "failed_checks",
-        F.lit(1).alias("records"),
-        (F.col("failed_checks") > 0).cast("int").alias("failing_records"),
-    )
-    overall = config_frame(results.sparkSession, [("all", None, None, None, 0, 0, 0, 0)], scoped.schema)
-    sums = (F.sum(name).alias(name) for name in ("checks", "failed_checks", "records", "failing_records"))
-    with bounded_tasks(results.sparkSession, results.count()):
+    One shuffle brings each record's verdicts together. There the record is counted for its column and its table
+    under just one of its rules, so that all wider scopes are plain sums over the rules.
+    """
+    scope = F.col("scope")
+
+    def in_scope(name: str) -> Column:
+        # A record belongs to one table, so the overall figures are the sums of the tables'.
+        narrow = F.when(scope == "rule", F.col(f"rule_{name}")).when(scope == "column", F.col(f"column_{name}"))
+        return narrow.otherwise(F.col(f"table_{name}")).alias(name)
+
+    verdicts = results.where(is_verdict()).select("record_id", *CHECK, is_failure().alias("failed"))
+    row_count, block = _count_and_block(results, ["table_name"])
+    with bounded_tasks(results.sparkSession, row_count):
+        counts = reduce_groups(verdicts, _RECORD, _record_counts, block).drop(BLOCK, "record_id")
+        per_rule = counts.groupBy(*CHECK).agg(*(F.sum(name).alias(name) for name in counts.drop(*CHECK).columns))
+        scoped = per_rule.withColumn("scope", F.explode(F.lit(["rule", "column", "table", "all"]))).select(
+            "scope",
+            F.when(scope != "all", F.col("table_name")).alias("table_name"),
+            F.when(scope.isin("rule", "column"), F.col("column_name")).alias("column_name"),
+            F.when(scope == "rule", F.col("rule_code")).alias("rule_code"),
+            "checks",
+            "failed_checks",
+            in_scope("records"),
+            in_scope("failing_records"),
+        )
+        overall = config_frame(results.sparkSession, [("all", None, None, None, 0, 0, 0, 0)], scoped.schema)
+        sums = (F.sum(name).alias(name) for name in ("checks", "failed_checks", "records", "failing_records"))
         return materialize(scoped.unionByName(overall).groupBy("scope", *CHECK).agg(*sums))
 
 
@@ -204,17 +212,35 @@ def sample_invalid_records(results: DataFrame, per_rule: int, seed: int) -> Data
     return drawn.join(sizes, list(CHECK)).select(*CHECK, "failing_records", "record_id")
 
 
+def _record_counts(verdicts: DataFrame) -> DataFrame:
+    """Per record and rule: its checks, and the 1 or 0 that it adds to the records of its rule, column and table.
+
+    Within a column or table a record counts under its first rule, and as failing under the first that it failed.
+    """
+    counts = verdicts.groupBy(BLOCK, *RECORD_CHECK)
+    counts = counts.agg(F.count("*").alias("checks"), F.count_if("failed").alias("failed_checks"))
+    failing = F.col("failed_checks") > 0
+    in_table = Window.partitionBy(*_RECORD).orderBy("column_name", "rule_code")
+    in_column = Window.partitionBy(*_RECORD, "column_name").orderBy("rule_code")
+    marks = {"rule_records": F.lit(True), "rule_failing_records": failing}
+    for scope, rules in (("table", in_table), ("column", in_column)):
+        so_far = rules.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marks[f"{scope}_records"] = F.row_number().over(so_far) == 1
+        marks[f"{scope}_failing_records"] = failing & (F.count_if(failing).over(so_far) == 1)
+    return counts.withColumns({name: mark.cast("int") for name, mark in marks.items()})
+
+
 def _count_and_block(results: DataFrame, within: Sequence[str]) -> tuple[int, Column]:
     """The number of results, and a shuffle key shared by records whose ids differ only in their last characters.
 
     A run stores its verdicts in the order of the checked table, so adjacent rows tend to be nearly equal. They
     compress better side by side than scattered by a hash of the whole id. Each character left out makes a block
-    about ten times as large, so the more rows a record has, the fewer are left out.
+    about ten times as large, so fewer are left out if blocks would be hot, or too few to load the tasks evenly.
     """
-    distinct_records = F.approx_count_distinct(F.xxhash64(*within, "record_id"))
+    spark, distinct_records = results.sparkSession, F.approx_count_distinct(F.xxhash64(*within, "record_id"))
     row_count, records = results.agg(F.count("*"), distinct_records).first()
-    records_per_block = hot_key_rows(results.sparkSession) * records / max(row_count, 1)
-    left_out = next((characters for characters in (2, 1) if 10**characters <= records_per_block), 0)
+    fewest_blocks = max(row_count / hot_key_rows(spark), _BLOCKS_PER_TASK * shuffle_partitions(spark))
+    left_out = next((characters for characters in (2, 1) if records / 10**characters >= fewest_blocks), 0)
     return row_count, F.xxhash64(*within, F.left("record_id", F.length("record_id") - left_out))
 
 

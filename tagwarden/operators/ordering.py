@@ -42,13 +42,16 @@ def keep_first(rows: DataFrame, partition_by: Columns, order_by: Columns) -> Dat
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def reduce_groups(rows: DataFrame, partition_by: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_groups(
+    rows: DataFrame, partition_by: Sequence[str], reduce: Callable[[DataFrame], DataFrame], block: Column | None = None
+) -> DataFrame:
     """Apply a reduction such as `keep_first` to very many small groups, sorting each row only once.
 
     Reducing before the shuffle would sort all the input to remove little of it, and give up the order in which
     it compresses well. So ordinary groups move as they are, and only hot ones are reduced first.
+    `block` is as in `previous_value`.
     """
-    return _by_group_size(rows, partition_by, reduce, reduce)
+    return _by_group_size(rows, partition_by, reduce, reduce, block)
 
 
 def newest_write_per(*key: str) -> Callable[[DataFrame], DataFrame]:

@@ -15,7 +15,7 @@ from tagwarden.session import HOT_KEY_ROWS_KEY, ROWS_PER_TASK_KEY, settings
 from tagwarden.sources.scratch import materialize
 from tests.support import TABLES, assert_matches_sql, physical_plan, write_rows
 
-REPORTS = ["failure_episodes"]
+REPORTS = ["failure_episodes", "quality_rollup"]
 
 
 def failing_verdicts(spark, records: int, runs: int):
@@ -39,24 +39,24 @@ def odd_history(tmp_path):
         "table_name": ["T", "t", None],
         "column_name": ["C", "", None],
         "rule_code": ["R", "S", None],
-        "record_id": [None, "", "01", "1 ", "é", *map(str, range(60))],
+        "record_id": [None, "", "01", "1 ", "é", *map(str, range(60)), *map(str, range(400))],
         "is_valid": [True, True, True, False, None],
         "error_message": [None] * 9 + [""],
         "validation_timestamp": [None, *(datetime(2025, 5, day) for day in range(1, 9))],
     }
-    verdicts = [{name: chance.choice(values) for name, values in choices.items()} for _ in range(3_000)]
+    verdicts = [{name: chance.choice(values) for name, values in choices.items()} for _ in range(8_000)]
     verdicts += [
         {"table_name": "T", "column_name": "C", "rule_code": "R", "record_id": record}
         | {"is_valid": chance.random() < 0.7, "validation_timestamp": datetime(2025, 5, 1 + place % 29, place % 24)}
         for record in ("1", None)
-        for place in range(1_000)
+        for place in range(2_000)
     ]
     write_rows(tmp_path / "dq_results.parquet", TABLES["dq_results"], verdicts + verdicts[::7])
     return str(tmp_path)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-@pytest.mark.parametrize("sizes", [{}, {ROWS_PER_TASK_KEY: 500, HOT_KEY_ROWS_KEY: 20}], ids=["plain", "divided"])
+@pytest.mark.parametrize("sizes", [{}, {ROWS_PER_TASK_KEY: 1_000, HOT_KEY_ROWS_KEY: 200}], ids=["plain", "divided"])
 def test_odd_verdicts_are_reported_as_in_plain_sql(spark, odd_history, name, sizes):
     with settings(spark, sizes):
         assert_matches_sql(getattr(reports, name)(spark, odd_history), name, odd_history)
@@ -69,14 +69,16 @@ def test_a_history_without_verdicts(spark, tmp_path, name, rows):
     assert_matches_sql(getattr(reports, name)(spark, str(tmp_path)), name, tmp_path)
 
 
-@pytest.mark.parametrize(("runs", "together"), [(2, 100), (200, 10), (2_000, 1)])
-def test_neighbouring_records_share_a_task_unless_their_history_is_long(spark, runs, together):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        episodes = history.failure_episodes(failing_verdicts(spark, 200, runs))
+@pytest.mark.parametrize(
+    ("records", "runs", "together"), [(2_500, 2, 100), (2_500, 200, 10), (300, 2_000, 1), (300, 2, 10), (100, 2, 1)]
+)
+def test_neighbouring_records_share_a_task_unless_blocks_would_be_large_or_few(spark, records, runs, together):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 2}):
+        episodes = history.failure_episodes(failing_verdicts(spark, records, runs))
     places = episodes.select(F.col("record_id").cast("int"), F.input_file_name()).collect()
 
-    def share_a_task(records: int) -> bool:
-        return len({(record // records, task) for record, task in places}) == 200 // records
+    def share_a_task(neighbours: int) -> bool:
+        return len({(record // neighbours, task) for record, task in places}) == records // neighbours
 
     assert max(filter(share_a_task, (1, 10, 100))) == together
 
@@ -87,3 +89,12 @@ def test_records_are_shuffled_once_and_without_their_block(spark, monkeypatch, n
     plan = physical_plan(getattr(history, name)(failing_verdicts(spark, 200, 2)))
     [by_record] = [line for line in plan.splitlines() if "Exchange" in line and "record_id" in line]
     assert BLOCK not in plan.partition(by_record)[2]
+    assert plan.count("Sort [") == 1
+
+
+def test_the_rollup_counts_a_hot_record_before_it_moves(spark, odd_history, monkeypatch):
+    monkeypatch.setattr(history, "materialize", lambda rows: rows)
+    with settings(spark, {HOT_KEY_ROWS_KEY: 20}):
+        plan = physical_plan(reports.quality_rollup(spark, odd_history))
+    ordinary, hot = (branch.rpartition("Exchange")[2] for branch in plan.split("FileScan")[:-1])
+    assert "partial_count" in hot and "partial_count" not in ordinary
